@@ -16,6 +16,16 @@ from lapwise.plans.volumes import NAMED_WEEK, PLAN_WEEK, in_named_weeks, volume_
 from lapwise.runtime import concurrently, materialize
 from lapwise.sources.tables import publish
 
+SUMMARY_INPUTS = [
+    "athlete",
+    "name",
+    "start_date_local",
+    "distance",
+    "total_elevation_gain",
+    "moving_time",
+    "average_speed",
+    "suffer_score",
+]
 _WEEKLY_SUMS = [
     "total_weekly_volume",
     "total_weekly_elevation",

@@ -17,16 +17,25 @@ def derive_laps(laps: DataFrame) -> DataFrame:
     return conform(laps, LAP_FIELDS).withColumns(zone_distances())
 
 
-def zone_profiles(laps: DataFrame, *aggregates: Column) -> DataFrame:
-    """Per ``activity``: its number of ``laps``, their metres in all and by zone, and the shares."""
+def zone_contributions(laps: DataFrame) -> DataFrame:
+    """What each lap adds to the profile of its activity."""
+    return laps.withColumns({"laps": F.expr("1L"), **zone_distances()})
+
+
+def add_up_zones(contributions: DataFrame, *aggregates: Column) -> DataFrame:
+    """Sum `zone_contributions`. The result can itself be added to later contributions."""
     return (
-        laps.withColumns(zone_distances())
-        .groupBy("activity")
-        .agg(F.expr("count(*) AS laps"), total("distance"), *aggregates, *zone_totals())
+        contributions.groupBy("activity")
+        .agg(total("laps"), total("distance"), *aggregates, *zone_totals())
         .withColumns(zone_shares("distance"))
     )
 
 
+def zone_profiles(laps: DataFrame, *aggregates: Column) -> DataFrame:
+    """Per ``activity``: its number of ``laps``, their metres in all and by zone, and the shares."""
+    return add_up_zones(zone_contributions(laps), *aggregates)
+
+
 def zone_profiles_with_start(laps: DataFrame) -> DataFrame:
     """`zone_profiles` with the start of the activity's first lap that has one."""
     first_start = F.expr(
