@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from lapwise.clustering.points import POINT_COLUMNS, POINT_SCHEMA, Limits, apply_per, uniform
 from lapwise.clustering.vectors import VECTOR_SCHEMA, Vectors
 from lapwise.operators.keys import lookup
-from lapwise.runtime import materialize, shuffle_partitions
+from lapwise.runtime import materialize, scratch_table, shuffle_partitions
 
 MAX_PIVOTS = 512
 SAMPLE_PER_PIVOT = 48
@@ -53,17 +53,17 @@ class Cells:
         """Split every group at least once, and on until no cell exceeds the limit."""
         unsplit = points.selectExpr(*POINT_COLUMNS, "string(group) AS cell")
         sizes = unsplit.groupBy("cell").agg(F.expr("count(*) AS size"), F.expr("false AS stalled"))
-        leaves, levels = [], []
-        while not levels or not sizes.isEmpty():
+        sizes, leaves, levels = scratch_table(sizes), [], []
+        while True:
             pivots = _choose_pivots(unsplit, sizes, limits, seed=len(levels))
             schema = f"{POINT_SCHEMA}, cell string, offset double"
-            placed = materialize(_meet(unsplit, pivots, _place, schema, limits))
+            placed = scratch_table(_meet(unsplit, pivots, _place, schema, limits, sizes))
             children = placed.groupBy(F.expr("cell AS child")).agg(
                 F.expr("count(*) AS child_size"),
                 F.expr("max(offset) AS radius"),
                 F.expr(f"count(*) <= {limits.task_points} AS is_leaf"),
             )
-            levels.append(materialize(pivots.join(children, "child")))
+            levels.append(scratch_table(pivots.join(children, "child")))
             sizes = (
                 levels[-1]
                 .where("NOT is_leaf")
@@ -73,9 +73,11 @@ class Cells:
                     f"child_size > {STALLED_SHARE} * size AS stalled",
                 )
             )
-            leaves.append(lookup(placed.drop("offset"), sizes, ["cell"], "left_anti"))
-            unsplit = lookup(placed.drop("offset"), sizes, ["cell"], "left_semi")
-        return cls(reduce(DataFrame.union, leaves), levels, limits)
+            placed = placed.drop("offset")
+            if sizes.isEmpty():
+                return cls(reduce(DataFrame.union, leaves, placed), levels, limits)
+            leaves.append(lookup(placed, sizes, ["cell"], "left_anti"))
+            unsplit = lookup(placed, sizes, ["cell"], "left_semi")
 
     def search(
         self,
@@ -96,15 +98,24 @@ class Cells:
             if "rank" in visitors.columns:
                 child = F.expr(f"substring_index(cell, '/', {depth + 2}) AS child")
                 pivots = pivots.join(residents.groupBy(child).agg(F.expr("max(rank) AS rank")), "child")
-            moved = materialize(_meet(travelling, pivots, _route, routed, self.limits))
+            moved = scratch_table(_meet(travelling, pivots, _route, routed, self.limits))
             arrived.append(moved.where("is_leaf").drop("is_leaf"))
             travelling = moved.where("NOT is_leaf").drop("is_leaf")
         return _meet(reduce(DataFrame.union, arrived), residents, compare, schema, self.limits)
 
 
-def _meet(visitors: DataFrame, hosts: DataFrame, function, schema, limits: Limits) -> DataFrame:
+def _meet(
+    visitors: DataFrame,
+    hosts: DataFrame,
+    function: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: StructType | str,
+    limits: Limits,
+    sizes: DataFrame | None = None,
+) -> DataFrame:
     """Cogroup by ``cell``, salting the unbounded visitors and repeating the bounded hosts."""
-    salts = visitors.groupBy("cell").agg(F.expr(f"ceil(count(*) / {limits.task_points}) AS salts"))
+    if sizes is None:
+        sizes = scratch_table(visitors.groupBy("cell").agg(F.expr("count(*) AS size")))
+    salts = sizes.selectExpr("cell", f"ceil(size / {limits.task_points}) AS salts")
 
     def grouped(rows: DataFrame, salt: str):
         salted = lookup(rows, salts, ["cell"], "inner").selectExpr(*rows.columns, f"{salt} AS salt")
@@ -177,7 +188,7 @@ def _route(visitors: pa.Table, pivots: pa.Table) -> pa.Table:
     reach = visitors["reach"].to_numpy()[:, None] + SLACK
     apart = np.sqrt(centres.squared_distances(centres))[squares.argmin(axis=1)]
     near = np.sqrt(squares) <= reach + pivots["radius"].to_numpy()
-    near &= squares - squares.min(axis=1, keepdims=True) <= 2 * reach * apart + SLACK
+    near &= squares - squares.min(axis=1, keepdims=True) <= 2 * reach * (apart + SLACK) + SLACK
     if "rank" in visitors.column_names:
         near &= pivots["rank"].to_numpy() > visitors["rank"].to_numpy()[:, None]
     who, where = np.nonzero(near)

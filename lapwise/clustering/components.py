@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapwise.operators.keys import lookup
-from lapwise.runtime import materialize
+from lapwise.runtime import scratch_table
 
 
 def connected_components(edges: DataFrame, task_edges: int, depth: int = 0) -> DataFrame:
@@ -17,18 +17,18 @@ def connected_components(edges: DataFrame, task_edges: int, depth: int = 0) -> D
     Brand and Todor, "In-database connected component analysis", 2020).
     """
     ordered = edges.selectExpr("least(source, target) AS source", "greatest(source, target) AS target")
-    edges = materialize(ordered.where("source < target").distinct())
+    edges = scratch_table(ordered.where("source < target").distinct())
     if edges.count() <= task_edges:
         return edges.coalesce(1).mapInArrow(_label_components, "node bigint, component bigint")
 
     pairs = "source, source, source, target, target, source, target, target"
-    elected = materialize(
+    elected = scratch_table(
         edges.selectExpr(f"stack(4, {pairs}) AS (node, neighbour)")
         .groupBy("node")
         .agg(F.expr(f"min_by(neighbour, xxhash64(neighbour, {depth})) AS leader"))
     )
     least = elected.groupBy("leader").agg(F.expr("min(node) AS merged"))
-    merges = materialize(lookup(elected, least, ["leader"]).select("node", "merged"))
+    merges = scratch_table(lookup(elected, least, ["leader"]).select("node", "merged"))
     for end in ("source", "target"):
         edges = lookup(edges, merges.toDF(end, f"merged_{end}"), [end])
     contracted = edges.selectExpr("merged_source AS source", "merged_target AS target")

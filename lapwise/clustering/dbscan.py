@@ -30,14 +30,16 @@ from lapwise.clustering.points import (
 from lapwise.clustering.vectors import Vectors
 from lapwise.operators.keys import lookup
 from lapwise.operators.ordering import with_position
-from lapwise.runtime import materialize
+from lapwise.runtime import scratch_table
 
 # A core has this many rows, itself included, within this distance.
 DEFAULT_MIN_POINTS = 5
 DEFAULT_RADIUS = 2.0
 NOISE = -1
 
-CORES_PER_SCOUT = 32
+# Scouting only pays when there are enough cells for the search between them to be costly.
+CORES_PER_SCOUT = 64
+MIN_SCOUTS = 1000
 
 # Keeps a distance of exactly the radius inside it, despite floating-point error.
 _RADIUS_SLACK = 1e-10
@@ -71,12 +73,13 @@ class _Dbscan:
     def _label_cells(self, points: DataFrame) -> DataFrame:
         cells = Cells.build(points, self.limits)
         schema = f"{POINT_SCHEMA}, cell string, sure boolean, scout boolean, anchor bigint"
-        local = materialize(apply_per(cells.members, ["cell"], self._parts_of_cell, schema))
-        members = self._merged(local, self._scout_links(local)).drop("scout")
+        members = scratch_table(apply_per(cells.members, ["cell"], self._parts_of_cell, schema))
+        if not members.where("scout").offset(MIN_SCOUTS).isEmpty():
+            members = self._merged(members, self._scout_links(members))
         sizes = members.groupBy("group", "anchor", "sure").agg(F.expr("count(*) AS size"))
-        parts = with_position(sizes, [], ["sure", "size", "anchor"], "rank")
-        members = materialize(lookup(members, parts.select("anchor", "rank"), ["anchor"]))
-        labels = self._label_parts(parts, self._contacts(cells, members, parts))
+        parts = scratch_table(with_position(sizes, [], ["sure", "size", "anchor"], "rank"))
+        members = lookup(members, parts.select("anchor", "rank"), ["anchor"])
+        labels = scratch_table(self._label_parts(parts, self._contacts(cells, members, parts)))
         return lookup(members, labels, ["anchor"]).selectExpr(
             "point",
             f"coalesce(cluster, {NOISE}) AS cluster_dbscan",
@@ -87,7 +90,7 @@ class _Dbscan:
         """Edges between parts whose scouts, all known to be cores, are chained among themselves."""
         scouts = local.where("scout")
         chains = _Dbscan(self.radius, 1, self.limits).label(scouts.select(POINT_COLUMNS))
-        chained = materialize(
+        chained = scratch_table(
             scouts.join(chains, "point").select("group", "cluster_dbscan", "anchor").distinct()
         )
         hubs = chained.groupBy("group", "cluster_dbscan").agg(F.expr("min(anchor) AS target"))
@@ -97,30 +100,30 @@ class _Dbscan:
     def _merged(self, rows: DataFrame, edges: DataFrame) -> DataFrame:
         """Replace each ``anchor`` by the least one that ``edges`` connect it with."""
         components = connected_components(edges, self.limits.task_edges).toDF("anchor", "least")
-        joined = lookup(rows, components, ["anchor"])
+        joined = lookup(rows, scratch_table(components), ["anchor"])
         return joined.withColumn("anchor", F.expr("coalesce(least, anchor)")).drop("least")
 
     def _contacts(self, cells: Cells, members: DataFrame, parts: DataFrame) -> DataFrame:
         """The parts that touch, and for a doubtful ``source`` how many rows of each it touches."""
         biggest = parts.where("sure").groupBy("group").agg(F.expr("max(rank) AS rank"))
-        visitors = lookup(members, biggest, ["group", "rank"], "left_anti").selectExpr(
+        visitors = lookup(members, scratch_table(biggest), ["group", "rank"], "left_anti").selectExpr(
             *POINT_COLUMNS, "anchor", "if(sure, rank, 0) AS rank", f"{self.radius}d AS reach"
         )
         schema = "source bigint, target bigint, rows bigint"
         touching = cells.search(visitors, members, self._touching, schema)
-        return materialize(touching.groupBy("source", "target").agg(F.expr("sum(rows) AS rows")))
+        return scratch_table(touching.groupBy("source", "target").agg(F.expr("sum(rows) AS rows")))
 
     def _label_parts(self, parts: DataFrame, contacts: DataFrame) -> DataFrame:
         """The ``cluster`` of each ``anchor`` that is, or touches, a core."""
         crowds = contacts.groupBy(F.expr("source AS anchor")).agg(F.expr("sum(rows) AS crowd"))
-        cores = materialize(
+        cores = scratch_table(
             parts.join(crowds, "anchor", "left")
             .where(f"sure OR crowd >= {self.min_points}")
             .selectExpr("group", "anchor", "anchor AS source", "anchor AS target")
         )
         to_cores = lookup(contacts, cores.select("target"), ["target"], "left_semi")
         among_cores = lookup(to_cores, cores.select("source"), ["source"], "left_semi")
-        cores = materialize(self._merged(cores, among_cores))
+        cores = self._merged(cores, among_cores)
         anchors = cores.where("anchor = source").select("group", "anchor")
         numbers = with_position(anchors, ["group"], ["anchor"], "cluster", start=0)
         numbered = lookup(cores, numbers, ["group", "anchor"]).select("target", "cluster")

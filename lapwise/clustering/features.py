@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from lapwise.functions.titles import lower_case, title_part
 from lapwise.operators.keys import lookup
 from lapwise.operators.ordering import with_position
-from lapwise.runtime import concurrently, materialize
+from lapwise.runtime import concurrently, scratch_table
 from lapwise.sources.tables import publish, read_published
 
 # The metrics that describe a session, in vector order.
@@ -46,13 +46,19 @@ def metric_statistics(activities: DataFrame, by: Sequence[str] = ()) -> DataFram
         f"if(min({m}) < max({m}), sqrt(var_pop({m}) * count({m}) / count(*)), 0)" for m in METRICS
     )
     fields = f"count(*) AS sessions, array({means}) AS means, array({deviations}) AS deviations"
-    return activities.groupBy(*by).agg(F.expr(f"struct({fields}) AS statistics"))
+    statistics = activities.groupBy(*by).agg(F.expr(f"struct({fields}) AS statistics"))
+    if by:
+        return scratch_table(statistics)
+    return activities.sparkSession.createDataFrame(statistics.toArrow())
 
 
 def _with_statistics(rows: DataFrame, statistics: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     if by:
         return lookup(rows, statistics, by)
-    return rows.withColumn("statistics", statistics.scalar())
+    sessions, *vectors = statistics.first().statistics
+    means, deviations = (", ".join(f"{value!r}d" for value in vector) for vector in vectors)
+    fields = f"{sessions}L AS sessions, array({means}) AS means, array({deviations}) AS deviations"
+    return rows.withColumn("statistics", F.expr(f"struct({fields})"))
 
 
 def _z_scores() -> list[str]:
@@ -107,7 +113,7 @@ class FeatureModel:
         frequencies = tokens.agg(F.expr("sum(sessions) AS df"))
         statistics, numbered = concurrently(
             activities.sparkSession,
-            lambda: materialize(metric_statistics(activities, by)),
+            lambda: metric_statistics(activities, by),
             lambda: with_position(frequencies, by, ["token"], "token_index", start=0),
         )
         vocabulary = _with_statistics(numbered, statistics, by).selectExpr(
@@ -127,8 +133,11 @@ class FeatureModel:
 
     def save(self, path: str) -> None:
         """Write the means, deviations, vocabulary and its weights under ``path``."""
-        publish(self.statistics, f"{path}/statistics")
-        publish(self.vocabulary, f"{path}/vocabulary")
+        concurrently(
+            self.statistics.sparkSession,
+            lambda: publish(self.statistics, f"{path}/statistics"),
+            lambda: publish(self.vocabulary, f"{path}/vocabulary"),
+        )
 
     def with_terms(self, activities: DataFrame) -> DataFrame:
         """Add ``terms``: the known tokens of each session, with weights of unit length, or null."""
@@ -147,7 +156,7 @@ class FeatureModel:
                        t.tf * t.idf / sqrt(squares) AS weight)) AS terms""",
             )
         )
-        return lookup(_with_text(activities), texts, [*self.by, "text"]).drop("text")
+        return lookup(_with_text(activities), scratch_table(texts), [*self.by, "text"]).drop("text")
 
     def vectorize(self, activities: DataFrame, *keep: str) -> DataFrame:
         """Each session's ``id``, ``athlete``, ``keep`` columns and vector."""

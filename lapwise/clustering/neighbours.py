@@ -18,7 +18,7 @@ from lapwise.clustering.points import (
 )
 from lapwise.clustering.vectors import Vectors
 from lapwise.operators.ordering import with_position
-from lapwise.runtime import materialize
+from lapwise.runtime import materialize, scratch_table
 
 DEFAULT_NEIGHBOURS = 10
 
@@ -56,7 +56,7 @@ def _across_cells(points: DataFrame, k: int, tolerance: float, limits: Limits) -
     """A point's own cell gives an upper bound; only cells within that bound can improve on it."""
     cells = Cells.build(points, limits)
     schema = f"{POINT_SCHEMA}, cell string, nearest array<double>"
-    at_home = materialize(apply_per(cells.members, ["cell"], partial(_within_cell, k=k), schema))
+    at_home = scratch_table(apply_per(cells.members, ["cell"], partial(_within_cell, k=k), schema))
     visitors = at_home.where(f"copies < {k}").selectExpr(
         *POINT_COLUMNS,
         "cell AS home",

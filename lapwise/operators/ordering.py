@@ -38,15 +38,18 @@ def with_running_sum(
     in_slice = Window.partitionBy(*group, "_slice").orderBy(*order)
     so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    summed = sliced.withColumns(
-        {"_so_far": F.sum("_value").over(so_far), "_whole": F.sum("_value").over(whole)}
-    )
-    # Only the first and the last group of a slice can reach into another: two rows per slice.
-    carried = lookup(summed, F.broadcast(_carry_over(sliced, group)), [*group, "_slice"])
-    results = [f"coalesce(_before, 0) + _so_far AS {running}"]
+    sums = {running: F.expr("sum(_value)").over(so_far)}
+    carried = {running: F.expr(f"coalesce(_before, 0) + {running}")}
     if overall:
-        results.append(f"coalesce(_overall, _whole) AS {overall}")
-    return carried.selectExpr(*(f"`{name}`" for name in rows.columns), *results)
+        sums[overall] = F.expr("sum(_value)").over(whole)
+        carried[overall] = F.expr(f"coalesce(_overall, {overall})")
+
+    if sliced.rdd.getNumPartitions() <= 1:
+        return sliced.coalesce(1).withColumns(sums).drop("_value", "_slice")
+    # Only the first and the last group of a slice can reach into another: two rows per slice.
+    carry_over = F.broadcast(_carry_over(sliced, group))
+    summed = lookup(sliced.withColumns(sums), carry_over, [*group, "_slice"]).withColumns(carried)
+    return summed.drop("_value", "_slice", "_before", "_overall")
 
 
 def _carry_over(sliced: DataFrame, group: Sequence[str]) -> DataFrame:

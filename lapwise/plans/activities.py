@@ -20,11 +20,16 @@ def first_arrivals(feed: DataFrame, *aggregates: Column) -> DataFrame:
 def transform_activities(
     fetched: DataFrame, laps: DataFrame, history: DataFrame | None = None, rule: str = PER_NAME
 ) -> DataFrame:
-    """Give distinct fetched activities their stored units, a plan id and `derive_activities`."""
+    """Distinct fetched activities with all saved columns but the two weekly ones."""
     if history is None:
         history = empty_table(fetched.sparkSession, schemas.BARE_ACTIVITIES)
+    return derive_activities(to_bare(fetched, history, rule), laps)
+
+
+def to_bare(fetched: DataFrame, history: DataFrame, rule: str = PER_NAME) -> DataFrame:
+    """The steps that an activity goes through only once: its units and its plan id."""
     converted = conform(fetched, schemas.ACTIVITY_FIELDS).withColumns(stored_units())
-    return derive_activities(with_plan_ids(converted, history, rule), laps)
+    return with_plan_ids(converted, history, rule).drop("prepa_name", "known")
 
 
 def derive_activities(activities: DataFrame, laps: DataFrame) -> DataFrame:
@@ -32,8 +37,8 @@ def derive_activities(activities: DataFrame, laps: DataFrame) -> DataFrame:
 
     Units and plan ids are left alone, so this is safe to apply to saved rows, any number of times.
     """
-    bare = conform(activities, schemas.BARE_ACTIVITIES)
-    derived = with_zone_profile(with_title_parts(bare).withColumns(pace_and_durations()), laps)
+    profiled = with_zone_profile(conform(activities, schemas.BARE_ACTIVITIES), laps)
+    derived = with_title_parts(profiled).withColumns(pace_and_durations())
     return derived.selectExpr(*schemas.TRANSFORMED_ACTIVITIES.names)
 
 

@@ -14,7 +14,7 @@ from lapwise.runtime import materialize
 from lapwise.sources.csv_files import OTHER_CELLS, parse_csv, write_csv
 from lapwise.sources.tables import Table
 
-EXPORT_PATTERN = "*.csv"
+EXPORT_PATTERN = "*csv"
 
 # What is downloaded unless the caller says otherwise.
 DEFAULT_SPORT = "running"

@@ -16,7 +16,7 @@ from lapwise.functions.times import utc_date
 from lapwise.functions.titles import with_title_parts
 from lapwise.operators.keys import lookup
 from lapwise.operators.ordering import with_running_sum
-from lapwise.runtime import materialize
+from lapwise.runtime import materialize, scratch_table
 
 PER_NAME, SHARED = "per_name", "shared"
 PLAN = ["athlete", "prepa_name"]
@@ -25,7 +25,7 @@ PLAN = ["athlete", "prepa_name"]
 def with_plan_ids(new: DataFrame, history: DataFrame, rule: str = PER_NAME) -> DataFrame:
     """Add ``prepa_name``, ``prepa_id`` and whether the name was ``known`` to new activities."""
     resolve = {PER_NAME: plan_ids_per_name, SHARED: shared_plan_ids}[rule]
-    plans = resolve(new, history).select(*PLAN, "prepa_id", "known")
+    plans = scratch_table(resolve(new, history).select(*PLAN, "prepa_id", "known"))
     return lookup(with_title_parts(new, "prepa_name"), plans, PLAN)
 
 

@@ -11,19 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapwise import schemas
+from lapwise.functions.titles import with_title_parts
 from lapwise.operators.columns import conform, empty_table
 from lapwise.operators.keys import first_per_key, lookup, unknown_to
-from lapwise.plans.activities import (
-    derive_activities,
-    first_arrivals,
-    rebuild_activities,
-    transform_activities,
-)
+from lapwise.plans.activities import derive_activities, first_arrivals, rebuild_activities, to_bare
 from lapwise.plans.landing import decode_and_set_aside
 from lapwise.plans.plan_ids import PER_NAME
 from lapwise.plans.volumes import PLAN_WEEK, WEEKLY_COLUMNS, refresh_weekly_columns
 from lapwise.plans.zones import derive_laps
-from lapwise.runtime import concurrently, materialize
+from lapwise.runtime import concurrently, materialize, scratch_table
 from lapwise.sources.replies import PAGES, PAYLOADS, accepted
 from lapwise.sources.store import Store
 
@@ -85,15 +81,19 @@ def sync(
         raise ValueError(f"A sync cannot stop after {stop_after!r}")
     history = store.activities.read()
     unseen = unknown_to(conform(fetched, schemas.ACTIVITY_FIELDS), store.ledger.read())
-    batch = materialize(_mark_new(unseen, history))
+    batch = scratch_table(_mark_new(unseen, history))
     added = batch.where("is_new").drop("is_new")
     if batch.isEmpty():
         return SyncResult(added, empty_table(store.spark, schemas.LAP_FIELDS))
-    batch_laps = _laps_of(batch, laps, store)
+    batch_laps, bare = concurrently(
+        store.spark,
+        lambda: _laps_of(batch, laps, store),
+        lambda: None if added.isEmpty() else to_bare(added, history, rule),
+    )
     result = SyncResult(added, batch_laps.drop("is_new"))
 
-    if not added.isEmpty():
-        _save_activities(store, history, transform_activities(added, batch_laps, history, rule))
+    if bare is not None:
+        _save_activities(store, history, bare, batch_laps)
     if stop_after == "activities":
         return result
     _save_laps(store, batch_laps, shared_lap_ids)
@@ -127,19 +127,21 @@ def _laps_of(batch: DataFrame, laps: DataFrame, store: Store) -> DataFrame:
     return materialize(_mark_new(own, store.laps.read()))
 
 
-def _save_activities(store: Store, history: DataFrame, added: DataFrame) -> None:
+def _save_activities(store: Store, history: DataFrame, bare: DataFrame, laps: DataFrame) -> None:
     """Write the added activities and the stored ones of their weeks, whose weekly columns change.
 
     A history that was saved without derived columns is completed in full, this once.
     """
-    added = materialize(added)
+    added = derive_activities(bare, laps)
     if store.activities.lacks_columns():
         completed = derive_activities(history, store.laps.read())
-        store.activities.replace(refresh_weekly_columns(completed.union(added)))
+        store.activities.replace(refresh_weekly_columns(completed, added))
+    elif store.activities.versions():
+        weeks = scratch_table(with_title_parts(bare, "week_no").select(*PLAN_WEEK).distinct())
+        touched = lookup(history, weeks, PLAN_WEEK, "left_semi")
+        store.activities.upsert(refresh_weekly_columns(touched, added))
     else:
-        weeks = added.select(*PLAN_WEEK).distinct()
-        touched = lookup(history, weeks, PLAN_WEEK, "left_semi").drop(*WEEKLY_COLUMNS)
-        store.activities.upsert(refresh_weekly_columns(touched.union(added)))
+        store.activities.replace(refresh_weekly_columns(added))
 
 
 def _save_laps(store: Store, batch_laps: DataFrame, shared_lap_ids: bool = False) -> DataFrame:

@@ -1,5 +1,7 @@
 """Weekly training volume. A week is always a plan week from the title, never a calendar week."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,10 +49,15 @@ def with_weekly_volume(activities: DataFrame) -> DataFrame:
     )
 
 
-def refresh_weekly_columns(activities: DataFrame) -> DataFrame:
-    """`with_weekly_volume` for wide rows: only the few columns it needs go through the sort."""
-    weekly = with_weekly_volume(activities.select(*WEEKLY_INPUTS)).select("id", *WEEKLY_COLUMNS)
-    return activities.drop(*WEEKLY_COLUMNS).join(weekly, "id", "left")
+def refresh_weekly_columns(*parts: DataFrame) -> DataFrame:
+    """`with_weekly_volume` for the union of wide tables; only a few columns go through the sort.
+
+    The parts are joined before they are united, so one that is partitioned by id stays in place.
+    """
+    narrow = reduce(DataFrame.union, (part.selectExpr(*WEEKLY_INPUTS) for part in parts))
+    weekly = with_weekly_volume(narrow).selectExpr("id", *WEEKLY_COLUMNS)
+    joined = (part.drop(*WEEKLY_COLUMNS).join(weekly, "id", "left") for part in parts)
+    return reduce(DataFrame.unionByName, joined)
 
 
 def in_plan_order(activities: DataFrame) -> DataFrame:

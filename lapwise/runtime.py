@@ -9,6 +9,8 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from lapwise.sources.filesystem import FileSystem
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 _SETTINGS = {
@@ -16,6 +18,7 @@ _SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -52,6 +55,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def scratch_table(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, but into a new Parquet folder that goes when the application ends.
+
+    This takes a little longer to write. In return readers can skip columns, and the planner knows
+    the true size: it can broadcast a small batch against a huge history, and its estimates do not
+    compound from one pass of an iteration to the next.
+    """
+    spark = rows.sparkSession
+    path = new_workspace(spark, "scratch")
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
+    FileSystem(spark, path).delete_on_exit(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks a step gets whose cost lies in computing rather than in its input size."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -30,6 +30,10 @@ class FileSystem:
         self._fs.mkdirs(self._path(folder))
         return self.qualified(folder)
 
+    def delete_on_exit(self, own_folder: str) -> None:
+        """Have a scratch folder that this run created removed when the application ends."""
+        self._fs.deleteOnExit(self._path(own_folder))
+
     def read_text(self, path: str) -> str:
         """The content of a small text file."""
         stream = self._fs.open(self._path(path))

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQ
 from pyspark.sql.types import StructType
 
 from lapwise.operators.keys import first_per_key
-from lapwise.runtime import materialize
+from lapwise.runtime import scratch_table
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -66,7 +66,7 @@ def on_first_arrivals(feed: DataFrame, handle: BatchHandler) -> DataStreamWriter
     def handle_new(batch: DataFrame, batch_id: int) -> None:
         unseen = F.expr("max(copies_ever) = count_if(copies_ever IS NULL) AS unseen")
         firsts = first_per_key(batch, ["id"], ["copies_ever IS NOT NULL", "arrival"], unseen)
-        handle(materialize(firsts.where("unseen").drop("copies_ever", "unseen")), batch_id)
+        handle(scratch_table(firsts.where("unseen").drop("copies_ever", "unseen")), batch_id)
 
     counted = feed.unionByName(counts, allowMissingColumns=True)
     return counted.writeStream.outputMode("update").foreachBatch(handle_new)

@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from lapwise.runtime import build_session
+from tests.odd_data import odd_tables, write_dataset
 from tests.support import settings
 
 
@@ -34,6 +35,26 @@ def data_dir(data_root) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory) -> str:
+    return write_dataset(tmp_path_factory.mktemp("odd"), odd_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    return write_dataset(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(params=["data_dir", "odd_dir"])
+def filled_dir(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(params=["data_dir", "odd_dir", "empty_dir"])
+def any_dir(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def spread_out(spark):
     """Run small inputs the way large ones run: in many partitions, with nothing broadcast."""

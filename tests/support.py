@@ -9,6 +9,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from lapwise.clustering.vectors import VECTOR_SCHEMA
+from lapwise.runtime import materialize
 from lapwise.sources.dataset import TABLES, table_path
 
 
@@ -33,6 +35,16 @@ def frame(spark, schema, rows):
     return spark.createDataFrame(arrow_table(schema, rows), schema)
 
 
+def vector_frame(spark, points, athletes=None):
+    """Feature vectors without words, with ids from 0."""
+    athletes = [1] * len(points) if athletes is None else athletes
+    rows = [
+        (n, int(athlete), [float(x) for x in point], [], [])
+        for n, (athlete, point) in enumerate(zip(athletes, points))
+    ]
+    return materialize(spark.createDataFrame(rows, f"id bigint, athlete bigint, {VECTOR_SCHEMA}"))
+
+
 def tuples(rows, *columns) -> list[tuple]:
     """The rows as sorted tuples, nulls first."""
     collected = [tuple(row) for row in (rows.select(*columns) if columns else rows).collect()]
