@@ -1,5 +1,7 @@
 """Exchanging stores with single-user tools that keep their three tables as CSV files."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -7,10 +9,12 @@ from pyspark.sql.types import StructType
 from lapwise import schemas
 from lapwise.functions.titles import with_title_parts
 from lapwise.operators.keys import first_per_key
+from lapwise.plans.sync import add_history
 from lapwise.runtime import concurrently, materialize
 from lapwise.schemas import LONG, PACE_ZONES, STRING, struct
 from lapwise.sources.csv_files import parse_csv, read_csv, write_csv
 from lapwise.sources.folders import read_files
+from lapwise.sources.store import Store
 from lapwise.sources.tables import publish
 
 # The columns that have another name in the header of such a file.
@@ -63,6 +67,18 @@ def import_ledgers(archive: DataFrame, root: str) -> DataFrame:
     return publish(counted, f"{root}/ledger")
 
 
+def migrate(archive: DataFrame, store: Store) -> DataFrame:
+    """Bring old stores into ``store``, so that syncs carry on from them; returns their activities.
+
+    The typed tables and the rejected records are kept in ``imported`` under the store's root.
+    """
+    imports = (import_activities, import_laps, import_ledgers)
+    root = f"{store.root}/imported"
+    tables = concurrently(store.spark, *(partial(load, archive, root) for load in imports))
+    add_history(store, *tables)
+    return tables[0]
+
+
 def _import_records(archive: DataFrame, kind: str, schema: StructType, root: str) -> DataFrame:
     """Save each id's first record; records without id go to ``rejected`` with their origin."""
     files = archive.where(f"kind = '{kind}'").select("file_path", "content")

@@ -7,10 +7,10 @@ from lapwise import schemas
 from lapwise.functions.titles import title_part, with_title_parts
 from lapwise.operators.columns import conform
 from lapwise.operators.keys import lookup, unknown_to
-from lapwise.plans.activities import rebuild_activities
+from lapwise.plans.activities import first_arrivals, rebuild_activities
 from lapwise.plans.volumes import refresh_weekly_columns, with_weekly_volume
-from lapwise.plans.zones import derive_laps
-from lapwise.runtime import materialize
+from lapwise.plans.zones import derive_laps, with_zone_profile, zone_profiles
+from lapwise.runtime import scratch_table
 from lapwise.sources.store import Store
 
 
@@ -50,6 +50,24 @@ def backfill_activities(store: Store) -> DataFrame:
     return store.activities.read()
 
 
+def attach_late_laps(store: Store, lap_feed: DataFrame) -> DataFrame:
+    """Give stored activities that have no laps those in the feed; returns their zone profiles.
+
+    A sync takes only the laps of activities that are new to it, so late ones need this job. The
+    laps are saved last, which leaves a stopped run something to finish.
+    """
+    history, stored_laps = store.activities.read(), store.laps.read()
+    lapless = unknown_to(history.selectExpr("id AS activity"), stored_laps, key="activity")
+    unsaved = unknown_to(first_arrivals(lap_feed), stored_laps)
+    late = scratch_table(derive_laps(unsaved.join(lapless, "activity", "left_semi")))
+    if not late.isEmpty():
+        if not store.activities.lacks_columns():
+            owners = history.join(late.selectExpr("activity AS id").distinct(), "id", "left_semi")
+            store.activities.upsert(conform(with_zone_profile(owners, late), schemas.ACTIVITIES))
+        store.laps.append(late)
+    return zone_profiles(late)
+
+
 def apply_fixes(store: Store, fixes: DataFrame) -> DataFrame:
     """Delete activities and override plan ids; a deletion beats any override.
 
@@ -64,7 +82,7 @@ def apply_fixes(store: Store, fixes: DataFrame) -> DataFrame:
         F.expr(f"max(fix_id) {overrides} AS fix_id"),
         F.expr(f"max_by(prepa_id, fix_id) {overrides} AS new_prepa_id"),
     )
-    hits = materialize(history.selectExpr("id", "prepa_id AS old_prepa_id").join(verdicts, "id"))
+    hits = scratch_table(history.selectExpr("id", "prepa_id AS old_prepa_id").join(verdicts, "id"))
     changes = hits.where("deleted OR (fix_id IS NOT NULL AND NOT new_prepa_id <=> old_prepa_id)")
     if not changes.isEmpty():
         unrecorded = unknown_to(hits.where("deleted").select("id"), store.ledger.read())

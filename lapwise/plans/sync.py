@@ -109,6 +109,25 @@ def merge_laps(store: Store, activity_feed: DataFrame, lap_feed: DataFrame) -> D
     return _save_laps(store, _laps_of(unseen, first_arrivals(lap_feed), store))
 
 
+def add_history(store: Store, activities: DataFrame, laps: DataFrame, ledger: DataFrame) -> None:
+    """Add the three tables of another store. Its units and plan ids stay; a stored row wins."""
+    history, recorded = store.activities.read(), store.ledger.read()
+    bare = scratch_table(unknown_to(conform(activities, schemas.BARE_ACTIVITIES), history, recorded))
+    marked_laps = materialize(_mark_new(laps, store.laps.read()))
+    ids = ledger.select("id").union(activities.select("id")).distinct()
+    unrecorded = materialize(unknown_to(ids, recorded))
+    if not bare.isEmpty():
+        _save_activities(store, history, bare, laps)
+    _save_laps(store, marked_laps)
+    if not unrecorded.isEmpty():
+        store.record_fetched(unrecorded)
+
+
+def current_laps(store: Store) -> DataFrame:
+    """The saved laps with their zone distances, whether or not they were saved with them."""
+    return derive_laps(store.laps.read())
+
+
 def current_activities(store: Store) -> DataFrame:
     """The saved activities with all columns, computed on the fly if the store lacks them."""
     if store.activities.lacks_columns():

@@ -4,3 +4,25 @@ The dataset is never changed: a job that saves tables does so in a fresh workspa
 state a result, a ``*_SQL`` constant beside the function does so in DuckDB's dialect, and the tests
 compare the two.
 """
+
+import inspect
+import pkgutil
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+_QUERY_SIGNATURE = {"spark": SparkSession, "data_dir": str, "return": DataFrame}
+
+
+def catalog() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query of this package, by name."""
+    modules = [import_module(f"{__name__}.{found.name}") for found in pkgutil.iter_modules(__path__)]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if not name.startswith("_")
+        and function.__module__ == module.__name__
+        and function.__annotations__ == _QUERY_SIGNATURE
+    }

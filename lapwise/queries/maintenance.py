@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lapwise.plans import csv_store, repair
+from lapwise.plans.sync import current_activities
 from lapwise.plans.volumes import WEEKLY_COLUMNS
 from lapwise.queries import sql
 from lapwise.runtime import new_workspace
@@ -42,6 +43,20 @@ FROM {sql.derived(sql.STORED, "stored_laps")}
 """
 
 
+def attach_late_laps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the fed laps of stored activities that had none; one row per activity repaired."""
+    return repair.attach_late_laps(working_store(spark, data_dir), load(spark, data_dir, "lap_feed"))
+
+
+ATTACH_LATE_LAPS_SQL = f"""
+WITH late AS (
+    SELECT * FROM {sql.FIRST_LAPS} WHERE id NOT IN (SELECT id FROM stored_laps)
+        AND activity IN (SELECT id FROM stored_activities EXCEPT SELECT activity FROM stored_laps)
+)
+SELECT activity, laps, metres AS distance, {sql.ZONES_AND_SHARES} FROM {sql.zone_profiles("late")}
+"""
+
+
 def apply_manual_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history as saved after the deletions and plan overrides entered by hand."""
     store, fixes = working_store(spark, data_dir), load(spark, data_dir, "activity_fixes")
@@ -95,6 +110,13 @@ def csv_import_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_store.import_ledgers(archive, new_workspace(spark, "import"))
 
 
+def csv_migrate_stores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the old CSV stores into the store; their activities as saved, with all 57 columns."""
+    store = working_store(spark, data_dir)
+    imported = csv_store.migrate(load(spark, data_dir, "csv_archive"), store)
+    return current_activities(store).join(imported.select("id"), "id", "left_semi")
+
+
 def csv_export_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the three stored tables as CSV, and read the activities back."""
     root = new_workspace(spark, "export")

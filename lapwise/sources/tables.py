@@ -78,8 +78,11 @@ class Table:
             self.compact()
 
     def compact(self) -> None:
-        """Fold all versions into one, so that reading is a plain scan again."""
-        if len(self.versions()) > 1:
+        """Fold all versions into one, so that reading is a plain scan again.
+
+        A table that `lacks_columns` is left alone: a rewrite would pass its nulls off as values.
+        """
+        if len(self.versions()) > 1 and not self.lacks_columns():
             self.replace(self.read())
 
     def _write(self, rows: DataFrame, mode: str, batch: int | None = None) -> None:

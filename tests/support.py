@@ -1,6 +1,7 @@
 """Building small inputs and comparing results."""
 
-from contextlib import contextmanager
+import io
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -35,6 +36,11 @@ def frame(spark, schema, rows):
     return spark.createDataFrame(arrow_table(schema, rows), schema)
 
 
+def feed(spark, schema, rows):
+    """A `frame` whose rows arrive in the order given, unless they say otherwise."""
+    return frame(spark, schema, [{"arrival": n} | row for n, row in enumerate(rows)])
+
+
 def vector_frame(spark, points, athletes=None):
     """Feature vectors without words, with ids from 0."""
     athletes = [1] * len(points) if athletes is None else athletes
@@ -51,6 +57,12 @@ def tuples(rows, *columns) -> list[tuple]:
     return sorted(collected, key=lambda row: [(value is not None, value) for value in row])
 
 
+def plan_of(rows) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def records(data_dir, name) -> list[dict]:
     return pq.read_table(table_path(data_dir, name)).to_pylist()
 
