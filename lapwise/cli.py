@@ -18,6 +18,8 @@ from lapwise.sources.store import Store
 from lapwise.streaming.feeds import start_sync
 from lapwise.streaming.runner import feed_stream
 
+_day = date.fromisoformat
+
 _OPTIONS = {
     "store": {"help": "root of the store"},
     "out": {"help": "folder for the results"},
@@ -35,8 +37,8 @@ _OPTIONS = {
     "rule": {"help": "how plans are numbered", "choices": [PER_NAME, SHARED], "default": PER_NAME},
     "every": {"help": "keep running at this interval, such as '5 minutes'", "default": None},
     "sport": {"help": "activity type to save", "default": devices.DEFAULT_SPORT},
-    "since": {"help": "first day", "type": date.fromisoformat, "default": devices.DEFAULT_FIRST_DAY},
-    "until": {"help": "last day", "type": date.fromisoformat, "default": date.today()},
+    "since": {"help": "first day", "type": _day, "default": devices.DEFAULT_FIRST_DAY},
+    "until": {"help": "last day", "type": _day, "default": date.today()},
     "packed": {"help": "exports come from save-exports", "action": "store_true", "default": False},
     "save": {"help": "write Parquet to this new folder instead of printing", "default": None},
 }
@@ -53,8 +55,10 @@ def _sync(spark, *, landing, store, rule):
 
 def _sync_feeds(spark, *, activities, laps, store, rule):
     """Add the activities and laps of two feeds to a store."""
-    feeds = _parquet(spark, activities, schemas.ACTIVITY_FEED), _parquet(spark, laps, schemas.LAP_FEED)
-    print(sync.sync_feeds(Store(spark, store), *feeds, rule=rule).added.count(), "activities added")
+    activity_feed = _parquet(spark, activities, schemas.ACTIVITY_FEED)
+    lap_feed = _parquet(spark, laps, schemas.LAP_FEED)
+    result = sync.sync_feeds(Store(spark, store), activity_feed, lap_feed, rule=rule)
+    print(result.added.count(), "activities added")
 
 
 def _stream(spark, *, activities, laps, store, rule, every):
@@ -74,7 +78,8 @@ def _import_csv(spark, *, archive, store):
 def _export_csv(spark, *, store, out):
     """Write a store's three tables as CSV."""
     saved = Store(spark, store)
-    csv_store.export_store(sync.current_activities(saved), sync.current_laps(saved), saved.ledger.read(), out)
+    activities, laps = sync.current_activities(saved), sync.current_laps(saved)
+    csv_store.export_store(activities, laps, saved.ledger.read(), out)
 
 
 def _backfill(spark, *, store):
@@ -123,7 +128,8 @@ def _cluster(spark, *, store, out):
 def _save_exports(spark, *, listing, exports, sport, since, until):
     """Save the watch exports of one sport and period that are not saved yet."""
     entries = _parquet(spark, listing, schemas.DEVICE_LISTING)
-    report = devices.save_exports(entries, devices.export_archive(spark, exports), until, sport, since)
+    archive = devices.export_archive(spark, exports)
+    report = devices.save_exports(entries, archive, until, sport, since)
     report.groupBy("outcome").count().show()
 
 
@@ -172,7 +178,8 @@ def _parser() -> argparse.ArgumentParser:
     for command, run in _COMMANDS.items():
         options = commands.add_parser(command, help=run.__doc__, description=run.__doc__)
         for name in inspect.getfullargspec(run).kwonlyargs:
-            options.add_argument(f"--{name}", required="default" not in _OPTIONS[name], **_OPTIONS[name])
+            option = _OPTIONS[name]
+            options.add_argument(f"--{name}", required="default" not in option, **option)
     return parser
 
 

@@ -6,7 +6,6 @@ provably lies out of reach. Sampling only places the pivots: it affects speed, n
 Pivots are rows like any others, so nothing is collected or broadcast.
 """
 
-import zlib
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -57,7 +56,8 @@ class Cells:
         while True:
             pivots = _choose_pivots(unsplit, sizes, limits, seed=len(levels))
             schema = f"{POINT_SCHEMA}, cell string, offset double"
-            placed = scratch_table(_meet(unsplit, pivots, _place, schema, limits, sizes))
+            with_lots = unsplit.withColumn("lot", F.expr("xxhash64(cell, point)"))
+            placed = scratch_table(_meet(with_lots, pivots, _place, schema, limits, sizes))
             children = placed.groupBy(F.expr("cell AS child")).agg(
                 F.expr("count(*) AS child_size"),
                 F.expr("max(offset) AS radius"),
@@ -97,7 +97,8 @@ class Cells:
         for depth, pivots in enumerate(self.levels):
             if "rank" in visitors.columns:
                 child = F.expr(f"substring_index(cell, '/', {depth + 2}) AS child")
-                pivots = pivots.join(residents.groupBy(child).agg(F.expr("max(rank) AS rank")), "child")
+                highest = residents.groupBy(child).agg(F.expr("max(rank) AS rank"))
+                pivots = pivots.join(highest, "child")
             moved = scratch_table(_meet(travelling, pivots, _route, routed, self.limits))
             arrived.append(moved.where("is_leaf").drop("is_leaf"))
             travelling = moved.where("NOT is_leaf").drop("is_leaf")
@@ -157,7 +158,8 @@ def _pivots(sample: pa.Table, seed: int) -> pa.Table:
     else:
         pivots = vectors.take(np.random.default_rng(seed).permutation(len(sample))[:count])
         for _ in range(PIVOT_PASSES):
-            labels = np.concatenate([slab.argmin(axis=1) for slab in vectors.distance_slabs(pivots)])
+            slabs = vectors.distance_slabs(pivots)
+            labels = np.concatenate([slab.argmin(axis=1) for slab in slabs])
             followed = np.flatnonzero(np.bincount(labels) >= len(sample) / count / 4)
             pivots = vectors.means(labels, masses).take(followed)
     described = {name: [value] * len(pivots) for name, value in cell.items()}
@@ -170,9 +172,7 @@ def _place(points: pa.Table, pivots: pa.Table) -> pa.Table:
     pivots = pivots.sort_by("child")
     nearest, squares = Vectors.of(points).nearest(Vectors.of(pivots))
     if pivots["stalled"][0].as_py():
-        cell = pivots["cell"][0].as_py()
-        dealt = [zlib.crc32(f"{point}{cell}{point}".encode()) for point in points["point"].to_pylist()]
-        nearest = np.array(dealt) % len(pivots)
+        nearest = points["lot"].to_numpy() % len(pivots)
     moved = points.select(POINT_COLUMNS).append_column("cell", pivots["child"].take(nearest))
     return moved.append_column("offset", [np.sqrt(squares)])
 

@@ -12,12 +12,12 @@ from lapwise.runtime import scratch_table
 def connected_components(edges: DataFrame, task_edges: int, depth: int = 0) -> DataFrame:
     """From ``(source, target)`` pairs: each linked ``node``, with its component's least node.
 
-    While there are more than ``task_edges`` edges the graph is contracted: nodes that elect the same
-    random leader among their neighbours merge, which leaves a fraction of them each time (Bögeholz,
-    Brand and Todor, "In-database connected component analysis", 2020).
+    While there are more than ``task_edges`` edges the graph is contracted: nodes that elect the
+    same random leader among their neighbours merge, which leaves a fraction of them each time
+    (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
     """
-    ordered = edges.selectExpr("least(source, target) AS source", "greatest(source, target) AS target")
-    edges = scratch_table(ordered.where("source < target").distinct())
+    ends = ("least(source, target) AS source", "greatest(source, target) AS target")
+    edges = scratch_table(edges.selectExpr(*ends).where("source < target").distinct())
     if edges.count() <= task_edges:
         return edges.coalesce(1).mapInArrow(_label_components, "node bigint, component bigint")
 

@@ -106,7 +106,8 @@ class _Dbscan:
     def _contacts(self, cells: Cells, members: DataFrame, parts: DataFrame) -> DataFrame:
         """The parts that touch, and for a doubtful ``source`` how many rows of each it touches."""
         biggest = parts.where("sure").groupBy("group").agg(F.expr("max(rank) AS rank"))
-        visitors = lookup(members, scratch_table(biggest), ["group", "rank"], "left_anti").selectExpr(
+        others = lookup(members, scratch_table(biggest), ["group", "rank"], "left_anti")
+        visitors = others.selectExpr(
             *POINT_COLUMNS, "anchor", "if(sure, rank, 0) AS rank", f"{self.radius}d AS reach"
         )
         schema = "source bigint, target bigint, rows bigint"

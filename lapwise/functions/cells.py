@@ -22,6 +22,5 @@ def typed_cell(cell: str, data_type: DataType) -> str:
     if data_type == DOUBLE:
         return f"try_cast(if(trim({cell}) RLIKE r'{_DECIMAL}', {cell}, NULL) AS DOUBLE)"
     if data_type == BOOLEAN:
-        spelled_out = f"{cell} IN ('True', 'False', 'true', 'false')"
-        return f"try_cast(if({spelled_out}, {cell}, NULL) AS BOOLEAN)"
+        return f"CASE {cell} WHEN 'True' THEN true WHEN 'False' THEN false END"
     return f"try_cast({cell} AS {data_type.simpleString()})"

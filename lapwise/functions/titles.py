@@ -14,11 +14,15 @@ SESSION_PATTERN = "([0-9]+)/([0-9]+)"
 
 
 def _part(index: int) -> str:
+    if index == 0:
+        return f"substring_index(name, '{SEPARATOR}', 1)"
     return f"get(split(name, '{SEPARATOR}'), {index})"
 
 
 def _counter(index: int, pattern: str, group: int) -> str:
-    return f"coalesce(try_cast(regexp_extract({_part(index)}, '{pattern}', {group}) AS INT), 0)"
+    """The leading 0 spares titles without a counter a failed cast, which is slow."""
+    digits = f"concat('0', regexp_extract({_part(index)}, '{pattern}', {group}))"
+    return f"coalesce(try_cast({digits} AS INT), 0)"
 
 
 _TITLE_COLUMNS = {

@@ -45,6 +45,7 @@ def with_running_sum(
         carried[overall] = F.expr(f"coalesce(_overall, {overall})")
 
     if sliced.rdd.getNumPartitions() <= 1:
+        # The input is so small that it came out as one slice: there is nothing to carry over.
         return sliced.coalesce(1).withColumns(sums).drop("_value", "_slice")
     # Only the first and the last group of a slice can reach into another: two rows per slice.
     carry_over = F.broadcast(_carry_over(sliced, group))

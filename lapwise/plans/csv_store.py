@@ -96,8 +96,9 @@ def export_store(activities: DataFrame, laps: DataFrame, ledger: DataFrame, root
     """Write the three tables as CSV under ``root``. An empty table keeps its earlier export."""
 
     def export(rows: DataFrame, name: str) -> None:
+        flags = {c: F.expr(f"initcap({c})") for c, kind in rows.dtypes if kind == "boolean"}
         if not rows.isEmpty():
-            write_csv(rows.withColumnsRenamed(CSV_HEADERS), f"{root}/{name}")
+            write_csv(rows.withColumns(flags).withColumnsRenamed(CSV_HEADERS), f"{root}/{name}")
 
     concurrently(
         activities.sparkSession,

@@ -162,8 +162,9 @@ def refresh(
 
     def save_figures() -> DataFrame:
         figures = materialize(key_figures(activities, selection))
-        shown = ("total_distance", "mean_weekly_volume", "mean_of_weeks")
-        publish(figures.withColumns({c: hundredths(F.col(c)) for c in shown}), f"{root}/key_figures")
+        distances = ("total_distance", "mean_weekly_volume", "mean_of_weeks")
+        shown = figures.withColumns({name: hundredths(F.col(name)) for name in distances})
+        publish(shown, f"{root}/key_figures")
         return figures
 
     def save_chart(chart) -> None:

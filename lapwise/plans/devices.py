@@ -110,8 +110,8 @@ def preview(files: DataFrame, count: int = 500) -> DataFrame:
 def unified_view(activities: DataFrame, listing: DataFrame, tolerance: int = 60) -> DataFrame:
     """One list from both sources, pairing each watch entry with the nearest stored start.
 
-    Starts at most ``tolerance`` seconds apart lie in the same or adjacent time buckets. Equal stored
-    starts are reduced first, so a bucket offers a bounded list of candidates, one per second.
+    Starts at most ``tolerance`` seconds apart lie in the same or adjacent time buckets. Equal
+    stored starts are reduced first, so a bucket offers at most one candidate per second.
     """
     stored = activities.select("id", "athlete", service_start().alias("start"))
     entries = listing.select(

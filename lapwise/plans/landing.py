@@ -10,7 +10,14 @@ from lapwise.runtime import materialize
 from lapwise.schemas import LONG, STRING, struct
 from lapwise.sources import replies
 from lapwise.sources.csv_files import read_csv, write_csv
-from lapwise.sources.replies import PAGES, PAYLOADS, STRICT_JSON, Endpoint, record_id, reply_records
+from lapwise.sources.replies import (
+    PAGES,
+    PAYLOADS,
+    STRICT_JSON,
+    Endpoint,
+    record_ids,
+    reply_records,
+)
 from lapwise.sources.tables import Table, publish
 
 RUN = ["athlete", "run_id"]
@@ -48,8 +55,7 @@ def listing_progress(pages: DataFrame) -> DataFrame:
     page, so it is the least such candidate and no walk through the pages is needed.
     """
     good = materialize(
-        pages.where("page_no >= 1")
-        .select(*RUN, "page_no", "page_id", F.transform(reply_records(), record_id).alias("ids"))
+        pages.select(*RUN, "page_no", "page_id", record_ids().alias("ids"))
         .groupBy(*RUN, "page_no")
         .agg(F.expr("min_by(ids, page_id) FILTER (WHERE ids IS NOT NULL) AS ids"))
     )
@@ -61,13 +67,13 @@ def listing_progress(pages: DataFrame) -> DataFrame:
         )
         .groupBy(*RUN, "number")
         .agg(F.expr("max(size) AS size"))
-        .where("size IS NULL OR size = 0")
+        .where("number >= 1 AND (size IS NULL OR size = 0)")
         .groupBy(*RUN)
         .agg(F.expr("min(number) AS stop"), F.expr("min_by(size <=> 0, number) AS complete"))
     )
     walked = (
         lookup(good, stops, RUN)
-        .where("page_no < stop")
+        .where("page_no >= 1 AND page_no < stop")
         .selectExpr(*RUN, "posexplode(ids) AS (position, id)")
         .groupBy(*RUN)
         .agg(
@@ -83,9 +89,9 @@ def listing_progress(pages: DataFrame) -> DataFrame:
 def awaiting_laps(pages: DataFrame, payloads: DataFrame, ledger: DataFrame) -> DataFrame:
     """The new activities that have no good lap reply yet, and how asking for it has gone."""
     listed = (
-        pages.select("page_id", "athlete", F.explode(F.transform(reply_records(), record_id)))
-        .where("col IS NOT NULL")
-        .groupBy(F.expr("col AS id"))
+        pages.select("page_id", "athlete", F.explode(record_ids()).alias("id"))
+        .where("id IS NOT NULL")
+        .groupBy("id")
         .agg(F.expr("min_by(athlete, page_id) AS athlete"), F.expr("min(page_id) AS first_page_id"))
     )
     requests = payloads.groupBy(F.expr("activity_id AS id")).agg(

@@ -56,8 +56,9 @@ def distance_trend(activities: DataFrame) -> DataFrame:
 
 def duration_distance_points(activities: DataFrame) -> DataFrame:
     """Moving time in seconds against distance, with the session type if there is one."""
-    measured = with_title_parts(activities.dropna(subset=["moving_time", "distance"]), "type_seance")
-    return measured.select("id", "athlete", "moving_time", "distance", "type_seance")
+    axes = ["moving_time", "distance"]
+    measured = with_title_parts(activities.dropna(subset=axes), "type_seance")
+    return measured.select("id", "athlete", *axes, "type_seance")
 
 
 def _outlier_side(value: str) -> str:

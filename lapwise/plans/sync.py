@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from lapwise import schemas
 from lapwise.functions.titles import with_title_parts
 from lapwise.operators.columns import conform, empty_table
-from lapwise.operators.keys import first_per_key, lookup, unknown_to
+from lapwise.operators.keys import first_per_key, unknown_to
 from lapwise.plans.activities import derive_activities, first_arrivals, rebuild_activities, to_bare
 from lapwise.plans.landing import decode_and_set_aside
 from lapwise.plans.plan_ids import PER_NAME
-from lapwise.plans.volumes import PLAN_WEEK, WEEKLY_COLUMNS, refresh_weekly_columns
+from lapwise.plans.volumes import PLAN_WEEK, refresh_weekly_columns
 from lapwise.plans.zones import derive_laps
 from lapwise.runtime import concurrently, materialize, scratch_table
 from lapwise.sources.replies import PAGES, PAYLOADS, accepted
@@ -32,7 +32,9 @@ class SyncResult:
     laps: DataFrame
 
 
-def sync_feeds(store: Store, activity_feed: DataFrame, lap_feed: DataFrame, **options) -> SyncResult:
+def sync_feeds(
+    store: Store, activity_feed: DataFrame, lap_feed: DataFrame, **options
+) -> SyncResult:
     """`sync` from two feeds, in which an id may arrive more than once."""
     return sync(store, first_arrivals(activity_feed), first_arrivals(lap_feed), **options)
 
@@ -50,9 +52,8 @@ def sync_landing(spark: SparkSession, landing: str, store_root: str, **options)
         lambda: decode_and_set_aside(spark, landing, PAGES, rejects),
         lambda: decode_and_set_aside(spark, landing, PAYLOADS, rejects, "activity_id"),
     )
-    answers = (
-        payloads.where("is_good").groupBy("activity_id").agg(F.expr("min(payload_id) AS payload_id"))
-    )
+    good = payloads.where("is_good")
+    answers = good.groupBy("activity_id").agg(F.expr("min(payload_id) AS payload_id"))
     listed = first_per_key(accepted(pages, PAGES), ["id"], ["page_id", "position"])
     ready = listed.join(answers.selectExpr("activity_id AS id"), "id", "left_semi")
     lap_records = accepted(payloads.withColumn("activity", F.col("activity_id")), PAYLOADS)
@@ -93,7 +94,7 @@ def sync(
     result = SyncResult(added, batch_laps.drop("is_new"))
 
     if bare is not None:
-        _save_activities(store, history, bare, batch_laps)
+        _save_activities(store, bare, batch_laps)
     if stop_after == "activities":
         return result
     _save_laps(store, batch_laps, shared_lap_ids)
@@ -112,12 +113,13 @@ def merge_laps(store: Store, activity_feed: DataFrame, lap_feed: DataFrame) -> D
 def add_history(store: Store, activities: DataFrame, laps: DataFrame, ledger: DataFrame) -> None:
     """Add the three tables of another store. Its units and plan ids stay; a stored row wins."""
     history, recorded = store.activities.read(), store.ledger.read()
-    bare = scratch_table(unknown_to(conform(activities, schemas.BARE_ACTIVITIES), history, recorded))
+    unknown = unknown_to(activities, history, recorded)
+    bare = scratch_table(conform(unknown, schemas.BARE_ACTIVITIES))
     marked_laps = materialize(_mark_new(laps, store.laps.read()))
     ids = ledger.select("id").union(activities.select("id")).distinct()
     unrecorded = materialize(unknown_to(ids, recorded))
     if not bare.isEmpty():
-        _save_activities(store, history, bare, laps)
+        _save_activities(store, bare, laps)
     _save_laps(store, marked_laps)
     if not unrecorded.isEmpty():
         store.record_fetched(unrecorded)
@@ -146,19 +148,18 @@ def _laps_of(batch: DataFrame, laps: DataFrame, store: Store) -> DataFrame:
     return materialize(_mark_new(own, store.laps.read()))
 
 
-def _save_activities(store: Store, history: DataFrame, bare: DataFrame, laps: DataFrame) -> None:
+def _save_activities(store: Store, bare: DataFrame, laps: DataFrame) -> None:
     """Write the added activities and the stored ones of their weeks, whose weekly columns change.
 
     A history that was saved without derived columns is completed in full, this once.
     """
     added = derive_activities(bare, laps)
     if store.activities.lacks_columns():
-        completed = derive_activities(history, store.laps.read())
+        completed = derive_activities(store.activities.read(), store.laps.read())
         store.activities.replace(refresh_weekly_columns(completed, added))
     elif store.activities.versions():
         weeks = scratch_table(with_title_parts(bare, "week_no").select(*PLAN_WEEK).distinct())
-        touched = lookup(history, weeks, PLAN_WEEK, "left_semi")
-        store.activities.upsert(refresh_weekly_columns(touched, added))
+        store.activities.upsert(refresh_weekly_columns(store.activities.read(weeks), added))
     else:
         store.activities.replace(refresh_weekly_columns(added))
 

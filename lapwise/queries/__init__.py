@@ -17,7 +17,7 @@ _QUERY_SIGNATURE = {"spark": SparkSession, "data_dir": str, "return": DataFrame}
 
 def catalog() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every query of this package, by name."""
-    modules = [import_module(f"{__name__}.{found.name}") for found in pkgutil.iter_modules(__path__)]
+    modules = [import_module(f"{__name__}.{m.name}") for m in pkgutil.iter_modules(__path__)]
     return {
         name: function
         for module in modules

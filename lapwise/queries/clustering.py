@@ -117,8 +117,9 @@ def kmeans_label_new_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     path = new_workspace(spark, "model")
     _kinds(spark, data_dir).save(path)
     new = backlog(spark, data_dir, *METRICS).withColumn("distance", kilometres())
-    sessions = history(spark, data_dir).selectExpr(*new.columns, "false AS is_new")
-    labelled = SessionKinds.load(spark, path).label(sessions.union(new.selectExpr("*", "true")), "is_new")
+    stored = history(spark, data_dir).selectExpr(*new.columns, "false AS is_new")
+    sessions = stored.union(new.selectExpr("*", "true AS is_new"))
+    labelled = SessionKinds.load(spark, path).label(sessions, "is_new")
     return labelled.select("id", "athlete", "is_new", "cluster")
 
 

@@ -61,7 +61,9 @@ def plan_choices(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.plan_choices(history(spark, data_dir))
 
 
-PLAN_CHOICES_SQL = f"SELECT athlete, prepa_name, count(*) AS sessions FROM {sql.STORED} GROUP BY ALL"
+PLAN_CHOICES_SQL = f"""
+SELECT athlete, prepa_name, count(*) AS sessions FROM {sql.STORED} GROUP BY ALL
+"""
 
 
 def date_bounds(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,7 +45,8 @@ FROM {sql.derived(sql.STORED, "stored_laps")}
 
 def attach_late_laps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the fed laps of stored activities that had none; one row per activity repaired."""
-    return repair.attach_late_laps(working_store(spark, data_dir), load(spark, data_dir, "lap_feed"))
+    store = working_store(spark, data_dir)
+    return repair.attach_late_laps(store, load(spark, data_dir, "lap_feed"))
 
 
 ATTACH_LATE_LAPS_SQL = f"""
@@ -60,8 +61,9 @@ SELECT activity, laps, metres AS distance, {sql.ZONES_AND_SHARES} FROM {sql.zone
 def apply_manual_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history as saved after the deletions and plan overrides entered by hand."""
     store, fixes = working_store(spark, data_dir), load(spark, data_dir, "activity_fixes")
-    corrected = repair.apply_fixes(store, fixes)
-    return corrected.select("id", "athlete", "name", "distance", "prepa_id", "old_prepa_id", "fix_id")
+    return repair.apply_fixes(store, fixes).select(
+        "id", "athlete", "name", "distance", "prepa_id", "old_prepa_id", "fix_id"
+    )
 
 
 APPLY_MANUAL_FIXES_SQL = """

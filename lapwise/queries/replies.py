@@ -15,7 +15,8 @@ from lapwise.sources.replies import PAGES, PAYLOADS, Endpoint, land
 def landing_folder(spark: SparkSession, data_dir: str, *endpoints: Endpoint) -> str:
     """A fresh landing folder that holds the dataset's replies, unchanged, as JSON files."""
     folder = new_workspace(spark, "landing")
-    concurrently(spark, *(partial(land, load(spark, data_dir, e.name), folder, e) for e in endpoints))
+    writes = [partial(land, load(spark, data_dir, each.name), folder, each) for each in endpoints]
+    concurrently(spark, *writes)
     return folder
 
 

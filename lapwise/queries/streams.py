@@ -87,12 +87,14 @@ def stream_landed_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each new activity, released once a good page and a good lap reply for it have landed."""
     root = new_workspace(spark, "pairing")
     landing = f"{root}/landing"
-    table, ledger = replies.ready_table(spark, f"{root}/ready"), load(spark, data_dir, "sync_ledger")
+    table = replies.ready_table(spark, f"{root}/ready")
+    ledger = load(spark, data_dir, "sync_ledger")
     recordings, streams = [], []
     for endpoint in (PAGES, PAYLOADS):
         FileSystem(spark, landing).create_folder(f"{landing}/{endpoint.name}")
         deliver = partial(land, landing=landing, endpoint=endpoint)
-        recordings.append(Recording(load(spark, data_dir, endpoint.name), endpoint.reply_id, deliver))
+        recorded = load(spark, data_dir, endpoint.name)
+        recordings.append(Recording(recorded, endpoint.reply_id, deliver))
         streams.append(replies.landed_stream(spark, landing, endpoint))
     replay(
         recordings,

@@ -23,7 +23,8 @@ def feeds(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
 def backlog(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """The activities that a sync would add: id, athlete, name and ``columns``, as fetched."""
-    feed = load(spark, data_dir, "activity_feed").select("id", "arrival", "athlete", "name", *columns)
+    kept = ("id", "arrival", "athlete", "name", *columns)
+    feed = load(spark, data_dir, "activity_feed").select(*kept)
     known = load(spark, data_dir, "sync_ledger"), load(spark, data_dir, "stored_activities")
     return unknown_to(first_arrivals(feed), *known).drop("arrival")
 
@@ -153,7 +154,7 @@ FROM final_activities FULL JOIN final_ledger USING (id) FULL JOIN final_laps USI
 
 
 def transform_activities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fed activities in their 55-column form, with plans numbered as if there were no history."""
+    """The fed activities in their 55-column form, with plans numbered from 1."""
     activity_feed, lap_feed = feeds(spark, data_dir)
     laps = first_arrivals(lap_feed.select("id", "arrival", "activity", "distance", "pace_zone"))
     return activities.transform_activities(materialize(first_arrivals(activity_feed)), laps)

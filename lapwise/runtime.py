@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lapwise.sources.filesystem import FileSystem
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 _SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -36,7 +37,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if not _is_local(spark):
             raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="lapwise-")
     if context.getCheckpointDir() is None:
@@ -70,8 +71,17 @@ def scratch_table(rows: DataFrame) -> DataFrame:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """How many tasks a step gets whose cost lies in computing rather than in its input size."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """How many tasks a step gets that adaptive execution cannot size from its input.
+
+    That is the session's setting, or one per core on a single machine where nobody chose one.
+    """
+    if _is_local(spark) and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list:

@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
+from lapwise.runtime import shuffle_partitions
 from lapwise.sources.filesystem import FileSystem
 
 _FILE = "path string, modificationTime timestamp, length bigint, content binary"
@@ -34,7 +35,9 @@ def whole_files(reader, folder: str, pattern: str) -> DataFrame:
     """`read_files` through a given batch or stream reader."""
     reader = reader.format("binaryFile").schema(_FILE).options(**_ALLOW_COLONS)
     saved_name = "substring_index(path, '/', -1)"
-    return reader.load(str(folder), pathGlobFilter=pattern).selectExpr(
+    files = reader.load(str(folder), pathGlobFilter=pattern)
+    # Spark gives a task only a few dozen files, however small; that would multiply output files.
+    return files.coalesce(shuffle_partitions(files.sparkSession)).selectExpr(
         "path",
         f"coalesce(try_url_decode(replace({saved_name}, '+', '%2B')), {saved_name}) AS file_name",
         "string(content) AS content",
@@ -59,7 +62,8 @@ def write_files(files: DataFrame, folder: str) -> None:
         return iter(())
 
     contents = files.selectExpr("file_name", "binary(content) AS content")
-    contents.mapInArrow(save, "saved bigint").write.format("noop").mode("append").save()
+    spread = contents.repartition(shuffle_partitions(files.sparkSession), "file_name")
+    spread.mapInArrow(save, "saved bigint").write.format("noop").mode("append").save()
 
 
 def _open(uri: str) -> tuple[fs.FileSystem, str]:

@@ -67,9 +67,9 @@ def reply_records() -> Column:
     return F.transform(F.array(parsed), lambda body: F.when(body["whole"], body["records"]))[0]
 
 
-def record_id(record: Column) -> Column:
-    """The id in a record's JSON text, or null."""
-    return F.from_json(record, "id bigint", STRICT_JSON)["id"]
+def record_ids() -> Column:
+    """The id, or null, of each of the `reply_records`."""
+    return F.transform(reply_records(), lambda text: F.from_json(text, "id bigint")["id"])
 
 
 def decode(replies: DataFrame, endpoint: Endpoint, *keep: str) -> DataFrame:
@@ -112,11 +112,10 @@ def rejected(decoded: DataFrame, endpoint: Endpoint) -> DataFrame:
 
 def faulty_replies(replies: DataFrame, endpoint: Endpoint) -> DataFrame:
     """One row per reply that cannot be used in full, with its body and the first reason why."""
-    without_id = F.size(F.filter("records", lambda record: record_id(record).isNull()))
     verdict = f"coalesce({_REPLY_FAULT}, if(without_id > 0, 'missing_id', NULL))"
     return (
-        replies.withColumn("records", reply_records())
-        .withColumn("without_id", without_id)
+        replies.withColumn("records", record_ids())
+        .selectExpr("*", "array_size(filter(records, id -> id IS NULL)) AS without_id")
         .selectExpr(
             f"'{endpoint.name}' AS source",
             f"{endpoint.reply_id} AS reply_id",

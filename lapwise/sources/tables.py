@@ -53,15 +53,25 @@ class Table:
             return False
         return not set(self.schema.names) <= set(self.spark.read.parquet(versions[0].path).columns)
 
-    def read(self) -> DataFrame:
-        """The current rows. A missing table is empty; an unreadable one raises."""
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        """The current rows. A missing table is empty; an unreadable one raises.
+
+        With ``matching``, only the rows that agree with one of its rows in all its columns. They
+        are picked before upserts are resolved, which spares the rest of the table that join.
+        """
+
+        def picked(rows: DataFrame) -> DataFrame:
+            if matching is None:
+                return rows
+            return lookup(rows, matching, matching.columns, "left_semi")
+
         versions = self.versions()
         settled = list(takewhile(lambda version: version.mode != UPSERT, versions))
-        rows, pending = self._scan(settled), versions[len(settled) :]
+        rows, pending = picked(self._scan(settled)), versions[len(settled) :]
         if not pending:
             return rows
         unchanged = lookup(rows, self._scan(pending).select(*self.key), self.key, "left_anti")
-        return unchanged.union(self._latest(pending))
+        return unchanged.union(picked(self._latest(pending)))
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. The old content stays readable until they are saved."""

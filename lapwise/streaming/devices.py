@@ -15,7 +15,7 @@ def start_combining(
 ) -> StreamingQuery:
     """Append the rows of each new export in ``folder`` once to the Parquet folder at ``path``."""
     rows = export_rows(whole_files(file_stream(spark), folder, EXPORT_PATTERN))
-    return start(rows.writeStream.format("parquet").option("path", path), path, every)
+    return start(spark, rows.writeStream.format("parquet").option("path", path), path, every)
 
 
 def read_combined(spark: SparkSession, path: str) -> DataFrame:

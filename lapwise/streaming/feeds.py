@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from lapwise import schemas
 from lapwise.functions.numbers import stored_units
 from lapwise.operators.columns import conform, empty_table
-from lapwise.operators.keys import lookup, unknown_to
+from lapwise.operators.keys import unknown_to
 from lapwise.plans.dashboard import SUMMARY_INPUTS, add_up_weeks, weekly_contributions
 from lapwise.plans.plan_ids import PER_NAME
 from lapwise.plans.sync import sync_feeds
@@ -34,7 +34,7 @@ def start_sync(
     def sync_batch(batch: DataFrame, _: int) -> None:
         sync_feeds(store, batch, read_lap_feed(), rule=rule)
 
-    return start(feed.writeStream.foreachBatch(sync_batch), store.root, every)
+    return start(store.spark, feed.writeStream.foreachBatch(sync_batch), store.root, every)
 
 
 def new_activity_table(spark: SparkSession, path: str) -> Table:
@@ -50,7 +50,8 @@ def start_new_activities(
     def append(firsts: DataFrame, batch_id: int) -> None:
         table.append(unknown_to(firsts, ledger), batch_id)
 
-    return start(on_first_arrivals(conform(feed, table.schema), append), table.folder.path, every)
+    needed = conform(feed, table.schema)
+    return start(table.spark, on_first_arrivals(needed, append), table.folder.path, every)
 
 
 def weekly_summary_table(spark: SparkSession, path: str) -> Table:
@@ -67,7 +68,7 @@ def start_weekly_summary(feed: DataFrame, table: Table, every: str | None = None
         _add_to_totals(table, contributions, add_up_weeks, batch_id)
 
     needed = feed.select("id", "arrival", *SUMMARY_INPUTS)
-    return start(on_first_arrivals(needed, update), table.folder.path, every)
+    return start(table.spark, on_first_arrivals(needed, update), table.folder.path, every)
 
 
 def zone_profile_table(spark: SparkSession, path: str) -> Table:
@@ -83,13 +84,12 @@ def start_zone_profiles(feed: DataFrame, table: Table, every: str | None = None)
         _add_to_totals(table, zone_contributions(firsts), add_up_zones, batch_id)
 
     needed = feed.select("id", "arrival", "activity", "distance", "pace_zone")
-    return start(on_first_arrivals(needed, update), table.folder.path, every)
+    return start(table.spark, on_first_arrivals(needed, update), table.folder.path, every)
 
 
 def _add_to_totals(
     table: Table, contributions: DataFrame, add_up: Callable[[DataFrame], DataFrame], batch_id: int
 ) -> None:
     """Upsert the keys that a batch touches. The batch id keeps a replay from adding twice."""
-    touched = contributions.select(*table.key).distinct()
-    saved = lookup(table.read(), touched, table.key, "left_semi")
+    saved = table.read(matching=contributions.select(*table.key).distinct())
     table.upsert(add_up(saved.unionByName(contributions, allowMissingColumns=True)), batch_id)

@@ -49,11 +49,10 @@ def start_pairing(
         .withColumn("distance", kilometres())
         .selectExpr("id", "struct(page_id, position, fetched_at, athlete, name, distance) AS page")
     )
-    lap_ids = F.transform(replies.reply_records(), replies.record_id)
-    answers = (
-        payloads.withColumn("laps", F.array_size(F.array_compact(F.array_distinct(lap_ids))))
-        .where("laps IS NOT NULL")
-        .selectExpr("activity_id AS id", "struct(payload_id, fetched_at, laps) AS payload")
+    lap_ids = F.array_compact(F.array_distinct(replies.record_ids()))
+    answers = payloads.withColumn("laps", F.array_size(lap_ids)).selectExpr(
+        "activity_id AS id",
+        "if(laps IS NULL, NULL, struct(payload_id, fetched_at, laps)) AS payload",
     )
     pairs = (
         listings.unionByName(answers, allowMissingColumns=True)
@@ -75,7 +74,7 @@ def start_pairing(
         table.append(unknown_to(materialize(ready), ledger, table.read()))
 
     writer = pairs.writeStream.outputMode("update").foreachBatch(release)
-    return start(writer, table.folder.path, every)
+    return start(table.spark, writer, table.folder.path, every)
 
 
 def start_quarantine(
@@ -83,4 +82,5 @@ def start_quarantine(
 ) -> StreamingQuery:
     """Append the replies that cannot be used in full to the Parquet folder at ``path``."""
     faulty = replies.faulty_replies(pages, PAGES).union(replies.faulty_replies(payloads, PAYLOADS))
-    return start(faulty.writeStream.format("parquet").option("path", path), path, every)
+    writer = faulty.writeStream.format("parquet").option("path", path)
+    return start(pages.sparkSession, writer, path, every)

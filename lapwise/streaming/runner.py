@@ -4,7 +4,8 @@ No stream here has a watermark: uploads come years late and an id may be listed
 A stream keeps its checkpoint inside the folder it writes, as the two only make sense together.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,14 +13,16 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQ
 from pyspark.sql.types import StructType
 
 from lapwise.operators.keys import first_per_key
-from lapwise.runtime import scratch_table
+from lapwise.runtime import SHUFFLE_PARTITIONS, scratch_table, shuffle_partitions
 
 BatchHandler = Callable[[DataFrame, int], None]
 
 MAX_BYTES_PER_BATCH = 256 * 2**30
 
-# State grows with the history, so it belongs on disk unless the session says otherwise.
-_STATE_DEFAULTS = {
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
+# State grows with the history, so it does not belong on the heap.
+_STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -28,7 +31,13 @@ _STATE_DEFAULTS = {
 
 
 def file_stream(spark: SparkSession) -> DataStreamReader:
-    """A reader that takes files in order of arrival, in bounded batches, however old they are."""
+    """A reader that takes files in order of arrival, in bounded batches, however old they are.
+
+    Spark would look up each file of a batch in a task of its own. Unless the session sets a number
+    of listing tasks, this sets it to one per core.
+    """
+    if spark.conf.get(_LISTING_TASKS, None) is None:
+        spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
     return spark.readStream.options(maxBytesPerTrigger=MAX_BYTES_PER_BATCH, maxFileAge="36500d")
 
 
@@ -37,21 +46,29 @@ def feed_stream(spark: SparkSession, folder: str, schema: StructType) -> DataFra
     return file_stream(spark).schema(schema).parquet(str(folder))
 
 
-def start(writer: DataStreamWriter, output: str, every: str | None = None) -> StreamingQuery:
+def start(
+    spark: SparkSession, writer: DataStreamWriter, output: str, every: str | None = None
+) -> StreamingQuery:
     """Start or resume the stream into ``output``.
 
     It runs at an interval such as ``"5 minutes"``, or else takes in what is there and then stops.
     """
-    conf = SparkSession.active().conf
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    unset = [key for key in _STATE_DEFAULTS if conf.get(key, None) is None]
+    with _unless_set(spark, _STATE_ON_DISK | {SHUFFLE_PARTITIONS: shuffle_partitions(spark)}):
+        return writer.trigger(**trigger).start(checkpointLocation=f"{output}/_checkpoint")
+
+
+@contextmanager
+def _unless_set(spark: SparkSession, defaults: dict) -> Iterator[None]:
+    """Lend the session the settings that it lacks, for a stream to copy as it starts."""
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
     try:
         for key in unset:
-            conf.set(key, _STATE_DEFAULTS[key])
-        return writer.trigger(**trigger).start(checkpointLocation=f"{output}/_checkpoint")
+            spark.conf.set(key, defaults[key])
+        yield
     finally:
         for key in unset:
-            conf.unset(key)
+            spark.conf.unset(key)
 
 
 def on_first_arrivals(feed: DataFrame, handle: BatchHandler) -> DataStreamWriter:

@@ -27,7 +27,8 @@ def grouped(rows, key) -> dict:
 
 
 def backlog(data_dir) -> list[dict]:
-    seen = {row["id"] for name in ("sync_ledger", "stored_activities") for row in records(data_dir, name)}
+    known = records(data_dir, "sync_ledger") + records(data_dir, "stored_activities")
+    seen = {row["id"] for row in known}
     new = []
     for row in sorted(records(data_dir, "activity_feed"), key=lambda row: row["arrival"]):
         if row["id"] not in seen:
@@ -45,7 +46,7 @@ def wall_clock(text: str | None) -> datetime | None:
 
 def csv_records(content: str) -> list[dict]:
     csv.field_size_limit(max(len(content), csv.field_size_limit()))
-    lines = [line for line in csv.reader(io.StringIO(content.lstrip("﻿"), newline="")) if line]
+    lines = [line for line in csv.reader(io.StringIO(content.lstrip("\ufeff"), newline="")) if line]
     return [dict(reversed(list(zip(lines[0], line)))) for line in lines[1:]]
 
 
@@ -71,7 +72,8 @@ def device_rows(data_dir) -> list[dict]:
     for file in sorted(records(data_dir, "device_files"), key=lambda file: file["file_name"]):
         name = file["file_name"]
         date = wall_clock([*name.split("_"), ""][1].replace(".csv", ""))
-        for number, cells in enumerate(csv_records(file["content"]) if name.endswith(".csv") else []):
+        content = file["content"] if name.endswith(".csv") else ""
+        for number, cells in enumerate(csv_records(content)):
             values = {f.name: typed(cells.get(f.name), f.dataType) for f in schemas.DEVICE_LAP}
             place = {"row_index": len(rows), "file_name": name, "row_no": number, "date": date}
             rows.append(place | values)

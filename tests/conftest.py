@@ -5,7 +5,10 @@ import pytest
 
 from lapwise.runtime import build_session
 from tests.odd_data import odd_tables, write_dataset
-from tests.support import settings
+from tests.support import AS_ON_A_CLUSTER, settings
+
+# The tests are too short for the JVM's optimizing compiler to pay off.
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
 
 @pytest.fixture(scope="session")
@@ -17,7 +20,8 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-            "spark.driver.memory": "6g",
+            "spark.driver.memory": "3g",
+            "spark.driver.extraJavaOptions": QUICK_START,
             "spark.ui.showConsoleProgress": "false",
         },
     )
@@ -58,9 +62,5 @@ def any_dir(request) -> str:
 @pytest.fixture
 def spread_out(spark):
     """Run small inputs the way large ones run: in many partitions, with nothing broadcast."""
-    as_on_a_cluster = {
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-    }
-    with settings(spark, as_on_a_cluster):
+    with settings(spark, AS_ON_A_CLUSTER):
         yield

@@ -31,8 +31,8 @@ STARTS = [
 ]
 WEEKS = ["S1/8", "S1/8", "S2/8", "S3/8", "xS05/8 S6/8", "s2/8", "S99999999999/8", "S٣/8", ""]
 SESSIONS = ["1/3", "1/3", "2/3", "3/3", "5/4", "1/99999999999", "2-3", ""]
-NAMES = [*PLANS[:2], PLANS[0].upper(), "Prépa", "Prépa ", "￮", "😀", "None", ""]
-TYPES = ["Footing", "FOOTING", "Vite vite lent", "Côtes 5x400", "Côtes", "D+", "a_b ÉTÉ", ""]
+NAMES = [*PLANS[:2], PLANS[0].upper(), "Pre\u0301pa", "Prépa ", "\uffee", "😀", "None", ""]
+TYPES = ["Footing", "FOOTING", "Vite vite lent", "Côtes 5x400", "Co\u0302tes", "D+", "a_b ÉTÉ", ""]
 FREE_TEXT = [None, "", " Soir, \"vent\"\r\nfort \\ ", "S2/8", "S2/8-1/3-Plan", " - ", " - - - - "]
 BAD_BODIES = [None, "", "null", "<html>", '{"id": 3}', '[{"id": 3}, {"id', '[{"id": 3}] tail']
 
@@ -73,7 +73,8 @@ def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
 
     def feed(rows: list[dict]) -> list[dict]:
         arrivals = rng.sample(range(-50, 5 * len(rows)), len(rows))
-        return [r | {"arrival": n, "fetched_at": fetched_at(n // 9)} for r, n in zip(rows, arrivals)]
+        stamps = [{"arrival": n, "fetched_at": fetched_at(n // 9)} for n in arrivals]
+        return [row | stamp for row, stamp in zip(rows, stamps)]
 
     def reply(rows: list[dict]) -> dict:
         sent = [
@@ -89,14 +90,16 @@ def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
         }
 
     def page(number: int) -> dict:
-        place = {"map": {"summary_polyline": pick(["a\\b", ""])}, "start_latlng": pick([[], [4.5, 2]])}
+        route = {"summary_polyline": pick(["a\\b", ""])}
+        place = {"map": route, "start_latlng": pick([[], [4.5, 2]])}
         ids = [pick([None, *range(190, 250)]) for _ in range(pick([0, 3, 9]))]
         run = {"run_id": pick([1, 2, 3]), "athlete": pick([7, 8]), "page_no": rng.randrange(5)}
         return {"page_id": number, **run, **reply([activity(n) | place for n in ids])}
 
     def payload(number: int) -> dict:
         asked = rng.randrange(190, 260)
-        laps = [lap(pick([None, *range(590, 620)]), pick([asked, 3])) for _ in range(pick([0, 2, 7]))]
+        ids = [None, *range(590, 620)]
+        laps = [lap(pick(ids), pick([asked, 3])) for _ in range(pick([0, 2, 7]))]
         return {"payload_id": number, "activity_id": asked, **reply(laps)}
 
     def entry(number: int) -> dict:
@@ -117,8 +120,12 @@ def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
         ],
         "stored_laps": [lap(n, pick([3, rng.randrange(-5, 220)])) for n in range(600)],
         "sync_ledger": [{"id": rng.randrange(210)} for _ in range(350)],
-        "activity_feed": feed([activity(pick([250, *rng.sample(range(150, 350), 2)])) for _ in range(400)]),
-        "lap_feed": feed([lap(rng.randrange(500, 1100), rng.randrange(140, 360)) for _ in range(900)]),
+        "activity_feed": feed(
+            [activity(pick([250, *rng.sample(range(150, 350), 2)])) for _ in range(400)]
+        ),
+        "lap_feed": feed(
+            [lap(rng.randrange(500, 1100), rng.randrange(140, 360)) for _ in range(900)]
+        ),
         "activity_pages": [page(n) for n in rng.sample(range(500), 50)],
         "lap_payloads": [payload(n) for n in rng.sample(range(500), 90)],
         "device_listing": listing + listing[:9],
@@ -143,15 +150,17 @@ def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
 def device_files(listing: list[dict]) -> list[dict]:
     contents = [
         "lap,duration,distance_km\n1,5:01,1.00\n2,4:53,--\n",
-        '﻿note,lap,avg_hr\r\n"feu, ""rouge""\r\nlacet",1,150\r\n\r\n  spaced ,2.0,NaN\r\n\r\n',
+        '\ufeffnote,lap,avg_hr\r\n"feu, ""rouge""\r\nlacet",1,150\r\n\r\n  spaced ,2.0,NaN\r\n\r\n',
         '\n"lap","note",temp_c,LAP,date\n3,5" stride,21,x,y\nx,\\o/,,,\n4.5\n,,,,,too many',
         "power_w,max_hr,ascent_m,cadence\n1e2,1d,-.5,0x10\n",
         "lap,duration\n",
         "",
     ]
     names = [f"{entry['activity_id']}_{entry['start_time_local']}.csv" for entry in listing[:24]]
-    names += [f"90_2024-03-10 02:30:00{end}" for end in (".CSV", ".csv.tmp", " (1).csv", "_bis.csv")]
-    names += ["_2024-03-10 02:30:00.csv", ".csv", "a/b.csv", "été+%41 [1]*?.csv", "😀.csv", "￮.csv"]
+    endings = (".CSV", ".csv.tmp", " (1).csv", "_bis.csv")
+    names += [f"90_2024-03-10 02:30:00{ending}" for ending in endings]
+    names += ["_2024-03-10 02:30:00.csv", ".csv", "a/b.csv", "été+%41 [1]*?.csv"]
+    names += ["😀.csv", "\uffee.csv"]
     return [
         {"file_name": name, "athlete": 7, "content": contents[n % (6 if n < 24 else 4)]}
         for n, name in enumerate(names)
@@ -175,9 +184,9 @@ CSV_ARCHIVE = [
         ),
         ("10/activities.csv", 10, "activities", "prepa_name,id,Seance/semaine\nPrépa,2,4\nx,5,\n"),
         ("8/activities.csv", 8, "activities", "id,name\n"),
-        ("7/laps.csv", 7, "laps", "pace_zone,extra,id,activity\n2.0,x,1,2\n3,x,1,2\n,x,à revoir,2\n"),
+        ("7/laps.csv", 7, "laps", "pace_zone,x,id,activity\n2.0,x,1,2\n3,x,1,2\n,x,à revoir,2\n"),
         ("8/laps.csv", 8, "laps", ""),
-        ("7/ledger.csv", 7, "ledger", ",id\r\n0,2\r\n1,2.0\r\n2,None\r\n3,99999999999999999999\r\n"),
+        ("7/ledger.csv", 7, "ledger", f",id\r\n0,2\r\n1,2.0\r\n2,None\r\n3,{2**63}\r\n"),
         ("7/old/ledger.csv", 7, "ledger", "id\n2\n\n-3\n"),
         ("8/ledger.csv", 8, "ledger", "ID\n4\n"),
     ]

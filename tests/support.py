@@ -14,6 +14,11 @@ from lapwise.clustering.vectors import VECTOR_SCHEMA
 from lapwise.runtime import materialize
 from lapwise.sources.dataset import TABLES, table_path
 
+AS_ON_A_CLUSTER = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 
 @contextmanager
 def settings(spark, values):

@@ -18,7 +18,7 @@ from tests.brute_force import csv_records, typed
 from tests.support import assert_rows, assert_same_table, frame, records, tuples
 
 # Made-up text from the characters that CSV readers and writers tend to mishandle.
-AWKWARD = ['"', '"', ",", ",", "\n", "\r", "\r\n", "\\", " ", "\t", "#", "'", "a", "é", "😀", " "]
+AWKWARD = [*'"",,\n\r\\ \t#\'aé😀\u2028', "\r\n"]
 
 
 def awkward_text(rng: random.Random, longest: int) -> str:
@@ -86,7 +86,8 @@ def test_parsing_agrees_with_the_standard_library(spark):
 
 def test_any_text_survives_an_export(spark, tmp_path):
     rng, schema = random.Random(4), struct(first=STRING, id=LONG, last=STRING)
-    texts = [awkward_text(rng, 7) or None for _ in range(4000)] + ["None", "﻿x", "x" * 100_000]
+    texts = [awkward_text(rng, 7) or None for _ in range(4000)]
+    texts += ["None", "\ufeffx", "x" * 100_000]
     rows = [{"first": text, "id": 2**63 - 1 - n, "last": text} for n, text in enumerate(texts)]
     write_csv(frame(spark, schema, rows), tmp_path)
     assert_rows(read_csv(spark, tmp_path, schema), rows)
@@ -103,7 +104,8 @@ def test_export_replaces_the_earlier_one_unless_a_table_is_empty(spark, tmp_path
 
     export([1, 2], [10])
     export([3], [])
-    assert ids("activities", csv_store.EXPORTED_ACTIVITIES) == ids("ledger", schemas.LEDGER) == [(3,)]
+    assert ids("activities", csv_store.EXPORTED_ACTIVITIES) == [(3,)]
+    assert ids("ledger", schemas.LEDGER) == [(3,)]
     assert ids("laps", schemas.LAP_FIELDS) == [(10,)]
 
 

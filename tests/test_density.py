@@ -33,7 +33,7 @@ def assert_k_distances(found, data_dir, by):
 
 
 def assert_clusters(found, data_dir, by, radius=2.0):
-    expected = by_group(data_dir, by, lambda points: brute_force.density_clusters(points, radius, 5))
+    expected = by_group(data_dir, by, lambda rows: brute_force.density_clusters(rows, radius, 5))
     assert tuples(found.drop("athlete")) == sorted((n, *result) for n, result in expected.items())
 
 
@@ -110,7 +110,7 @@ def test_chains_lattices_and_a_mass_of_copies(spark, spread_out):
 
 def test_equidistant_points_still_end_in_bounded_cells(spark):
     rows = spark.range(700).selectExpr(
-        "id", "0L AS athlete", "array(0d) AS dense", "array(int(id)) AS indices", "array(1d) weights"
+        "id", "0L athlete", "array(0d) dense", "array(int(id)) indices", "array(1d) weights"
     )
     limits = Limits(task_points=100)
     members = cells.Cells.build(distinct_points(rows, None), limits).members

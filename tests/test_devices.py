@@ -44,7 +44,8 @@ def test_download_reports_on_every_selected_run(spark, any_dir):
     expected = set()
     for entry in records(any_dir, "device_listing"):
         start = wall_clock(entry["start_time_local"]) or datetime.min
-        if entry["activity_type"] == "running" and date(2020, 1, 1) <= start.date() <= queries.RUN_DAY:
+        in_period = date(2020, 1, 1) <= start.date() <= queries.RUN_DAY
+        if entry["activity_type"] == "running" and in_period:
             name = f"{entry['activity_id']}_{entry['start_time_local']}.csv"
             content = folder.get(name, entry["export_csv"])
             outcome = "exists" if name in folder else "failed" if content is None else "written"
@@ -57,13 +58,15 @@ def test_export_is_saved_once_and_byte_for_byte(spark, tmp_path):
     def save(content):
         entry = {"activity_id": 1, "start_time_local": "2021-05-01 07:00:00", "export_csv": content}
         listing = frame(spark, schemas.DEVICE_LISTING, [entry | {"activity_type": "cycling"}] * 2)
-        return tuples(devices.save_exports(listing, archive, date(2021, 5, 1), "cycling"), "outcome")
+        report = devices.save_exports(listing, archive, date(2021, 5, 1), "cycling")
+        return tuples(report, "outcome")
 
     archive = devices.export_archive(spark, tmp_path / "not" / "there")
     assert save(None) == [("failed",)]
-    assert save("﻿lap\r\n1 é") == [("written",)]
+    export = "\ufefflap\r\n1 é"
+    assert save(export) == [("written",)]
     saved = files_under(tmp_path)
     assert save("changed") == [("exists",)]
     assert files_under(tmp_path) == saved
-    assert devices.fetch_export(archive, "1_2021-05-01 07:00:00.csv") == "﻿lap\r\n1 é".encode()
+    assert devices.fetch_export(archive, "1_2021-05-01 07:00:00.csv") == export.encode()
     assert devices.fetch_export(archive, "other.csv") is None

@@ -102,8 +102,8 @@ def test_fewer_distinct_sessions_than_clusters(spark, tmp_path):
     data_dir = write_dataset(tmp_path, {"stored_activities": rows})
     curve = dict(tuples(clustering.kmeans_elbow(spark, data_dir)))
     assert curve[2] > 0 and [curve[k] for k in range(3, 15)] == [0] * 12
-    assigned = clustering.kmeans_assign(spark, data_dir).select("cluster", "cluster_size").distinct()
-    assert tuples(assigned) == [(0, 14), (1, 13), (2, 13)]
+    assigned = clustering.kmeans_assign(spark, data_dir)
+    assert set(tuples(assigned, "cluster", "cluster_size")) == {(0, 14), (1, 13), (2, 13)}
 
 
 def test_every_athlete_gets_a_model_of_their_own(spark, filled_dir):

@@ -38,11 +38,12 @@ def test_running_sums_equal_a_plain_window(spread_out, skewed):
 
 
 @hypothesis_settings(
-    max_examples=8, deadline=None, database=None, derandomize=True, suppress_health_check=HealthCheck
+    max_examples=8, deadline=None, derandomize=True, suppress_health_check=HealthCheck
 )
 @given(keys=st.lists(st.sampled_from([None, 1, 1, 1, 2, 3]), max_size=40))
 def test_positions_have_no_gaps(spark, spread_out, keys):
-    rows = frame(spark, struct(id=LONG, key=LONG), [{"id": n, "key": k} for n, k in enumerate(keys)])
+    numbered = [{"id": n, "key": key} for n, key in enumerate(keys)]
+    rows = frame(spark, struct(id=LONG, key=LONG), numbered)
     expected = [(n, key, keys[:n].count(key)) for n, key in enumerate(keys)]
     assert tuples(with_position(rows, ["key"], ["id"], "position", start=0)) == expected
 
@@ -68,19 +69,22 @@ def test_lookup_splits_a_hot_key(spark, spread_out, skewed):
 
 
 def test_first_per_key_keeps_nulls_and_reduces_before_the_shuffle(spark):
-    rows = spark.createDataFrame([(1, 5, "late"), (1, 2, None), (2, 9, "only")], "id int, n int, t string")
+    copies = [(1, 5, "late"), (1, 2, None), (2, 9, "only")]
+    rows = spark.createDataFrame(copies, "id int, n int, text string")
     firsts = first_per_key(rows, ["id"], ["n"])
     assert tuples(firsts) == [(1, 2, None), (2, 9, "only")]
     assert "partial_min_by" in plan_of(firsts)
 
 
 def test_quartiles_interpolate_like_numpy(spread_out, skewed):
-    found = exact_quartiles(value_counts(skewed, ["key"], "value"), ["key"]).where("key = 0").first()
+    counts = value_counts(skewed, ["key"], "value")
+    found = exact_quartiles(counts, ["key"]).where("key = 0").first()
     values = [row.value for row in skewed.where("key = 0").dropna().collect()]
     assert found["size"] == len(values)
     assert [found.q1, found.median, found.q3] == list(np.quantile(values, [0.25, 0.5, 0.75]))
 
 
 def test_keys_beyond_the_column_limit_are_kept_as_json(spark):
-    rows = spark.createDataFrame([({"a": "1", "b": "2"},), ({"a": "3"},)], "rest map<string, string>")
-    assert tuples(spread_map(rows, "rest", max_columns=1), "a", "rest") == [("1", '{"b":"2"}'), ("3", None)]
+    maps = [({"a": "1", "b": "2"},), ({"a": "3"},)]
+    spread = spread_map(spark.createDataFrame(maps, "rest map<string, string>"), "rest", 1)
+    assert tuples(spread, "a", "rest") == [("1", '{"b":"2"}'), ("3", None)]

@@ -3,7 +3,7 @@
 import pytest
 
 from lapwise import schemas
-from lapwise.plans import csv_store, repair, sync, volumes
+from lapwise.plans import csv_store, repair, volumes
 from lapwise.plans.activities import rebuild_activities
 from lapwise.queries import maintenance
 from lapwise.sources.dataset import history, load, working_store

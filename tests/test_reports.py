@@ -57,7 +57,8 @@ def test_dashboard_saves_every_table(spark, tmp_path):
         ("S1/8 - 3/3 - A - Seuil", 10.0),
         ("S2/8 - 1/3 - A - Footing", 10.0),
     )
-    assert tuples(dashboard.refresh(activities, ["A"], *JANUARY, tmp_path)) == [(1, 3, 30, 70 / 3, 20)]
+    figures = dashboard.refresh(activities, ["A"], *JANUARY, tmp_path)
+    assert tuples(figures) == [(1, 3, 30, 70 / 3, 20)]
 
     def saved(name, *columns):
         return tuples(read_published(spark, tmp_path / name), *columns)
@@ -67,7 +68,8 @@ def test_dashboard_saves_every_table(spark, tmp_path):
     assert saved("weekly_summary", "week_no", "total_weekly_volume") == [(1, 20), (2, 10)]
     assert saved("session_type_share", "type_seance", "sessions") == [("Footing", 2), ("Seuil", 1)]
     assert saved("speed_trend", "id", "position") == [(1, 1), (2, 2), (3, 3)]
-    assert tuples(dashboard.refresh(activities, [], *JANUARY, tmp_path)) == saved("activities") == []
+    assert dashboard.refresh(activities, [], *JANUARY, tmp_path).isEmpty()
+    assert saved("activities") == []
 
 
 def test_alerts_name_each_notable_week(spark):
@@ -139,7 +141,8 @@ def test_feed_estimates_are_close(spark, any_dir):
 
 
 def test_repeats_and_partitioning_change_no_estimate(spark):
-    feed = spark.range(0, 60_000, 1, 1).selectExpr("id", "id AS athlete", "timestamp(0) AS fetched_at")
+    ids = spark.range(0, 60_000, 1, 1)
+    feed = ids.selectExpr("id", "id AS athlete", "timestamp(0) AS fetched_at")
     once, twice = (
         tuples(audits.feed_cardinalities({"feed": rows}).drop("row_count"))
         for rows in (feed, feed.union(feed).repartition(5))

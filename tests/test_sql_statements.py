@@ -1,35 +1,43 @@
 """Every query that has a SQL statement returns exactly what the statement does."""
 
-import pkgutil
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
 
-import lapwise.queries
-from tests.support import assert_same_table, run_sql
+from lapwise.queries import catalog
+from tests.support import AS_ON_A_CLUSTER, assert_same_table, run_sql
 
-MODULES = [
-    import_module(f"lapwise.queries.{module.name}")
-    for module in pkgutil.iter_modules(lapwise.queries.__path__)
-]
-STATED = [
-    pytest.param(getattr(module, name[:-4].lower()), statement, id=name[:-4].lower())
-    for module in MODULES
-    for name, statement in vars(module).items()
-    if name.endswith("_SQL")
-]
+QUERIES = catalog()
+STATEMENTS = {
+    name: statement
+    for name, query in QUERIES.items()
+    if (statement := getattr(import_module(query.__module__), f"{name.upper()}_SQL", None))
+}
 
 
-@pytest.mark.parametrize("query, statement", STATED)
-def test_on_the_dataset(spark, data_dir, query, statement):
-    assert_same_table(query(spark, data_dir).toArrow(), run_sql(statement, data_dir))
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """The selected cases, run side by side because each one alone leaves most cores idle.
 
+    The odd rows are spread over many partitions, with nothing broadcast.
+    """
 
-@pytest.mark.parametrize("query, statement", STATED)
-def test_on_odd_rows_in_many_partitions(spark, spread_out, odd_dir, query, statement):
-    assert_same_table(query(spark, odd_dir).toArrow(), run_sql(statement, odd_dir))
+    def run(name, dataset, folder):
+        session = spark.newSession()
+        for key, value in AS_ON_A_CLUSTER.items() if dataset == "odd_dir" else ():
+            session.conf.set(key, value)
+        return QUERIES[name](session, folder).toArrow()
 
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [(item.callspec.params["name"], item.callspec.params["dataset"]) for item in selected]
+    pool = ThreadPoolExecutor(6)
+    yield {case: pool.submit(run, *case, request.getfixturevalue(case[1])) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
-@pytest.mark.parametrize("query, statement", STATED)
-def test_on_empty_tables(spark, empty_dir, query, statement):
-    assert_same_table(query(spark, empty_dir).toArrow(), run_sql(statement, empty_dir))
+
+@pytest.mark.parametrize("name", STATEMENTS)
+@pytest.mark.parametrize("dataset", ["data_dir", "odd_dir", "empty_dir"])
+def test_query_matches_its_statement(request, results, name, dataset):
+    expected = run_sql(STATEMENTS[name], request.getfixturevalue(dataset))
+    assert_same_table(results[name, dataset].result(), expected)

@@ -36,7 +36,7 @@ def test_streamed_sync_differs_from_one_batch_only_in_new_plan_numbers(spark, fi
     assert_same_table(streamed.drop("prepa_id").toArrow(), batch.drop("prepa_id").toArrow())
     numbers = dict(tuples(streamed, "id", "prepa_id"))
     for rows in grouped(batch.collect(), lambda row: row.athlete).values():
-        highest = max((r.prepa_id for r in rows if not r.is_new and r.prepa_id is not None), default=0)
+        highest = max({row.prepa_id for row in rows if not row.is_new} - {None}, default=0)
         pairs = {(row.prepa_id, numbers[row.id]) for row in rows}
         assert len(pairs) == len(dict(pairs)) == len({ours for _, ours in pairs})
         assert all(theirs == ours or min(theirs, ours) > highest for theirs, ours in pairs)
@@ -68,10 +68,11 @@ def test_each_lap_counts_once_across_a_stop(spark, tmp_path, monkeypatch):
 def test_sync_resumes_in_the_middle_of_a_batch(spark, tmp_path, monkeypatch):
     inbox, store = str(tmp_path / "inbox"), Store(spark, tmp_path / "store")
     feed(spark, schemas.ACTIVITY_FEED, [{"id": 1, "athlete": 1}] * 2).write.parquet(inbox)
-    laps = feed(spark, schemas.LAP_FEED, [{"id": 5, "activity": 1, "distance": 9.0, "pace_zone": 1}])
+    lap = {"id": 5, "activity": 1, "distance": 9.0, "pace_zone": 1}
 
     def start():
-        return feeds.start_sync(feed_stream(spark, inbox, schemas.ACTIVITY_FEED), lambda: laps, store)
+        arriving = feed_stream(spark, inbox, schemas.ACTIVITY_FEED)
+        return feeds.start_sync(arriving, lambda: feed(spark, schemas.LAP_FEED, [lap]), store)
 
     stop_after_next_write(monkeypatch, start)
     assert store.ledger.read().isEmpty()

@@ -9,7 +9,7 @@ import pytest
 from lapwise import schemas
 from lapwise.plans import sync
 from lapwise.plans.activities import rebuild_activities, transform_activities
-from lapwise.plans.plan_ids import SHARED
+from lapwise.plans.plan_ids import PER_NAME, SHARED
 from lapwise.queries import sync as queries
 from lapwise.schemas import DOUBLE, LONG, STRING, struct
 from lapwise.sources.dataset import working_store
@@ -23,12 +23,13 @@ from tests.support import assert_same_table, feed, files_under, frame, records,
 def run(number: int, title: str, km: float | None = 5, day: int = 1) -> dict:
     start = f"2024-01-{day:02d}T08:00:00Z"
     metres = km and km * 1000.0
-    return {"id": number, "athlete": 1, "name": title, "distance": metres, "start_date_local": start}
+    return dict(id=number, athlete=1, name=title, distance=metres, start_date_local=start)
 
 
 def sync_rows(store, activities, laps=(), **options):
-    feeds = feed(store.spark, schemas.ACTIVITY_FEED, activities), feed(store.spark, schemas.LAP_FEED, laps)
-    return sync.sync_feeds(store, *feeds, **options)
+    activity_feed = feed(store.spark, schemas.ACTIVITY_FEED, activities)
+    lap_feed = feed(store.spark, schemas.LAP_FEED, laps)
+    return sync.sync_feeds(store, activity_feed, lap_feed, **options)
 
 
 def contents(store) -> list:
@@ -42,7 +43,9 @@ def test_units_zones_and_absent_fields(spark):
         {"activity": 1, "distance": metres, "pace_zone": zone}
         for metres, zone in [(1000.0, 1), (500.0, 2), (250.0, 6), (250.0, None)]
     ]
-    result = transform_activities(frame(spark, schema, fetched), frame(spark, schemas.LAP_FIELDS, laps))
+    result = transform_activities(
+        frame(spark, schema, fetched), frame(spark, schemas.LAP_FIELDS, laps)
+    )
     assert result.columns == schemas.TRANSFORMED_ACTIVITIES.names
     row = result.first()
     assert (row.distance, row.average_speed, row.average_pace) == (10, 10, 6)
@@ -58,14 +61,16 @@ def test_late_session_rewrites_only_its_week_and_stored_rows_win(spark, tmp_path
     sync_rows(store, later)
     weekly = tuples(store.activities.read(), "id", "cumul_weekly_volume", "total_weekly_volume")
     assert weekly == [(1, 15, 15), (2, 7, 7), (3, 5, 15), (4, None, 15)]
-    assert tuples(spark.read.parquet(store.activities.versions()[-1].path), "id") == [(1,), (3,), (4,)]
+    rewritten = spark.read.parquet(store.activities.versions()[-1].path)
+    assert tuples(rewritten, "id") == [(1,), (3,), (4,)]
 
 
-@pytest.mark.parametrize("options, expected", [({}, [1, 1, 2, 3]), ({"rule": SHARED}, [1, 1, 2, 2])])
-def test_plan_numbering_rules(spark, tmp_path, options, expected):
+@pytest.mark.parametrize("rule, expected", [(PER_NAME, [1, 1, 2, 3]), (SHARED, [1, 1, 2, 2])])
+def test_plan_numbering_rules(spark, tmp_path, rule, expected):
     store = Store(spark, tmp_path)
-    sync_rows(store, [run(1, " -  - B")], **options)
-    sync_rows(store, [run(2, " -  - B"), run(3, " -  - D", day=2), run(4, " -  - C", day=3)], **options)
+    sync_rows(store, [run(1, " -  - B")], rule=rule)
+    later = [run(2, " -  - B"), run(3, " -  - D", day=2), run(4, " -  - C", day=3)]
+    sync_rows(store, later, rule=rule)
     assert [plan for _, plan in tuples(store.activities.read(), "id", "prepa_id")] == expected
 
 
@@ -135,9 +140,10 @@ def test_activity_waits_until_its_laps_have_landed(spark, tmp_path):
 
     saved = files_under(tmp_path)
     assert added() == [] and files_under(tmp_path) == saved
-    pages, payloads = (read_published(spark, f"{root}/rejected/{e.name}") for e in (PAGES, PAYLOADS))
+    pages = read_published(spark, f"{root}/rejected/{PAGES.name}")
     assert tuples(pages, "position", "reason") == [(1, "missing_id"), (2, "missing_id")]
-    assert tuples(payloads, "reason", "rejected_text") == [("http_error", '{"message": "slow down"}')]
+    (payload,) = read_published(spark, f"{root}/rejected/{PAYLOADS.name}").collect()
+    assert (payload.reason, payload.rejected_text) == ("http_error", '{"message": "slow down"}')
 
 
 def test_daily_replay_equals_a_loop_over_the_days(spark, any_dir):
