@@ -2,10 +2,11 @@
 
 from pyspark.sql.types import DataType
 
-from lapwise.schemas import BOOLEAN, DOUBLE, INT, LONG, STRING
+from lapwise.schemas import BOOLEAN, DOUBLE, INT, LONG
 
-_WHOLE = r"\A[+-]?[0-9]+(\.0*)?\z"
-_DECIMAL = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+_WHOLE = r"\A *[+-]?[0-9]+(?=(\.0*)? *\z)"
+_DECIMAL = r"\A *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
+_NUMBER_PATTERNS = {INT: _WHOLE, LONG: _WHOLE, DOUBLE: _DECIMAL}
 
 
 def typed_cell(cell: str, data_type: DataType) -> str:
@@ -14,13 +15,8 @@ def typed_cell(cell: str, data_type: DataType) -> str:
     Whole numbers may be written ``2.0``. They never pass through a double, so 64-bit ids stay
     exact. Spellings that a plain cast takes, such as ``NaN``, ``1d`` or ``yes``, do not fit.
     """
-    if data_type == STRING:
-        return cell
-    if data_type in (INT, LONG):
-        digits = f"if(trim({cell}) RLIKE r'{_WHOLE}', substring_index({cell}, '.', 1), NULL)"
-        return f"try_cast({digits} AS {data_type.simpleString()})"
-    if data_type == DOUBLE:
-        return f"try_cast(if(trim({cell}) RLIKE r'{_DECIMAL}', {cell}, NULL) AS DOUBLE)"
     if data_type == BOOLEAN:
         return f"CASE {cell} WHEN 'True' THEN true WHEN 'False' THEN false END"
+    if data_type in _NUMBER_PATTERNS:
+        cell = f"regexp_substr({cell}, r'{_NUMBER_PATTERNS[data_type]}')"
     return f"try_cast({cell} AS {data_type.simpleString()})"

@@ -8,7 +8,7 @@ from lapwise.plans import devices
 from lapwise.queries import sql
 from lapwise.runtime import new_workspace
 from lapwise.schemas import DEVICE_LAP
-from lapwise.sources.dataset import load, table_path
+from lapwise.sources.dataset import load, load_documents, table_path
 from lapwise.sources.folders import read_files, write_files
 
 RUN_DAY = date(2025, 6, 30)
@@ -32,7 +32,7 @@ def device_files_consolidate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def device_rows_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first 500 rows of the combined exports."""
-    first = devices.preview(load(spark, data_dir, "device_files"))
+    first = devices.preview(load_documents(spark, data_dir, "device_files"))
     return first.select("row_index", "file_name", "row_no", "lap", "duration", "distance_km")
 
 

@@ -8,7 +8,7 @@ from lapwise.plans.volumes import WEEKLY_COLUMNS
 from lapwise.queries import sql
 from lapwise.runtime import new_workspace
 from lapwise.schemas import STRING
-from lapwise.sources.dataset import load, working_store
+from lapwise.sources.dataset import load, load_documents, working_store
 
 
 def rebuild_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,26 +96,26 @@ LEFT JOIN plan_aliases USING (prepa_name)
 
 def csv_import_activities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The activities of the old CSV stores, as one typed table."""
-    archive = load(spark, data_dir, "csv_archive")
+    archive = load_documents(spark, data_dir, "csv_archive")
     return csv_store.import_activities(archive, new_workspace(spark, "import"))
 
 
 def csv_import_laps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The laps of the old CSV stores, as one typed table."""
-    archive = load(spark, data_dir, "csv_archive")
+    archive = load_documents(spark, data_dir, "csv_archive")
     return csv_store.import_laps(archive, new_workspace(spark, "import"))
 
 
 def csv_import_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fetched ids of the old CSV stores, per athlete."""
-    archive = load(spark, data_dir, "csv_archive")
+    archive = load_documents(spark, data_dir, "csv_archive")
     return csv_store.import_ledgers(archive, new_workspace(spark, "import"))
 
 
 def csv_migrate_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the old CSV stores into the store; their activities as saved, with all 57 columns."""
     store = working_store(spark, data_dir)
-    imported = csv_store.migrate(load(spark, data_dir, "csv_archive"), store)
+    imported = csv_store.migrate(load_documents(spark, data_dir, "csv_archive"), store)
     return current_activities(store).join(imported.select("id"), "id", "left_semi")
 
 

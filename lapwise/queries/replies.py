@@ -8,14 +8,14 @@ from lapwise import schemas
 from lapwise.plans import landing
 from lapwise.queries import sql
 from lapwise.runtime import concurrently, new_workspace
-from lapwise.sources.dataset import load
+from lapwise.sources.dataset import load, load_documents
 from lapwise.sources.replies import PAGES, PAYLOADS, Endpoint, land
 
 
 def landing_folder(spark: SparkSession, data_dir: str, *endpoints: Endpoint) -> str:
     """A fresh landing folder that holds the dataset's replies, unchanged, as JSON files."""
     folder = new_workspace(spark, "landing")
-    writes = [partial(land, load(spark, data_dir, each.name), folder, each) for each in endpoints]
+    writes = [partial(land, load_documents(spark, data_dir, e.name), folder, e) for e in endpoints]
     concurrently(spark, *writes)
     return folder
 
@@ -46,7 +46,8 @@ FROM {sql.records("lap_payloads")} WHERE id IS NOT NULL
 
 def reply_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put the replies that cannot be used in full in quarantine, and list them."""
-    pages, payloads = load(spark, data_dir, PAGES.name), load(spark, data_dir, PAYLOADS.name)
+    pages = load_documents(spark, data_dir, PAGES.name)
+    payloads = load_documents(spark, data_dir, PAYLOADS.name)
     return landing.quarantine(pages, payloads, new_workspace(spark, "quarantine")).drop("body")
 
 
@@ -67,7 +68,7 @@ FROM replies WHERE NOT {sql.IS_GOOD}
 
 def listing_run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each listing run is complete, and where to resume it if not."""
-    return landing.listing_progress(load(spark, data_dir, PAGES.name))
+    return landing.listing_progress(load_documents(spark, data_dir, PAGES.name))
 
 
 LISTING_RUN_AUDIT_SQL = f"""
@@ -93,7 +94,8 @@ GROUP BY athlete, run_id
 
 def activities_awaiting_laps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The new activities whose laps still have to be fetched."""
-    pages, payloads = load(spark, data_dir, PAGES.name), load(spark, data_dir, PAYLOADS.name)
+    pages = load_documents(spark, data_dir, PAGES.name)
+    payloads = load_documents(spark, data_dir, PAYLOADS.name)
     return landing.awaiting_laps(pages, payloads, load(spark, data_dir, "sync_ledger"))
 
 
@@ -111,7 +113,7 @@ GROUP BY ALL
 
 def page_tail_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last six records of every good page, for a spot check."""
-    return landing.page_tails(load(spark, data_dir, PAGES.name))
+    return landing.page_tails(load_documents(spark, data_dir, PAGES.name))
 
 
 PAGE_TAIL_RECORDS_SQL = f"""
@@ -124,7 +126,7 @@ QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY position DESC) <= 6
 
 def raw_snapshot_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dump all listed records to CSV, and read each one's route and start point back from it."""
-    pages = load(spark, data_dir, PAGES.name)
+    pages = load_documents(spark, data_dir, PAGES.name)
     snapshot = landing.export_raw_snapshot(pages, new_workspace(spark, "snapshot"))
     return landing.snapshot_locations(snapshot)
 

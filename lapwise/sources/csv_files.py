@@ -3,10 +3,11 @@
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from lapwise.functions.cells import typed_cell
 from lapwise.operators.columns import empty_table
+from lapwise.schemas import STRING
 from lapwise.sources.versions import REPLACE, VersionedFolder
 
 OTHER_CELLS = "other_cells"
@@ -59,9 +60,11 @@ def parse_csv(
     def places(names: str) -> str:
         return f"transform({names}, name -> int(array_position(header, name)) - 1)"
 
-    def text(index: int) -> str:
-        cell = f"get(cells, places[{index}])"
-        return f"if({cell} IN ({nulls}), NULL, {cell})"
+    def value(index: int, field: StructField) -> str:
+        cell = f"get(cells, get(places, {index}))"
+        if field.dataType == STRING:
+            cell = f"if({cell} IN ({nulls}), NULL, {cell})"
+        return f"{typed_cell(cell, field.dataType)} AS `{field.name}`"
 
     records = (
         files.selectExpr(
@@ -77,7 +80,7 @@ def parse_csv(
         .selectExpr("*", "posexplode(slice(records, 2, size(records))) AS (row_no, record)")
         .selectExpr(*keep, "row_no", "places", "others", f"{_cells('record')} AS cells")
     )
-    typed = [f"{typed_cell(text(n), f.dataType)} AS `{f.name}`" for n, f in enumerate(schema)]
+    typed = [value(index, field) for index, field in enumerate(schema)]
     if keep_other_cells:
         values = "transform_values(others, (name, place) -> nullif(get(cells, place), ''))"
         typed.append(f"{values} AS {OTHER_CELLS}")

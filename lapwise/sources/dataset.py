@@ -32,6 +32,18 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
+def load_documents(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """`load` for a table whose rows each hold a JSON or CSV text that is about to be parsed.
+
+    Such text packs so well that a few Parquet row groups can hold minutes of parsing. If the scan
+    would not keep every core busy, the rows are spread by their key; a large table stays in place.
+    """
+    rows = load(spark, data_dir, name)
+    if rows.rdd.getNumPartitions() > spark.sparkContext.defaultParallelism:
+        return rows
+    return rows.repartition(rows.columns[0])
+
+
 def history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dataset's stored activities."""
     return load(spark, data_dir, "stored_activities")
