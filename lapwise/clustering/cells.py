@@ -20,6 +20,7 @@ from lapwise.clustering.points import POINT_COLUMNS, POINT_SCHEMA, Limits, apply
 from lapwise.clustering.vectors import VECTOR_SCHEMA, Vectors
 from lapwise.operators.keys import lookup
 from lapwise.runtime import materialize, scratch_table, shuffle_partitions
+from lapwise.schemas import BOOLEAN, struct
 
 MAX_PIVOTS = 512
 SAMPLE_PER_PIVOT = 48
@@ -51,29 +52,12 @@ class Cells:
     def build(cls, points: DataFrame, limits: Limits) -> "Cells":
         """Split every group at least once, and on until no cell exceeds the limit."""
         unsplit = points.selectExpr(*POINT_COLUMNS, "string(group) AS cell")
-        sizes = unsplit.groupBy("cell").agg(F.expr("count(*) AS size"), F.expr("false AS stalled"))
-        sizes, leaves, levels = scratch_table(sizes), [], []
+        sizes = _count_by_cell(unsplit).withColumn("stalled", F.lit(False))
+        leaves, levels = [], []
         while True:
-            pivots = _choose_pivots(unsplit, sizes, limits, seed=len(levels))
-            schema = f"{POINT_SCHEMA}, cell string, offset double"
-            with_lots = unsplit.withColumn("lot", F.expr("xxhash64(cell, point)"))
-            placed = scratch_table(_meet(with_lots, pivots, _place, schema, limits, sizes))
-            children = placed.groupBy(F.expr("cell AS child")).agg(
-                F.expr("count(*) AS child_size"),
-                F.expr("max(offset) AS radius"),
-                F.expr(f"count(*) <= {limits.task_points} AS is_leaf"),
-            )
-            levels.append(scratch_table(pivots.join(children, "child")))
-            sizes = (
-                levels[-1]
-                .where("NOT is_leaf")
-                .selectExpr(
-                    "child AS cell",
-                    "child_size AS size",
-                    f"child_size > {STALLED_SHARE} * size AS stalled",
-                )
-            )
-            placed = placed.drop("offset")
+            placed, level = _split(unsplit, sizes, limits, seed=len(levels))
+            levels.append(level)
+            sizes = level.where("NOT is_leaf").selectExpr("child AS cell", "size", "stalled")
             if sizes.isEmpty():
                 return cls(reduce(DataFrame.union, leaves, placed), levels, limits)
             leaves.append(lookup(placed, sizes, ["cell"], "left_anti"))
@@ -89,22 +73,47 @@ class Cells:
         """Call ``compare(visitors, residents)`` for each leaf and the visitors that can reach it.
 
         ``visitors`` are points with a ``reach``; ``residents`` are the members, with any columns.
-        If both have a ``rank``, a visitor also skips the cells with no resident of a higher one.
+        If both have a ``rank``, a visitor also skips the cells with no resident of a higher one. A
+        visitor with a ``home`` skips that leaf.
         """
-        travelling = visitors.withColumn("cell", F.expr("string(group)"))
-        routed = StructType(travelling.schema.fields[:]).add("is_leaf", "boolean").toNullable()
+        travelling = visitors.withColumn("cell", F.expr("string(group)")).drop("group")
+        routed = struct(travelling.schema, is_leaf=BOOLEAN)
         arrived = []
         for depth, pivots in enumerate(self.levels):
             if "rank" in visitors.columns:
                 child = F.expr(f"substring_index(cell, '/', {depth + 2}) AS child")
                 highest = residents.groupBy(child).agg(F.expr("max(rank) AS rank"))
                 pivots = pivots.join(highest, "child")
-            moved = scratch_table(_meet(travelling, pivots, _route, routed, self.limits))
-            arrived.append(moved.where("is_leaf").drop("is_leaf"))
+            moved = _meet(travelling, pivots, _route, routed, self.limits)
+            moved = scratch_table(moved.where("cell != home") if "home" in moved.columns else moved)
+            arrived.append(moved.where("is_leaf").drop("is_leaf", "home"))
             travelling = moved.where("NOT is_leaf").drop("is_leaf")
         return _meet(reduce(DataFrame.union, arrived), residents, compare, schema, self.limits)
 
 
+def _count_by_cell(points: DataFrame) -> DataFrame:
+    return scratch_table(points.groupBy("cell").agg(F.expr("count(*) AS size")))
+
+
+def _split(
+    points: DataFrame, sizes: DataFrame, limits: Limits, seed: int
+) -> tuple[DataFrame, DataFrame]:
+    """One level: the points in their new cells, and the pivot rows that lead to those."""
+    pivots = _choose_pivots(points, sizes, limits, seed)
+    with_lots = points.withColumn("lot", F.expr("xxhash64(cell, point)"))
+    schema = f"{POINT_SCHEMA}, cell string, offset double"
+    placed = scratch_table(_meet(with_lots, pivots, _place, schema, limits, sizes))
+    children = placed.groupBy(F.expr("cell AS child")).agg(
+        F.expr("count(*) AS size"), F.expr("max(offset) AS radius")
+    )
+    verdicts = {
+        "is_leaf": F.expr(f"size <= {limits.task_points}"),
+        "stalled": F.expr(f"size > {STALLED_SHARE} * parent_size"),
+    }
+    level = pivots.withColumnRenamed("size", "parent_size").join(children, "child")
+    return placed.drop("offset"), scratch_table(level.withColumns(verdicts))
+
+
 def _meet(
     visitors: DataFrame,
     hosts: DataFrame,
@@ -114,12 +123,12 @@ def _meet(
     sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Cogroup by ``cell``, salting the unbounded visitors and repeating the bounded hosts."""
-    if sizes is None:
-        sizes = scratch_table(visitors.groupBy("cell").agg(F.expr("count(*) AS size")))
+    sizes = _count_by_cell(visitors) if sizes is None else sizes
     salts = sizes.selectExpr("cell", f"ceil(size / {limits.task_points}) AS salts")
 
     def grouped(rows: DataFrame, salt: str):
         salted = lookup(rows, salts, ["cell"], "inner").selectExpr(*rows.columns, f"{salt} AS salt")
+        # Both sides may stem from one table; fresh columns keep the cogroup unambiguous.
         spread = salted.toDF(*salted.columns).repartition(partitions, "cell", "salt")
         return spread.groupBy("cell", "salt")
 

@@ -62,6 +62,8 @@ def with_density_clusters(
 
 @dataclass(frozen=True)
 class _Dbscan:
+    """The parameters, with the Spark steps first and then the functions that run inside tasks."""
+
     radius: float
     min_points: int
     limits: Limits
@@ -71,6 +73,7 @@ class _Dbscan:
         return by_group_size(points, self.limits, self._label_group, self._label_cells, schema)
 
     def _label_cells(self, points: DataFrame) -> DataFrame:
+        """The three steps for large groups. Doubtful points rank below all sure parts."""
         cells = Cells.build(points, self.limits)
         schema = f"{POINT_SCHEMA}, cell string, sure boolean, scout boolean, anchor bigint"
         members = scratch_table(apply_per(cells.members, ["cell"], self._parts_of_cell, schema))
@@ -117,20 +120,21 @@ class _Dbscan:
     def _label_parts(self, parts: DataFrame, contacts: DataFrame) -> DataFrame:
         """The ``cluster`` of each ``anchor`` that is, or touches, a core."""
         crowds = contacts.groupBy(F.expr("source AS anchor")).agg(F.expr("sum(rows) AS crowd"))
-        cores = scratch_table(
-            parts.join(crowds, "anchor", "left")
-            .where(f"sure OR crowd >= {self.min_points}")
-            .selectExpr("group", "anchor", "anchor AS source", "anchor AS target")
-        )
-        to_cores = lookup(contacts, cores.select("target"), ["target"], "left_semi")
-        among_cores = lookup(to_cores, cores.select("source"), ["source"], "left_semi")
-        cores = self._merged(cores, among_cores)
-        anchors = cores.where("anchor = source").select("group", "anchor")
-        numbers = with_position(anchors, ["group"], ["anchor"], "cluster", start=0)
-        numbered = lookup(cores, numbers, ["group", "anchor"]).select("target", "cluster")
-        reached = contacts.select("source", "target").union(cores.select("source", "target"))
+        dense = parts.join(crowds, "anchor", "left").where(f"sure OR crowd >= {self.min_points}")
+        cores = scratch_table(dense.selectExpr("group", "anchor", "anchor AS part"))
+
+        links = contacts
+        for end in ("source", "target"):
+            links = lookup(links, cores.selectExpr(f"part AS {end}"), [end], "left_semi")
+        merged = self._merged(cores, links)
+        leaders = merged.where("part = anchor").drop("part")
+        numbers = with_position(leaders, ["group"], ["anchor"], "cluster", start=0)
+        clusters = lookup(merged, numbers, ["group", "anchor"]).select("part", "cluster")
+
+        # Only a core reaches a core that is itself, which tells cores from border points.
+        reached = contacts.select("source", "target").union(cores.select("part", "part"))
         return (
-            lookup(reached, numbered, ["target"], "inner")
+            lookup(reached, clusters.toDF("target", "cluster"), ["target"], "inner")
             .groupBy(F.expr("source AS anchor"))
             .agg(F.expr("int(min(cluster)) AS cluster"), F.expr("some(source = target) AS is_core"))
         )
@@ -170,6 +174,7 @@ class _Dbscan:
         return pa.table({**columns, "sure": sure, "scout": scout, "anchor": anchors})
 
     def _touching(self, visitors: pa.Table, residents: pa.Table) -> pa.Table:
+        """One row per pair of parts that touch here, however many of their points do."""
         visitors, residents = visitors.sort_by("anchor"), residents.sort_by("anchor")
         sources, source_starts = np.unique(visitors["anchor"].to_numpy(), return_index=True)
         targets, target_starts = np.unique(residents["anchor"].to_numpy(), return_index=True)

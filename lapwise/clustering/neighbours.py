@@ -1,22 +1,21 @@
 """The distance from each session to its k-th nearest one, from which a density radius is chosen."""
 
 from functools import partial
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from lapwise.clustering.cells import Cells
 from lapwise.clustering.points import (
-    POINT_COLUMNS,
     POINT_SCHEMA,
     Limits,
     apply_per,
     by_group_size,
     for_all_copies,
 )
-from lapwise.clustering.vectors import Vectors
+from lapwise.clustering.vectors import SLAB, VECTOR_COLUMNS, Vectors
 from lapwise.operators.ordering import with_position
 from lapwise.runtime import materialize, scratch_table
 
@@ -58,7 +57,9 @@ def _across_cells(points: DataFrame, k: int, tolerance: float, limits: Limits) -
     schema = f"{POINT_SCHEMA}, cell string, nearest array<double>"
     at_home = scratch_table(apply_per(cells.members, ["cell"], partial(_within_cell, k=k), schema))
     visitors = at_home.where(f"copies < {k}").selectExpr(
-        *POINT_COLUMNS,
+        "group",
+        "point",
+        *VECTOR_COLUMNS,
         "cell AS home",
         f"nearest[{k - 1}] AS bound",
         f"nearest[{k - 1}] / {1 + tolerance}d AS reach",
@@ -75,18 +76,24 @@ def _across_cells(points: DataFrame, k: int, tolerance: float, limits: Limits) -
     )
 
 
-def _smallest_distances(points: pa.Table, others: pa.Table, k: int) -> np.ndarray:
-    """For each point, its ``k`` least distances to the others' copies; infinite where none is."""
+def _smallest_distances(
+    points: pa.Table, others: pa.Table, k: int, bounds: np.ndarray
+) -> np.ndarray:
+    """For each point, its ``k`` least distances to the others' copies; infinite where none is.
+
+    Points that have nothing within their bound are not worth sorting, and stay all infinite.
+    """
     repeats = np.minimum(others["copies"].to_numpy(), k)
     targets = Vectors.of(others).take(np.repeat(np.arange(len(others)), repeats))
-    found = min(k, len(targets))
-    slabs = Vectors.of(points).distance_slabs(targets)
-    least = np.concatenate([np.sort(np.partition(s, found - 1)[:, :found]) for s in slabs])
-    return np.pad(np.sqrt(least), [(0, 0), (0, k - found)], constant_values=np.inf)
+    least, found = np.full((len(points), k), np.inf), min(k, len(targets))
+    for first, slab in zip(count(step=SLAB), Vectors.of(points).distance_slabs(targets)):
+        hits = np.flatnonzero(slab.min(axis=1) < bounds[first : first + SLAB] ** 2)
+        least[first + hits, :found] = np.sort(np.partition(slab[hits], found - 1)[:, :found])
+    return np.sqrt(least)
 
 
 def _among_themselves(points: pa.Table, k: int) -> np.ndarray:
-    nearest = _smallest_distances(points, points, k)
+    nearest = _smallest_distances(points, points, k, np.full(len(points), np.inf))
     nearest[np.arange(k) < points["copies"].to_numpy()[:, None]] = 0
     return nearest
 
@@ -104,9 +111,7 @@ def _within_cell(points: pa.Table, k: int) -> pa.Table:
 
 def _closer(visitors: pa.Table, residents: pa.Table, k: int) -> pa.Table:
     """The distances to this cell that beat what its visitors found at home."""
-    visitors = visitors.filter(pc.not_equal(visitors["home"], visitors["cell"]))
-    if not len(visitors):
-        return pa.table({})
-    nearest = _smallest_distances(visitors, residents, k)
-    who, place = np.nonzero(nearest < visitors["bound"].to_numpy()[:, None])
+    bounds = visitors["bound"].to_numpy()
+    nearest = _smallest_distances(visitors, residents, k, bounds)
+    who, place = np.nonzero(nearest < bounds[:, None])
     return pa.table({"point": visitors["point"].take(who), "k_distance": nearest[who, place]})

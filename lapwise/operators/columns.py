@@ -19,7 +19,7 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows, in a form that lets the optimizer drop the joins and unions they take part in."""
-    return conform(spark.range(0).select().limit(0), schema)
+    return conform(spark.range(1).select(), schema).limit(0)
 
 
 def spread_map(rows: DataFrame, column: str, max_columns: int = MAX_SPREAD_COLUMNS) -> DataFrame:

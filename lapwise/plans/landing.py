@@ -10,14 +10,7 @@ from lapwise.runtime import materialize
 from lapwise.schemas import LONG, STRING, struct
 from lapwise.sources import replies
 from lapwise.sources.csv_files import read_csv, write_csv
-from lapwise.sources.replies import (
-    PAGES,
-    PAYLOADS,
-    STRICT_JSON,
-    Endpoint,
-    record_ids,
-    reply_records,
-)
+from lapwise.sources.replies import PAGES, PAYLOADS, STRICT_JSON, Endpoint, record_ids, record_texts
 from lapwise.sources.tables import Table, publish
 
 RUN = ["athlete", "run_id"]
@@ -97,7 +90,7 @@ def awaiting_laps(pages: DataFrame, payloads: DataFrame, ledger: DataFrame) -> D
     requests = payloads.groupBy(F.expr("activity_id AS id")).agg(
         F.expr("count(*) AS attempts"),
         F.expr("max_by(status, payload_id) AS last_status"),
-        F.bool_or(reply_records().isNotNull()).alias("answered"),
+        F.bool_or(record_texts().isNotNull()).alias("answered"),
     )
     waiting = unknown_to(listed, ledger).join(requests, "id", "left").where("answered IS NOT TRUE")
     return waiting.drop("answered").fillna({"attempts": 0})
@@ -107,7 +100,7 @@ def page_tails(pages: DataFrame, count: int = 6) -> DataFrame:
     """The last ``count`` records of every good page, with or without id."""
     shown = struct(id=LONG, athlete=struct(id=LONG), name=STRING, start_date_local=STRING)
     return (
-        pages.select("page_id", reply_records().alias("records"))
+        pages.select("page_id", record_texts().alias("records"))
         .selectExpr("*", f"greatest(array_size(records) - {count}, 0) AS skipped")
         .selectExpr("*", f"posexplode(slice(records, skipped + 1, {count})) AS (place, text)")
         .withColumn("record", F.from_json("text", shown, STRICT_JSON))
@@ -127,7 +120,7 @@ def export_raw_snapshot(pages: DataFrame, path: str) -> DataFrame:
 
     Values stay text, nested ones as JSON. Only one count per page is sorted to find the indexes.
     """
-    listed = materialize(pages.select("page_id", reply_records().alias("records")))
+    listed = materialize(pages.select("page_id", record_texts().alias("records")))
     sizes = listed.selectExpr("page_id", "bigint(array_size(records)) AS size")
     ends = with_running_sum(sizes, [], ["page_id"], "size", running="end")
     records = (

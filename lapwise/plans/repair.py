@@ -59,7 +59,7 @@ def attach_late_laps(store: Store, lap_feed: DataFrame) -> DataFrame:
     history, stored_laps = store.activities.read(), store.laps.read()
     lapless = unknown_to(history.selectExpr("id AS activity"), stored_laps, key="activity")
     unsaved = unknown_to(first_arrivals(lap_feed), stored_laps)
-    late = scratch_table(derive_laps(unsaved.join(lapless, "activity", "left_semi")))
+    late = scratch_table(derive_laps(lookup(unsaved, lapless, ["activity"], "left_semi")))
     if not late.isEmpty():
         if not store.activities.lacks_columns():
             owners = history.join(late.selectExpr("activity AS id").distinct(), "id", "left_semi")

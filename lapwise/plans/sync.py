@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from lapwise import schemas
 from lapwise.functions.titles import with_title_parts
 from lapwise.operators.columns import conform, empty_table
-from lapwise.operators.keys import first_per_key, unknown_to
+from lapwise.operators.keys import first_per_key, lookup, unknown_to
 from lapwise.plans.activities import derive_activities, first_arrivals, rebuild_activities, to_bare
 from lapwise.plans.landing import decode_and_set_aside
 from lapwise.plans.plan_ids import PER_NAME
@@ -143,8 +143,8 @@ def _mark_new(rows: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def _laps_of(batch: DataFrame, laps: DataFrame, store: Store) -> DataFrame:
-    wanted = batch.selectExpr("id AS wanted")
-    own = conform(laps, schemas.LAP_FIELDS).join(wanted, F.expr("activity = wanted"), "left_semi")
+    wanted = batch.selectExpr("id AS activity")
+    own = lookup(conform(laps, schemas.LAP_FIELDS), wanted, ["activity"], "left_semi")
     return materialize(_mark_new(own, store.laps.read()))
 
 

@@ -11,18 +11,19 @@ from lapwise.runtime import new_workspace
 from lapwise.sources.csv_files import OTHER_CELLS
 from lapwise.sources.dataset import load, working_store
 from lapwise.sources.filesystem import FileSystem
-from lapwise.sources.folders import write_files
 from lapwise.sources.replies import PAGES, PAYLOADS, land
 from lapwise.streaming import devices, feeds, replies
 from lapwise.streaming.replay import Recording, replay
 from lapwise.streaming.runner import feed_stream
 
 
-def _as_stream(spark: SparkSession, data_dir: str, name: str) -> tuple[Recording, DataFrame]:
-    """A feed of the dataset as a recording, and the stream over the fresh folder it goes to."""
+def _as_stream(
+    spark: SparkSession, data_dir: str, name: str, order: str = "arrival"
+) -> tuple[Recording, DataFrame]:
+    """A table of the dataset as a recording, and the stream over the fresh folder it goes to."""
     rows, inbox = load(spark, data_dir, name), new_workspace(spark, name)
     FileSystem(spark, inbox).create_folder(inbox)
-    recording = Recording(rows, "arrival", lambda part: part.write.parquet(inbox, mode="append"))
+    recording = Recording(rows, order, lambda part: part.write.parquet(inbox, mode="append"))
     return recording, feed_stream(spark, inbox, rows.schema)
 
 
@@ -123,10 +124,8 @@ WHERE id NOT IN (SELECT id FROM sync_ledger)
 
 
 def stream_device_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of the watch exports, appended as their files appear in a folder."""
-    root = new_workspace(spark, "device-stream")
-    exports, combined = f"{root}/exports", f"{root}/combined"
-    files = load(spark, data_dir, "device_files")
-    recording = Recording(files, "hash(file_name)", partial(write_files, folder=exports))
-    replay([recording], lambda: devices.start_combining(spark, exports, combined))
+    """The rows of the watch exports, appended as their files are delivered."""
+    combined = new_workspace(spark, "combined-exports")
+    recording, files = _as_stream(spark, data_dir, "device_files", order="hash(file_name)")
+    replay([recording], lambda: devices.start_combining(files, combined))
     return devices.read_combined(spark, combined).drop(OTHER_CELLS)

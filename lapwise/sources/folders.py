@@ -45,7 +45,7 @@ def whole_files(reader, folder: str, pattern: str) -> DataFrame:
 
 
 def write_files(files: DataFrame, folder: str) -> None:
-    """Save every row as a file of its own, from the executors.
+    """Save every row as a file of its own, from the executors. Existing files are left alone.
 
     A file appears under its name only when complete, so streams and retried tasks are safe.
     """
@@ -55,10 +55,7 @@ def write_files(files: DataFrame, folder: str) -> None:
         system, root = _open(target)
         for batch in batches:
             for file in batch.to_pylist():
-                unfinished = f"{root}/.{uuid.uuid4().hex}"
-                with system.open_output_stream(unfinished) as stream:
-                    stream.write(file["content"])
-                system.move(unfinished, f"{root}/{_safe_name(file['file_name'])}")
+                _create(system, root, _safe_name(file["file_name"]), file["content"])
         return iter(())
 
     contents = files.selectExpr("file_name", "binary(content) AS content")
@@ -66,6 +63,14 @@ def write_files(files: DataFrame, folder: str) -> None:
     spread.mapInArrow(save, "saved bigint").write.format("noop").mode("append").save()
 
 
+def _create(system: fs.FileSystem, folder: str, name: str, content: bytes) -> None:
+    if system.get_file_info(f"{folder}/{name}").type == fs.FileType.NotFound:
+        unfinished = f"{folder}/.{uuid.uuid4().hex}"
+        with system.open_output_stream(unfinished) as stream:
+            stream.write(content)
+        system.move(unfinished, f"{folder}/{name}")
+
+
 def _open(uri: str) -> tuple[fs.FileSystem, str]:
     if urlsplit(uri).scheme == "file":
         return fs.LocalFileSystem(), uri.removeprefix("file:")

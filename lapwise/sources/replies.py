@@ -8,11 +8,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from lapwise import schemas
 from lapwise.operators.columns import empty_table
-from lapwise.schemas import LONG, struct
+from lapwise.schemas import BOOLEAN, LONG, STRING, struct
 from lapwise.sources.filesystem import FileSystem
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -54,46 +54,64 @@ def read_landed(spark: SparkSession, landing: str, endpoint: Endpoint) -> DataFr
     return spark.read.json(folder, schema=endpoint.reply, mode="FAILFAST")
 
 
-def reply_records() -> Column:
-    """The records of a good reply, each as JSON text; null for any other reply.
+def _array_in_body(element: DataType) -> Column:
+    """The body of a good reply as an array; null if the reply is bad or any value does not fit.
 
     On its own ``from_json`` takes an object for an array of one and ignores trailing text. Parsing
-    the body as a field that is followed by a marker rules out both. Records stay text here so that
-    one odd record cannot spoil its neighbours.
+    the body as a field that is followed by a marker rules out both.
     """
     wrapped = F.expr("""if(status = 200, concat('{"records":', body, ',"whole":true}'), NULL)""")
-    parsed = F.from_json(wrapped, "records array<string>, whole boolean", STRICT_JSON)
-    # The lambda gives the parsed value a name, so that the body is parsed once for both fields.
-    return F.transform(F.array(parsed), lambda body: F.when(body["whole"], body["records"]))[0]
+    schema = struct(records=ArrayType(element), whole=BOOLEAN, unfit=STRING)
+    parsed = F.from_json(wrapped, schema, STRICT_JSON | {"columnNameOfCorruptRecord": "unfit"})
+
+    def if_sound(body: Column) -> Column:
+        return F.when(body["whole"] & body["unfit"].isNull(), body["records"])
+
+    # Passing the parsed value to a function keeps Spark from parsing once for each field.
+    return F.transform(F.array(parsed), if_sound)[0]
+
+
+def record_texts() -> Column:
+    """The records of a good reply, each as JSON text; null for any other reply."""
+    return _array_in_body(STRING)
+
+
+def typed_records(schema: StructType) -> Column:
+    """The records of a good reply as structs; null for any other reply.
+
+    A body is normally parsed once. If some value does not fit, its records are parsed one by one,
+    so that only that value is lost.
+    """
+    one_by_one = F.transform(record_texts(), lambda text: F.from_json(text, schema, STRICT_JSON))
+    return F.coalesce(_array_in_body(schema), one_by_one)
 
 
 def record_ids() -> Column:
-    """The id, or null, of each of the `reply_records`."""
-    return F.transform(reply_records(), lambda text: F.from_json(text, "id bigint")["id"])
+    """The id, or null, of each record of a good reply."""
+    return F.transform(typed_records(struct(id=LONG)), lambda record: record["id"])
 
 
 def decode(replies: DataFrame, endpoint: Endpoint, *keep: str) -> DataFrame:
     """One flat, typed row per record, and one row without ``position`` per empty or bad reply.
 
     Rows carry the reply's id and its ``keep`` columns. ``is_good`` describes the reply. ``reason``
-    says why a reply or record cannot be used, and ``rejected_text`` then holds it as it came.
+    says why a reply or record cannot be used; ``rejected_text`` then has its body or its fields.
     """
     keep = (endpoint.reply_id, "status", *keep)
     nested = {name: struct(id=LONG) for name in _NESTED_IDS if name in endpoint.fields.names}
     return (
-        replies.withColumn("records", reply_records())
+        replies.withColumn("records", typed_records(struct(endpoint.fields, **nested)))
         .selectExpr(
             *keep, "records", f"{_REPLY_FAULT} AS fault", "if(records IS NULL, body, NULL) AS body"
         )
-        .selectExpr(*keep, "fault", "body", "posexplode_outer(records) AS (position, text)")
-        .withColumn("record", F.from_json("text", struct(endpoint.fields, **nested), STRICT_JSON))
+        .selectExpr(*keep, "fault", "body", "posexplode_outer(records) AS (position, record)")
         .selectExpr(
             *keep,
             "position",
             *(f"record.{f}{'.id' if f in nested else ''} AS {f}" for f in endpoint.fields.names),
             "fault IS NULL AS is_good",
             "if(position IS NOT NULL AND record.id IS NULL, 'missing_id', fault) AS reason",
-            "if(record.id IS NULL, coalesce(text, body), NULL) AS rejected_text",
+            "if(record.id IS NULL, coalesce(body, to_json(record)), NULL) AS rejected_text",
         )
     )
 

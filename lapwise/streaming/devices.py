@@ -1,4 +1,4 @@
-"""Taking in watch exports as they appear in a folder."""
+"""Taking in watch exports as they appear."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -10,12 +10,19 @@ from lapwise.sources.folders import whole_files
 from lapwise.streaming.runner import file_stream, start
 
 
-def start_combining(
-    spark: SparkSession, folder: str, path: str, every: str | None = None
-) -> StreamingQuery:
-    """Append the rows of each new export in ``folder`` once to the Parquet folder at ``path``."""
-    rows = export_rows(whole_files(file_stream(spark), folder, EXPORT_PATTERN))
-    return start(spark, rows.writeStream.format("parquet").option("path", path), path, every)
+def export_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The exports that appear in ``folder`` as files of their own.
+
+    Spark lists and logs every such file. Beyond some millions, deliver them packed as Parquet rows
+    of name and content, and read those with `feed_stream`.
+    """
+    return whole_files(file_stream(spark), folder, EXPORT_PATTERN)
+
+
+def start_combining(files: DataFrame, path: str, every: str | None = None) -> StreamingQuery:
+    """Append the rows of each export in a stream of ``files`` once to a Parquet folder."""
+    writer = export_rows(files).writeStream.format("parquet").option("path", path)
+    return start(files.sparkSession, writer, path, every)
 
 
 def read_combined(spark: SparkSession, path: str) -> DataFrame:

@@ -1,7 +1,6 @@
 """Building small inputs and comparing results."""
 
-import io
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -63,9 +62,8 @@ def tuples(rows, *columns) -> list[tuple]:
 
 
 def plan_of(rows) -> str:
-    with redirect_stdout(io.StringIO()) as printed:
-        rows.explain("formatted")
-    return printed.getvalue()
+    """What ``explain("formatted")`` prints."""
+    return rows._sc._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
 
 
 def records(data_dir, name) -> list[dict]:

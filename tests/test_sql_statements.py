@@ -1,12 +1,13 @@
 """Every query that has a SQL statement returns exactly what the statement does."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
 
 from lapwise.queries import catalog
-from tests.support import AS_ON_A_CLUSTER, assert_same_table, run_sql
+from tests.support import AS_ON_A_CLUSTER, assert_same_table, plan_of, run_sql
 
 QUERIES = catalog()
 STATEMENTS = {
@@ -27,7 +28,8 @@ def results(request, spark):
         session = spark.newSession()
         for key, value in AS_ON_A_CLUSTER.items() if dataset == "odd_dir" else ():
             session.conf.set(key, value)
-        return QUERIES[name](session, folder).toArrow()
+        result = QUERIES[name](session, folder)
+        return plan_of(result), result.toArrow()
 
     selected = [item for item in request.session.items if item.module is request.module]
     cases = [(item.callspec.params["name"], item.callspec.params["dataset"]) for item in selected]
@@ -39,5 +41,6 @@ def results(request, spark):
 @pytest.mark.parametrize("name", STATEMENTS)
 @pytest.mark.parametrize("dataset", ["data_dir", "odd_dir", "empty_dir"])
 def test_query_matches_its_statement(request, results, name, dataset):
-    expected = run_sql(STATEMENTS[name], request.getfixturevalue(dataset))
-    assert_same_table(results[name, dataset].result(), expected)
+    plan, rows = results[name, dataset].result()
+    assert_same_table(rows, run_sql(STATEMENTS[name], request.getfixturevalue(dataset)))
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)

@@ -10,7 +10,7 @@ from lapwise.sources.dataset import load
 from lapwise.sources.replies import PAGES, PAYLOADS, faulty_replies, land
 from lapwise.sources.store import Store
 from lapwise.sources.versions import VersionedFolder
-from lapwise.streaming import feeds, replies
+from lapwise.streaming import devices, feeds, replies
 from lapwise.streaming.replay import Recording
 from lapwise.streaming.runner import feed_stream
 from tests.brute_force import device_rows, grouped
@@ -46,6 +46,17 @@ def test_streamed_exports_equal_the_combined_table(spark, any_dir):
     assert_rows(streams.stream_device_files(spark, any_dir), device_rows(any_dir))
 
 
+def test_loose_exports_are_appended_once_as_they_appear(spark, tmp_path):
+    folder, combined = tmp_path / "exports", str(tmp_path / "combined")
+    folder.mkdir()
+    for day in (1, 2):
+        for ending in ("csv", "csv.tmp"):
+            (folder / f"7_2024-01-0{day} 08:00:00.{ending}").write_text(f"lap,wind\n{day},calm\n")
+        devices.start_combining(devices.export_stream(spark, folder), combined).awaitTermination()
+    rows = devices.read_combined(spark, combined).selectExpr("day(date)", "lap", "other_cells.wind")
+    assert tuples(rows) == [(1, 1, "calm"), (2, 2, "calm")]
+
+
 def test_each_lap_counts_once_across_a_stop(spark, tmp_path, monkeypatch):
     inbox, table = str(tmp_path / "inbox"), feeds.zone_profile_table(spark, tmp_path / "profiles")
 
