@@ -4,6 +4,7 @@ import argparse
 import inspect
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -14,9 +15,12 @@ from lapwise.plans.plan_ids import PER_NAME, SHARED
 from lapwise.queries import catalog
 from lapwise.runtime import build_session
 from lapwise.sources.folders import read_files
+from lapwise.sources.replies import PAGES, PAYLOADS
 from lapwise.sources.store import Store
-from lapwise.streaming.feeds import start_sync
-from lapwise.streaming.runner import feed_stream
+from lapwise.sources.tables import publish
+from lapwise.streaming import feeds, replies
+from lapwise.streaming.devices import export_stream, start_combining
+from lapwise.streaming.runner import await_all, feed_stream
 
 _day = date.fromisoformat
 
@@ -31,6 +35,7 @@ _OPTIONS = {
     "aliases": {"help": "Parquet table of plan names and ids"},
     "listing": {"help": "Parquet table of the watch vendor's activities"},
     "exports": {"help": "folder of watch exports"},
+    "model": {"help": "the model/ folder that the cluster command wrote"},
     "data": {"help": "dataset folder with one <table>.parquet per input"},
     "name": {"help": "a query's name"},
     "plans": {"help": "plan names to show", "nargs": "*"},
@@ -61,13 +66,38 @@ def _sync_feeds(spark, *, activities, laps, store, rule):
     print(result.added.count(), "activities added")
 
 
-def _stream(spark, *, activities, laps, store, rule, every):
+def _stream_sync(spark, *, activities, laps, store, rule, every):
     """Like sync-feeds, but read only the activity files that are new since the last run."""
     feed = feed_stream(spark, activities, schemas.ACTIVITY_FEED)
-    query = start_sync(
-        feed, lambda: _parquet(spark, laps, schemas.LAP_FEED), Store(spark, store), every, rule
+    read_lap_feed = partial(_parquet, spark, laps, schemas.LAP_FEED)
+    await_all(feeds.start_sync(feed, read_lap_feed, Store(spark, store), every, rule))
+
+
+def _stream_weeks(spark, *, activities, out, every):
+    """Keep a table of weekly summaries current from the activity feed."""
+    feed = feed_stream(spark, activities, schemas.ACTIVITY_FEED)
+    await_all(feeds.start_weekly_summary(feed, feeds.weekly_summary_table(spark, out), every))
+
+
+def _stream_zones(spark, *, laps, out, every):
+    """Keep a table of zone profiles current from the lap feed."""
+    feed = feed_stream(spark, laps, schemas.LAP_FEED)
+    await_all(feeds.start_zone_profiles(feed, feeds.zone_profile_table(spark, out), every))
+
+
+def _stream_replies(spark, *, landing, store, out, every):
+    """List each new activity once its laps have landed, and set bad replies aside."""
+    landed = [replies.landed_stream(spark, landing, endpoint) for endpoint in (PAGES, PAYLOADS)]
+    ledger, ready = Store(spark, store).ledger.read(), replies.ready_table(spark, f"{out}/ready")
+    await_all(
+        replies.start_pairing(*landed, ledger, ready, every),
+        replies.start_quarantine(*landed, f"{out}/quarantine", every),
     )
-    query.awaitTermination()
+
+
+def _stream_exports(spark, *, exports, out, every):
+    """Append the rows of watch exports to a Parquet folder as their files appear."""
+    await_all(start_combining(export_stream(spark, exports), out, every))
 
 
 def _import_csv(spark, *, archive, store):
@@ -125,6 +155,12 @@ def _cluster(spark, *, store, out):
     session_clusters.cluster_sessions(Store(spark, store).activities.read(), out)
 
 
+def _label(spark, *, store, model, out):
+    """Label the stored sessions with saved clusters, without fitting again."""
+    kinds = session_clusters.SessionKinds.load(spark, model)
+    publish(kinds.label(Store(spark, store).activities.read()), out)
+
+
 def _save_exports(spark, *, listing, exports, sport, since, until):
     """Save the watch exports of one sport and period that are not saved yet."""
     entries = _parquet(spark, listing, schemas.DEVICE_LISTING)
@@ -153,7 +189,11 @@ def _query(spark, *, name, data, save):
 _COMMANDS: dict[str, Callable] = {
     "sync": _sync,
     "sync-feeds": _sync_feeds,
-    "stream": _stream,
+    "stream-sync": _stream_sync,
+    "stream-weeks": _stream_weeks,
+    "stream-zones": _stream_zones,
+    "stream-replies": _stream_replies,
+    "stream-exports": _stream_exports,
     "import-csv": _import_csv,
     "export-csv": _export_csv,
     "backfill": _backfill,
@@ -164,6 +204,7 @@ _COMMANDS: dict[str, Callable] = {
     "compact": _compact,
     "dashboard": _dashboard,
     "cluster": _cluster,
+    "label": _label,
     "save-exports": _save_exports,
     "combine-exports": _combine_exports,
     "query": _query,

@@ -8,6 +8,7 @@ from lapwise.functions.times import service_start, start_date
 from lapwise.functions.titles import lower_case, with_title_parts
 from lapwise.operators.keys import lookup
 from lapwise.operators.quartiles import approx_quartiles, exact_quartiles, value_counts
+from lapwise.runtime import materialize
 
 ATHLETE_TYPE = ["athlete", "type_seance"]
 
@@ -73,7 +74,7 @@ def _heartrate_counts(activities: DataFrame) -> DataFrame:
 
 def heartrate_boxes(activities: DataFrame) -> DataFrame:
     """Exact box-plot figures of average heart rate per athlete and session type."""
-    counts = _heartrate_counts(activities)
+    counts = materialize(_heartrate_counts(activities))
     return (
         lookup(counts, exact_quartiles(counts, ATHLETE_TYPE), ATHLETE_TYPE)
         .selectExpr("*", f"{_outlier_side('value')} IS NULL AS inside")

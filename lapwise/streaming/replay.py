@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lapwise.runtime import concurrently
+from lapwise.streaming.runner import await_all
 
 DELIVERIES = 3
 
@@ -39,10 +40,4 @@ def replay(
     spark = recordings[0].rows.sparkSession
     for parts in zip(*(recording.split(deliveries) for recording in recordings)):
         concurrently(spark, *(partial(r.deliver, part) for r, part in zip(recordings, parts)))
-        running = [start() for start in streams]
-        try:
-            for query in running:
-                query.awaitTermination()
-        finally:
-            for query in running:
-                query.stop()
+        await_all(*(start() for start in streams))

@@ -59,6 +59,17 @@ def start(
         return writer.trigger(**trigger).start(checkpointLocation=f"{output}/_checkpoint")
 
 
+def await_all(*queries: StreamingQuery) -> None:
+    """Wait until all streams have ended. If one fails, stop the others and raise its error."""
+    running = list(queries)
+    try:
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
+    finally:
+        for query in running:
+            query.stop()
+
+
 @contextmanager
 def _unless_set(spark: SparkSession, defaults: dict) -> Iterator[None]:
     """Lend the session the settings that it lacks, for a stream to copy as it starts."""

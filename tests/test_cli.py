@@ -6,12 +6,15 @@ from lapwise import schemas
 from lapwise.cli import main
 from lapwise.plans.audits import store_consistency
 from lapwise.plans.csv_store import read_export
+from lapwise.plans.dashboard import weekly_summary
 from lapwise.queries.dashboard import PLANS
 from lapwise.queries.replies import landing_folder
-from lapwise.sources.dataset import table_path
+from lapwise.sources.dataset import load, table_path, working_store
+from lapwise.sources.folders import write_files
 from lapwise.sources.replies import PAGES, PAYLOADS
 from lapwise.sources.store import Store
 from lapwise.sources.tables import read_published
+from tests.support import assert_same_table, tuples
 
 
 def run(command, *flags, **options):
@@ -48,6 +51,36 @@ def test_a_store_from_import_to_export(spark, data_root, tmp_path):
     assert exported.count() == activities.count() > 1
 
 
+def test_streams_catch_up_and_stop(spark, data_root, tmp_path):
+    data_dir, root = str(data_root / "sf0.001"), tmp_path / "store"
+    for name in ("activity_feed", "lap_feed"):
+        load(spark, data_dir, name).write.parquet(str(tmp_path / name))
+    activities, laps = tmp_path / "activity_feed", tmp_path / "lap_feed"
+    write_files(load(spark, data_dir, "device_files"), str(tmp_path / "exports"))
+    landing = landing_folder(spark, data_dir, PAGES, PAYLOADS)
+
+    run("stream-sync", activities=activities, laps=laps, store=root)
+    run("stream-weeks", activities=activities, out=tmp_path / "weeks")
+    run("stream-zones", laps=laps, out=tmp_path / "zones")
+    run("stream-replies", landing=landing, store=root, out=tmp_path / "paired")
+    run("stream-exports", exports=tmp_path / "exports", out=tmp_path / "combined")
+
+    summary = weekly_summary(Store(spark, root).activities.read())
+    streamed = read_published(spark, tmp_path / "weeks").select(summary.columns)
+    assert_same_table(streamed.toArrow(), summary.toArrow())
+    assert not read_published(spark, tmp_path / "zones").isEmpty()
+    assert not read_published(spark, tmp_path / "paired" / "ready").isEmpty()
+    assert not spark.read.parquet(str(tmp_path / "combined")).isEmpty()
+
+
+def test_saved_clusters_label_a_store(spark, data_root, tmp_path):
+    root = working_store(spark, str(data_root / "sf0.001")).root
+    run("cluster", store=root, out=tmp_path)
+    run("label", store=root, model=tmp_path / "model", out=tmp_path / "again")
+    first, again = (read_published(spark, tmp_path / name) for name in ("labels", "again"))
+    assert tuples(again, "id", "cluster") == tuples(first, "id", "cluster")
+
+
 def test_saved_exports_can_be_combined(spark, data_dir, tmp_path):
     run("save-exports", listing=table_path(data_dir, "device_listing"), exports=tmp_path / "saved")
     run("combine-exports", "--packed", exports=tmp_path / "saved", out=tmp_path / "combined")
