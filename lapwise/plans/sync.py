@@ -119,7 +119,7 @@ def add_history(store: Store, activities: DataFrame, laps: DataFrame, ledger: Da
     ids = ledger.select("id").union(activities.select("id")).distinct()
     unrecorded = materialize(unknown_to(ids, recorded))
     if not bare.isEmpty():
-        _save_activities(store, bare, laps)
+        _save_activities(store, bare, marked_laps)
     _save_laps(store, marked_laps)
     if not unrecorded.isEmpty():
         store.record_fetched(unrecorded)
@@ -151,11 +151,13 @@ def _laps_of(batch: DataFrame, laps: DataFrame, store: Store) -> DataFrame:
 def _save_activities(store: Store, bare: DataFrame, laps: DataFrame) -> None:
     """Write the added activities and the stored ones of their weeks, whose weekly columns change.
 
-    A history that was saved without derived columns is completed in full, this once.
+    ``laps`` are those of the batch, marked ``is_new``. A history that was saved without derived
+    columns is completed in full, this once.
     """
     added = derive_activities(bare, laps)
     if store.activities.lacks_columns():
-        completed = derive_activities(store.activities.read(), store.laps.read())
+        final_laps = store.laps.read().union(derive_laps(laps.where("is_new")))
+        completed = derive_activities(store.activities.read(), final_laps)
         store.activities.replace(refresh_weekly_columns(completed, added))
     elif store.activities.versions():
         weeks = scratch_table(with_title_parts(bare, "week_no").select(*PLAN_WEEK).distinct())

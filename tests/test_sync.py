@@ -98,6 +98,15 @@ def test_syncs_in_turn_save_what_a_full_rebuild_computes(spark, data_dir, tmp_pa
     assert_same_table(saved.toArrow(), rebuild_activities(saved, store.laps.read()).toArrow())
 
 
+def test_completed_history_counts_the_laps_that_the_same_sync_adds(spark, odd_dir):
+    store = working_store(spark, odd_dir)
+    before = store.activities.read().select("id")
+    sync.sync_feeds(store, *queries.feeds(spark, odd_dir))
+    saved = store.activities.read()
+    rebuilt = rebuild_activities(saved, store.laps.read())
+    assert_same_table(saved.join(before, "id").toArrow(), rebuilt.join(before, "id").toArrow())
+
+
 def test_merging_laps_again_writes_nothing(spark, odd_dir):
     store, feeds = working_store(spark, odd_dir), queries.feeds(spark, odd_dir)
     assert not sync.merge_laps(store, *feeds).isEmpty()
