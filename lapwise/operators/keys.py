@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lapwise.runtime import shuffle_partitions
+
 
 def first_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], *aggregates: Column
@@ -56,3 +58,17 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     renamed = {key: f"_lookup_{key}" for key in keys}
     matches = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))
     return rows.join(table.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+
+
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """`lookup` that spreads a frequent key over all tasks by itself, by the hash of ``spread_by``.
+
+    A row of ``table`` is copied only to the salts that its key has in ``rows``, so rare keys cost
+    no copies. ``rows`` is read twice.
+    """
+    salts = shuffle_partitions(rows.sparkSession)
+    salted = rows.withColumn("_salt", F.expr(f"pmod(xxhash64({spread_by}), {salts})"))
+    copies = lookup(salted.select(*keys, "_salt").distinct(), table, keys, "inner")
+    return lookup(salted, copies, [*keys, "_salt"], how).drop("_salt")

@@ -1,77 +1,135 @@
 """Positions and running sums within groups of any size.
 
-A plain window sorts a whole group in one task. Here the rows are cut into even slices by range, on
-group and order together, so a big group spans many tasks. Each slice is accumulated on its own and
-then raised by the subtotals of the group's earlier slices.
+A plain window sorts a whole group in one task. Here sampled bounds cut the rows into even slices,
+on group and order together, so a big group spans many tasks. The rows are shuffled once, each slice
+is accumulated on its own and then raised by the subtotals of the group's earlier slices.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from lapwise.functions.numbers import total
 from lapwise.operators.keys import lookup
-from lapwise.runtime import materialize
+from lapwise.runtime import scratch_table, shuffle_partitions
 
-Order = Sequence[Column | str]
+SLICE_ROWS = 4096
+_SLICES_PER_TASK = 4
+_SAMPLES_PER_SLICE = 32
+
+
+class Descending(str):
+    """A column name in an order, largest value first. Plain names rise; nulls are always last."""
+
+
+class Slices:
+    """Bounds that cut ``rows``, taken in ``order``, into ranges of about equal size.
+
+    There are a few per shuffle partition, or fewer where they would fall below ``slice_rows``.
+    """
+
+    def __init__(self, rows: DataFrame, order: Sequence[str], slice_rows: int = SLICE_ROWS):
+        keys = rows.select(*order)
+        size = keys.count()
+        wanted = min(size // slice_rows, _SLICES_PER_TASK * shuffle_partitions(rows.sparkSession))
+        picked = []
+        if wanted > 1:
+            expected = min(size, wanted * _SAMPLES_PER_SLICE)
+            sample = keys.sample(expected / size, seed=0).orderBy(*map(_sort_key, order))
+            texts = sample.limit(2 * expected).selectExpr("to_json(struct(*))").collect()
+            picked = [texts[n * len(texts) // wanted][0] for n in range(1, wanted)]
+        distinct = list(dict.fromkeys(picked))
+        self.order = order
+        self.count = len(distinct) + 1
+        self.bounds = F.from_json(F.lit(f"[{','.join(distinct)}]"), ArrayType(keys.schema))
+
+    def number(self) -> Column:
+        """A row's slice, from 0: how many bounds it has reached, found by binary search."""
+        if self.count == 1:
+            return F.lit(0)
+        steps = [1 << power for power in reversed(range((self.count - 1).bit_length()))]
+
+        def advance(passed: Column, step: Column) -> Column:
+            further = F.least(passed + step, F.lit(self.count - 1))
+            return F.when(self._reaches(F.get(self.bounds, further - 1)), further).otherwise(passed)
+
+        return F.reduce(F.lit(steps), F.lit(0), advance)
+
+    def _reaches(self, bound: Column) -> Column:
+        reached = F.lit(True)
+        for name in reversed(self.order):
+            own, other = F.col(name), bound[name]
+            beyond = own < other if isinstance(name, Descending) else own > other
+            decided = F.coalesce(beyond, own.isNull())
+            reached = F.when(own.eqNullSafe(other), reached).otherwise(decided)
+        return reached
+
+
+def _sort_key(name: str) -> Column:
+    return F.desc_nulls_last(name) if isinstance(name, Descending) else F.asc_nulls_last(name)
+
+
+def _over(group: Sequence[str], order: Sequence[str], until: str) -> str:
+    """A window from the first row of each group ``until`` a later one."""
+    partition = f"PARTITION BY {', '.join(group)}" if group else ""
+    keys = (f"{n} {'DESC' if isinstance(n, Descending) else 'ASC'} NULLS LAST" for n in order)
+    frame = f"ROWS BETWEEN UNBOUNDED PRECEDING AND {until}"
+    return f"OVER ({partition} ORDER BY {', '.join(keys)} {frame})"
 
 
 def with_running_sum(
     rows: DataFrame,
     group: Sequence[str],
-    order: Order,
+    order: Sequence[str],
     value: str,
     running: str,
     overall: str | None = None,
 ) -> DataFrame:
     """Add the sum of the SQL expression ``value`` up to each row and, if named, over its group.
 
-    ``order`` must tell the rows of a group apart. Nulls add nothing. An empty ``group`` means the
-    whole table.
+    Rows that tie in ``order`` are added one after the other, in no set order. Nulls add nothing.
+    An empty ``group`` means the whole table.
     """
-    sliced = materialize(
-        rows.repartitionByRange(*group, *order).selectExpr(
-            "*", f"coalesce({value}, 0) AS _value", "spark_partition_id() AS _slice"
-        )
-    )
-    in_slice = Window.partitionBy(*group, "_slice").orderBy(*order)
-    so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    sums = {running: F.expr("sum(_value)").over(so_far)}
+    saved = scratch_table(rows.selectExpr("*", f"coalesce({value}, 0) AS _value"))
+    slices = Slices(saved, [*group, *order])
+    sliced = saved.withColumn("_slice", slices.number())
+    in_slice = [*group, "_slice"]
+    sums = {running: F.expr(f"sum(_value) {_over(in_slice, order, 'CURRENT ROW')}")}
     carried = {running: F.expr(f"coalesce(_before, 0) + {running}")}
     if overall:
-        sums[overall] = F.expr("sum(_value)").over(whole)
+        sums[overall] = F.expr(f"sum(_value) {_over(in_slice, order, 'UNBOUNDED FOLLOWING')}")
         carried[overall] = F.expr(f"coalesce(_overall, {overall})")
 
-    if sliced.rdd.getNumPartitions() <= 1:
-        # The input is so small that it came out as one slice: there is nothing to carry over.
-        return sliced.coalesce(1).withColumns(sums).drop("_value", "_slice")
-    # Only the first and the last group of a slice can reach into another: two rows per slice.
-    carry_over = F.broadcast(_carry_over(sliced, group))
-    summed = lookup(sliced.withColumns(sums), carry_over, [*group, "_slice"]).withColumns(carried)
+    summed = sliced.withColumns(sums)
+    if slices.count > 1:
+        # Only the first and the last group of a slice can reach into another: two rows per slice.
+        carry_over = F.broadcast(_carry_over(sliced, group))
+        summed = lookup(summed, carry_over, in_slice).withColumns(carried)
     return summed.drop("_value", "_slice", "_before", "_overall")
 
 
 def _carry_over(sliced: DataFrame, group: Sequence[str]) -> DataFrame:
     """For the groups that span several slices: the sum before each slice, and over all of them."""
-    subtotals = sliced.groupBy(*group, "_slice").agg(total("_value", "subtotal"))
+    whole = _over(group, ["_slice"], "UNBOUNDED FOLLOWING")
     return (
-        subtotals.groupBy(*group)
-        .agg(F.expr("sort_array(collect_list(struct(_slice, subtotal))) AS slices"))
-        .where("size(slices) > 1")
-        .selectExpr(*group, "slices.subtotal AS parts", "posexplode(slices._slice) AS (n, _slice)")
+        sliced.groupBy(*group, "_slice")
+        .agg(total("_value", "_subtotal"))
         .selectExpr(
             *group,
             "_slice",
-            "reduce(slice(parts, 1, n), 0 * parts[0], (sum, part) -> sum + part) AS _before",
-            "reduce(parts, 0 * parts[0], (sum, part) -> sum + part) AS _overall",
+            f"sum(_subtotal) {_over(group, ['_slice'], '1 PRECEDING')} AS _before",
+            f"sum(_subtotal) {whole} AS _overall",
+            f"count(*) {whole} AS _spanned",
         )
+        .where("_spanned > 1")
+        .drop("_spanned")
     )
 
 
 def with_position(
-    rows: DataFrame, group: Sequence[str], order: Order, name: str, start: int = 1
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], name: str, start: int = 1
 ) -> DataFrame:
     """Number the rows of each group in ``order``, from ``start`` and without gaps."""
     counted = with_running_sum(rows, group, order, "1L", name)

@@ -11,7 +11,7 @@ from lapwise.functions.numbers import hundredths, total
 from lapwise.functions.times import service_start, start_date
 from lapwise.functions.titles import title_part, with_title_parts
 from lapwise.operators.keys import lookup
-from lapwise.operators.ordering import with_position
+from lapwise.operators.ordering import Descending, with_position
 from lapwise.plans.volumes import NAMED_WEEK, PLAN_WEEK, in_named_weeks, volume_by_plan_id
 from lapwise.runtime import concurrently, materialize
 from lapwise.sources.tables import publish
@@ -149,7 +149,7 @@ def speed_trend(activities: DataFrame) -> DataFrame:
 
 def recent_first(activities: DataFrame) -> DataFrame:
     """Add a ``position`` that lists each athlete's newest activity first."""
-    newest = [F.desc_nulls_last("start_date_local"), "id"]
+    newest = [Descending("start_date_local"), "id"]
     return with_position(activities, ["athlete"], newest, "position")
 
 

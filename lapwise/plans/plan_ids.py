@@ -39,7 +39,7 @@ def plan_ids_per_name(new: DataFrame, history: DataFrame) -> DataFrame:
     ranked = with_running_sum(
         _with_stored_ids(names, history),
         group=["athlete"],
-        order=[F.asc_nulls_last("first_start"), F.asc_nulls_last("prepa_name")],
+        order=["first_start", "prepa_name"],
         value="bigint(stored_id IS NULL)",
         running="unknown_so_far",
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lapwise.functions.numbers import total
 from lapwise.functions.titles import with_title_parts
 from lapwise.operators.keys import lookup
-from lapwise.operators.ordering import with_position, with_running_sum
+from lapwise.operators.ordering import Descending, with_position, with_running_sum
 from lapwise.schemas import DOUBLE, INT, LONG, STRING, struct
 from lapwise.sources.tables import Table
 
@@ -17,6 +17,7 @@ PLAN_WEEK = ["athlete", "prepa_id", "week_no"]
 NAMED_WEEK = ["athlete", "prepa_name", "week_no"]
 WEEKLY_INPUTS = ["id", "athlete", "prepa_id", "name", "start_date_local", "distance"]
 WEEKLY_COLUMNS = ["cumul_weekly_volume", "total_weekly_volume"]
+_SESSION_ORDER = ["session_no", "start_date_local", "id"]
 
 WEEKLY_VOLUMES = struct(
     athlete=LONG, prepa_name=STRING, week_no=INT, sessions=LONG, total_weekly_volume=DOUBLE
@@ -28,17 +29,13 @@ def in_named_weeks(activities: DataFrame) -> DataFrame:
     return with_title_parts(activities, "prepa_name", "week_no").where("prepa_name IS NOT NULL")
 
 
-def _session_order() -> list:
-    return ["session_no", F.asc_nulls_last("start_date_local"), "id"]
-
-
 def with_weekly_volume(activities: DataFrame) -> DataFrame:
     """Add or replace each session's running and total distance of its week, and its counters.
 
     Both distances are null without a plan id; the running one is also null without a distance.
     """
     sessions = with_title_parts(activities.drop(*WEEKLY_COLUMNS), "week_no", "session_no")
-    summed = with_running_sum(sessions, PLAN_WEEK, _session_order(), "distance", *WEEKLY_COLUMNS)
+    summed = with_running_sum(sessions, PLAN_WEEK, _SESSION_ORDER, "distance", *WEEKLY_COLUMNS)
     return summed.withColumns(
         {
             "cumul_weekly_volume": F.expr(
@@ -62,7 +59,7 @@ def refresh_weekly_columns(*parts: DataFrame) -> DataFrame:
 
 def in_plan_order(activities: DataFrame) -> DataFrame:
     """`with_weekly_volume`, and a ``position`` per athlete: latest plan and week first."""
-    order = [F.desc_nulls_last("prepa_id"), F.desc("week_no"), *_session_order()]
+    order = [Descending("prepa_id"), Descending("week_no"), *_SESSION_ORDER]
     return with_position(with_weekly_volume(activities), ["athlete"], order, "position")
 
 

@@ -1,9 +1,11 @@
 """The Spark session, its shared scratch storage, and running independent actions side by side."""
 
-import tempfile
+import os
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import ContextVar, copy_context
+from functools import partial
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -13,6 +15,10 @@ from lapwise.sources.filesystem import FileSystem
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+LOCAL_SCRATCH = "LAPWISE_LOCAL_SCRATCH"
+
+_RUN = uuid.uuid4().hex
+_SCOPE: ContextVar["ScratchScope | None"] = ContextVar("scratch_scope", default=None)
 
 _SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -35,13 +41,17 @@ def build_session(master: str | None = None, settings: dict | None = None) -> Sp
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder for checkpoints and scratch tables that every executor can reach."""
+    """The folder for checkpoints and scratch tables that every executor can reach.
+
+    A cluster must name it. On a single machine it may also come from the environment variable
+    ``LAPWISE_LOCAL_SCRATCH``, and otherwise lies in the session's warehouse.
+    """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if not folder:
         if not _is_local(spark):
             raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="lapwise-")
+        folder = os.environ.get(LOCAL_SCRATCH) or spark.conf.get("spark.sql.warehouse.dir")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -58,18 +68,53 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def scratch_table(rows: DataFrame) -> DataFrame:
-    """Like `materialize`, but into a new Parquet folder that goes when the application ends.
+def scratch_table(rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
+    """Like `materialize`, but into a new Parquet folder, written with the given ``options``.
 
     This takes a little longer to write. In return readers can skip columns, and the planner knows
     the true size: it can broadcast a small batch against a huge history, and its estimates do not
-    compound from one pass of an iteration to the next.
+    compound from one pass of an iteration to the next. The folder goes when the enclosing
+    `ScratchScope` ends, or else with the application.
     """
     spark = rows.sparkSession
-    path = new_workspace(spark, "scratch")
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
-    FileSystem(spark, path).delete_on_exit(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    root = f"{shared_folder(spark)}/lapwise/scratch-{_RUN}"
+    path = f"{root}/{uuid.uuid4().hex}"
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    writer.options(**options or {}).parquet(path)
+    files = FileSystem(spark, root)
+    files.delete_on_exit(root)
+    table = spark.read.schema(rows.schema).parquet(path)
+    if scope := _SCOPE.get():
+        scope.removals[table] = partial(files.delete, path)
+    return table
+
+
+class ScratchScope:
+    """A ``with`` block whose scratch tables are removed when it ends."""
+
+    def __init__(self):
+        self.removals: dict[DataFrame, Callable[[], None]] = {}
+        self._outer = _SCOPE.get()
+
+    def __enter__(self) -> "ScratchScope":
+        _SCOPE.set(self)
+        return self
+
+    def __exit__(self, *_) -> None:
+        _SCOPE.set(self._outer)
+        self.discard(*self.removals)
+
+    def keep(self, table: DataFrame) -> DataFrame:
+        """Let a scratch table outlive this block."""
+        removal = self.removals.pop(table)
+        if self._outer:
+            self._outer.removals[table] = removal
+        return table
+
+    def discard(self, *tables: DataFrame) -> None:
+        """Remove scratch tables of this block that nothing will read again."""
+        for table in tables:
+            self.removals.pop(table)()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -83,11 +128,14 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     """Run independent Spark actions at the same time and return their results in order."""
     with ThreadPoolExecutor(len(actions)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
     return [future.result() for future in futures]

@@ -30,6 +30,10 @@ class FileSystem:
         self._fs.mkdirs(self._path(folder))
         return self.qualified(folder)
 
+    def delete(self, own_folder: str) -> None:
+        """Remove a scratch folder that this run created."""
+        self._fs.delete(self._path(own_folder), True)
+
     def delete_on_exit(self, own_folder: str) -> None:
         """Have a scratch folder that this run created removed when the application ends."""
         self._fs.deleteOnExit(self._path(own_folder))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lapwise.operators.columns import spread_map
 from lapwise.operators.keys import first_per_key, lookup
-from lapwise.operators.ordering import with_position, with_running_sum
+from lapwise.operators.ordering import Descending, with_position, with_running_sum
 from lapwise.operators.quartiles import exact_quartiles, value_counts
 from lapwise.schemas import LONG, struct
 from tests.support import assert_same_table, frame, plan_of, settings, tuples
@@ -26,7 +26,7 @@ def skewed(spark):
 
 
 def test_running_sums_equal_a_plain_window(spread_out, skewed):
-    order = [F.desc_nulls_last("value"), "id"]
+    order = [Descending("value"), "id"]
     expected = skewed.selectExpr(
         "*",
         """coalesce(sum(value) OVER (PARTITION BY key ORDER BY value DESC NULLS LAST, id), 0)
