@@ -1,16 +1,66 @@
-"""Each corpus operator, with production parameters, over the whole tables of a dataset folder."""
+"""Each corpus operator, with production parameters, over the whole tables of a dataset folder.
+
+Where SQL can state a result, a ``*_SQL`` constant beside the function does so in DuckDB's dialect.
+"""
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lapwise.llm import decontamination, mixing, token_files
+from lapwise.llm import (
+    decontamination,
+    line_dedup,
+    mixing,
+    near_dedup,
+    quality,
+    token_files,
+    toxicity,
+)
 from lapwise.llm.tables import load
 from lapwise.runtime import new_workspace
 
 WEIGHT_CYCLE = (5, 2, 1)
 TOKENIZER_NAME = "byte_bpe_50k.json"
 END_ID = 2
+CLASSIFIER_FOLDS = 5
+
+
+def held_out(folds: int) -> Column:
+    """True for one in ``folds`` of the ids, which a model must not learn from; false for null."""
+    remainder = F.crc32(F.col("doc_id").cast("string")) % folds
+    return remainder.eqNullSafe(0).alias("held_out")
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels that the classifiers may learn from."""
+    return load(spark, data_dir, "labels").where(~held_out(CLASSIFIER_FOLDS))
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines that are within two edits of an earlier line."""
+    cleaned = line_dedup.dedup_lines(load(spark, data_dir, "documents").select("doc_id", "text"))
+    return cleaned.select("doc_id", "text", "n_lines", "n_exact", "n_near")
+
+
+def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of exact and near copies."""
+    return near_dedup.group_ids(load(spark, data_dir, "documents"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be good text."""
+    docs = load(spark, data_dir, "documents")
+    scored = quality.with_quality(docs, quality.fit_quality(docs, training_labels(spark, data_dir)))
+    return scored.select("doc_id", held_out(CLASSIFIER_FOLDS), "score", "predicted")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be toxic."""
+    docs = load(spark, data_dir, "documents")
+    model = toxicity.fit_toxicity(docs, training_labels(spark, data_dir))
+    scored = toxicity.with_toxicity(docs, model)
+    return scored.select("doc_id", held_out(CLASSIFIER_FOLDS), "score", "predicted")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
