@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from lapwise.llm import (
     decontamination,
+    extraction,
     line_dedup,
     mixing,
     near_dedup,
+    pitman_yor,
     quality,
     token_files,
     toxicity,
@@ -24,6 +26,7 @@ WEIGHT_CYCLE = (5, 2, 1)
 TOKENIZER_NAME = "byte_bpe_50k.json"
 END_ID = 2
 CLASSIFIER_FOLDS = 5
+LANGUAGE_MODEL_FOLDS = 10
 
 
 def held_out(folds: int) -> Column:
@@ -43,6 +46,13 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "text", "n_lines", "n_exact", "n_near")
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log probability under a model of nine tenths of the documents."""
+    unseen = held_out(LANGUAGE_MODEL_FOLDS)
+    scores = pitman_yor.score_documents(load(spark, data_dir, "documents"), train=~unseen)
+    return scores.select("doc_id", unseen, *scores.columns[1:])
+
+
 def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of exact and near copies."""
     return near_dedup.group_ids(load(spark, data_dir, "documents"))
@@ -88,3 +98,11 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = load(spark, data_dir, "documents")
     marked = decontamination.with_leaks(docs, load(spark, data_dir, "benchmark"))
     return marked.select("doc_id", "contaminated", "similarity", "item_ids")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    extracted = extraction.extract_main_text(load(spark, data_dir, "pages"))
+    return extracted.selectExpr(
+        "page_id", "url", "text", "bigint(length(text)) AS n_chars", "n_blocks", "n_repeated"
+    )
