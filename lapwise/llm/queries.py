@@ -80,6 +80,25 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
+SOURCE_TARGETS_SQL = r"""
+WITH sized AS (
+    SELECT doc_id, source, coalesce(len(regexp_extract_all(text, '[^\x20\x09-\x0D]+')), 0) AS size
+    FROM documents
+), sources AS (
+    SELECT source, sum(size)::BIGINT AS source_size,
+        [5, 2, 1][(row_number() OVER (ORDER BY source NULLS LAST) - 1) % 3 + 1] AS weight
+    FROM sized GROUP BY source
+), levels AS (
+    SELECT (sum(source_size) OVER () - 3 * (sum(source_size) OVER capped - source_size))
+        / (sum(weight) OVER () - sum(weight) OVER capped + weight) AS level
+    FROM sources WINDOW capped AS (ORDER BY source_size / weight, source)
+)
+SELECT doc_id, size, source_size,
+    least(3 * source_size, weight * (SELECT max(level) FROM levels))::DOUBLE AS target
+FROM sized JOIN sources ON sized.source IS NOT DISTINCT FROM sources.source
+"""
+
+
 def token_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as token files, and list each one's place and checksum from the files."""
     return encode_and_list(load(spark, data_dir, "documents"), new_workspace(spark, "tokens"))
