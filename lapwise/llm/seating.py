@@ -61,5 +61,5 @@ def _further_tables(
         odds -= excess / (1 - discount * sigmoid(odds))
     mean = -np.exp(log_pull) * np.expm1(-discount * np.logaddexp(0, odds)) / discount
     chance = others * sigmoid(-odds - np.log1p(-discount)) / mean
-    trials = np.ceil(mean / np.clip(chance, 1e-3, 1)).astype(np.int64)
+    trials = np.maximum(np.rint(mean / np.maximum(chance, 1e-3)), np.ceil(mean)).astype(np.int64)
     return np.minimum(random.binomial(trials, mean / trials), others)
