@@ -4,15 +4,16 @@ A reply is good if its status is 200 and its body is one complete JSON array. No
 any other reply, not even the whole records of a body that was cut off.
 """
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
 from lapwise import schemas
 from lapwise.operators.columns import empty_table
-from lapwise.schemas import BOOLEAN, LONG, STRING, struct
+from lapwise.schemas import LONG, STRING, struct
 from lapwise.sources.filesystem import FileSystem
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -57,15 +58,19 @@ def read_landed(spark: SparkSession, landing: str, endpoint: Endpoint) -> DataFr
 def _array_in_body(element: DataType) -> Column:
     """The body of a good reply as an array; null if the reply is bad or any value does not fit.
 
-    On its own ``from_json`` takes an object for an array of one and ignores trailing text. Parsing
-    the body as a field that is followed by a marker rules out both.
+    On its own ``from_json`` takes an object for an array of one and ignores trailing text. So the
+    body is parsed between two keys that it cannot know. Only if it is exactly one value do those
+    end up as the only two keys of one object.
     """
-    wrapped = F.expr("""if(status = 200, concat('{"records":', body, ',"whole":true}'), NULL)""")
-    schema = struct(records=ArrayType(element), whole=BOOLEAN, unfit=STRING)
-    parsed = F.from_json(wrapped, schema, STRICT_JSON | {"columnNameOfCorruptRecord": "unfit"})
+    opening, closing = uuid.uuid4().hex, uuid.uuid4().hex
+    wrapped = F.concat(F.lit(f'{{"parts":{{"{opening}":'), "body", F.lit(f',"{closing}":[]}}}}'))
+    schema = struct(parts=MapType(STRING, ArrayType(element)), unfit=STRING)
+    options = STRICT_JSON | {"columnNameOfCorruptRecord": "unfit"}
+    parsed = F.from_json(F.when(F.col("status") == 200, wrapped), schema, options)
 
     def if_sound(body: Column) -> Column:
-        return F.when(body["whole"] & body["unfit"].isNull(), body["records"])
+        is_one_value = F.map_keys(body["parts"]) == F.lit([opening, closing])
+        return F.when(is_one_value & body["unfit"].isNull(), body["parts"][opening])
 
     # Passing the parsed value to a function keeps Spark from parsing once for each field.
     return F.transform(F.array(parsed), if_sound)[0]
