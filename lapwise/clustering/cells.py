@@ -16,10 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lapwise.clustering.points import POINT_COLUMNS, POINT_SCHEMA, Limits, apply_per, uniform
+from lapwise.clustering.points import POINT_COLUMNS, POINT_SCHEMA, Limits, apply_per, meet, uniform
 from lapwise.clustering.vectors import VECTOR_SCHEMA, Vectors
 from lapwise.operators.keys import lookup
-from lapwise.runtime import materialize, scratch_table, shuffle_partitions
+from lapwise.runtime import materialize, scratch_table
 from lapwise.schemas import BOOLEAN, struct
 
 MAX_PIVOTS = 512
@@ -122,25 +122,8 @@ def _meet(
     limits: Limits,
     sizes: DataFrame | None = None,
 ) -> DataFrame:
-    """Cogroup by ``cell``, salting the unbounded visitors and repeating the bounded hosts."""
     sizes = _count_by_cell(visitors) if sizes is None else sizes
-    salts = sizes.selectExpr("cell", f"ceil(size / {limits.task_points}) AS salts")
-
-    def grouped(rows: DataFrame, salt: str):
-        salted = lookup(rows, salts, ["cell"], "inner").selectExpr(*rows.columns, f"{salt} AS salt")
-        # Both sides may stem from one table; fresh columns keep the cogroup unambiguous.
-        spread = salted.toDF(*salted.columns).repartition(partitions, "cell", "salt")
-        return spread.groupBy("cell", "salt")
-
-    def unless_empty(some_visitors: pa.Table, all_hosts: pa.Table) -> pa.Table:
-        if not len(some_visitors):
-            return pa.table({})
-        return function(some_visitors.drop_columns("salt"), all_hosts)
-
-    partitions = shuffle_partitions(visitors.sparkSession)
-    chunks = grouped(visitors, "pmod(xxhash64(point, cell), salts)")
-    copies = grouped(hosts, "explode(sequence(0, salts - 1))")
-    return chunks.cogroup(copies).applyInArrow(unless_empty, schema)
+    return meet(visitors, hosts, "cell", sizes, function, schema, limits)
 
 
 def _choose_pivots(points: DataFrame, sizes: DataFrame, limits: Limits, seed: int) -> DataFrame:

@@ -17,7 +17,7 @@ from lapwise.clustering.points import (
 )
 from lapwise.clustering.vectors import SLAB, VECTOR_COLUMNS, Vectors
 from lapwise.operators.ordering import with_position
-from lapwise.runtime import materialize, scratch_table
+from lapwise.runtime import scratch_table
 
 DEFAULT_NEIGHBOURS = 10
 
@@ -46,7 +46,7 @@ def with_k_distance(
 
 def k_distance_curve(distances: DataFrame) -> DataFrame:
     """The known values of `with_k_distance` in rising order, with a ``position`` from 0."""
-    known = materialize(distances.select("id", "k_distance").dropna())
+    known = distances.select("id", "k_distance").dropna()
     curve = with_position(known, [], ["k_distance", "id"], "position", start=0)
     return curve.select("position", "k_distance")
 

@@ -3,8 +3,9 @@
 import numpy as np
 import pytest
 
-from lapwise.clustering import kmeans
-from lapwise.clustering.points import Limits, distinct_points
+from lapwise.clustering import kmeans, lloyd, lloyd_joins
+from lapwise.clustering.points import Limits, coordinates, distinct_points
+from lapwise.clustering.vectors import Vectors
 from lapwise.plans.session_clusters import SessionKinds, cluster_sessions, session_vectors
 from lapwise.queries import clustering
 from lapwise.sources.dataset import history
@@ -43,7 +44,7 @@ def test_sessions_lie_nearest_their_own_cluster(spark, filled_dir):
     assert_assignment(clustering.kmeans_assign(spark, filled_dir), rows)
 
 
-def test_both_methods_reach_the_same_fit_from_a_summary(spark, data_dir):
+def test_both_methods_reach_the_same_fit(spark, data_dir):
     vectors = session_vectors(history(spark, data_dir))[1]
     points, results = distinct_points(vectors, None), []
     for broadcast in (10**6, 0):
@@ -65,6 +66,33 @@ def test_fit_does_not_depend_on_partitioning(spark):
     assert labels(1) == labels(7)
 
 
+def test_a_group_gets_the_same_clusters_in_one_task_and_in_many(spark):
+    rows = vector_frame(spark, np.random.default_rng(3).standard_t(4, size=(3000, 4)))
+    whole, split = (
+        tuples(kmeans.with_own_clusters(rows, limits=Limits(task_points=size)), "id", "cluster")
+        for size in (4096, 150)
+    )
+    assert whole == split
+
+
+def test_an_empty_cluster_starts_again_at_the_farthest_point(spark):
+    points = distinct_points(vector_frame(spark, [[0], [1], [10]]), None)
+    stranded = vector_frame(spark, [[1], [99]])
+    first = stranded.selectExpr("0L AS group", "2 AS k", "int(id) AS cluster", "*")
+    for method in (lloyd, lloyd_joins):
+        centres = method.converge(points, coordinates(first, *lloyd.CLUSTER))
+        assert tuples(centres, "cluster", "value", "size") == [(0, 0.5, 2), (1, 10, 1)]
+    vectors, start = Vectors.of(points.toArrow()), Vectors.of(stranded.toArrow())
+    assert lloyd.converge_in_task(vectors, np.ones(3), start).dense.tolist() == [[0.5], [10]]
+
+
+def test_a_fit_that_does_not_converge_raises(spark, monkeypatch):
+    monkeypatch.setattr(lloyd, "MAX_PASSES", 2)
+    vectors = Vectors.of(vector_frame(spark, np.arange(500)[:, None]).toArrow())
+    with pytest.raises(lloyd.NotConvergedError):
+        lloyd.converge_in_task(vectors, np.ones(500), vectors.take(np.arange(5)))
+
+
 def test_centres_are_the_means_of_their_sessions(spark, filled_dir):
     points, names = feature_matrix(records(filled_dir, "stored_activities"))
     described = clustering.kmeans_centers(spark, filled_dir).collect()
