@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from lapwise import schemas
+from lapwise.clustering import dbscan, kmeans
 from lapwise.plans import csv_store, dashboard, devices, repair, session_clusters, sync
 from lapwise.plans.plan_ids import PER_NAME, SHARED
 from lapwise.queries import catalog
@@ -42,8 +43,12 @@ _OPTIONS = {
     "rule": {"help": "how plans are numbered", "choices": [PER_NAME, SHARED], "default": PER_NAME},
     "every": {"help": "keep running at this interval, such as '5 minutes'", "default": None},
     "sport": {"help": "activity type to save", "default": devices.DEFAULT_SPORT},
-    "since": {"help": "first day", "type": _day, "default": devices.DEFAULT_FIRST_DAY},
-    "until": {"help": "last day", "type": _day, "default": date.today()},
+    "since": {"help": "first day", "type": _day, "default": None},
+    "until": {"help": "last day", "type": _day, "default": None},
+    "kinds": {"help": "other file names, as runs.csv=activities", "nargs": "*", "default": []},
+    "clusters": {"help": "k-means clusters", "type": int, "default": kmeans.DEFAULT_CLUSTERS},
+    "radius": {"help": "density radius", "type": float, "default": dbscan.DEFAULT_RADIUS},
+    "min_points": {"help": "sessions around a core", "type": int, "default": dbscan.DEFAULT_MIN_POINTS},
     "packed": {"help": "exports come from save-exports", "action": "store_true", "default": False},
     "save": {"help": "write Parquet to this new folder instead of printing", "default": None},
 }
@@ -88,11 +93,7 @@ def _stream_zones(spark, *, laps, out, every):
 def _stream_replies(spark, *, landing, store, out, every):
     """List each new activity once its laps have landed, and set bad replies aside."""
     landed = [replies.landed_stream(spark, landing, endpoint) for endpoint in (PAGES, PAYLOADS)]
-    ledger, ready = Store(spark, store).ledger.read(), replies.ready_table(spark, f"{out}/ready")
-    await_all(
-        replies.start_pairing(*landed, ledger, ready, every),
-        replies.start_quarantine(*landed, f"{out}/quarantine", every),
-    )
+    await_all(replies.start_pairing(*landed, Store(spark, store).ledger, out, every))
 
 
 def _stream_exports(spark, *, exports, out, every):
@@ -100,9 +101,14 @@ def _stream_exports(spark, *, exports, out, every):
     await_all(start_combining(export_stream(spark, exports), out, every))
 
 
-def _import_csv(spark, *, archive, store):
+def _import_csv(spark, *, archive, kinds, store):
     """Add old single-user CSV stores to a store."""
-    csv_store.migrate(csv_store.read_archive(spark, archive), Store(spark, store))
+    saved, names = Store(spark, store), dict(pair.rsplit("=", 1) for pair in kinds)
+    csv_store.migrate(csv_store.read_archive(spark, archive, names), saved)
+    unmatched = csv_store.unmatched_files(saved)
+    if count := unmatched.count():
+        print(f"Files left out because --kinds does not say what they hold: {count}")
+        unmatched.show(truncate=False)
 
 
 def _export_csv(spark, *, store, out):
@@ -146,13 +152,15 @@ def _compact(spark, *, store):
 
 
 def _dashboard(spark, *, store, plans, since, until, out):
-    """Write the dashboard's tables for some plans and a period."""
-    dashboard.refresh(sync.current_activities(Store(spark, store)), plans, since, until, out).show()
+    """Write the dashboard's tables for some plans and a period, by default the whole history."""
+    activities = sync.current_activities(Store(spark, store))
+    dashboard.refresh(activities, plans, since or date.min, until or date.max, out).show()
 
 
-def _cluster(spark, *, store, out):
+def _cluster(spark, *, store, clusters, radius, min_points, out):
     """Cluster the stored sessions, and write the labels, centres and model."""
-    session_clusters.cluster_sessions(Store(spark, store).activities.read(), out)
+    activities = Store(spark, store).activities.read()
+    session_clusters.cluster_sessions(activities, out, clusters, radius, min_points)
 
 
 def _label(spark, *, store, model, out):
@@ -162,10 +170,11 @@ def _label(spark, *, store, model, out):
 
 
 def _save_exports(spark, *, listing, exports, sport, since, until):
-    """Save the watch exports of one sport and period that are not saved yet."""
+    """Save the watch exports of one sport that are not saved yet, by default from 2020 on."""
     entries = _parquet(spark, listing, schemas.DEVICE_LISTING)
     archive = devices.export_archive(spark, exports)
-    report = devices.save_exports(entries, archive, until, sport, since)
+    first_day, last_day = since or devices.DEFAULT_FIRST_DAY, until or date.today()
+    report = devices.save_exports(entries, archive, last_day, sport, first_day)
     report.groupBy("outcome").count().show()
 
 
@@ -219,8 +228,8 @@ def _parser() -> argparse.ArgumentParser:
     for command, run in _COMMANDS.items():
         options = commands.add_parser(command, help=run.__doc__, description=run.__doc__)
         for name in inspect.getfullargspec(run).kwonlyargs:
-            option = _OPTIONS[name]
-            options.add_argument(f"--{name}", required="default" not in option, **option)
+            flag, option = name.replace("_", "-"), _OPTIONS[name]
+            options.add_argument(f"--{flag}", required="default" not in option, **option)
     return parser
 
 

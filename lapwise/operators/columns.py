@@ -1,11 +1,12 @@
 """Fitting a DataFrame to a set of columns."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Collection, Sequence
+from itertools import chain, count
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-MAX_SPREAD_COLUMNS = 500
-
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Keep the columns of ``schema`` in its order: absent ones are null, others are dropped."""
@@ -22,28 +23,24 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     return conform(spark.range(1).select(), schema).limit(0)
 
 
-def spread_map(rows: DataFrame, column: str, max_columns: int = MAX_SPREAD_COLUMNS) -> DataFrame:
-    """Replace a map of texts by one column per key, in the order in which the keys are written.
+def distinct_keys(rows: DataFrame, keys: Column) -> list[str]:
+    """Every text that occurs in the array ``keys``, in the order in which they are written."""
+    places = rows.select(F.posexplode(keys).alias("place", "key")).groupBy("key").max("place")
+    return [key for key, _ in sorted(places.collect(), key=lambda row: row[::-1])]
+
+
+def spread_map(
+    rows: DataFrame, column: str, keys: Sequence[str], declared: Collection[str] = ()
+) -> DataFrame:
+    """Replace a map of texts by one column for each of the ``keys``.
 
-    Nothing is lost: keys beyond the ``max_columns`` most frequent, and keys that cannot name a
-    column of their own, stay behind in ``column`` as JSON text.
+    Column names ignore case. A key whose name is empty or taken gets a suffix such as ``_2``, and
+    the ``declared`` keys choose first.
     """
-    keys = (
-        rows.select(F.posexplode(F.map_keys(column)).alias("place", "key"))
-        .groupBy("key")
-        .agg(F.count("*").alias("uses"), F.max("place").alias("place"))
-        .orderBy(F.desc("uses"), "key")
-        .take(max_columns + 1)
-    )
-    taken = {"", *(name.lower() for name in rows.columns)}
-    names = []
-    for key in sorted(keys[:max_columns], key=lambda row: (row.place, row.key)):
-        if key.key.lower() not in taken:
-            taken.add(key.key.lower())
-            names.append(key.key)
-
-    spread = rows.withColumns({name: F.try_element_at(column, F.lit(name)) for name in names})
-    if len(names) == len(keys):
-        return spread.drop(column)
-    remainder = F.map_filter(column, lambda key, _: ~key.isin(names))
-    return spread.withColumn(column, F.when(F.size(remainder) > 0, F.to_json(remainder)))
+    kept = [name for name in rows.columns if name != column]
+    taken, names = {"", *map(str.lower, kept)}, {}
+    for key in sorted(keys, key=lambda key: key not in declared):
+        choices = chain([key], (f"{key}_{number}" for number in count(2)))
+        names[key] = next(name for name in choices if name.lower() not in taken)
+        taken.add(names[key].lower())
+    return rows.select(*kept, *(F.col(column)[key].alias(names[key]) for key in keys))

@@ -37,7 +37,7 @@ class Slices:
         picked = []
         if wanted > 1:
             expected = min(size, wanted * _SAMPLES_PER_SLICE)
-            sample = keys.sample(expected / size, seed=0).orderBy(*map(_sort_key, order))
+            sample = keys.sample(expected / size, seed=0).orderBy(*map(sort_key, order))
             texts = sample.limit(2 * expected).selectExpr("to_json(struct(*))").collect()
             picked = [texts[n * len(texts) // wanted][0] for n in range(1, wanted)]
         distinct = list(dict.fromkeys(picked))
@@ -67,7 +67,8 @@ class Slices:
         return reached
 
 
-def _sort_key(name: str) -> Column:
+def sort_key(name: str) -> Column:
+    """One name of an order, as ``orderBy`` takes it."""
     return F.desc_nulls_last(name) if isinstance(name, Descending) else F.asc_nulls_last(name)
 
 

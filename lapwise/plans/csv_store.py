@@ -1,5 +1,6 @@
 """Exchanging stores with single-user tools that keep their three tables as CSV files."""
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,13 +10,15 @@ from pyspark.sql.types import StructType
 from lapwise import schemas
 from lapwise.functions.titles import with_title_parts
 from lapwise.operators.keys import first_per_key
+from lapwise.operators.ordering import sort_key
 from lapwise.plans.sync import add_history
+from lapwise.plans.volumes import PLAN_ORDER
 from lapwise.runtime import concurrently, materialize
 from lapwise.schemas import LONG, PACE_ZONES, STRING, struct
 from lapwise.sources.csv_files import parse_csv, read_csv, write_csv
 from lapwise.sources.folders import read_files
 from lapwise.sources.store import Store
-from lapwise.sources.tables import publish
+from lapwise.sources.tables import publish, read_published
 
 # The columns that have another name in the header of such a file.
 CSV_HEADERS = {
@@ -28,6 +31,7 @@ CSV_HEADERS = {
     "cumul_weekly_volume": "Cumul_weekly_volume",
 }
 NULL_TEXTS = ["None"]
+KINDS = ("activities", "laps", "ledger")
 
 # Weekly totals in old files are stale, and often there twice, so they are not imported.
 IMPORTED_ACTIVITIES = struct(
@@ -39,12 +43,21 @@ IMPORTED_ACTIVITIES = struct(
 EXPORTED_ACTIVITIES = struct(schemas.BARE_ACTIVITIES, schemas.TITLE_COUNTERS)
 
 
-def read_archive(spark: SparkSession, folder: str) -> DataFrame:
-    """Old stores, laid out as ``<athlete>/<kind>.csv``, as one row per file."""
-    return read_files(spark, folder, "*.csv", recursive=True).selectExpr(
-        "path AS file_path",
-        "try_cast(split_part(path, '/', -2) AS BIGINT) AS athlete",
-        "substring_index(file_name, '.', 1) AS kind",
+def read_archive(
+    spark: SparkSession, folder: str, kinds: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Old stores, laid out as ``<athlete>/<kind>.csv``, as one row per file.
+
+    ``kinds`` says which of the `KINDS` a file of another name holds. Other files have no kind.
+    """
+    names = {f"{kind}.csv": kind for kind in KINDS} | dict(kinds or {})
+    if unknown := set(names.values()) - set(KINDS):
+        raise ValueError(f"A file holds one of {KINDS}, not {sorted(unknown)}")
+    by_name = F.map_from_arrays(F.lit(list(names)), F.lit(list(names.values())))
+    return read_files(spark, folder, "*.csv").select(
+        F.expr("path AS file_path"),
+        F.expr("try_cast(split_part(path, '/', -2) AS BIGINT) AS athlete"),
+        F.try_element_at(by_name, "file_name").alias("kind"),
         "content",
     )
 
@@ -70,19 +83,36 @@ def import_ledgers(archive: DataFrame, root: str) -> DataFrame:
 def migrate(archive: DataFrame, store: Store) -> DataFrame:
     """Bring old stores into ``store``, so that syncs carry on from them; returns their activities.
 
-    The typed tables and the rejected records are kept in ``imported`` under the store's root.
+    A record that names no athlete belongs to the owner of its file. The typed tables, the rejected
+    records and the ``unmatched`` files, of no known kind, are kept in ``imported`` under the root.
     """
-    imports = (import_activities, import_laps, import_ledgers)
     root = f"{store.root}/imported"
-    tables = concurrently(store.spark, *(partial(load, archive, root) for load in imports))
+    unmatched = archive.where(F.isnull("kind") | ~F.col("kind").isin(*KINDS)).select("file_path")
+    *tables, _ = concurrently(
+        store.spark,
+        partial(_import_records, archive, "activities", IMPORTED_ACTIVITIES, root, owned=True),
+        partial(_import_records, archive, "laps", schemas.LAP_FIELDS, root, owned=True),
+        partial(import_ledgers, archive, root),
+        partial(publish, unmatched, f"{root}/unmatched"),
+    )
     add_history(store, *tables)
     return tables[0]
 
 
-def _import_records(archive: DataFrame, kind: str, schema: StructType, root: str) -> DataFrame:
+def unmatched_files(store: Store) -> DataFrame:
+    """The files that the latest `migrate` left out because it did not know what they hold."""
+    return read_published(store.spark, f"{store.root}/imported/unmatched")
+
+
+def _import_records(
+    archive: DataFrame, kind: str, schema: StructType, root: str, owned: bool = False
+) -> DataFrame:
     """Save each id's first record; records without id go to ``rejected`` with their origin."""
-    files = archive.where(f"kind = '{kind}'").select("file_path", "content")
-    records = materialize(parse_csv(files, schema, CSV_HEADERS, NULL_TEXTS))
+    files = archive.where(f"kind = '{kind}'").selectExpr("file_path", "athlete AS owner", "content")
+    parsed = parse_csv(files, schema, CSV_HEADERS, NULL_TEXTS)
+    if owned:
+        parsed = parsed.withColumn("athlete", F.coalesce("athlete", "owner"))
+    records = materialize(parsed.drop("owner"))
     firsts = first_per_key(records.where("id IS NOT NULL"), ["id"], ["file_path", "row_no"])
     saved, _ = concurrently(
         archive.sparkSession,
@@ -93,7 +123,11 @@ def _import_records(archive: DataFrame, kind: str, schema: StructType, root: str
 
 
 def export_store(activities: DataFrame, laps: DataFrame, ledger: DataFrame, root: str) -> None:
-    """Write the three tables as CSV under ``root``. An empty table keeps its earlier export."""
+    """Write the three tables as CSV under ``root``. An empty table keeps its earlier export.
+
+    Each athlete's activities are written with the latest plan and week first.
+    """
+    counted = with_title_parts(activities, *schemas.TITLE_COUNTERS.names)
 
     def export(rows: DataFrame, name: str) -> None:
         flags = {c: F.expr(f"initcap({c})") for c, kind in rows.dtypes if kind == "boolean"}
@@ -102,7 +136,7 @@ def export_store(activities: DataFrame, laps: DataFrame, ledger: DataFrame, root
 
     concurrently(
         activities.sparkSession,
-        lambda: export(with_title_parts(activities, *schemas.TITLE_COUNTERS.names), "activities"),
+        lambda: export(counted.orderBy("athlete", *map(sort_key, PLAN_ORDER)), "activities"),
         lambda: export(laps, "laps"),
         lambda: export(ledger.select("id").distinct(), "ledger"),
     )

@@ -12,8 +12,9 @@ from lapwise.functions.times import service_start, start_date
 from lapwise.functions.titles import title_part, with_title_parts
 from lapwise.operators.keys import lookup
 from lapwise.operators.ordering import Descending, with_position
-from lapwise.plans.volumes import NAMED_WEEK, PLAN_WEEK, in_named_weeks, volume_by_plan_id
+from lapwise.plans.volumes import NAMED_WEEK, in_named_weeks, volume_by_plan_id
 from lapwise.runtime import concurrently, materialize
+from lapwise.schemas import PLAN_WEEK
 from lapwise.sources.tables import publish
 
 SUMMARY_INPUTS = [
@@ -63,7 +64,8 @@ def select_activities(
     dated = activities.withColumns({"prepa_name": title_part("prepa_name"), "date": start_date()})
     # Valid starts sort as text, so this wider test can be pushed into the scan.
     roughly = F.col("start_date_local").between(first_day.isoformat(), f"{last_day.isoformat()}U")
-    exactly = F.col("prepa_name").isin(list(plans)) & F.col("date").between(first_day, last_day)
+    in_period = F.expr(f"date BETWEEN DATE '{first_day}' AND DATE '{last_day}'")
+    exactly = F.col("prepa_name").isin(list(plans)) & in_period
     return dated.where(roughly & exactly)
 
 

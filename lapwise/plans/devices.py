@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 
 from lapwise import schemas
 from lapwise.functions.times import device_start, service_start, wall_clock_seconds
-from lapwise.operators.columns import spread_map
+from lapwise.operators.columns import distinct_keys, spread_map
 from lapwise.operators.keys import lookup, unknown_to
 from lapwise.operators.ordering import with_running_sum
-from lapwise.runtime import materialize
-from lapwise.sources.csv_files import OTHER_CELLS, parse_csv, write_csv
+from lapwise.runtime import concurrently, materialize
+from lapwise.sources.csv_files import OTHER_CELLS, has_records, header_names, parse_csv, write_csv
 from lapwise.sources.tables import Table
 
 EXPORT_PATTERN = "*csv"
+_IS_EXPORT = "endswith(file_name, '.csv')"
 
 # What is downloaded unless the caller says otherwise.
 DEFAULT_SPORT = "running"
@@ -76,7 +77,7 @@ def save_exports(
 
 def export_rows(files: DataFrame) -> DataFrame:
     """One typed row per record of the ``.csv`` files, dated from the file name. Streams too."""
-    exports = files.where("endswith(file_name, '.csv')").select(
+    exports = files.where(_IS_EXPORT).select(
         "file_name",
         device_start(F.expr("replace(split_part(file_name, '_', 2), '.csv', '')")).alias("date"),
         "content",
@@ -88,22 +89,33 @@ def export_rows(files: DataFrame) -> DataFrame:
 def consolidate(files: DataFrame, path: str) -> DataFrame:
     """Export all `export_rows` as one CSV table, with a ``row_index`` and every header's column.
 
-    Only one count per file is sorted to find the indexes.
+    A header that clashes with another column's name gets a suffix. Only one count per file is
+    sorted to find the indexes.
     """
-    rows = materialize(export_rows(files))
+    exports = materialize(files.where(_IS_EXPORT).select("file_name", "content"))
+    rows, headers = concurrently(
+        files.sparkSession,
+        lambda: materialize(export_rows(exports)),
+        lambda: distinct_keys(exports, header_names()),
+    )
     sizes = rows.groupBy("file_name").agg(F.expr("count(*) AS size"))
     ends = with_running_sum(sizes, [], ["file_name"], "size", running="end")
     indexed = lookup(rows, ends, ["file_name"]).selectExpr(
         "end - size + row_no AS row_index", *rows.columns
     )
-    combined = spread_map(indexed, OTHER_CELLS)
+    others = [name for name in headers if name not in schemas.DEVICE_LAP.names]
+    combined = spread_map(indexed, OTHER_CELLS, others)
     write_csv(combined, path)
     return combined
 
 
 def preview(files: DataFrame, count: int = 500) -> DataFrame:
-    """The first ``count`` of the `export_rows` by file name, with their ``row_index``."""
-    first = export_rows(files).orderBy("file_name", "row_no").limit(count)
+    """The first ``count`` of the `export_rows` by file name, with their ``row_index``.
+
+    They lie in the first ``count`` files that have a record, so no other file is parsed.
+    """
+    leading = files.where(_IS_EXPORT).where(has_records()).orderBy("file_name").limit(count)
+    first = export_rows(leading).orderBy("file_name", "row_no").limit(count)
     return first.selectExpr("row_number() OVER (ORDER BY file_name, row_no) - 1L AS row_index", "*")
 
 

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapwise.operators.columns import conform, spread_map
+from lapwise.operators.columns import conform, distinct_keys, spread_map
 from lapwise.operators.keys import lookup, unknown_to
 from lapwise.operators.ordering import with_running_sum
-from lapwise.runtime import materialize
+from lapwise.runtime import materialize, scratch_table
 from lapwise.schemas import LONG, STRING, struct
 from lapwise.sources import replies
 from lapwise.sources.csv_files import read_csv, write_csv
@@ -14,17 +14,15 @@ from lapwise.sources.replies import PAGES, PAYLOADS, STRICT_JSON, Endpoint, reco
 from lapwise.sources.tables import Table, publish
 
 RUN = ["athlete", "run_id"]
+_LOCATED = ["id", "athlete", "name", "distance", "map", "start_latlng"]
 
 
-def decode_and_set_aside(
-    spark: SparkSession, landing: str, endpoint: Endpoint, rejects: str, *keep: str
-) -> DataFrame:
-    """Decode the landed replies once, and add the unusable ones to a table under ``rejects``."""
-    landed = replies.read_landed(spark, landing, endpoint)
-    decoded = materialize(replies.decode(landed, endpoint, *keep))
-    unusable = replies.rejected(decoded, endpoint)
-    table = Table(spark, f"{rejects}/{endpoint.name}", unusable.schema)
-    unreported = unknown_to(unusable, table.read(), key=endpoint.reply_id)
+def decode_and_set_aside(landed: DataFrame, endpoint: Endpoint, rejects: str, *keep: str) -> DataFrame:
+    """Decode replies once, and add the unusable ones to a table under ``rejects``."""
+    decoded = scratch_table(replies.decode(landed, endpoint, *keep))
+    unusable, key = replies.rejected(decoded, endpoint), [endpoint.reply_id]
+    table = Table(landed.sparkSession, f"{rejects}/{endpoint.name}", unusable.schema, bucket_by=key)
+    unreported = unknown_to(unusable, table.around(unusable), key=endpoint.reply_id)
     if not unreported.isEmpty():
         table.append(unreported)
     return decoded
@@ -32,7 +30,8 @@ def decode_and_set_aside(
 
 def scan_landed(spark: SparkSession, landing: str, endpoint: Endpoint, rejects: str) -> DataFrame:
     """One flat, typed row per usable record in the landing folder; repeated ids stay."""
-    return replies.accepted(decode_and_set_aside(spark, landing, endpoint, rejects), endpoint)
+    landed = replies.read_landed(spark, landing, endpoint)
+    return replies.accepted(decode_and_set_aside(landed, endpoint, rejects), endpoint)
 
 
 def quarantine(pages: DataFrame, payloads: DataFrame, path: str) -> DataFrame:
@@ -123,22 +122,23 @@ def export_raw_snapshot(pages: DataFrame, path: str) -> DataFrame:
     listed = materialize(pages.select("page_id", record_texts().alias("records")))
     sizes = listed.selectExpr("page_id", "bigint(array_size(records)) AS size")
     ends = with_running_sum(sizes, [], ["page_id"], "size", running="end")
-    records = (
+    records = materialize(
         listed.join(ends.selectExpr("page_id", "end - size AS first_index"), "page_id")
         .selectExpr("first_index", "posexplode(records) AS (position, text)")
         .select(
             F.expr("first_index + position AS row_index"),
-            F.from_json("text", "map<string, string>", STRICT_JSON).alias("other_fields"),
+            F.from_json("text", "map<string, string>", STRICT_JSON).alias("fields"),
         )
     )
-    snapshot = spread_map(materialize(records), "other_fields")
+    keys = distinct_keys(records, F.map_keys("fields"))
+    snapshot = spread_map(records, "fields", keys, declared={*PAGES.fields.names, *_LOCATED})
     write_csv(snapshot, path)
     return read_csv(pages.sparkSession, path, snapshot.schema)
 
 
 def snapshot_locations(snapshot: DataFrame) -> DataFrame:
     """From a raw snapshot: who ran how far and where, which the saved tables do not keep."""
-    texts = dict.fromkeys(["id", "athlete", "name", "distance", "map", "start_latlng"], STRING)
+    texts = dict.fromkeys(_LOCATED, STRING)
     return conform(snapshot, struct(row_index=LONG, **texts)).selectExpr(
         "row_index",
         "try_cast(id AS BIGINT) AS id",

@@ -7,9 +7,10 @@ from lapwise import schemas
 from lapwise.functions.titles import title_part, with_title_parts
 from lapwise.operators.columns import conform
 from lapwise.operators.keys import lookup, unknown_to
-from lapwise.plans.activities import first_arrivals, rebuild_activities
+from lapwise.plans.activities import rebuild_activities
+from lapwise.plans.sync import fed_laps, refresh_zones
 from lapwise.plans.volumes import refresh_weekly_columns, with_weekly_volume
-from lapwise.plans.zones import derive_laps, with_zone_profile, zone_profiles
+from lapwise.plans.zones import derive_laps, zone_profiles
 from lapwise.runtime import scratch_table
 from lapwise.sources.store import Store
 
@@ -58,12 +59,9 @@ def attach_late_laps(store: Store, lap_feed: DataFrame) -> DataFrame:
     """
     history, stored_laps = store.activities.read(), store.laps.read()
     lapless = unknown_to(history.selectExpr("id AS activity"), stored_laps, key="activity")
-    unsaved = unknown_to(first_arrivals(lap_feed), stored_laps)
-    late = scratch_table(derive_laps(lookup(unsaved, lapless, ["activity"], "left_semi")))
+    late = scratch_table(derive_laps(unknown_to(fed_laps(lap_feed, lapless), stored_laps)))
     if not late.isEmpty():
-        if not store.activities.lacks_columns():
-            owners = history.join(late.selectExpr("activity AS id").distinct(), "id", "left_semi")
-            store.activities.upsert(conform(with_zone_profile(owners, late), schemas.ACTIVITIES))
+        refresh_zones(store, late)
         store.laps.append(late)
     return zone_profiles(late)
 

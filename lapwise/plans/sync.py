@@ -5,24 +5,29 @@ lacks, and the ledger, which decides what is new, changes last. A run that stops
 therefore finished by running it again, and a stored row always wins over a fetched one.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lapwise import schemas
 from lapwise.functions.titles import with_title_parts
 from lapwise.operators.columns import conform, empty_table
 from lapwise.operators.keys import first_per_key, lookup, unknown_to
 from lapwise.plans.activities import derive_activities, first_arrivals, rebuild_activities, to_bare
-from lapwise.plans.landing import decode_and_set_aside
-from lapwise.plans.plan_ids import PER_NAME
-from lapwise.plans.volumes import PLAN_WEEK, refresh_weekly_columns
-from lapwise.plans.zones import derive_laps
+from lapwise.plans.inbox import Inbox, LandedFiles
+from lapwise.plans.plan_ids import PER_NAME, with_plan_ids
+from lapwise.plans.volumes import refresh_weekly_columns
+from lapwise.plans.zones import derive_laps, with_zone_profile
 from lapwise.runtime import concurrently, materialize, scratch_table
-from lapwise.sources.replies import PAGES, PAYLOADS, accepted
+from lapwise.schemas import PLAN_WEEK
+from lapwise.sources.replies import PAGES, PAYLOADS
 from lapwise.sources.store import Store
 
+# From a table of ``activity`` ids to the distinct laps that were fetched for them.
+LapSource = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class SyncResult:
@@ -36,7 +41,17 @@ def sync_feeds(
     store: Store, activity_feed: DataFrame, lap_feed: DataFrame, **options
 ) -> SyncResult:
     """`sync` from two feeds, in which an id may arrive more than once."""
-    return sync(store, first_arrivals(activity_feed), first_arrivals(lap_feed), **options)
+    return sync(store, first_arrivals(activity_feed), partial(fed_laps, lap_feed), **options)
+
+
+def fed_laps(lap_feed: DataFrame, activities: DataFrame) -> DataFrame:
+    """The laps whose first arrival belongs to one of the ``activities``.
+
+    Only laps that name such an activity in some copy are compared, not the whole feed.
+    """
+    named = lookup(lap_feed, activities, ["activity"], "left_semi").select("id")
+    firsts = first_arrivals(lap_feed.join(named.distinct(), "id", "left_semi"))
+    return lookup(firsts, activities, ["activity"], "left_semi")
 
 
 def sync_landing(spark: SparkSession, landing: str, store_root: str, **options) -> SyncResult:
@@ -44,34 +59,28 @@ def sync_landing(spark: SparkSession, landing: str, store_root: str, **options)
 
     An activity is taken from the first page that lists it and its laps from the first good reply
     for it. Until there is such a reply, even an empty one, it waits and stays out of the ledger.
+    Each landed file is decoded by one run only.
     """
-    store = Store(spark, store_root)
-    rejects = f"{store.root}/rejected"
-    pages, payloads = concurrently(
-        spark,
-        lambda: decode_and_set_aside(spark, landing, PAGES, rejects),
-        lambda: decode_and_set_aside(spark, landing, PAYLOADS, rejects, "activity_id"),
-    )
-    good = payloads.where("is_good")
-    answers = good.groupBy("activity_id").agg(F.expr("min(payload_id) AS payload_id"))
-    listed = first_per_key(accepted(pages, PAGES), ["id"], ["page_id", "position"])
-    ready = listed.join(answers.selectExpr("activity_id AS id"), "id", "left_semi")
-    lap_records = accepted(payloads.withColumn("activity", F.col("activity_id")), PAYLOADS)
-    answered = lap_records.join(answers.select("payload_id"), "payload_id", "left_semi")
-    laps = first_per_key(answered, ["activity", "id"], ["position"])
-    return sync(store, ready, laps, shared_lap_ids=True, **options)
+    store, inbox = Store(spark, store_root), Inbox(spark, store_root)
+    files = LandedFiles(spark, landing, f"{store.root}/landed_files")
+    ready, laps = inbox.take_in(files.unread(PAGES), files.unread(PAYLOADS), store.ledger)
+    laps_of = partial(lookup, laps, keys=["activity"], how="left_semi")
+    result = sync(store, ready, laps_of, shared_lap_ids=True, **options)
+    if not options.get("stop_after"):
+        files.mark_read()
+    return result
 
 
 def sync(
     store: Store,
     fetched: DataFrame,
-    laps: DataFrame,
+    laps_of: LapSource,
     *,
     rule: str = PER_NAME,
     shared_lap_ids: bool = False,
     stop_after: str | None = None,
 ) -> SyncResult:
-    """Add those of the distinct ``fetched`` activities that the ledger lacks, with their ``laps``.
+    """Add those of the distinct ``fetched`` activities that the ledger lacks, with their laps.
 
     ``rule`` chooses how plans are numbered. Set ``shared_lap_ids`` if two activities may claim the
     same lap id; the lap then counts for both and is saved once. ``stop_after`` ends the run after
@@ -81,19 +90,23 @@ def sync(
     if stop_after not in (None, "activities", "laps"):
         raise ValueError(f"A sync cannot stop after {stop_after!r}")
     history = store.activities.read()
-    unseen = unknown_to(conform(fetched, schemas.ACTIVITY_FIELDS), store.ledger.read())
+    unseen = unknown_to(conform(fetched, schemas.ACTIVITY_FIELDS), store.ledger.around(fetched))
     batch = scratch_table(_mark_new(unseen, history))
     added = batch.where("is_new").drop("is_new")
-    if batch.isEmpty():
+    n_added, n_stored = batch.selectExpr("count_if(is_new)", "count_if(NOT is_new)").first()
+    if not n_added + n_stored:
         return SyncResult(added, empty_table(store.spark, schemas.LAP_FIELDS))
     batch_laps, bare = concurrently(
         store.spark,
-        lambda: _laps_of(batch, laps, store),
-        lambda: None if added.isEmpty() else to_bare(added, history, rule),
+        lambda: _laps_of(batch, laps_of, store),
+        lambda: to_bare(added, history, rule) if n_added else None,
     )
     result = SyncResult(added, batch_laps.drop("is_new"))
 
-    if bare is not None:
+    if n_stored:
+        stored = batch.where("NOT is_new").selectExpr("id AS activity")
+        refresh_zones(store, lookup(batch_laps.where("is_new"), stored, ["activity"], "left_semi"))
+    if n_added:
         _save_activities(store, bare, batch_laps)
     if stop_after == "activities":
         return result
@@ -107,17 +120,37 @@ def sync(
 def merge_laps(store: Store, activity_feed: DataFrame, lap_feed: DataFrame) -> DataFrame:
     """Only the lap step of `sync_feeds`. Returns the laps that it added."""
     unseen = unknown_to(activity_feed.select("id").distinct(), store.ledger.read())
-    return _save_laps(store, _laps_of(unseen, first_arrivals(lap_feed), store))
+    return _save_laps(store, _laps_of(unseen, partial(fed_laps, lap_feed), store))
+
+
+def refresh_zones(store: Store, gained: DataFrame) -> None:
+    """Update the zone profiles of the stored activities that are about to gain these laps."""
+    if store.activities.lacks_columns() or gained.isEmpty():
+        return
+    owners = gained.select("activity").distinct()
+    laps = store.laps.read(owners).union(derive_laps(gained))
+    profiled = with_zone_profile(store.activities.read(owners.toDF("id")), laps)
+    store.activities.upsert(conform(profiled, schemas.ACTIVITIES))
 
 
 def add_history(store: Store, activities: DataFrame, laps: DataFrame, ledger: DataFrame) -> None:
-    """Add the three tables of another store. Its units and plan ids stay; a stored row wins."""
+    """Add the three tables of another store; a stored row wins.
+
+    Its units and plan ids stay. An activity without a plan id gets one by its plan's name.
+    """
     history, recorded = store.activities.read(), store.ledger.read()
-    unknown = unknown_to(activities, history, recorded)
-    bare = scratch_table(conform(unknown, schemas.BARE_ACTIVITIES))
+    unknown = scratch_table(conform(unknown_to(activities, history, recorded), schemas.BARE_ACTIVITIES))
+    numbered = unknown.where("prepa_id IS NOT NULL")
+    resolved = with_plan_ids(
+        unknown.where("prepa_id IS NULL").drop("prepa_id"),
+        conform(history, schemas.BARE_ACTIVITIES).union(numbered),
+    )
+    bare = numbered.union(conform(resolved, schemas.BARE_ACTIVITIES))
     marked_laps = materialize(_mark_new(laps, store.laps.read()))
     ids = ledger.select("id").union(activities.select("id")).distinct()
     unrecorded = materialize(unknown_to(ids, recorded))
+    stored = history.selectExpr("id AS activity")
+    refresh_zones(store, lookup(marked_laps.where("is_new"), stored, ["activity"], "left_semi"))
     if not bare.isEmpty():
         _save_activities(store, bare, marked_laps)
     _save_laps(store, marked_laps)
@@ -142,10 +175,9 @@ def _mark_new(rows: DataFrame, stored: DataFrame) -> DataFrame:
     return rows.join(known, "id", "left").fillna({"is_new": True})
 
 
-def _laps_of(batch: DataFrame, laps: DataFrame, store: Store) -> DataFrame:
-    wanted = batch.selectExpr("id AS activity")
-    own = lookup(conform(laps, schemas.LAP_FIELDS), wanted, ["activity"], "left_semi")
-    return materialize(_mark_new(own, store.laps.read()))
+def _laps_of(batch: DataFrame, laps_of: LapSource, store: Store) -> DataFrame:
+    own = conform(laps_of(batch.selectExpr("id AS activity")), schemas.LAP_FIELDS)
+    return scratch_table(_mark_new(own, store.laps.around(own)))
 
 
 def _save_activities(store: Store, bare: DataFrame, laps: DataFrame) -> None:

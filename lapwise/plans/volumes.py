@@ -9,19 +9,20 @@ from lapwise.functions.numbers import total
 from lapwise.functions.titles import with_title_parts
 from lapwise.operators.keys import lookup
 from lapwise.operators.ordering import Descending, with_position, with_running_sum
-from lapwise.schemas import DOUBLE, INT, LONG, STRING, struct
+from lapwise.runtime import concurrently, scratch_table
+from lapwise.schemas import DOUBLE, INT, LONG, PLAN_WEEK, STRING, struct
 from lapwise.sources.tables import Table
 
-# The saved weekly columns follow plan ids, which several names may share; reports follow names.
-PLAN_WEEK = ["athlete", "prepa_id", "week_no"]
 NAMED_WEEK = ["athlete", "prepa_name", "week_no"]
 WEEKLY_INPUTS = ["id", "athlete", "prepa_id", "name", "start_date_local", "distance"]
 WEEKLY_COLUMNS = ["cumul_weekly_volume", "total_weekly_volume"]
 _SESSION_ORDER = ["session_no", "start_date_local", "id"]
+PLAN_ORDER = [Descending("prepa_id"), Descending("week_no"), *_SESSION_ORDER]
 
 WEEKLY_VOLUMES = struct(
     athlete=LONG, prepa_name=STRING, week_no=INT, sessions=LONG, total_weekly_volume=DOUBLE
 )
+WEEKLY_SESSIONS = struct(id=LONG, athlete=LONG, prepa_name=STRING, week_no=INT, distance=DOUBLE)
 
 
 def in_named_weeks(activities: DataFrame) -> DataFrame:
@@ -59,8 +60,7 @@ def refresh_weekly_columns(*parts: DataFrame) -> DataFrame:
 
 def in_plan_order(activities: DataFrame) -> DataFrame:
     """`with_weekly_volume`, and a ``position`` per athlete: latest plan and week first."""
-    order = [Descending("prepa_id"), Descending("week_no"), *_SESSION_ORDER]
-    return with_position(with_weekly_volume(activities), ["athlete"], order, "position")
+    return with_position(with_weekly_volume(activities), ["athlete"], PLAN_ORDER, "position")
 
 
 def volume_by_plan_id(activities: DataFrame) -> DataFrame:
@@ -74,32 +74,51 @@ def volume_by_plan_id(activities: DataFrame) -> DataFrame:
 
 def volume_by_plan_name(activities: DataFrame) -> DataFrame:
     """Sessions and distance per athlete, plan name and week."""
-    return (
-        in_named_weeks(activities)
-        .groupBy(*NAMED_WEEK)
-        .agg(F.expr("count(*) AS sessions"), total("distance", "total_weekly_volume"))
-    )
+    return _sum_weeks(in_named_weeks(activities))
 
 
-def weekly_volume_table(spark: SparkSession, path: str) -> Table:
-    """The saved form of `volume_by_plan_name`."""
-    return Table(spark, path, WEEKLY_VOLUMES, NAMED_WEEK)
+def _sum_weeks(sessions: DataFrame) -> DataFrame:
+    return sessions.groupBy(*NAMED_WEEK).agg(
+        F.expr("count(*) AS sessions"), total("distance", "total_weekly_volume")
+    )
 
 
-def upsert_weekly_volumes(table: Table, activities: DataFrame, arrived: DataFrame) -> DataFrame:
-    """Save anew the weeks that ``arrived`` touches, and report on every week of the table.
+class WeeklyVolumes:
+    """The saved ``weeks`` of `volume_by_plan_name`, beside the ``sessions`` that they sum.
 
-    ``activities`` is the whole history, the arrived ones included. Touched weeks are summed again
-    rather than added to, so applying the same activities twice is harmless.
+    Both are bucketed by week, so an update reads neither the history nor the other buckets.
     """
-    before = table.read()
-    touched = in_named_weeks(arrived).select(*NAMED_WEEK).distinct()
-    table.upsert(lookup(volume_by_plan_name(activities), touched, NAMED_WEEK, "left_semi"))
-    earlier = before.toDF(*NAMED_WEEK, "old_sessions", "old_volume")
-    return lookup(table.read(), earlier, NAMED_WEEK).selectExpr(
-        *WEEKLY_VOLUMES.names,
-        "old_volume",
-        """CASE WHEN old_sessions IS NULL THEN 'inserted'
-                WHEN old_sessions != sessions THEN 'updated'
-                ELSE 'unchanged' END AS outcome""",
-    )
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.weeks = Table(spark, f"{root}/weeks", WEEKLY_VOLUMES, NAMED_WEEK, NAMED_WEEK)
+        self.sessions = Table(
+            spark, f"{root}/sessions", WEEKLY_SESSIONS, ["id", *NAMED_WEEK], NAMED_WEEK
+        )
+
+    def rebuild(self, history: DataFrame) -> None:
+        """Save the weeks of a whole history."""
+        sessions = in_named_weeks(history).select(WEEKLY_SESSIONS.names)
+        concurrently(
+            history.sparkSession,
+            lambda: self.sessions.replace(sessions),
+            lambda: self.weeks.replace(_sum_weeks(sessions)),
+        )
+
+    def apply(self, arrived: DataFrame) -> DataFrame:
+        """Save anew the weeks that ``arrived`` touches, and report on every week of the table.
+
+        Touched weeks are summed again rather than added to, so applying the same activities twice
+        is harmless.
+        """
+        before = self.weeks.read()
+        sessions = scratch_table(in_named_weeks(arrived).select(WEEKLY_SESSIONS.names))
+        self.sessions.upsert(sessions)
+        self.weeks.upsert(_sum_weeks(self.sessions.read(sessions.select(*NAMED_WEEK).distinct())))
+        earlier = before.toDF(*NAMED_WEEK, "old_sessions", "old_volume")
+        return lookup(self.weeks.read(), earlier, NAMED_WEEK).selectExpr(
+            *WEEKLY_VOLUMES.names,
+            "old_volume",
+            """CASE WHEN old_sessions IS NULL THEN 'inserted'
+                    WHEN old_sessions != sessions THEN 'updated'
+                    ELSE 'unchanged' END AS outcome""",
+        )

@@ -9,7 +9,7 @@ from lapwise.queries import sql
 from lapwise.runtime import new_workspace
 from lapwise.schemas import DEVICE_LAP
 from lapwise.sources.dataset import load, load_documents, table_path
-from lapwise.sources.folders import read_files, write_files
+from lapwise.sources.folders import read_shards, write_files
 
 RUN_DAY = date(2025, 6, 30)
 
@@ -25,7 +25,7 @@ def device_files_consolidate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack the saved exports into a folder of files, and combine those into one table."""
     root = new_workspace(spark, "devices")
     write_files(load(spark, data_dir, "device_files"), f"{root}/exports")
-    files = read_files(spark, f"{root}/exports", devices.EXPORT_PATTERN)
+    files = read_shards(spark, f"{root}/exports", devices.EXPORT_PATTERN)
     combined = devices.consolidate(files, f"{root}/combined")
     return combined.select("row_index", "file_name", "row_no", "date", *DEVICE_LAP.names)
 

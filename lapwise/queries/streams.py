@@ -12,6 +12,7 @@ from lapwise.sources.csv_files import OTHER_CELLS
 from lapwise.sources.dataset import load, working_store
 from lapwise.sources.filesystem import FileSystem
 from lapwise.sources.replies import PAGES, PAYLOADS, land
+from lapwise.sources.tables import Table
 from lapwise.streaming import devices, feeds, replies
 from lapwise.streaming.replay import Recording, replay
 from lapwise.streaming.runner import feed_stream
@@ -27,6 +28,12 @@ def _as_stream(
     return recording, feed_stream(spark, inbox, rows.schema)
 
 
+def _bucketed_ledger(spark: SparkSession, data_dir: str) -> Table:
+    ledger = working_store(spark, data_dir).ledger
+    ledger.replace(ledger.read().distinct())
+    return ledger
+
+
 def streaming_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sync the activity feed batch by batch, and return the final saved activities."""
     store = working_store(spark, data_dir)
@@ -44,7 +51,7 @@ def stream_new_activities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each activity that the ledger lacks, emitted once from a feed that repeats itself."""
     table = feeds.new_activity_table(spark, new_workspace(spark, "new-activities"))
     recording, feed = _as_stream(spark, data_dir, "activity_feed")
-    ledger = load(spark, data_dir, "sync_ledger")
+    ledger = _bucketed_ledger(spark, data_dir)
     replay([recording], lambda: feeds.start_new_activities(feed, ledger, table))
     return table.read().select(
         "id", "arrival", "fetched_at", "athlete", "name", "start_date_local", "distance"
@@ -88,8 +95,7 @@ def stream_landed_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each new activity, released once a good page and a good lap reply for it have landed."""
     root = new_workspace(spark, "pairing")
     landing = f"{root}/landing"
-    table = replies.ready_table(spark, f"{root}/ready")
-    ledger = load(spark, data_dir, "sync_ledger")
+    ledger = _bucketed_ledger(spark, data_dir)
     recordings, streams = [], []
     for endpoint in (PAGES, PAYLOADS):
         FileSystem(spark, landing).create_folder(f"{landing}/{endpoint.name}")
@@ -97,12 +103,8 @@ def stream_landed_replies(spark: SparkSession, data_dir: str) -> DataFrame:
         recorded = load(spark, data_dir, endpoint.name)
         recordings.append(Recording(recorded, endpoint.reply_id, deliver))
         streams.append(replies.landed_stream(spark, landing, endpoint))
-    replay(
-        recordings,
-        lambda: replies.start_pairing(*streams, ledger, table),
-        lambda: replies.start_quarantine(*streams, f"{root}/quarantine"),
-    )
-    return table.read()
+    replay(recordings, lambda: replies.start_pairing(*streams, ledger, root))
+    return replies.ready_table(spark, root).read()
 
 
 STREAM_LANDED_REPLIES_SQL = f"""

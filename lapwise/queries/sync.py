@@ -242,9 +242,9 @@ def weekly_volume_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the history's weekly volumes, then update or insert the weeks the backlog touches."""
     history = load(spark, data_dir, "stored_activities").select("id", "athlete", "name", "distance")
     arrived = backlog(spark, data_dir, "distance").withColumn("distance", kilometres())
-    table = volumes.weekly_volume_table(spark, new_workspace(spark, "weekly-volumes"))
-    table.replace(volumes.volume_by_plan_name(history))
-    return volumes.upsert_weekly_volumes(table, history.unionByName(arrived), arrived)
+    saved = volumes.WeeklyVolumes(spark, new_workspace(spark, "weekly-volumes"))
+    saved.rebuild(history)
+    return saved.apply(arrived)
 
 
 WEEKLY_VOLUME_UPSERT_SQL = f"""

@@ -68,13 +68,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def scratch_table(rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
+def scratch_table(
+    rows: DataFrame, options: Mapping[str, str] | None = None, reader: SparkSession | None = None
+) -> DataFrame:
     """Like `materialize`, but into a new Parquet folder, written with the given ``options``.
 
     This takes a little longer to write. In return readers can skip columns, and the planner knows
     the true size: it can broadcast a small batch against a huge history, and its estimates do not
     compound from one pass of an iteration to the next. The folder goes when the enclosing
-    `ScratchScope` ends, or else with the application.
+    `ScratchScope` ends, or else with the application. ``reader`` is the session to read it in.
     """
     spark = rows.sparkSession
     root = f"{shared_folder(spark)}/lapwise/scratch-{_RUN}"
@@ -83,7 +85,7 @@ def scratch_table(rows: DataFrame, options: Mapping[str, str] | None = None) ->
     writer.options(**options or {}).parquet(path)
     files = FileSystem(spark, root)
     files.delete_on_exit(root)
-    table = spark.read.schema(rows.schema).parquet(path)
+    table = (reader or spark).read.schema(rows.schema).parquet(path)
     if scope := _SCOPE.get():
         scope.removals[table] = partial(files.delete, path)
     return table

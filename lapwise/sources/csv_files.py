@@ -2,7 +2,8 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from lapwise.functions.cells import typed_cell
@@ -21,6 +22,7 @@ _KEEP_SPACES = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": Fa
 _QUOTED = '"((?:[^"]++|"")*+)"?'
 _CELL = rf"(?:{_QUOTED})?+[^,\r\n]*+"
 _RECORD = rf"(?=[^\r\n]){_CELL}(?:,{_CELL})*+"
+_CONTENT = r"ltrim('\uFEFF', content)"
 
 
 def _cells(record: str) -> str:
@@ -36,6 +38,16 @@ def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def header_names() -> Column:
+    """The names in the header of the CSV file in ``content``; null for a file without one."""
+    return F.expr(_cells(f"regexp_substr({_CONTENT}, r'{_RECORD}')"))
+
+
+def has_records() -> Column:
+    """Whether the CSV file in ``content`` goes on after its header."""
+    return F.expr(rf"{_CONTENT} RLIKE r'\A[\r\n]*+{_RECORD}[\r\n]++[^\r\n]'")
+
+
 def parse_csv(
     files: DataFrame,
     schema: StructType,
@@ -67,9 +79,7 @@ def parse_csv(
         return f"{typed_cell(cell, field.dataType)} AS `{field.name}`"
 
     records = (
-        files.selectExpr(
-            *keep, rf"regexp_extract_all(ltrim('\uFEFF', content), r'{_RECORD}', 0) AS records"
-        )
+        files.selectExpr(*keep, f"regexp_extract_all({_CONTENT}, r'{_RECORD}', 0) AS records")
         .selectExpr(*keep, "records", f"{_cells('get(records, 0)')} AS header")
         .selectExpr(
             *keep,

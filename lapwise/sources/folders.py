@@ -1,20 +1,30 @@
 """Folders of small text files, as DataFrames of ``file_name`` and ``content``.
 
-Export names hold colons, which Hadoop file systems refuse. `write_files` therefore percent-encodes
-unsafe characters and the readers decode them. Local folders with plain names are read as well.
+Export names hold colons, which Hadoop file systems refuse, and accents, which a JVM reads only under
+some locales. `write_files` therefore percent-encodes them and the readers decode them. A name that
+this makes too long is continued over several path segments. Plain names are read as well.
 """
 
 import uuid
 from collections.abc import Iterator
+from fnmatch import fnmatchcase
+from itertools import batched
 from urllib.parse import quote, urlsplit
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lapwise.runtime import shuffle_partitions
 from lapwise.sources.filesystem import FileSystem
 
+FILES_PER_SHARD = 10_000
+
+_SHARD_COUNT = "_SHARDS"
+_SEGMENT_CHARS = 200
+_CONTINUED = "+/+"
+_FILES_PER_BATCH = 256
 _FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 # The default local file system looks for a checksum file, whose name cannot hold a colon.
@@ -24,51 +34,82 @@ _ALLOW_COLONS = {
 }
 
 
-def read_files(
-    spark: SparkSession, folder: str, pattern: str = "*", recursive: bool = False
-) -> DataFrame:
-    """The ``path``, name and text of the non-empty files whose name matches a glob ``pattern``."""
-    return whole_files(spark.read.option("recursiveFileLookup", recursive), folder, pattern)
+def read_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
+    """The ``path``, name and text of the non-empty files, at any depth, that match ``pattern``."""
+    return whole_files(spark.read, folder, pattern)
 
 
 def whole_files(reader, folder: str, pattern: str) -> DataFrame:
     """`read_files` through a given batch or stream reader."""
     reader = reader.format("binaryFile").schema(_FILE).options(**_ALLOW_COLONS)
-    saved_name = "substring_index(path, '/', -1)"
-    files = reader.load(str(folder), pathGlobFilter=pattern)
+    files = reader.load(str(folder), pathGlobFilter=pattern, recursiveFileLookup=True)
     # Spark gives a task only a few dozen files, however small; that would multiply output files.
-    return files.coalesce(shuffle_partitions(files.sparkSession)).selectExpr(
-        "path",
-        f"coalesce(try_url_decode(replace({saved_name}, '+', '%2B')), {saved_name}) AS file_name",
-        "string(content) AS content",
-    )
+    return _named(files.coalesce(shuffle_partitions(files.sparkSession)))
 
 
 def write_files(files: DataFrame, folder: str) -> None:
-    """Save every row as a file of its own, from the executors. Existing files are left alone.
+    """Save every row as a file of its own, from the executors, in numbered shards of a new folder.
 
     A file appears under its name only when complete, so streams and retried tasks are safe.
     """
-    target = FileSystem(files.sparkSession, folder).create_folder(folder)
+    spark = files.sparkSession
+    storage = FileSystem(spark, folder)
+    if storage.children(folder):
+        raise FileExistsError(f"{folder} is not empty")
+    target = storage.create_folder(folder)
+    shards = max(shuffle_partitions(spark), -(-files.count() // FILES_PER_SHARD))
+
+    def save(shard: pa.Table) -> pa.Table:
+        system, root = _open(f"{target}/{shard['shard'][0]}")
+        paths = [f"{root}/{_safe_path(name)}" for name in shard["file_name"].to_pylist()]
+        for parent in {path.rpartition("/")[0] for path in paths}:
+            system.create_dir(parent)
+        unfinished = f"{root}/.{uuid.uuid4().hex}"
+        for path, content in zip(paths, shard["content"]):
+            with system.open_output_stream(unfinished) as stream:
+                stream.write(content.as_py() or b"")
+            system.move(unfinished, path)
+        return pa.table({"saved": [len(paths)]})
+
+    contents = files.selectExpr(
+        f"pmod(xxhash64(file_name), {shards}) AS shard", "file_name", "binary(content) AS content"
+    )
+    spread = contents.repartition(shuffle_partitions(spark), "shard").groupBy("shard")
+    spread.applyInArrow(save, "saved bigint").write.format("noop").mode("append").save()
+    storage.create_text(f"{folder}/{_SHARD_COUNT}", str(shards))
+
+
+def read_shards(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
+    """`read_files` for a folder of `write_files`, with no central listing: tasks list the shards."""
+    storage = FileSystem(spark, folder)
+    source, shards = storage.qualified(folder), int(storage.read_text(f"{folder}/{_SHARD_COUNT}"))
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard in (number for batch in batches for number in batch["id"]):
+            system, root = _open(f"{source}/{shard}")
+            found = system.get_file_info(fs.FileSelector(root, allow_not_found=True, recursive=True))
+            wanted = (f.path for f in found if f.is_file and f.size and _matches(f.base_name, pattern))
+            for paths in batched(wanted, _FILES_PER_BATCH):
+                contents = [_content(system, path) for path in paths]
+                yield pa.record_batch({"path": paths, "content": contents})
+
+    numbers = spark.range(0, shards, 1, min(shards, shuffle_partitions(spark)))
+    return _named(numbers.mapInArrow(read, "path string, content binary"))
+
+
+def _named(files: DataFrame) -> DataFrame:
+    saved_name = f"substring_index(replace(path, '{_CONTINUED}', ''), '/', -1)"
+    decoded = f"coalesce(try_url_decode(replace({saved_name}, '+', '%2B')), {saved_name})"
+    return files.select("path", F.expr(decoded).alias("file_name"), F.col("content").cast("string"))
 
-    def save(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = _open(target)
-        for batch in batches:
-            for file in batch.to_pylist():
-                _create(system, root, _safe_name(file["file_name"]), file["content"])
-        return iter(())
 
-    contents = files.selectExpr("file_name", "binary(content) AS content")
-    spread = contents.repartition(shuffle_partitions(files.sparkSession), "file_name")
-    spread.mapInArrow(save, "saved bigint").write.format("noop").mode("append").save()
+def _matches(name: str, pattern: str) -> bool:
+    return fnmatchcase(name, pattern) and not name.startswith(".")
 
 
-def _create(system: fs.FileSystem, folder: str, name: str, content: bytes) -> None:
-    if system.get_file_info(f"{folder}/{name}").type == fs.FileType.NotFound:
-        unfinished = f"{folder}/.{uuid.uuid4().hex}"
-        with system.open_output_stream(unfinished) as stream:
-            stream.write(content)
-        system.move(unfinished, f"{folder}/{name}")
+def _content(system: fs.FileSystem, path: str) -> bytes:
+    with system.open_input_file(path) as stream:
+        return stream.read()
 
 
 def _open(uri: str) -> tuple[fs.FileSystem, str]:
@@ -77,7 +118,10 @@ def _open(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
 
 
-def _safe_name(name: str) -> str:
+def _safe_path(name: str) -> str:
     """Also encodes a leading dot or underscore, which would hide the file from Spark."""
     encoded = quote(name, safe=" ()")
-    return f"%{ord(encoded[0]):02X}{encoded[1:]}" if encoded.startswith((".", "_")) else encoded
+    if encoded.startswith((".", "_")):
+        encoded = f"%{ord(encoded[0]):02X}{encoded[1:]}"
+    ends = range(len(encoded), 0, -_SEGMENT_CHARS)
+    return _CONTINUED.join(encoded[max(end - _SEGMENT_CHARS, 0) : end] for end in reversed(ends))

@@ -7,13 +7,19 @@ from lapwise.sources.tables import Table
 
 
 class Store:
-    """Activities, their laps and the ledger of fetched ids, under one local or remote root."""
+    """Activities, their laps and the ledger of fetched ids, under one local or remote root.
+
+    Activities are bucketed by plan week, which a sync rewrites whole and which spreads even the
+    largest account. Laps and the ledger are bucketed by id, by which a sync looks them up.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, str(root).rstrip("/")
-        self.activities = Table(spark, f"{self.root}/activities", schemas.ACTIVITIES, ["id"])
-        self.laps = Table(spark, f"{self.root}/laps", schemas.LAPS, ["id"])
-        self.ledger = Table(spark, f"{self.root}/ledger", schemas.LEDGER, ["id"])
+        self.activities = Table(
+            spark, f"{self.root}/activities", schemas.ACTIVITIES, ["id"], schemas.PLAN_WEEK
+        )
+        self.laps = Table(spark, f"{self.root}/laps", schemas.LAPS, ["id"], ["id"])
+        self.ledger = Table(spark, f"{self.root}/ledger", schemas.LEDGER, ["id"], ["id"])
 
     def record_fetched(self, ids: DataFrame) -> None:
         """Add distinct ids that the ledger lacks. An adopted ledger also loses its repeats."""

@@ -1,30 +1,47 @@
 """Saved Parquet tables that can be replaced, appended to and upserted."""
 
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Iterable, Sequence
+from functools import partial, reduce
 from itertools import takewhile
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lapwise.operators.columns import empty_table
 from lapwise.operators.keys import lookup
+from lapwise.runtime import shuffle_partitions
 from lapwise.sources.filesystem import FileSystem
-from lapwise.sources.versions import APPEND, REPLACE, UPSERT, Version, VersionedFolder
+from lapwise.sources.versions import APPEND, MERGE, REPLACE, UPSERT, Version, VersionedFolder
 
 MAX_PENDING_UPSERTS = 24
 
+_BUCKET = "_bucket"
+
+# For each version, oldest first, the buckets to read; None stands for a version without buckets.
+Parts = dict[Version, set[int] | None]
+
 
 class Table:
     """A Parquet table in a `VersionedFolder`, local or remote.
 
     Appends and upserts write only the rows they are given. A DataFrame from `read` is a snapshot
     that later writes do not change.
+
+    With ``bucket_by``, rows are filed by a hash of those columns, which an upsert must not change
+    for a key. Looking rows up by them, and folding in upserts, then reads only the buckets touched.
+    A table gets one bucket per shuffle partition whenever it is replaced.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str] = ()):
-        self.spark, self.schema, self.key = spark, schema, list(key)
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        key: Sequence[str] = (),
+        bucket_by: Sequence[str] = (),
+    ):
+        self.spark, self.schema, self.key, self.bucket_by = spark, schema, list(key), list(bucket_by)
         self.folder = VersionedFolder(spark, path)
         self._origin = f"{self.folder.path}/_ORIGIN"
 
@@ -48,10 +65,8 @@ class Table:
 
     def lacks_columns(self) -> bool:
         """Whether the oldest rows were saved without some columns, which then read as null."""
-        versions = self.versions()
-        if not versions:
-            return False
-        return not set(self.schema.names) <= set(self.spark.read.parquet(versions[0].path).columns)
+        oldest = _folders(self._parts())[:1]
+        return any(set(self.schema.names) - set(self.spark.read.parquet(f).columns) for f in oldest)
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows. A missing table is empty; an unreadable one raises.
@@ -59,19 +74,14 @@ class Table:
         With ``matching``, only the rows that agree with one of its rows in all its columns. They
         are picked before upserts are resolved, which spares the rest of the table that join.
         """
+        if matching is None:
+            return self._resolve(self._parts())
+        picked = partial(lookup, table=matching, keys=matching.columns, how="left_semi")
+        return self._resolve(self._parts_around(matching), picked)
 
-        def picked(rows: DataFrame) -> DataFrame:
-            if matching is None:
-                return rows
-            return lookup(rows, matching, matching.columns, "left_semi")
-
-        versions = self.versions()
-        settled = list(takewhile(lambda version: version.mode != UPSERT, versions))
-        rows, pending = picked(self._scan(settled)), versions[len(settled) :]
-        if not pending:
-            return rows
-        unchanged = lookup(rows, self._scan(pending).select(*self.key), self.key, "left_anti")
-        return unchanged.union(picked(self._latest(pending)))
+    def around(self, rows: DataFrame) -> DataFrame:
+        """The current rows of the buckets into which ``rows`` would fall, to join them with."""
+        return self._resolve(self._parts_around(rows))
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. The old content stays readable until they are saved."""
@@ -84,8 +94,8 @@ class Table:
     def upsert(self, rows: DataFrame, batch: int | None = None) -> None:
         """Update or insert one row per key. A stream ``batch`` that was saved before is skipped."""
         self._write(rows, UPSERT, batch)
-        if sum(version.mode == UPSERT for version in self.folder.live()) >= MAX_PENDING_UPSERTS:
-            self.compact()
+        if sum(version.mode == UPSERT for version in self._parts()) >= MAX_PENDING_UPSERTS:
+            self._fold_upserts()
 
     def compact(self) -> None:
         """Fold all versions into one, so that reading is a plain scan again.
@@ -95,20 +105,75 @@ class Table:
         if len(self.versions()) > 1 and not self.lacks_columns():
             self.replace(self.read())
 
+    def _fold_upserts(self) -> None:
+        """Rewrite the buckets that have upserts; all else stays where it is."""
+        parts = self._parts()
+        if None in parts.values():
+            return self.compact()
+        changed = set().union(*(own for version, own in parts.items() if version.mode == UPSERT))
+        if changed == set().union(*parts.values()):
+            return self.compact()
+        return self._write(self._resolve(_only(parts, changed)), MERGE)
+
+    def _parts(self) -> Parts:
+        """What is current: a merge holds all rows of its buckets, which earlier versions lose."""
+        parts, merged = {}, set()
+        for version in reversed(self.versions()):
+            if version.buckets is None:
+                parts[version] = None
+                continue
+            names = (name.partition("=") for name in self.folder.files.children(version.path))
+            if own := {int(number) for column, _, number in names if column == _BUCKET} - merged:
+                parts[version] = own
+            if version.mode == MERGE:
+                merged |= own
+        return dict(reversed(parts.items()))
+
+    def _parts_around(self, rows: DataFrame) -> Parts:
+        parts = self._parts()
+        if not self._can_bucket(rows) or not (count := _bucket_count(parts)):
+            return parts
+        return _only(parts, {bucket for (bucket,) in rows.select(self._bucket(count)).distinct().collect()})
+
+    def _can_bucket(self, rows: DataFrame) -> bool:
+        return bool(self.bucket_by) and set(self.bucket_by) <= set(rows.columns)
+
+    def _bucket(self, count: int) -> Column:
+        columns = (F.col(name).cast(self.schema[name].dataType) for name in self.bucket_by)
+        return F.pmod(F.xxhash64(*columns), count).alias(_BUCKET)
+
     def _write(self, rows: DataFrame, mode: str, batch: int | None = None) -> None:
-        if batch is None or not self.folder.has_batch(batch):
-            self.folder.write(rows.write.format("parquet"), mode, batch)
+        if batch is not None and self.folder.has_batch(batch):
+            return
+        writer, count = rows.write, None
+        if self._can_bucket(rows):
+            count = (mode != REPLACE and _bucket_count(self.versions())) or shuffle_partitions(self.spark)
+            filed = rows.select("*", self._bucket(count)).hint("rebalance", _BUCKET)
+            writer = filed.write.partitionBy(_BUCKET)
+        self.folder.write(writer.format("parquet"), mode, batch, count)
+
+    def _resolve(self, parts: Parts, picked=lambda rows: rows) -> DataFrame:
+        settled = dict(takewhile(lambda part: part[0].mode != UPSERT, parts.items()))
+        pending = {version: own for version, own in parts.items() if version not in settled}
+        rows = picked(self._scan(settled))
+        if not pending:
+            return rows
+        unchanged = lookup(rows, self._scan(pending).select(*self.key), self.key, "left_anti")
+        return unchanged.union(picked(self._latest(pending)))
 
-    def _scan(self, versions: Sequence[Version]) -> DataFrame:
-        if not versions:
+    def _scan(self, parts: Parts) -> DataFrame:
+        if not parts:
             return empty_table(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*(version.path for version in versions))
+        return self.spark.read.schema(self.schema).parquet(*_folders(parts))
 
-    def _latest(self, pending: Sequence[Version]) -> DataFrame:
+    def _latest(self, pending: Parts) -> DataFrame:
         """Each key's newest row; a key has at most one row in each of the few pending versions."""
         if len(pending) == 1:
             return self._scan(pending)
-        numbered = (self._scan([v]).withColumn("_version", F.lit(v.number)) for v in pending)
+        numbered = (
+            self._scan({version: own}).withColumn("_version", F.lit(version.number))
+            for version, own in pending.items()
+        )
         newest_first = Window.partitionBy(*self.key).orderBy(F.desc("_version"))
         return (
             reduce(DataFrame.union, numbered)
@@ -118,6 +183,22 @@ class Table:
         )
 
 
+def _bucket_count(versions: Iterable[Version]) -> int | None:
+    return next((version.buckets for version in versions if version.buckets), None)
+
+
+def _only(parts: Parts, buckets: set[int]) -> Parts:
+    narrowed = {version: own and own & buckets for version, own in parts.items()}
+    return {version: own for version, own in narrowed.items() if own != set()}
+
+
+def _folders(parts: Parts) -> list[str]:
+    folders = []
+    for version, own in parts.items():
+        folders += [f"{version.path}/{_BUCKET}={n}" for n in sorted(own)] if own else [version.path]
+    return folders
+
+
 def publish(rows: DataFrame, path: str) -> DataFrame:
     """Save ``rows`` as the new content of the table at ``path`` and read them back."""
     table = Table(rows.sparkSession, path, rows.schema)

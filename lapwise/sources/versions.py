@@ -12,10 +12,10 @@ from pyspark.sql import DataFrameWriter, SparkSession
 
 from lapwise.sources.filesystem import FileSystem
 
-REPLACE, APPEND, UPSERT = "replace", "append", "upsert"
+REPLACE, APPEND, UPSERT, MERGE = "replace", "append", "upsert", "merge"
 
 _COMPLETE = "_COMPLETE"
-_NAME = re.compile(rf"(\d+)-({REPLACE}|{APPEND}|{UPSERT})(?:-batch(\d+))?")
+_NAME = re.compile(rf"(\d+)-({REPLACE}|{APPEND}|{UPSERT}|{MERGE})(?:-in(\d+))?(?:-batch(\d+))?")
 
 
 class UnreadableFolderError(RuntimeError):
@@ -24,11 +24,12 @@ class UnreadableFolderError(RuntimeError):
 
 @dataclass(frozen=True)
 class Version:
-    """One write: where it lies, how it relates to earlier ones, and its stream batch if any."""
+    """One write: where it lies, how it relates to earlier ones, its buckets and stream batch."""
 
     number: int
     path: str
     mode: str
+    buckets: int | None = None
     batch: int | None = None
 
 
@@ -53,10 +54,14 @@ class VersionedFolder:
         """Whether this batch of a stream has been written in full."""
         return any(self._is_complete(v) for v in self._started() if v.batch == batch)
 
-    def write(self, writer: DataFrameWriter, mode: str, batch: int | None = None) -> None:
+    def write(
+        self, writer: DataFrameWriter, mode: str, batch: int | None = None, buckets: int | None = None
+    ) -> None:
         """Save the next version and mark it complete."""
         number = max((version.number for version in self._started()), default=0) + 1
-        path = f"{self.path}/{number:06d}-{mode}" + ("" if batch is None else f"-batch{batch}")
+        path = f"{self.path}/{number:06d}-{mode}"
+        path += "" if buckets is None else f"-in{buckets}"
+        path += "" if batch is None else f"-batch{batch}"
         writer.mode("errorifexists").save(path)
         self.files.create_text(f"{path}/{_COMPLETE}")
 
@@ -67,9 +72,9 @@ class VersionedFolder:
         versions = []
         for name in self.files.children(self.path):
             if match := _NAME.fullmatch(name):
-                number, mode, batch = match.groups()
-                batch = None if batch is None else int(batch)
-                versions.append(Version(int(number), f"{self.path}/{name}", mode, batch))
+                number, mode, *counts = match.groups()
+                buckets, batch = (None if count is None else int(count) for count in counts)
+                versions.append(Version(int(number), f"{self.path}/{name}", mode, buckets, batch))
             elif not name.startswith(("_", ".")):
                 raise UnreadableFolderError(f"{self.path} holds {name!r}, which is not a version")
         return sorted(versions, key=lambda version: version.number)

@@ -16,7 +16,7 @@ from lapwise.plans.volumes import NAMED_WEEK
 from lapwise.plans.zones import add_up_zones, zone_contributions, zone_profiles
 from lapwise.sources.store import Store
 from lapwise.sources.tables import Table
-from lapwise.streaming.runner import on_first_arrivals, start
+from lapwise.streaming.runner import for_each_batch, on_first_arrivals, start
 
 
 def start_sync(
@@ -34,7 +34,7 @@ def start_sync(
     def sync_batch(batch: DataFrame, _: int) -> None:
         sync_feeds(store, batch, read_lap_feed(), rule=rule)
 
-    return start(store.spark, feed.writeStream.foreachBatch(sync_batch), store.root, every)
+    return start(store.spark, for_each_batch(feed, sync_batch), store.root, every)
 
 
 def new_activity_table(spark: SparkSession, path: str) -> Table:
@@ -43,12 +43,12 @@ def new_activity_table(spark: SparkSession, path: str) -> Table:
 
 
 def start_new_activities(
-    feed: DataFrame, ledger: DataFrame, table: Table, every: str | None = None
+    feed: DataFrame, ledger: Table, table: Table, every: str | None = None
 ) -> StreamingQuery:
     """Append each activity that ``ledger`` does not hold exactly once, as it first arrived."""
 
     def append(firsts: DataFrame, batch_id: int) -> None:
-        table.append(unknown_to(firsts, ledger), batch_id)
+        table.append(unknown_to(firsts, ledger.around(firsts)), batch_id)
 
     needed = conform(feed, table.schema)
     return start(table.spark, on_first_arrivals(needed, append), table.folder.path, every)
@@ -57,7 +57,7 @@ def start_new_activities(
 def weekly_summary_table(spark: SparkSession, path: str) -> Table:
     """The table that `start_weekly_summary` keeps, with the sum and count behind each mean."""
     weeks = add_up_weeks(weekly_contributions(empty_table(spark, schemas.ACTIVITY_FIELDS)))
-    return Table(spark, path, weeks.schema, NAMED_WEEK)
+    return Table(spark, path, weeks.schema, NAMED_WEEK, NAMED_WEEK)
 
 
 def start_weekly_summary(feed: DataFrame, table: Table, every: str | None = None) -> StreamingQuery:
@@ -74,7 +74,7 @@ def start_weekly_summary(feed: DataFrame, table: Table, every: str | None = None
 def zone_profile_table(spark: SparkSession, path: str) -> Table:
     """The table that `start_zone_profiles` keeps."""
     profiles = zone_profiles(empty_table(spark, schemas.LAP_FIELDS))
-    return Table(spark, path, profiles.schema, ["activity"])
+    return Table(spark, path, profiles.schema, ["activity"], ["activity"])
 
 
 def start_zone_profiles(feed: DataFrame, table: Table, every: str | None = None) -> StreamingQuery:

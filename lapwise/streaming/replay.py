@@ -3,6 +3,7 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 from lapwise.runtime import concurrently
 from lapwise.streaming.runner import await_all
 
-DELIVERIES = 3
+MIN_DELIVERIES = 3
+ROWS_PER_DELIVERY = 1_000_000_000
 
 
 @dataclass(frozen=True)
@@ -27,17 +29,15 @@ class Recording:
         order = F.expr(self.order)
         shares = [n / parts for n in range(1, parts)]
         cuts = self.rows.select(F.percentile_approx(order, shares)).first()[0] if shares else None
-        part = sum(((order > cut).cast("int") for cut in cuts or []), F.lit(0))
-        return [self.rows.where(part == n) for n in range(parts)]
+        reached = [F.lit(True), *(order > cut for cut in cuts or [0] * len(shares)), F.lit(False)]
+        return [self.rows.where(begun & ~ended) for begun, ended in pairwise(reached)]
 
 
-def replay(
-    recordings: Sequence[Recording],
-    *streams: Callable[[], StreamingQuery],
-    deliveries: int = DELIVERIES,
-) -> None:
-    """Deliver the recordings part by part; after each, resume the streams until they catch up."""
+def replay(recordings: Sequence[Recording], *streams: Callable[[], StreamingQuery]) -> None:
+    """Deliver the recordings range by range; after each, resume the streams until they catch up."""
     spark = recordings[0].rows.sparkSession
+    longest = max(recording.rows.count() for recording in recordings)
+    deliveries = max(MIN_DELIVERIES, -(-longest // ROWS_PER_DELIVERY))
     for parts in zip(*(recording.split(deliveries) for recording in recordings)):
         concurrently(spark, *(partial(r.deliver, part) for r, part in zip(recordings, parts)))
         await_all(*(start() for start in streams))

@@ -6,12 +6,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lapwise.functions.numbers import kilometres
 from lapwise.operators.keys import unknown_to
-from lapwise.runtime import materialize
+from lapwise.plans.inbox import Inbox
+from lapwise.runtime import scratch_table
 from lapwise.schemas import DOUBLE, LONG, STRING, TIMESTAMP, struct
-from lapwise.sources import replies
 from lapwise.sources.replies import PAGES, PAYLOADS, Endpoint
 from lapwise.sources.tables import Table
-from lapwise.streaming.runner import file_stream, start
+from lapwise.streaming.runner import file_stream, for_each_batch, start
 
 READY_ACTIVITIES = struct(
     id=LONG,
@@ -30,57 +30,38 @@ def landed_stream(spark: SparkSession, landing: str, endpoint: Endpoint) -> Data
     return file_stream(spark).json(f"{landing}/{endpoint.name}", endpoint.reply, mode="FAILFAST")
 
 
-def ready_table(spark: SparkSession, path: str) -> Table:
-    """The table that `start_pairing` appends to."""
-    return Table(spark, path, READY_ACTIVITIES, ["id"])
+def ready_table(spark: SparkSession, root: str) -> Table:
+    """The table under ``root`` that `start_pairing` appends to."""
+    return Table(spark, f"{root}/ready", READY_ACTIVITIES, ["id"], ["id"])
 
 
 def start_pairing(
-    pages: DataFrame, payloads: DataFrame, ledger: DataFrame, table: Table, every: str | None = None
+    pages: DataFrame, payloads: DataFrame, ledger: Table, root: str, every: str | None = None
 ) -> StreamingQuery:
     """Append each activity that ``ledger`` lacks, once both a page and its laps have landed.
 
-    A stream-stream join would keep, and pair up, every repeated reply. Aggregating both streams by
-    activity keeps just the first reply of each kind, for as long as the other takes.
+    A stream-stream join would keep, and pair up, every repeated reply. An `Inbox` under ``root``
+    keeps just the unpaired ones, for as long as the other takes, and sets bad replies aside.
     """
-    listings = (
-        replies.decode(pages, PAGES, "fetched_at")
-        .where("id IS NOT NULL")
-        .withColumn("distance", kilometres())
-        .selectExpr("id", "struct(page_id, position, fetched_at, athlete, name, distance) AS page")
-    )
-    lap_ids = F.array_compact(F.array_distinct(replies.record_ids()))
-    answers = payloads.withColumn("laps", F.array_size(lap_ids)).selectExpr(
-        "activity_id AS id",
-        "if(laps IS NULL, NULL, struct(payload_id, fetched_at, laps)) AS payload",
-    )
-    pairs = (
-        listings.unionByName(answers, allowMissingColumns=True)
-        .groupBy("id")
-        .agg(F.expr("min(page) AS page"), F.expr("min(payload) AS payload"))
-    )
+    spark = pages.sparkSession
+    inbox, table = Inbox(spark, root), ready_table(spark, root)
 
     def release(batch: DataFrame, _: int) -> None:
-        ready = batch.where("page IS NOT NULL AND payload IS NOT NULL").selectExpr(
-            "id",
-            "page.athlete",
-            "page.page_id",
-            "payload.payload_id",
-            "greatest(page.fetched_at, payload.fetched_at) AS ready_at",
-            "page.name",
-            "page.distance",
-            "bigint(payload.laps) AS laps",
+        new_pages = batch.where("is_page").select(PAGES.reply.names)
+        new_payloads = batch.where("NOT is_page").select(PAYLOADS.reply.names)
+        paired, laps = inbox.take_in(new_pages, new_payloads, ledger)
+        counts = laps.groupBy(F.expr("activity AS id")).agg(F.expr("count(*) AS laps"))
+        described = paired.join(counts, "id", "left").withColumns(
+            {
+                "ready_at": F.greatest("fetched_at", "answered_at"),
+                "distance": kilometres(),
+                "laps": F.expr("coalesce(laps, 0)"),
+            }
         )
-        table.append(unknown_to(materialize(ready), ledger, table.read()))
-
-    writer = pairs.writeStream.outputMode("update").foreachBatch(release)
-    return start(table.spark, writer, table.folder.path, every)
+        ready = scratch_table(described.select(READY_ACTIVITIES.names))
+        table.append(unknown_to(ready, table.around(ready)))
 
-
-def start_quarantine(
-    pages: DataFrame, payloads: DataFrame, path: str, every: str | None = None
-) -> StreamingQuery:
-    """Append the replies that cannot be used in full to the Parquet folder at ``path``."""
-    faulty = replies.faulty_replies(pages, PAGES).union(replies.faulty_replies(payloads, PAYLOADS))
-    writer = faulty.writeStream.format("parquet").option("path", path)
-    return start(pages.sparkSession, writer, path, every)
+    both = pages.withColumn("is_page", F.lit(True)).unionByName(
+        payloads.withColumn("is_page", F.lit(False)), allowMissingColumns=True
+    )
+    return start(spark, for_each_batch(both, release), root, every)

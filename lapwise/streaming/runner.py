@@ -13,12 +13,10 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQ
 from pyspark.sql.types import StructType
 
 from lapwise.operators.keys import first_per_key
-from lapwise.runtime import SHUFFLE_PARTITIONS, scratch_table, shuffle_partitions
+from lapwise.runtime import SHUFFLE_PARTITIONS, ScratchScope, scratch_table, shuffle_partitions
 
 BatchHandler = Callable[[DataFrame, int], None]
 
-MAX_BYTES_PER_BATCH = 256 * 2**30
-
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 # State grows with the history, so it does not belong on the heap.
@@ -32,14 +30,17 @@ _STATE_ON_DISK = {
 
 
 def file_stream(spark: SparkSession) -> DataStreamReader:
-    """A reader that takes files in order of arrival, in bounded batches, however old they are.
+    """A reader whose every batch takes all files that are new, however old they are.
+
+    The files of one delivery hold its rows in any order, so a batch must not end within one. The
+    size of the deliveries sets the size of the batches.
 
     Spark would look up each file of a batch in a task of its own. Unless the session sets a number
     of listing tasks, this sets it to one per core.
     """
     if spark.conf.get(_LISTING_TASKS, None) is None:
         spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
-    return spark.readStream.options(maxBytesPerTrigger=MAX_BYTES_PER_BATCH, maxFileAge="36500d")
+    return spark.readStream.options(maxFileAge="36500d")
 
 
 def feed_stream(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
@@ -83,6 +84,16 @@ def _unless_set(spark: SparkSession, defaults: dict) -> Iterator[None]:
             spark.conf.unset(key)
 
 
+def for_each_batch(rows: DataFrame, handle: BatchHandler) -> DataStreamWriter:
+    """A writer that gives ``handle`` each batch, and then removes the batch's scratch tables."""
+
+    def handle_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with ScratchScope():
+            handle(batch, batch_id)
+
+    return rows.writeStream.foreachBatch(handle_and_tidy)
+
+
 def on_first_arrivals(feed: DataFrame, handle: BatchHandler) -> DataStreamWriter:
     """A writer that gives ``handle`` the first row of each id that no earlier batch had.
 
@@ -95,7 +106,9 @@ def on_first_arrivals(feed: DataFrame, handle: BatchHandler) -> DataStreamWriter
     def handle_new(batch: DataFrame, batch_id: int) -> None:
         unseen = F.expr("max(copies_ever) = count_if(copies_ever IS NULL) AS unseen")
         firsts = first_per_key(batch, ["id"], ["copies_ever IS NOT NULL", "arrival"], unseen)
-        handle(scratch_table(firsts.where("unseen").drop("copies_ever", "unseen")), batch_id)
+        new = firsts.where("unseen").drop("copies_ever", "unseen")
+        # The batch's own session has adaptive execution turned off, as the stream has state.
+        handle(scratch_table(new, reader=feed.sparkSession), batch_id)
 
     counted = feed.unionByName(counts, allowMissingColumns=True)
-    return counted.writeStream.outputMode("update").foreachBatch(handle_new)
+    return for_each_batch(counted, handle_new).outputMode("update")

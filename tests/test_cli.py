@@ -18,7 +18,7 @@ from tests.support import assert_same_table, tuples
 
 
 def run(command, *flags, **options):
-    main([command, *flags, *(f"--{name}={value}" for name, value in options.items())])
+    main([command, *flags, *(f"--{name.replace('_', '-')}={value}" for name, value in options.items())])
 
 
 def test_a_store_from_import_to_export(spark, data_root, tmp_path):
@@ -51,6 +51,17 @@ def test_a_store_from_import_to_export(spark, data_root, tmp_path):
     assert exported.count() == activities.count() > 1
 
 
+def test_files_of_other_names_are_imported_and_old_sessions_are_shown(spark, tmp_path, capsys):
+    folder, root = tmp_path / "old" / "1", tmp_path / "store"
+    folder.mkdir(parents=True)
+    (folder / "runs.csv").write_text("id,name,start_date_local\n1, -  - A,2015-01-01T08:00:00Z\n")
+    (folder / "shoes.csv").write_text("id\n2\n")
+    run("import-csv", archive=tmp_path / "old", kinds="runs.csv=activities", store=root)
+    assert "shoes.csv" in capsys.readouterr().out
+    run("dashboard", store=root, plans="A", out=tmp_path / "dashboard")
+    assert tuples(read_published(spark, tmp_path / "dashboard" / "activities"), "id") == [(1,)]
+
+
 def test_streams_catch_up_and_stop(spark, data_root, tmp_path):
     data_dir, root = str(data_root / "sf0.001"), tmp_path / "store"
     for name in ("activity_feed", "lap_feed"):
@@ -75,10 +86,11 @@ def test_streams_catch_up_and_stop(spark, data_root, tmp_path):
 
 def test_saved_clusters_label_a_store(spark, data_root, tmp_path):
     root = working_store(spark, str(data_root / "sf0.001")).root
-    run("cluster", store=root, out=tmp_path)
+    run("cluster", store=root, clusters=3, radius=999, min_points=1, out=tmp_path)
     run("label", store=root, model=tmp_path / "model", out=tmp_path / "again")
     first, again = (read_published(spark, tmp_path / name) for name in ("labels", "again"))
     assert tuples(again, "id", "cluster") == tuples(first, "id", "cluster")
+    assert set(tuples(first, "cluster", "cluster_dbscan")) == {(0, 0), (1, 0), (2, 0)}
 
 
 def test_saved_exports_can_be_combined(spark, data_dir, tmp_path):

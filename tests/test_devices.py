@@ -5,7 +5,7 @@ from datetime import date, datetime
 from lapwise import schemas
 from lapwise.plans import devices
 from lapwise.queries import devices as queries
-from lapwise.sources.folders import read_files
+from lapwise.sources.folders import read_files, read_shards, write_files
 from tests.brute_force import csv_records, device_rows, wall_clock
 from tests.support import assert_rows, files_under, frame, records, tuples
 
@@ -26,8 +26,9 @@ def test_plain_folder_is_combined_with_every_column(spark, tmp_path):
     folder = tmp_path / "exports"
     folder.mkdir()
     (folder / "1_2024-01-01 08:00:00.csv").write_text("lap,temp.c,LAP\n1,21,x\n")
-    (folder / "2_2024-01-02 09:00:00.csv").write_text("wind,lap\ncalm,2\n")
+    (folder / "2_2024-01-02 09:00:00.csv").write_text("wind,lap,date\ncalm,2,today\n")
     (folder / "3_2024-01-03 09:00:00.txt").write_text("lap\n3\n")
+    (folder / "4_header only.csv").write_text("\ufeff\nsteps,lap\n", encoding="utf-8")
     combined = devices.consolidate(read_files(spark, folder), tmp_path / "combined")
     assert tuples(combined, "row_index", "date", "lap") == [
         (0, datetime(2024, 1, 1, 8), 1),
@@ -35,8 +36,19 @@ def test_plain_folder_is_combined_with_every_column(spark, tmp_path):
     ]
     parts = [path.read_text() for path in (tmp_path / "combined").rglob("*.csv")]
     assert all(part.startswith("row_index,") for part in parts)
-    written = {(r["temp.c"], r["wind"], r["other_cells"]) for p in parts for r in csv_records(p)}
-    assert written == {("21", "", '{"LAP":"x"}'), ("", "calm", "")}
+    others = ["temp.c", "wind", "LAP_2", "date_2", "steps"]
+    written = {tuple(row[name] for name in others) for part in parts for row in csv_records(part)}
+    assert written == {("21", "", "x", "", ""), ("", "calm", "", "today", "")}
+
+
+def test_any_name_survives_a_sharded_folder(spark, tmp_path):
+    names = ["é" * 40 + ".csv", "語" * 83 + ".csv", "_" * 250 + ".csv", ".a+/+b%41:.csv", "x.gz"]
+    rows = [{"file_name": name, "content": f"{n}"} for n, name in enumerate(names)]
+    write_files(frame(spark, schemas.DEVICE_FILES, rows), str(tmp_path))
+    expected = sorted((row["file_name"], row["content"]) for row in rows[:-1])
+    for read in (read_shards, read_files):
+        assert tuples(read(spark, str(tmp_path), "*csv"), "file_name", "content") == expected
+    assert not read_shards(spark, str(tmp_path)).inputFiles() and not list(tmp_path.glob("*.csv"))
 
 
 def test_download_reports_on_every_selected_run(spark, any_dir):

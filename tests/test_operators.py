@@ -7,8 +7,8 @@ from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from lapwise.operators.columns import spread_map
-from lapwise.operators.keys import first_per_key, lookup
+from lapwise.operators.columns import distinct_keys, spread_map
+from lapwise.operators.keys import first_per_key, lookup, salted_lookup
 from lapwise.operators.ordering import Descending, with_position, with_running_sum
 from lapwise.operators.quartiles import exact_quartiles, value_counts
 from lapwise.schemas import LONG, struct
@@ -84,7 +84,19 @@ def test_quartiles_interpolate_like_numpy(spread_out, skewed):
     assert [found.q1, found.median, found.q3] == list(np.quantile(values, [0.25, 0.5, 0.75]))
 
 
-def test_keys_beyond_the_column_limit_are_kept_as_json(spark):
-    maps = [({"a": "1", "b": "2"},), ({"a": "3"},)]
-    spread = spread_map(spark.createDataFrame(maps, "rest map<string, string>"), "rest", 1)
-    assert tuples(spread, "a", "rest") == [("1", '{"b":"2"}'), ("3", None)]
+def test_every_key_gets_a_column_of_its_own(spark):
+    maps = [(7, {"A": "1", "a": "2", "": "3"}), (8, {"ID": "4", "a_2": "5"})]
+    rows = spark.createDataFrame(maps, "id int, rest map<string, string>")
+    spread = spread_map(rows, "rest", sorted(distinct_keys(rows, F.map_keys("rest"))), ["a"])
+    assert spread.columns == ["id", "_2", "A_2", "ID_2", "a", "a_2_2"]
+    assert tuples(spread) == [(7, "3", "1", None, "2", None), (8, None, None, "4", None, "5")]
+
+
+def test_salted_lookup_spreads_a_hot_key_without_adaptive_execution(spark, spread_out, skewed):
+    sizes = skewed.groupBy("key").count()
+    plain = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"}
+    with settings(spark, plain):
+        joined = salted_lookup(skewed, sizes, ["key"], "id")
+        assert_same_table(joined.toArrow(), lookup(skewed, sizes, ["key"]).toArrow())
+        tasks = joined.groupBy(F.spark_partition_id()).count().collect()
+    assert max(task["count"] for task in tasks) < 40_000 / 8

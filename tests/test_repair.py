@@ -1,6 +1,7 @@
 """Maintenance jobs keep a store consistent, and can be run again."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from lapwise import schemas
 from lapwise.plans import csv_store, repair, volumes
@@ -69,9 +70,32 @@ def test_ledger_is_not_rebuilt_from_repeated_ids(spark, tmp_path):
 
 
 def test_migrated_activities_are_the_imported_ones_completed(spark, data_dir):
-    activities = maintenance.csv_import_activities(spark, data_dir)
+    migrated = maintenance.csv_migrate_stores(spark, data_dir)
+    assert migrated.where("athlete IS NULL OR prepa_id IS NULL").isEmpty()
+    filled = migrated.selectExpr("id", "athlete AS owner", "prepa_id AS resolved")
+    activities = (
+        maintenance.csv_import_activities(spark, data_dir)
+        .join(filled, "id")
+        .withColumn("athlete", F.coalesce("athlete", "owner"))
+        .withColumn("prepa_id", F.coalesce("prepa_id", "resolved"))
+    )
     expected = rebuild_activities(activities, maintenance.csv_import_laps(spark, data_dir))
-    assert_same_table(maintenance.csv_migrate_stores(spark, data_dir).toArrow(), expected.toArrow())
+    assert_same_table(migrated.toArrow(), expected.toArrow())
+
+
+def test_migrated_rows_get_the_owner_of_their_file_and_a_plan_id(spark, tmp_path):
+    contents = {
+        7: "id,name,distance\n1,S1/4 - 1/3 - A,10\n",
+        8: "id,name,distance,prepa_id\n2,S1/4 - 1/3 - A,20,5\n3,S1/4 - 2/3 - A,1,\n4, -  - B,2,\n",
+    }
+    files = [
+        {"file_path": str(owner), "athlete": owner, "kind": "activities", "content": content}
+        for owner, content in contents.items()
+    ]
+    store = Store(spark, tmp_path)
+    csv_store.migrate(frame(spark, schemas.CSV_ARCHIVE, files), store)
+    saved = tuples(store.activities.read(), "id", "athlete", "prepa_id", "total_weekly_volume")
+    assert saved == [(1, 7, 1, 10), (2, 8, 5, 21), (3, 8, 5, 21), (4, 8, 6, 2)]
 
 
 def test_migration_keeps_stored_rows_and_can_be_repeated(spark, odd_dir, store):
@@ -88,9 +112,10 @@ def test_migration_keeps_stored_rows_and_can_be_repeated(spark, odd_dir, store):
 
 
 def test_upserting_the_same_activities_again_changes_no_week(spark, odd_dir, tmp_path):
-    everything, table = history(spark, odd_dir), volumes.weekly_volume_table(spark, tmp_path)
-    table.replace(volumes.volume_by_plan_name(everything.where("id < 120")))
+    everything, saved = history(spark, odd_dir), volumes.WeeklyVolumes(spark, tmp_path)
+    saved.rebuild(everything.where("id < 120"))
+    expected = volumes.volume_by_plan_name(everything).toArrow()
     for outcomes in ({"inserted", "updated", "unchanged"}, {"unchanged"}):
-        report = volumes.upsert_weekly_volumes(table, everything, everything.where("id >= 120"))
+        report = saved.apply(everything.where("id >= 120"))
         assert {row.outcome for row in report.collect()} == outcomes
-        assert_same_table(table.read().toArrow(), volumes.volume_by_plan_name(everything).toArrow())
+        assert_same_table(saved.weeks.read().toArrow(), expected)

@@ -1,6 +1,13 @@
 """Which replies count as good, and how much of an odd one is kept."""
 
-from lapwise.plans.landing import listing_progress, quarantine
+import json
+
+from lapwise.plans.landing import (
+    export_raw_snapshot,
+    listing_progress,
+    quarantine,
+    snapshot_locations,
+)
 from lapwise.sources.replies import PAGES, PAYLOADS, accepted, decode
 from lapwise.sources.tables import read_published
 from tests.support import frame, tuples
@@ -11,6 +18,10 @@ NOT_ONE_ARRAY = [
     '[{"id": 1}] and more',
     '[{"id": 1}][]',
     '[{"id": 1}]}',
+    '[{"id":1}],"x":1',
+    '[],"records":[{"id":5}]',
+    '[]},"parts":{"x":[{"id":5}]',
+    '[{"id": 1}]}}',
     '[{"id": 1},]',
     '[{"id": 1}, {"id": 2}',
     "[{'id': 1}]",
@@ -47,3 +58,19 @@ def test_a_value_that_does_not_fit_spoils_only_itself(spark):
 def test_run_without_a_first_page_resumes_there(spark):
     progress = listing_progress(pages(spark, ['[{"id": 1}]'], athlete=1, run_id=2, page_no=0))
     assert tuples(progress) == [(1, 2, False, 1, 0, 0, 0)]
+
+
+def test_snapshot_keeps_every_field_however_many_or_alike(spark, tmp_path):
+    extras = {f"extra{n}": n for n in range(600)}
+    first = {"Name": "stray", **extras, "id": 1, "name": " a\\\n", "start_latlng": [1.5, 2]}
+    second = {**extras, "id": 2, "name": "b", "distance": 9, "athlete": {"id": 4}, "row_index": 77}
+    snapshot = export_raw_snapshot(pages(spark, [json.dumps([first, second])]), tmp_path)
+    assert tuples(snapshot, *extras) == [tuple(map(str, range(600)))] * 2
+    assert tuples(snapshot, "row_index", "Name_2", "row_index_2") == [
+        (0, "stray", None),
+        (1, None, "77"),
+    ]
+    assert tuples(snapshot_locations(snapshot)) == [
+        (0, 1, None, " a\\\n", None, None, 1.5, 2),
+        (1, 2, 4, "b", 9, None, None, None),
+    ]

@@ -1,20 +1,35 @@
 """Streams give the batch result, wherever batches end and wherever a run stops."""
 
+from functools import partial
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from lapwise import schemas
+from lapwise.plans.inbox import Inbox
 from lapwise.queries import streams, sync
-from lapwise.sources.dataset import load
+from lapwise.runtime import concurrently, shared_folder
+from lapwise.sources.dataset import TABLES, load, working_store
 from lapwise.sources.replies import PAGES, PAYLOADS, faulty_replies, land
 from lapwise.sources.store import Store
+from lapwise.sources.tables import read_published
 from lapwise.sources.versions import VersionedFolder
-from lapwise.streaming import devices, feeds, replies
+from lapwise.streaming import devices, feeds, replay, replies
 from lapwise.streaming.replay import Recording
 from lapwise.streaming.runner import feed_stream
 from tests.brute_force import device_rows, grouped
-from tests.support import assert_rows, assert_same_table, feed, tuples
+from tests.odd_data import odd_tables, write_dataset
+from tests.support import (
+    arrow_table,
+    assert_rows,
+    assert_same_table,
+    feed,
+    files_under,
+    run_sql,
+    settings,
+    tuples,
+)
 
 
 def stop_after_next_write(monkeypatch, start):
@@ -92,15 +107,58 @@ def test_sync_resumes_in_the_middle_of_a_batch(spark, tmp_path, monkeypatch):
     assert (tuples(store.laps.read(), "id"), tuples(store.ledger.read())) == ([(5,)], [(1,)])
 
 
-def test_bad_replies_are_set_aside(spark, odd_dir, tmp_path):
-    landing, path, expected = str(tmp_path / "landing"), str(tmp_path / "quarantine"), []
+def test_bad_replies_are_set_aside_and_recorded_ids_do_not_wait(spark, odd_dir, tmp_path):
+    landing, root = str(tmp_path / "landing"), str(tmp_path / "paired")
     for endpoint in (PAGES, PAYLOADS):
         land(load(spark, odd_dir, endpoint.name), landing, endpoint)
-        expected += tuples(faulty_replies(load(spark, odd_dir, endpoint.name), endpoint))
     landed = [replies.landed_stream(spark, landing, endpoint) for endpoint in (PAGES, PAYLOADS)]
-    replies.start_quarantine(*landed, path).awaitTermination()
-    assert Path(path, "_checkpoint").exists()
-    assert expected and tuples(spark.read.parquet(path)) == expected
+    ledger = working_store(spark, odd_dir).ledger
+    replies.start_pairing(*landed, ledger, root).awaitTermination()
+    assert Path(root, "_checkpoint").exists()
+    for endpoint in (PAGES, PAYLOADS):
+        faulty = faulty_replies(load(spark, odd_dir, endpoint.name), endpoint)
+        saved = read_published(spark, f"{root}/rejected/{endpoint.name}")
+        expected = set(tuples(faulty, "reply_id", "reason"))
+        assert expected and set(tuples(saved, endpoint.reply_id, "reason")) == expected
+    inbox = Inbox(spark, root)
+    waiting = tuples(inbox.listings.read(), "id") + tuples(inbox.answers.read(), "activity")
+    assert waiting and not set(waiting) & set(tuples(ledger.read()))
+
+
+def test_many_small_deliveries_of_shuffled_files_give_the_batch_result(spark, tmp_path, monkeypatch):
+    tables = odd_tables()
+    whole, scattered = write_dataset(tmp_path, tables), tmp_path / "scattered"
+    for name, rows in tables.items():
+        (scattered / f"{name}.parquet").mkdir(parents=True)
+        for part in range(4):
+            own = arrow_table(TABLES[name], rows[::-1][part::4])
+            pq.write_table(own, scattered / f"{name}.parquet" / f"{part}.parquet")
+    monkeypatch.setattr(replay, "MIN_DELIVERIES", 6)
+    names = ["new_activities", "weekly_summary", "zone_profile", "landed_replies"]
+    queries = [streams.streaming_sync, *(getattr(streams, f"stream_{name}") for name in names)]
+    runs = (partial(query, spark.newSession(), str(scattered)) for query in queries)
+    synced, *results = concurrently(spark, *runs)
+    for name, result in zip(names, results):
+        statement = getattr(streams, f"STREAM_{name.upper()}_SQL")
+        assert_same_table(result.toArrow(), run_sql(statement, whole))
+    synced = synced.drop("prepa_id")
+    expected = run_sql(sync.INCREMENTAL_SYNC_SQL, whole).select(synced.columns)
+    assert_same_table(synced.toArrow(), expected)
+
+
+def test_a_long_running_stream_leaves_no_scratch_behind(spark, tmp_path):
+    inbox, table = tmp_path / "inbox", feeds.zone_profile_table(spark, tmp_path / "profiles")
+    inbox.mkdir()
+    for n in range(30):
+        laps = [{"id": n // 2, "arrival": n, "activity": 1, "distance": 100.0}]
+        pq.write_table(arrow_table(schemas.LAP_FEED, laps), inbox / f"{n}.parquet")
+    one_by_one = spark.readStream.schema(schemas.LAP_FEED).option("maxFilesPerTrigger", 1)
+    before = files_under(shared_folder(spark))
+    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        feeds.start_zone_profiles(one_by_one.parquet(str(inbox)), table).awaitTermination()
+    assert tuples(table.read(), "laps", "distance") == [(15, 1500)]
+    assert files_under(shared_folder(spark)).keys() <= before.keys()
+    assert table.folder.has_batch(29) and len(table.read().inputFiles()) < 10
 
 
 def test_recording_is_split_whole_and_in_order(spark):

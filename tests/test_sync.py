@@ -107,6 +107,26 @@ def test_completed_history_counts_the_laps_that_the_same_sync_adds(spark, odd_di
     assert_same_table(saved.join(before, "id").toArrow(), rebuilt.join(before, "id").toArrow())
 
 
+def test_a_lap_that_arrives_after_a_stop_reaches_the_zone_profile(spark, tmp_path):
+    store, activity = Store(spark, tmp_path), run(1, "S1/8 - 1/3 - A")
+    laps = [{"id": n, "activity": 1, "distance": 400.0, "pace_zone": n} for n in (1, 2)]
+    sync_rows(store, [activity], laps[1:], stop_after="laps")
+    sync_rows(store, [activity], laps)
+    saved = store.activities.read()
+    assert tuples(saved, "z1", "z2") == [(400, 400)]
+    assert_same_table(saved.toArrow(), rebuild_activities(saved, store.laps.read()).toArrow())
+
+
+def test_a_small_sync_takes_full_rows_from_one_bucket_only(spark, tmp_path, monkeypatch):
+    store, sources = Store(spark, tmp_path), []
+    sync_rows(store, [run(n, f"S{n}/50 - 1/3 - A") for n in range(1, 50)])
+    first = store.activities.versions()[0].path
+    monkeypatch.setattr(store.activities, "upsert", lambda rows: sources.extend(rows.inputFiles()))
+    sync_rows(store, [run(99, "S7/50 - 2/3 - A")])
+    assert len(store.activities.read().inputFiles()) == 8
+    assert len([file for file in sources if first in file]) == 1
+
+
 def test_merging_laps_again_writes_nothing(spark, odd_dir):
     store, feeds = working_store(spark, odd_dir), queries.feeds(spark, odd_dir)
     assert not sync.merge_laps(store, *feeds).isEmpty()
@@ -128,7 +148,7 @@ def test_unreadable_table_stops_the_sync_before_any_write(spark, tmp_path, table
     assert files_under(tmp_path) == saved
 
 
-def test_activity_waits_until_its_laps_have_landed(spark, tmp_path):
+def test_activity_waits_for_its_laps_and_no_reply_is_read_twice(spark, tmp_path):
     landing, root = str(tmp_path / "landing"), f"file://{tmp_path}/store"
 
     def arrive(endpoint, body, **reply):
@@ -136,7 +156,12 @@ def test_activity_waits_until_its_laps_have_landed(spark, tmp_path):
         land(frame(spark, endpoint.reply, [sent]), landing, endpoint)
 
     def added():
-        return tuples(sync.sync_landing(spark, landing, root).added, "id")
+        ids = tuples(sync.sync_landing(spark, landing, root).added, "id")
+        for landed in (tmp_path / "landing").rglob("*.json"):
+            # Deliberately corrupt content, made up so that a second reading would fail.
+            if landed.read_text() != "no longer JSON":
+                landed.write_text("no longer JSON")
+        return ids
 
     arrive(PAGES, [{"id": 1, "distance": "far"}, {"name": "no id"}, 7, {"id": 2}], page_id=1)
     assert added() == []

@@ -66,6 +66,21 @@ def test_stream_batch_is_saved_once_even_after_compaction(table, rows, monkeypat
     assert len(table.versions()) == 1 and tuples(table.read()) == [(1, "b")]
 
 
+def test_folding_upserts_rewrites_only_their_buckets(spark, rows, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_PENDING_UPSERTS", 2)
+    table = Table(spark, tmp_path, SCHEMA, ["id"], bucket_by=["id"])
+    table.replace(rows("a", *range(100)))
+    before, expected = set(table.read().inputFiles()), dict.fromkeys(range(100), "a")
+    for text, key in [("b", 1), ("c", 1), ("d", 200), ("e", 1)]:
+        table.upsert(rows(text, key))
+        expected[key] = text
+        assert dict(tuples(table.read())) == expected and table.read().count() == len(expected)
+    after = set(table.read().inputFiles())
+    assert len(before) == len(after) == 8 and len(before & after) >= 6
+    found = table.read(matching=rows("", 1).select("id"))
+    assert tuples(found) == [(1, "e")] and len(found.inputFiles()) == 1
+
+
 def test_adopted_data_is_used_in_place_and_never_changed(table, rows, tmp_path):
     source = tmp_path / "source"
     rows("a", 1).drop("text").write.parquet(str(source))
@@ -87,6 +102,25 @@ def test_intermediate_results_go_to_the_configured_folder(spark):
     assert str(shared) in spark.sparkContext.getCheckpointDir()
 
 
+def test_a_scope_removes_its_scratch_tables_unless_they_are_kept(spark):
+    with runtime.ScratchScope():
+        with runtime.ScratchScope() as inner:
+            made = runtime.concurrently(spark, *[lambda: runtime.scratch_table(spark.range(1))] * 2)
+            files = [Path.from_uri(table.inputFiles()[0]) for table in made]
+            inner.keep(made[0])
+        assert [file.exists() for file in files] == [True, False]
+    assert not files[0].exists()
+
+
+def test_a_single_machine_takes_the_folder_that_the_caller_names(monkeypatch):
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None, setCheckpointDir=id)
+    session = SimpleNamespace(sparkContext=context, conf={"spark.sql.warehouse.dir": "warehouse"})
+    monkeypatch.setenv(runtime.LOCAL_SCRATCH, "named")
+    assert runtime.shared_folder(session) == "named"
+    monkeypatch.delenv(runtime.LOCAL_SCRATCH)
+    assert runtime.shared_folder(session) == "warehouse"
+
+
 def test_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=runtime.CHECKPOINT_DIR):
