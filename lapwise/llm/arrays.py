@@ -1,6 +1,6 @@
 """NumPy helpers for many short sequences held end to end.
 
-Such sequences are one flat array and its *bounds*: sequence ``i`` is ``flat[bounds[i]:bounds[i+1]]``.
+They are one flat array and its *bounds*: sequence ``i`` is ``flat[bounds[i]:bounds[i+1]]``.
 """
 
 from collections.abc import Iterator

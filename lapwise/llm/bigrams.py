@@ -116,7 +116,9 @@ class Dishes:
         return self.singles + sum(ends).astype(np.int64)
 
 
-def to_owners(side: int, shard: int, part_sizes: np.ndarray, **values: np.ndarray) -> pa.RecordBatch:
+def to_owners(
+    side: int, shard: int, part_sizes: np.ndarray, **values: np.ndarray
+) -> pa.RecordBatch:
     """Cut a shard's values per symbol into one ``part`` for each owner of its row and column."""
     lines = np.repeat(divmod(shard, side), side)
     address = {
@@ -164,12 +166,14 @@ def _distinct(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _tokenize(task_tokens: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Words with A-Z in lower case, then an end token, which is the next document's first context."""
+    """Words with A-Z in lower case, then an end token, which is the next word's context."""
     waiting, size = [], 0
     for docs in (batch[chunk] for batch in batches for chunk in chunks(batch["text"])):
         words = Words.spaced(pc.ascii_lower(docs["text"]))
         hashes = np.insert(words.hashes(), words.bounds[1:], _END)
-        waiting.append((docs["doc_id"].to_pylist(), np.array(docs["train"]), words.counts + 1, hashes))
+        waiting.append(
+            (docs["doc_id"].to_pylist(), np.array(docs["train"]), words.counts + 1, hashes)
+        )
         size += len(hashes)
         if size >= task_tokens:
             yield _block(*zip(*waiting))
@@ -257,7 +261,9 @@ def _merge_pieces(side: int, pieces: pa.Table) -> pa.Table:
     cell_contexts, cell_words = np.divmod(keys, len(words))
     repeated, single = counts > 1, counts == 1
     single_ends = np.append(cell_contexts[single], len(contexts) + cell_words[single])
-    parts = np.append(_hash_range(contexts, side**2) % side, _hash_range(words, side**2) % side + side)
+    parts = np.append(
+        _hash_range(contexts, side**2) % side, _hash_range(words, side**2) % side + side
+    )
     columns = {
         "symbols": np.append(contexts, words),
         "part_sizes": np.bincount(parts, minlength=2 * side),

@@ -42,4 +42,6 @@ def meet(seekers: DataFrame, partners: DataFrame, wave: range, condition: str) -
         "*", f"explode(sequence(0, {lanes} - 1)) AS lane", f"{turn} div {_CELL_PARTNERS} AS block"
     )
     same_cell = " AND ".join(f"seeker.{key} = partner.{key}" for key in ("bucket", "lane", "block"))
-    return asking.alias("seeker").join(asked.alias("partner"), F.expr(f"{same_cell} AND {condition}"))
+    return asking.alias("seeker").join(
+        asked.alias("partner"), F.expr(f"{same_cell} AND {condition}")
+    )

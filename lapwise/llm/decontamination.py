@@ -51,8 +51,10 @@ class LeakSearch:
             raise ValueError("min_words must be at least shingle_words")
 
 
-def with_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
-    """Add ``contaminated``, the sorted ``item_ids`` found in ``text``, and their best ``similarity``.
+def with_leaks(
+    docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()
+) -> DataFrame:
+    """Add ``contaminated``, the sorted ``item_ids`` in ``text``, and their best ``similarity``.
 
     Case, punctuation and line breaks are ignored, and texts of any length are searched whole. A
     clean, null or empty text has no items and similarity 0. Every row is kept, repeated or not,

@@ -34,7 +34,9 @@ _HOST = r"^\s*(?:[a-zA-Z][a-zA-Z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:]*)"
 _MARKUP_CHARS = 8
 _MENU_LINK_SHARE = 0.7
 _STREAM = "struct<tokens: array<bigint>, weights: array<int>>"
-_INTERVALS = "substring bigint, length int, pages bigint, places array<struct<stream: bigint, start: int>>"
+_INTERVALS = (
+    "substring bigint, length int, pages bigint, places array<struct<stream: bigint, start: int>>"
+)
 _EXTRACTED = "struct<text: string, n_blocks: int, n_repeated: int>"
 
 
@@ -104,7 +106,9 @@ def _repeats_by_page(rows: DataFrame, rules: Boilerplate) -> DataFrame:
     hosts = streams.groupBy("host").agg(F.count("*").alias("host_pages"))
     described = salted_lookup(streams.select("host", "digest", "stream"), hosts, ["host"], "digest")
     pages = parsed.select("page_id", "content", "host", "digest").distinct()
-    found = salted_lookup(pages, described.join(repeats, "stream", "left"), ["host", "digest"], "content")
+    found = salted_lookup(
+        pages, described.join(repeats, "stream", "left"), ["host", "digest"], "content"
+    )
     return found.select("page_id", "content", "repeats", "host_pages")
 
 
@@ -165,13 +169,15 @@ def _main_text(
         in_body = block.section >= section if section else block.container == container
         if on_pages >= (site_wide if in_body else 2):
             n_repeated += 1
-        elif not block.furniture and (in_body or (not section and block.link_share < _MENU_LINK_SHARE)):
+        elif not block.furniture and (
+            in_body or (not section and block.link_share < _MENU_LINK_SHARE)
+        ):
             kept.append(block.text)
     return " ".join(kept), len(blocks), n_repeated
 
 
 def _body(blocks: list[Block], pages: list[int]) -> tuple[int, int | None]:
-    """Where a page's own text is: a section that holds a third of it, or else the best container."""
+    """Where a page's own text is: a section with a third of it, or else the best container."""
     sections, containers = Counter(), Counter()
     for block, on_pages in zip(blocks, pages):
         if not block.furniture:

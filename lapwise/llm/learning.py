@@ -6,10 +6,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from lapwise.llm.tables import stage
 from lapwise.llm.text import text_or_empty
+from lapwise.runtime import ScratchScope
 
 
 @dataclass(frozen=True)
@@ -38,11 +40,13 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, bound: Sampl
     texts = docs.select("doc_id", text_or_empty("text").alias("text"))
     marks = labels.where(F.col(label).isin(0, 1)).groupBy("doc_id").agg(F.max(label).alias("label"))
     sizes = texts.groupBy("doc_id").agg(F.max(F.octet_length("text")).alias("size"))
-    known = sizes.join(marks, "doc_id").withColumn("draw", F.xxhash64("doc_id"))
-    # Spark applies a limit on this rank in every task before it gathers a label's rows.
-    ranked = known.withColumn("n", F.expr("row_number() OVER (PARTITION BY label ORDER BY draw)"))
+    with ScratchScope():
+        draw = F.expr("xxhash64(doc_id) / pow(2, 64) + 0.5")
+        known = stage(sizes.join(marks, "doc_id").withColumn("draw", draw))
+        everywhere = dict(known.groupBy("label").count().collect())
+        rows = [row for each in everywhere.items() for row in _lowest_draws(known, *each, bound)]
     chosen, room = {}, [bound.text_bytes] * 2
-    for row in sorted(ranked.where(F.col("n") <= bound.docs).collect(), key=lambda row: row.draw):
+    for row in sorted(rows, key=lambda row: row.draw):
         if row.size <= room[row.label]:
             room[row.label] -= row.size
             chosen[row.doc_id] = row.label
@@ -52,11 +56,16 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, bound: Sampl
     picked = texts.where(f"doc_id IN ({', '.join(map(str, chosen))})")
     found = dict(picked.groupBy("doc_id").agg(F.min("text")).collect())
     drawn = np.array(list(chosen.values()))
-    everywhere = dict(marks.groupBy("label").count().collect())
     weights = np.array([everywhere[label] for label in drawn]) / np.bincount(drawn)[drawn]
     return Sample(pa.array([found[doc_id] for doc_id in chosen]), drawn, weights / weights.mean())
 
 
+def _lowest_draws(known: DataFrame, label: int, count: int, bound: SampleBound) -> list[Row]:
+    """Draws are uniform, so all but a few times the wanted number can be ruled out in the scan."""
+    likely = known.where(f"label = {label} AND draw <= {(2 * bound.docs + 100) / count}d")
+    return likely.orderBy("draw").limit(bound.docs).collect()
+
+
 def minimize(
     objective: Callable[[np.ndarray], tuple[float, np.ndarray]], size: int, steps: int = 100
 ) -> np.ndarray:

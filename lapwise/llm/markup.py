@@ -12,7 +12,9 @@ _CONTAINERS = frozenset(
     """html body main article section div center table tr td th figure figcaption address details
     summary fieldset nav header footer aside form menu dialog""".split()
 )
-_FURNITURE = frozenset("nav header footer aside form menu dialog button select template svg".split())
+_FURNITURE = frozenset(
+    "nav header footer aside form menu dialog button select template svg".split()
+)
 # Words by which class names, ids and roles commonly call the things around an article.
 _FURNITURE_WORDS = frozenset(
     """ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment
@@ -23,7 +25,9 @@ _FURNITURE_WORDS = frozenset(
 _STATE_PREFIXES = ("has-", "no-", "with-", "is-", "tag-", "category-")
 _SECTION_RANKS = {"main": 1, "article": 2}
 # What a start tag closes when that is the innermost open block, besides a paragraph.
-_CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
+_CLOSES = {
+    "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}
+}
 
 _TOKEN = re.compile(
     r"""(?P<text>[^<]+|<(?![a-z/!?]))
@@ -64,7 +68,7 @@ class _Element(NamedTuple):
 
 
 def text_blocks(html: str) -> list[Block]:
-    """The blocks in page order, with references decoded and white space reduced to single spaces."""
+    """The blocks in page order, with references decoded and white space collapsed."""
     reader = _Reader()
     for text, _, end, name, attributes in _TOKEN.findall(html):
         if text:
@@ -110,7 +114,9 @@ class _Reader:
             at = self._open[self._open[-1].block_depth]
             furniture = at.furniture or (at.in_heading_group and at.name != "h1")
             link_share = min(self._link_chars / len(text), 1.0)
-            self.blocks.append(Block(text, at.path, at.container, at.section, furniture, link_share))
+            self.blocks.append(
+                Block(text, at.path, at.container, at.section, furniture, link_share)
+            )
         self._pieces, self._link_chars = [], 0
 
     def _start(self, name: str, attributes: str, block_depth: int) -> None:
@@ -146,7 +152,9 @@ def _cues(attributes: str) -> set[str]:
     cues = set()
     for name, value in _ATTRIBUTE.findall(attributes.lower()):
         if name in ("class", "id", "role"):
-            names = (own for own in value.strip("\"'").split() if not own.startswith(_STATE_PREFIXES))
+            names = (
+                own for own in value.strip("\"'").split() if not own.startswith(_STATE_PREFIXES)
+            )
             cues |= _FURNITURE_WORDS.intersection(re.findall("[a-z0-9]+", " ".join(names)))
         elif name == "hidden" or (name == "style" and "display:none" in value.replace(" ", "")):
             cues.add("hidden")

@@ -110,7 +110,7 @@ def _planned(
 
 
 def _with_targets(sources: DataFrame, words: float, max_epochs: int) -> DataFrame:
-    """Raise the words per unit of weight until the sources below their cap absorb all the excess."""
+    """Raise the words per unit of weight until the sources below their cap absorb the excess."""
     weight = F.greatest(F.col("weight").cast("double"), F.lit(0.0))
     cap = (F.col("source_size") * max_epochs).cast("double")
     level = 0.0

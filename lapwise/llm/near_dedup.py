@@ -73,7 +73,11 @@ def _text_groups(docs: DataFrame, method: OrderMinHash) -> DataFrame:
         nodes = stage(
             texts.withColumn("sketched", map_texts(method.sketch, SKETCHED, "text"))
             .groupBy("digest")
-            .agg(*map(F.expr, ["min(doc_id) doc_id", "count(*) copies", "first(sketched) sketched"]))
+            .agg(
+                F.expr("min(doc_id) AS doc_id"),
+                F.expr("count(*) AS copies"),
+                F.expr("first(sketched) AS sketched"),
+            )
             .selectExpr("digest", "doc_id", "copies", "sketched.*")
             .withColumn("node", F.monotonically_increasing_id())
         )
@@ -168,7 +172,9 @@ class _Linker:
         rarest = stage(
             salted_lookup(postings, stage(contested), ["kmer"], "nodes[0]")
             .selectExpr("kmer AS bucket", "uses", "explode(nodes) AS node")
-            .selectExpr("*", "row_number() OVER (PARTITION BY node ORDER BY uses DESC, bucket) room")
+            .selectExpr(
+                "*", "row_number() OVER (PARTITION BY node ORDER BY uses DESC, bucket) room"
+            )
             .join(texts.select("node", "component", "length"), "node")
             .where(self._can_reach("room", "length", "length"))
         )
@@ -176,8 +182,12 @@ class _Linker:
             rarest.groupBy("bucket", "component")
             .count()
             .groupBy("bucket")
-            .agg(*map(F.expr, ["sum(count) size", "max(count) top", "max_by(component, count) anchor"]))
-            .where("top < size")
+            .agg(
+                F.expr("sum(count) AS size"),
+                F.expr("count(*) AS components"),
+                F.expr("max_by(component, struct(count, component)) AS anchor"),
+            )
+            .where("components > 1")
         )
         shared = salted_lookup(rarest, buckets, ["bucket"], "node")
         return shared.select("bucket", "size", "anchor", "node", "room").join(
@@ -194,8 +204,9 @@ class _Linker:
         seekers = salted_lookup(partners, anchors, ["anchor"], "node", "left").where(
             "component != coalesce(anchored, anchor)"
         )
+        room = "least(seeker.room, partner.room)"
         could_link = f"""seeker.component != partner.component
-            AND {self._can_reach("least(seeker.room, partner.room)", "seeker.length", "partner.length")}
+            AND {self._can_reach(room, "seeker.length", "partner.length")}
             AND arrays_overlap(seeker.sketches, partner.sketches)"""
         ends = "seeker.node, partner.node"
         met = meet(seekers, partners, wave, could_link)

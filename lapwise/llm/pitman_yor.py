@@ -51,7 +51,7 @@ _TOTALS = table_schema(
 
 @dataclass(frozen=True)
 class Sampling:
-    """Sweeps before the first kept seating, how many are kept, and the tokens that one task takes."""
+    """Sweeps before the first kept seating, how many are kept, and the tokens of one task."""
 
     burn_in: int = 3
     samples: int = 3
@@ -100,7 +100,9 @@ def score_documents(docs: DataFrame, train: Column, sampling: Sampling = Samplin
         corpus = Bigrams.count(docs, train, sampling.task_tokens)
         with ScratchScope() as sweeps:
             states, seatings, totals = zip(*_sample(corpus, sampling, sweeps))
-            answers = sweeps.keep(stage(_predictions(corpus, states, seatings, totals), LARGE_CELLS))
+            answers = sweeps.keep(
+                stage(_predictions(corpus, states, seatings, totals), LARGE_CELLS)
+            )
         scratch.discard(corpus.shards, corpus.slots)
         scores = scratch.keep(stage(corpus.scores(answers, states[-1].n_words)))
     return scores.withColumn("perplexity", F.expr("pow(10, -score / n_tokens)"))
@@ -143,7 +145,9 @@ def _totals(corpus: Bigrams, seating: DataFrame, state: _State) -> DataFrame:
         partial(_send_tallies, corpus.side), from_arrow_schema(_TALLIES)
     )
     by_owner = corpus.slots.groupBy("owner").cogroup(tallies.groupBy("owner"))
-    return by_owner.applyInArrow(partial(_reseat_parent, corpus.side, state), from_arrow_schema(_TOTALS))
+    return by_owner.applyInArrow(
+        partial(_reseat_parent, corpus.side, state), from_arrow_schema(_TOTALS)
+    )
 
 
 def _predictions(corpus: Bigrams, states: tuple, seatings: tuple, totals: tuple) -> DataFrame:
@@ -247,7 +251,9 @@ def _predict(states: tuple[_State, ...], shard: pa.Table, parts: pa.Table) -> pa
     for n, state in enumerate(states):
         totals = _Totals(parts.filter(pc.equal(parts["sample"], n)), state)
         tables[counts > 1] = unpack(shard[f"t{n}"])
-        from_parent = (state.strength + state.discount * totals.tables)[contexts] * totals.parent[words]
+        from_parent = (
+            state.strength + state.discount * totals.tables
+        )[contexts] * totals.parent[words]
         weight = counts - state.discount * tables + from_parent
         summed += weight / (state.strength + totals.customers)[contexts]
     return answer(shard, summed / len(states), totals.customers[words])

@@ -1,4 +1,4 @@
-"""SimHash of sliding word windows, and a complete search for fingerprints within a Hamming radius."""
+"""SimHash of sliding word windows, and a complete search within a Hamming radius."""
 
 from collections.abc import Iterator
 
@@ -12,7 +12,7 @@ _CANDIDATES_AT_ONCE = 1 << 20
 
 
 def running_votes(hashes: np.ndarray, weights: np.ndarray, stride: int) -> np.ndarray:
-    """For each bit, the words' weighted votes of +1 or -1, summed up to every ``stride``-th word."""
+    """Per bit, the words' weighted votes of +1 or -1, summed up to every ``stride``-th word."""
     steps = len(hashes) // stride
     votes = np.unpackbits(hashes[: steps * stride].view(np.uint8)).view(np.int8).reshape(-1, 64)
     votes += votes - 1

@@ -28,7 +28,7 @@ def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray
 
 @dataclass(frozen=True)
 class Substrings:
-    """Substrings of one ``length``: the ``starts`` of all occurrences, with each one's ``bounds``."""
+    """Substrings of one ``length``: the ``starts`` of their occurrences, with ``bounds``."""
 
     length: int
     starts: np.ndarray

@@ -89,7 +89,9 @@ class Encoder:
     def _encode_distinct(self, pieces: pa.Array, joinable: np.ndarray) -> pa.Array:
         """The ids of each piece. Those that begin at a cut can share one call to the tokenizer."""
         data, bounds = utf8(pieces.filter(joinable))
-        calls = (data[bounds[p.start] : bounds[p.stop]] for p in portions(np.diff(bounds), _CALL_BYTES))
+        calls = (
+            data[bounds[p.start] : bounds[p.stop]] for p in portions(np.diff(bounds), _CALL_BYTES)
+        )
         ids = np.concatenate([self._ids(""), *(self._ids(str(call, "utf-8")) for call in calls)])
         id_bounds = np.searchsorted(bounds_of(self._token_bytes[ids]), bounds)
         together = pa.LargeListArray.from_arrays(id_bounds, ids)

@@ -42,13 +42,17 @@ def sample_of(zeros, ones):
 @pytest.fixture(scope="module")
 def toxicity_model():
     rng, sizes = random.Random(1), [20, 80, 300] * 20
-    return ToxicityModel.fit(sample_of([prose(rng, n) for n in sizes], [insulting(rng, n) for n in sizes]))
+    return ToxicityModel.fit(
+        sample_of([prose(rng, n) for n in sizes], [insulting(rng, n) for n in sizes])
+    )
 
 
 @pytest.fixture(scope="module")
 def quality_model():
     rng, sizes = random.Random(2), [1, 4, 9] * 15
-    return QualityModel.fit(sample_of([junk_lines(rng, n) for n in sizes], [good_lines(rng, n) for n in sizes]))
+    return QualityModel.fit(
+        sample_of([junk_lines(rng, n) for n in sizes], [good_lines(rng, n) for n in sizes])
+    )
 
 
 def test_forward_backward_equals_summing_over_all_labellings():
@@ -83,7 +87,9 @@ def test_only_windows_with_toxic_words_compress_better(toxicity_model):
     ("query", "label"), [(queries.quality_scores, "quality"), (queries.toxicity_scores, "toxic")]
 )
 def test_held_out_accuracy(spark, data_dir, query, label):
-    scored = query(spark, data_dir).join(load(spark, data_dir, "labels"), "doc_id", "left").collect()
+    scored = query(spark, data_dir).join(
+        load(spark, data_dir, "labels"), "doc_id", "left"
+    ).collect()
     assert len(scored) == 1000 and all(0 <= row.score <= 1 for row in scored)
     for value in (0, 1):
         predicted = [row.predicted for row in scored if row.held_out and row[label] == value]
@@ -95,25 +101,37 @@ def test_odd_rows_get_a_quality(spark, quality_model):
     good, long = good_lines(rng, 2), good_lines(rng, 200) + "\n" + junk_lines(rng, 3000)
     rows = [(1, None), (2, ""), (3, " \n\t"), (4, good), (4, good), (None, good), (5, long)]
     scored = with_quality(documents(spark, rows).withColumn("score", F.lit("x")), quality_model)
-    assert tuples(scored, "doc_id", "predicted") == [(None, 1), (1, 0), (2, 0), (3, 0), (4, 1), (4, 1), (5, 0)]
+    assert tuples(scored, "doc_id", "predicted") == [
+        (None, 1), (1, 0), (2, 0), (3, 0), (4, 1), (4, 1), (5, 0)
+    ]
     assert with_quality(documents(spark, []), quality_model).isEmpty()
 
 
 def test_odd_rows_get_a_toxicity(spark, toxicity_model):
     rng = random.Random(7)
     rude, long = insulting(rng, 200), prose(rng, 100_000)
-    rows = [(1, None), (2, ""), (3, rude), (3, rude), (None, rude), (4, long), (5, f"{long} {rude}")]
+    rows = [
+        (1, None), (2, ""), (3, rude), (3, rude), (None, rude), (4, long), (5, f"{long} {rude}")
+    ]
     docs = documents(spark, rows).withColumn("score", F.lit("x"))
     scored = with_toxicity(docs, toxicity_model)
-    assert tuples(scored, "doc_id", "predicted") == [(None, 1), (1, 0), (2, 0), (3, 1), (3, 1), (4, 0), (5, 1)]
-    assert tuples(drop_toxic(docs, toxicity_model), "doc_id", "score") == [(n, "x") for n in (1, 2, 4)]
+    assert tuples(scored, "doc_id", "predicted") == [
+        (None, 1), (1, 0), (2, 0), (3, 1), (3, 1), (4, 0), (5, 1)
+    ]
+    assert tuples(
+        drop_toxic(docs, toxicity_model), "doc_id", "score"
+    ) == [(n, "x") for n in (1, 2, 4)]
     assert with_toxicity(documents(spark, []), toxicity_model).isEmpty()
 
 
 def test_sample_keeps_its_bounds_and_skips_unusable_labels(spark):
-    rows = [(n, "x" * 10) for n in range(40)] + [(1, "x" * 10), (41, "y" * 999), (None, "z"), (42, None)]
+    rows = [(n, "x" * 10) for n in range(40)] + [
+        (1, "x" * 10), (41, "y" * 999), (None, "z"), (42, None)
+    ]
     labels = [(n, None, n % 2) for n in range(42)] + [(None, 1, 1), (42, 1, None), (99, 1, 1)]
-    sample = labelled_sample(documents(spark, rows), table(spark, LABELS, labels), "toxic", SampleBound(30, 55))
+    sample = labelled_sample(
+        documents(spark, rows), table(spark, LABELS, labels), "toxic", SampleBound(30, 55)
+    )
     assert sample.texts.to_pylist() == ["x" * 10] * 10 and sample.labels.sum() == 5
 
 

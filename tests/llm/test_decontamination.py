@@ -44,9 +44,14 @@ def test_items_of_any_length_are_found_at_any_offset(spark, block_chars):
 def test_most_lightly_edited_items_are_found(spark):
     rng = random.Random(3)
     items = [words(rng, rng.randint(25, 60)) for _ in range(100)]
-    rows = [(n, " ".join([*words(rng, n), *own[:12], "other", *own[13:]])) for n, own in enumerate(items)]
+    rows = [
+        (n, " ".join([*words(rng, n), *own[:12], "other", *own[13:]]))
+        for n, own in enumerate(items)
+    ]
     benchmark = table(spark, ITEMS, [(n, " ".join(own)) for n, own in enumerate(items)])
-    found = with_leaks(documents(spark, rows), benchmark).where("item_ids = array(doc_id)").collect()
+    found = with_leaks(
+        documents(spark, rows), benchmark
+    ).where("item_ids = array(doc_id)").collect()
     assert len(found) >= 95 and all(0.7 <= row.similarity < 1 for row in found)
 
 
@@ -60,18 +65,26 @@ def test_corpus_leaks_equal_a_plain_search(spark, data_dir):
         for doc, text in spelled("documents")
     ]
     assert any(found for _, found in expected)
-    assert tuples(queries.benchmark_leaks(spark, data_dir), "doc_id", "item_ids") == sorted(expected)
+    assert tuples(
+        queries.benchmark_leaks(spark, data_dir), "doc_id", "item_ids"
+    ) == sorted(expected)
 
 
 def test_odd_rows(spark):
     rng = random.Random(4)
     item, unnamed, long = prose(rng, 30), prose(rng, 20), prose(rng, 150_000)
-    benchmark = table(spark, ITEMS, [(1, item), (1, item), (None, unnamed), (2, None), (3, ""), (4, "ba")])
-    rows = [(1, None), (2, ""), (3, item), (3, item), (None, unnamed), (4, long), (5, f"{long} {item}")]
+    benchmark = table(
+        spark, ITEMS, [(1, item), (1, item), (None, unnamed), (2, None), (3, ""), (4, "ba")]
+    )
+    rows = [
+        (1, None), (2, ""), (3, item), (3, item), (None, unnamed), (4, long), (5, f"{long} {item}")
+    ]
     docs = documents(spark, rows).withColumns({c: F.lit(7) for c in ("row", "found", "item_ids")})
     assert tuples(with_leaks(docs, benchmark), "doc_id", "item_ids") == [
         *[(None, [None]), (1, []), (2, []), (3, [1]), (3, [1]), (4, []), (5, [1])]
     ]
-    assert tuples(drop_contaminated(docs, benchmark), "doc_id", "item_ids") == [(1, 7), (2, 7), (4, 7)]
+    assert tuples(
+        drop_contaminated(docs, benchmark), "doc_id", "item_ids"
+    ) == [(1, 7), (2, 7), (4, 7)]
     assert drop_contaminated(docs, table(spark, ITEMS, [])).count() == len(rows)
     assert drop_contaminated(documents(spark, []), benchmark).isEmpty()

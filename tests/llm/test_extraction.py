@@ -58,7 +58,9 @@ def test_unmarked_templates_are_found_by_repetition_alone(spark, pages_per_array
         own = [prose(rng, 30), *[quote] * (n < 3), prose(rng, 30)]
         body = "".join(f"<p>{text}</p>" for text in [*own, appeal])
         advert = f"<div>{rare_advert}</div>" * (n in (4, 11))
-        rows.append((n, f"https://A.example/{n}", f"{menu}<div>{body}</div>{advert}<div>{notice}</div>"))
+        rows.append(
+            (n, f"https://A.example/{n}", f"{menu}<div>{body}</div>{advert}<div>{notice}</div>")
+        )
         expected.append((n, " ".join(own)))
     rows.append((12, "http://a.example:80/copy", rows[5][2] + "<!-- other -->"))
     rows.append((13, "https://b.example/", f"<div>{quote}</div><div>{notice}</div>"))
@@ -72,7 +74,9 @@ def test_corpus_pages_give_their_articles(spark, data_dir):
         inner = re.search("<article>(.*)</article>", html, re.DOTALL)[1]
         return " ".join(unescape(re.sub("<[^>]*>", " ", inner)).split())
 
-    expected = sorted((page["page_id"], article(page["html"])) for page in records(data_dir, "pages"))
+    expected = sorted(
+        (page["page_id"], article(page["html"])) for page in records(data_dir, "pages")
+    )
     found = tuples(queries.page_texts(spark, data_dir), "page_id", "text", "n_chars")
     assert found == [(n, text, len(text)) for n, text in expected]
 

@@ -40,9 +40,13 @@ def test_bit_parallel_distance_equals_the_plain_one(spark):
     firsts = ["".join(rng.choices("abé🙂", k=rng.choice([0, 1, 3, 8, 90]))) for _ in range(3000)]
     rows = [(text, "".join(edited(rng, text, rng.randint(0, 7), "abé🙂"))) for text in firsts]
     pairs = table(spark, pa.schema({"a": pa.string(), "b": pa.string()}), rows)
-    wrong = (f"count_if({within_edits('a', 'b', n)} != (levenshtein(a, b) <= {n}))" for n in (0, 2, 5))
+    wrong = (
+        f"count_if({within_edits('a', 'b', n)} != (levenshtein(a, b) <= {n}))" for n in (0, 2, 5)
+    )
     flipped = f"bit_count({pair_parities('a')} ^ {pair_parities('b')})"
-    assert tuples(pairs.selectExpr(*wrong, f"count_if({flipped} > 4 * levenshtein(a, b))")) == [(0,) * 4]
+    assert tuples(
+        pairs.selectExpr(*wrong, f"count_if({flipped} > 4 * levenshtein(a, b))")
+    ) == [(0,) * 4]
 
 
 @pytest.mark.parametrize(
@@ -64,7 +68,9 @@ def test_equals_brute_force(spark, spread_out, rules):
 
 def test_odd_rows_without_python(spark, monkeypatch):
     plans, stage = [], line_dedup.stage
-    monkeypatch.setattr(line_dedup, "stage", lambda rows: plans.append(plan_of(rows)) or stage(rows))
+    monkeypatch.setattr(
+        line_dedup, "stage", lambda rows: plans.append(plan_of(rows)) or stage(rows)
+    )
     long = prose(random.Random(3), 40_000)
     rows = [
         (1, "a first line of text\n\n \nok"),
@@ -94,7 +100,10 @@ def test_odd_rows_without_python(spark, monkeypatch):
 
 def test_a_shared_template_is_recut_into_small_buckets(spark):
     rng = random.Random(4)
-    rows = [(n, "posted in the forum by member " + "".join(rng.choices(ascii_lowercase, k=24))) for n in range(600)]
+    rows = [
+        (n, "posted in the forum by member " + "".join(rng.choices(ascii_lowercase, k=24)))
+        for n in range(600)
+    ]
     lines = table(spark, pa.schema({"node": pa.int64(), "line": pa.string()}), rows)
     members = line_dedup._bucket_members(lines, LineRules(bucket_lines=50))
     assert members.where("size > 50").isEmpty()

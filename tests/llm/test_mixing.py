@@ -29,7 +29,9 @@ def test_sizes_and_targets_equal_sql(spark, data_dir):
 def test_excess_of_capped_sources_is_shared_again(spark, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(mixing, "BROADCAST_BYTES", broadcast_bytes)
     sizes = {"B": 10, "a": 100, "é": 800, None: 90}
-    rows = [(n, "w " * 10, None, source) for source, size in sizes.items() for n in range(size // 10)]
+    rows = [
+        (n, "w " * 10, None, source) for source, size in sizes.items() for n in range(size // 10)
+    ]
     docs = documents(spark, rows)
     plan = plan_mix(docs, cyclic_weights(docs, [5, 2, 1]))
     assert tuples(plan.groupBy("source", "target").agg(F.sum("taken"))) == [
@@ -45,7 +47,9 @@ def test_a_large_source_is_cut_exactly_and_alike_in_any_partitioning(spark, spre
 
     def plan(partitions):
         docs = spark.range(0, 20_000, 1, partitions).selectExpr(
-            "id AS doc_id", "repeat('w ', id % 7) AS text", "if(id % 4 = 0, 'cold', 'hot') AS source"
+            "id AS doc_id",
+            "repeat('w ', id % 7) AS text",
+            "if(id % 4 = 0, 'cold', 'hot') AS source",
         )
         return tuples(plan_mix(docs, weights), "doc_id", "source", "size", "target", "taken")
 
@@ -60,7 +64,9 @@ def test_odd_rows_are_repeated_and_cut_to_the_word(spark):
     long = prose(random.Random(1), 99_990)
     rows = [(1, " a  b\nc d ", "en", "x")] * 2 + [(None, "e f", None, None), (2, None, None, "x")]
     rows += [(3, "", None, "empty"), (4, long, None, "long")]
-    docs = documents(spark, rows).withColumns({c: F.lit(7) for c in ("row", "size", "_slice", "epoch")})
+    docs = documents(spark, rows).withColumns(
+        {c: F.lit(7) for c in ("row", "size", "_slice", "epoch")}
+    )
     weights = table(spark, WEIGHTS, [("x", 11.0), (None, 4.0), ("long", 49_985.0), ("empty", 9.0)])
     mixed = mix_sources(docs, weights, share=0.5)
     assert Counter(tuples(mixed, "doc_id", "text", "epoch", "size")) == {

@@ -34,7 +34,9 @@ def test_sketches_see_order_and_repetition():
 
 def test_groups_are_the_components_of_all_colliding_pairs_that_align(spark, spread_out):
     rng, method = random.Random(3), OrderMinHash()
-    vocabulary, base, passage, chain = words(rng, 6), words(rng, 100), prose(rng, 60), [words(rng, 90)]
+    vocabulary, base, passage, chain = words(rng, 6), words(rng, 100), prose(rng, 60), [
+        words(rng, 90)
+    ]
     for _ in range(25):
         chain.append(edited(rng, chain[-1], 2, vocabulary))
     texts = [" ".join(edited(rng, base, rng.randint(2, 6), vocabulary)) for _ in range(120)]
@@ -45,7 +47,9 @@ def test_groups_are_the_components_of_all_colliding_pairs_that_align(spark, spre
     kmers, labels = method.kmers(pa.array(texts)), list(range(len(texts)))
     for a, b in combinations(range(len(texts)), 2):
         limit = max(len(kmers[a]), len(kmers[b])) // 5
-        if labels[a] != labels[b] and sketches[a] & sketches[b] and aligns(kmers[a], kmers[b], limit):
+        if labels[a] != labels[b] and sketches[a] & sketches[b] and aligns(
+            kmers[a], kmers[b], limit
+        ):
             low, high = sorted([labels[a], labels[b]])
             labels = [low if label == high else label for label in labels]
     assert len(set(labels[120:146])) == 1 and len(set(labels[146:])) == 40

@@ -12,7 +12,9 @@ from tests.support import records, tuples
 def test_every_stage_takes_effect(spark, data_dir, tmp_path):
     listed = corpus_pipeline.run(spark, data_dir, str(tmp_path)).orderBy("start").collect()
     polite, distinct, clean, mixed = (
-        spark.read.parquet(f"{tmp_path}/{name}").collect() for name, _ in corpus_pipeline.STAGES[:-1]
+        spark.read.parquet(
+            f"{tmp_path}/{name}"
+        ).collect() for name, _ in corpus_pipeline.STAGES[:-1]
     )
     kept = {row.doc_id for row in polite}
     for toxic, least, most in [(0, 0.98, 1), (1, 0, 0.15)]:
@@ -24,7 +26,9 @@ def test_every_stage_takes_effect(spark, data_dir, tmp_path):
     assert not any(item in row.text for row in clean for item in items)
     words_in, words_out = (sum(len(row.text.split()) for row in rows) for rows in (clean, mixed))
     assert words_out == pytest.approx(words_in, abs=10)
-    assert all(list(row.asDict()) == DOCUMENTS.names and row.n_chars == len(row.text) for row in mixed)
+    assert all(
+        list(row.asDict()) == DOCUMENTS.names and row.n_chars == len(row.text) for row in mixed
+    )
     assert [row.doc_id for row in listed] == sorted(row.doc_id for row in mixed)
     assert [row.start for row in listed] == [0, *(row.start + row.n_tokens for row in listed[:-1])]
 

@@ -70,6 +70,8 @@ def test_round_trip_of_odd_rows(spark, spread_out, tmp_path):
 
 def test_wide_ids_and_an_empty_table(spark, tmp_path):
     write_tokens(documents(spark, [(1, "")]), f"{tmp_path}/wide", tokenizer_path(), end_id=70_000)
-    assert tuples(read_tokens(spark, f"{tmp_path}/wide"), "ids") == [((70_000).to_bytes(4, "little"),)]
+    assert tuples(
+        read_tokens(spark, f"{tmp_path}/wide"), "ids"
+    ) == [((70_000).to_bytes(4, "little"),)]
     write_tokens(documents(spark, []), f"{tmp_path}/none", tokenizer_path(), end_id=2)
     assert read_tokens(spark, f"{tmp_path}/none").isEmpty()
