@@ -45,7 +45,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mixed.withColumn("n_chars", F.length("text").cast("bigint")).select(DOCUMENT_COLUMNS)
 
 
-def encode(spark: SparkSession, docs: DataFrame, sf_dir: str, folder: str | None = None) -> DataFrame:
+def encode(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, folder: str | None = None
+) -> DataFrame:
     """Write every row to token files, and list each one's place in them from the files."""
     return queries.encode_and_list(docs, folder or new_workspace(spark, "tokens"))
 
