@@ -48,7 +48,9 @@ _OPTIONS = {
     "kinds": {"help": "other file names, as runs.csv=activities", "nargs": "*", "default": []},
     "clusters": {"help": "k-means clusters", "type": int, "default": kmeans.DEFAULT_CLUSTERS},
     "radius": {"help": "density radius", "type": float, "default": dbscan.DEFAULT_RADIUS},
-    "min_points": {"help": "sessions around a core", "type": int, "default": dbscan.DEFAULT_MIN_POINTS},
+    "min_points": {
+        "help": "sessions around a core", "type": int, "default": dbscan.DEFAULT_MIN_POINTS
+    },
     "packed": {"help": "exports come from save-exports", "action": "store_true", "default": False},
     "save": {"help": "write Parquet to this new folder instead of printing", "default": None},
 }

@@ -31,13 +31,15 @@ class Inbox:
     def take_in(
         self, pages: DataFrame, payloads: DataFrame, ledger: Table
     ) -> tuple[DataFrame, DataFrame]:
-        """The unrecorded activities that these replies name and that have both kinds, and their laps.
+        """The unrecorded activities that these replies complete or repeat, and their laps.
 
         An activity comes as first listed, with the ``payload_id`` of its first good lap reply and
         when that was fetched, ``answered_at``. Unusable replies go to ``rejected``.
         """
         listed, answered = concurrently(
-            self._spark, lambda: self._listed(pages, ledger), lambda: self._answered(payloads, ledger)
+            self._spark, lambda: self._listed(pages, ledger), lambda: self._answered(
+                payloads, ledger
+            )
         )
         named = listed.select("id").union(answered.select("activity"))
         listings = listed.unionByName(self.listings.read(named))
@@ -50,11 +52,15 @@ class Inbox:
             self._spark,
             lambda: _keep(self.listings, unknown_to(listed, answers.selectExpr("activity AS id"))),
             lambda: _keep(
-                self.answers, unknown_to(answered, listings.selectExpr("id AS activity"), key="activity")
+                self.answers, unknown_to(
+                    answered, listings.selectExpr("id AS activity"), key="activity"
+                )
             ),
         )
         firsts = first_per_key(listings, ["id"], ["page_id", "position"])
-        laps = lookup(answers.where("id IS NOT NULL"), replies, ["activity", "payload_id"], "left_semi")
+        laps = lookup(
+            answers.where("id IS NOT NULL"), replies, ["activity", "payload_id"], "left_semi"
+        )
         return (
             firsts.join(replies.withColumnRenamed("activity", "id"), "id"),
             first_per_key(laps, ["activity", "id"], ["position"]),
@@ -67,7 +73,9 @@ class Inbox:
         return scratch_table(unknown_to(firsts, ledger.around(records)))
 
     def _answered(self, payloads: DataFrame, ledger: Table) -> DataFrame:
-        decoded = decode_and_set_aside(payloads, PAYLOADS, self._rejects, "activity_id", "fetched_at")
+        decoded = decode_and_set_aside(
+            payloads, PAYLOADS, self._rejects, "activity_id", "fetched_at"
+        )
         good = decoded.where("is_good").withColumn("activity", F.col("activity_id"))
         recorded = ledger.around(good.selectExpr("activity AS id")).toDF("activity")
         return scratch_table(unknown_to(good.select(_ANSWERS.names), recorded, key="activity"))
@@ -98,7 +106,9 @@ class LandedFiles:
         """The replies in the files that no finished run has read; the others are not opened."""
         names = [file.name for file in self._unread_names if file.kind == endpoint.name]
         replies = self._landed[endpoint.name]
-        return replies.where(F.col("_metadata.file_name").isin(names)) if names else replies.limit(0)
+        return replies.where(
+            F.col("_metadata.file_name").isin(names)
+        ) if names else replies.limit(0)
 
     def mark_read(self) -> None:
         """Record that all the files have been dealt with."""

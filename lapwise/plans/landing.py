@@ -17,7 +17,9 @@ RUN = ["athlete", "run_id"]
 _LOCATED = ["id", "athlete", "name", "distance", "map", "start_latlng"]
 
 
-def decode_and_set_aside(landed: DataFrame, endpoint: Endpoint, rejects: str, *keep: str) -> DataFrame:
+def decode_and_set_aside(
+    landed: DataFrame, endpoint: Endpoint, rejects: str, *keep: str
+) -> DataFrame:
     """Decode replies once, and add the unusable ones to a table under ``rejects``."""
     decoded = scratch_table(replies.decode(landed, endpoint, *keep))
     unusable, key = replies.rejected(decoded, endpoint), [endpoint.reply_id]

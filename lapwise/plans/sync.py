@@ -139,7 +139,9 @@ def add_history(store: Store, activities: DataFrame, laps: DataFrame, ledger: Da
     Its units and plan ids stay. An activity without a plan id gets one by its plan's name.
     """
     history, recorded = store.activities.read(), store.ledger.read()
-    unknown = scratch_table(conform(unknown_to(activities, history, recorded), schemas.BARE_ACTIVITIES))
+    unknown = scratch_table(
+        conform(unknown_to(activities, history, recorded), schemas.BARE_ACTIVITIES)
+    )
     numbered = unknown.where("prepa_id IS NOT NULL")
     resolved = with_plan_ids(
         unknown.where("prepa_id IS NULL").drop("prepa_id"),

@@ -1,8 +1,8 @@
 """Folders of small text files, as DataFrames of ``file_name`` and ``content``.
 
-Export names hold colons, which Hadoop file systems refuse, and accents, which a JVM reads only under
-some locales. `write_files` therefore percent-encodes them and the readers decode them. A name that
-this makes too long is continued over several path segments. Plain names are read as well.
+Export names hold colons, which Hadoop file systems refuse, and accents, which a JVM reads only
+under some locales. `write_files` therefore percent-encodes them and the readers decode them. A name
+that this makes too long is continued over several path segments. Plain names are read as well.
 """
 
 import uuid
@@ -80,15 +80,19 @@ def write_files(files: DataFrame, folder: str) -> None:
 
 
 def read_shards(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """`read_files` for a folder of `write_files`, with no central listing: tasks list the shards."""
+    """`read_files` for a folder of `write_files`; each task lists its own shards."""
     storage = FileSystem(spark, folder)
     source, shards = storage.qualified(folder), int(storage.read_text(f"{folder}/{_SHARD_COUNT}"))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in (number for batch in batches for number in batch["id"]):
             system, root = _open(f"{source}/{shard}")
-            found = system.get_file_info(fs.FileSelector(root, allow_not_found=True, recursive=True))
-            wanted = (f.path for f in found if f.is_file and f.size and _matches(f.base_name, pattern))
+            found = system.get_file_info(
+                fs.FileSelector(root, allow_not_found=True, recursive=True)
+            )
+            wanted = (
+                f.path for f in found if f.is_file and f.size and _matches(f.base_name, pattern)
+            )
             for paths in batched(wanted, _FILES_PER_BATCH):
                 contents = [_content(system, path) for path in paths]
                 yield pa.record_batch({"path": paths, "content": contents})

@@ -41,7 +41,8 @@ class Table:
         key: Sequence[str] = (),
         bucket_by: Sequence[str] = (),
     ):
-        self.spark, self.schema, self.key, self.bucket_by = spark, schema, list(key), list(bucket_by)
+        self.spark, self.schema = spark, schema
+        self.key, self.bucket_by = list(key), list(bucket_by)
         self.folder = VersionedFolder(spark, path)
         self._origin = f"{self.folder.path}/_ORIGIN"
 
@@ -133,7 +134,9 @@ class Table:
         parts = self._parts()
         if not self._can_bucket(rows) or not (count := _bucket_count(parts)):
             return parts
-        return _only(parts, {bucket for (bucket,) in rows.select(self._bucket(count)).distinct().collect()})
+        return _only(
+            parts, {bucket for (bucket,) in rows.select(self._bucket(count)).distinct().collect()}
+        )
 
     def _can_bucket(self, rows: DataFrame) -> bool:
         return bool(self.bucket_by) and set(self.bucket_by) <= set(rows.columns)
@@ -147,7 +150,9 @@ class Table:
             return
         writer, count = rows.write, None
         if self._can_bucket(rows):
-            count = (mode != REPLACE and _bucket_count(self.versions())) or shuffle_partitions(self.spark)
+            count = (
+                mode != REPLACE and _bucket_count(self.versions())
+            ) or shuffle_partitions(self.spark)
             filed = rows.select("*", self._bucket(count)).hint("rebalance", _BUCKET)
             writer = filed.write.partitionBy(_BUCKET)
         self.folder.write(writer.format("parquet"), mode, batch, count)

@@ -55,7 +55,11 @@ class VersionedFolder:
         return any(self._is_complete(v) for v in self._started() if v.batch == batch)
 
     def write(
-        self, writer: DataFrameWriter, mode: str, batch: int | None = None, buckets: int | None = None
+        self,
+        writer: DataFrameWriter,
+        mode: str,
+        batch: int | None = None,
+        buckets: int | None = None,
     ) -> None:
         """Save the next version and mark it complete."""
         number = max((version.number for version in self._started()), default=0) + 1

@@ -18,7 +18,8 @@ from tests.support import assert_same_table, tuples
 
 
 def run(command, *flags, **options):
-    main([command, *flags, *(f"--{name.replace('_', '-')}={value}" for name, value in options.items())])
+    named = (f"--{name.replace('_', '-')}={value}" for name, value in options.items())
+    main([command, *flags, *named])
 
 
 def test_a_store_from_import_to_export(spark, data_root, tmp_path):

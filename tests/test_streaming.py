@@ -125,7 +125,9 @@ def test_bad_replies_are_set_aside_and_recorded_ids_do_not_wait(spark, odd_dir,
     assert waiting and not set(waiting) & set(tuples(ledger.read()))
 
 
-def test_many_small_deliveries_of_shuffled_files_give_the_batch_result(spark, tmp_path, monkeypatch):
+def test_many_small_deliveries_of_shuffled_files_give_the_batch_result(
+    spark, tmp_path, monkeypatch
+):
     tables = odd_tables()
     whole, scattered = write_dataset(tmp_path, tables), tmp_path / "scattered"
     for name, rows in tables.items():
