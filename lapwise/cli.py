@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from lapwise import schemas
 from lapwise.clustering import dbscan, kmeans
-from lapwise.plans import csv_store, dashboard, devices, repair, session_clusters, sync
+from lapwise.plans import csv_store, dashboard, devices, repair, session_clusters, sync, tuning
 from lapwise.plans.plan_ids import PER_NAME, SHARED
 from lapwise.queries import catalog
 from lapwise.runtime import build_session
@@ -46,8 +46,8 @@ _OPTIONS = {
     "since": {"help": "first day", "type": _day, "default": None},
     "until": {"help": "last day", "type": _day, "default": None},
     "kinds": {"help": "other file names, as runs.csv=activities", "nargs": "*", "default": []},
-    "clusters": {"help": "k-means clusters", "type": int, "default": kmeans.DEFAULT_CLUSTERS},
-    "radius": {"help": "density radius", "type": float, "default": dbscan.DEFAULT_RADIUS},
+    "clusters": {"help": "number of k-means clusters", "type": int, "default": None},
+    "radius": {"help": "density radius", "type": float, "default": None},
     "min_points": {
         "help": "sessions around a core", "type": int, "default": dbscan.DEFAULT_MIN_POINTS
     },
@@ -120,6 +120,13 @@ def _export_csv(spark, *, store, out):
     csv_store.export_store(activities, laps, saved.ledger.read(), out)
 
 
+def _export_athletes(spark, *, store, out):
+    """Write a CSV store for each athlete."""
+    saved = Store(spark, store)
+    tables = (table.read() for table in (saved.activities, saved.laps, saved.ledger))
+    csv_store.export_by_athlete(*tables, out)
+
+
 def _backfill(spark, *, store):
     """Compute all derived columns of a store anew."""
     repair.backfill_laps(Store(spark, store))
@@ -162,7 +169,15 @@ def _dashboard(spark, *, store, plans, since, until, out):
 def _cluster(spark, *, store, clusters, radius, min_points, out):
     """Cluster the stored sessions, and write the labels, centres and model."""
     activities = Store(spark, store).activities.read()
-    session_clusters.cluster_sessions(activities, out, clusters, radius, min_points)
+    k, radius = clusters or kmeans.DEFAULT_CLUSTERS, radius or dbscan.DEFAULT_RADIUS
+    session_clusters.cluster_sessions(activities, out, k, radius, min_points)
+
+
+def _tune(spark, *, store, clusters, radius, min_points, out):
+    """Cluster the stored sessions, choosing from the data what the options leave open."""
+    tuning.tune_and_cluster(
+        Store(spark, store).activities.read(), out, clusters, radius, min_points
+    )
 
 
 def _label(spark, *, store, model, out):
@@ -207,6 +222,7 @@ _COMMANDS: dict[str, Callable] = {
     "stream-exports": _stream_exports,
     "import-csv": _import_csv,
     "export-csv": _export_csv,
+    "export-athletes": _export_athletes,
     "backfill": _backfill,
     "late-laps": _late_laps,
     "rebuild-ledger": _rebuild_ledger,
@@ -215,6 +231,7 @@ _COMMANDS: dict[str, Callable] = {
     "compact": _compact,
     "dashboard": _dashboard,
     "cluster": _cluster,
+    "tune": _tune,
     "label": _label,
     "save-exports": _save_exports,
     "combine-exports": _combine_exports,

@@ -38,3 +38,10 @@ def wall_clock_seconds(time: str) -> Column:
     return F.expr(f"bigint(unix_date(date({time}))) * 86400") + F.expr(
         f"hour({time}) * 3600 + minute({time}) * 60 + second({time})"
     )
+
+
+def duration_seconds(text: str) -> Column:
+    """A watch's ``m:ss``, with any number of minutes, as seconds; null if it reads otherwise."""
+    pattern = r"\A([0-9]+):([0-5][0-9])\z"
+    minutes, seconds = (F.regexp_extract(text, pattern, n).try_cast("bigint") for n in (1, 2))
+    return F.try_add(F.try_multiply(minutes, F.lit(60)), seconds)

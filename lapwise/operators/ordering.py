@@ -129,6 +129,27 @@ def _carry_over(sliced: DataFrame, group: Sequence[str]) -> DataFrame:
     )
 
 
+def with_earlier_minimum(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], value: str, name: str
+) -> DataFrame:
+    """Add the least ``value`` among the earlier rows of each row's group; null for the first."""
+    saved = scratch_table(rows)
+    sliced = saved.withColumn("_slice", Slices(saved, [*group, *order]).number())
+    in_slice = [*group, "_slice"]
+    # Only the first group of a slice can have begun in an earlier one: one row per slice.
+    carry_over = (
+        sliced.groupBy(*in_slice)
+        .agg(F.min(value).alias("_least"))
+        .selectExpr(*in_slice, f"min(_least) {_over(group, ['_slice'], '1 PRECEDING')} AS _before")
+        .where("_before IS NOT NULL")
+    )
+    within = sliced.withColumn(
+        name, F.expr(f"min({value}) {_over(in_slice, order, '1 PRECEDING')}")
+    )
+    carried = lookup(within, F.broadcast(carry_over), in_slice)
+    return carried.withColumn(name, F.least(name, "_before")).drop("_slice", "_before")
+
+
 def with_position(
     rows: DataFrame, group: Sequence[str], order: Sequence[str], name: str, start: int = 1
 ) -> DataFrame:

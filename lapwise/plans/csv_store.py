@@ -1,6 +1,6 @@
 """Exchanging stores with single-user tools that keep their three tables as CSV files."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,10 +10,12 @@ from pyspark.sql.types import StructType
 from lapwise import schemas
 from lapwise.functions.titles import with_title_parts
 from lapwise.operators.keys import first_per_key
-from lapwise.operators.ordering import sort_key
+from lapwise.operators.ordering import sort_key, with_position
+from lapwise.plans.activities import rebuild_activities
 from lapwise.plans.sync import add_history
 from lapwise.plans.volumes import PLAN_ORDER
-from lapwise.runtime import concurrently, materialize
+from lapwise.plans.zones import derive_laps
+from lapwise.runtime import concurrently, materialize, scratch_table
 from lapwise.schemas import LONG, PACE_ZONES, STRING, struct
 from lapwise.sources.csv_files import parse_csv, read_csv, write_csv
 from lapwise.sources.folders import read_files
@@ -128,21 +130,74 @@ def export_store(activities: DataFrame, laps: DataFrame, ledger: DataFrame, root
     Each athlete's activities are written with the latest plan and week first.
     """
     counted = with_title_parts(activities, *schemas.TITLE_COUNTERS.names)
+    concurrently(
+        activities.sparkSession,
+        partial(
+            _export, counted.orderBy("athlete", *map(sort_key, PLAN_ORDER)), f"{root}/activities"
+        ),
+        partial(_export, laps, f"{root}/laps"),
+        partial(_export, ledger.select("id").distinct(), f"{root}/ledger"),
+    )
+
 
-    def export(rows: DataFrame, name: str) -> None:
-        flags = {c: F.expr(f"initcap({c})") for c, kind in rows.dtypes if kind == "boolean"}
-        if not rows.isEmpty():
-            write_csv(rows.withColumns(flags).withColumnsRenamed(CSV_HEADERS), f"{root}/{name}")
+def export_by_athlete(
+    activities: DataFrame,
+    laps: DataFrame,
+    ledger: DataFrame,
+    root: str,
+    names: Sequence[str] = KINDS,
+) -> None:
+    """Write a complete single-user store for every athlete, in place of an earlier export.
+
+    Each of the three tables, called ``names``, has a folder ``owner=<athlete>``. A large table is
+    several files that follow each other by name. Activities are in plan order, and an athlete's
+    ledger has the recorded ids that their activities and laps refer to.
+    """
+    complete = scratch_table(rebuild_activities(activities, laps))
+    referred = activities.select("id", "athlete").union(laps.select("activity", "athlete"))
+    recorded = referred.distinct().join(ledger.select("id").distinct(), "id", "left_semi")
+
+    def export(rows: DataFrame, order: Sequence[str], schema: StructType, name: str) -> None:
+        owned = rows.selectExpr("athlete AS owner", *schema.names)
+        _export(owned.orderBy("owner", *map(sort_key, order)), f"{root}/{name}", "owner")
 
     concurrently(
         activities.sparkSession,
-        lambda: export(counted.orderBy("athlete", *map(sort_key, PLAN_ORDER)), "activities"),
-        lambda: export(laps, "laps"),
-        lambda: export(ledger.select("id").distinct(), "ledger"),
+        partial(export, complete, PLAN_ORDER, schemas.ACTIVITIES, names[0]),
+        partial(export, derive_laps(laps), ["activity", "lap_index", "id"], schemas.LAPS, names[1]),
+        partial(export, recorded, ["id"], schemas.LEDGER, names[2]),
     )
 
 
+def _export(rows: DataFrame, path: str, *folder_by: str) -> None:
+    flags = {c: F.expr(f"initcap({c})") for c, kind in rows.dtypes if kind == "boolean"}
+    if not rows.isEmpty():
+        write_csv(rows.withColumns(flags).withColumnsRenamed(CSV_HEADERS), path, *folder_by)
+
+
 def read_export(spark: SparkSession, root: str, name: str, schema: StructType) -> DataFrame:
     """Read back one table of `export_store`, given the columns it was exported with."""
     headed = struct(**{CSV_HEADERS.get(field.name, field.name): field.dataType for field in schema})
     return read_csv(spark, f"{root}/{name}", headed).toDF(*schema.names)
+
+
+def read_athlete_exports(spark: SparkSession, root: str, names: Sequence[str] = KINDS) -> DataFrame:
+    """The activities of `export_by_athlete` as their owners find them.
+
+    Each has its ``row_no`` on disk, its number of ``laps`` and whether it is ``in_ledger``.
+    """
+    activities, laps, ledger = (
+        read_export(spark, root, name, struct(schema, owner=LONG))
+        for name, schema in zip(names, (schemas.ACTIVITIES, schemas.LAPS, schemas.LEDGER))
+    )
+    on_disk = {"file": F.input_file_name(), "line": F.monotonically_increasing_id()}
+    numbered = with_position(
+        activities.withColumns(on_disk), ["owner"], [*on_disk], "row_no", start=0
+    )
+    lap_counts = laps.groupBy("owner", F.expr("activity AS id")).agg(F.expr("count(*) AS laps"))
+    return (
+        numbered.join(lap_counts, ["owner", "id"], "left")
+        .join(ledger.withColumn("in_ledger", F.lit(True)), ["owner", "id"], "left")
+        .fillna({"laps": 0, "in_ledger": False})
+        .drop("owner", *on_disk)
+    )

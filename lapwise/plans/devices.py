@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapwise import schemas
-from lapwise.functions.times import device_start, service_start, wall_clock_seconds
+from lapwise.functions.numbers import total
+from lapwise.functions.times import (
+    device_start,
+    duration_seconds,
+    service_start,
+    wall_clock_seconds,
+)
 from lapwise.operators.columns import distinct_keys, spread_map
 from lapwise.operators.keys import lookup, unknown_to
 from lapwise.operators.ordering import with_running_sum
@@ -158,3 +164,28 @@ def unified_view(activities: DataFrame, listing: DataFrame, tolerance: int = 60)
     )
     unmatched = unknown_to(stored, from_device).withColumn("source", F.lit("service"))
     return from_device.unionByName(unmatched, allowMissingColumns=True)
+
+
+def monthly_totals(activities: DataFrame, listing: DataFrame) -> DataFrame:
+    """Sessions, km and seconds per athlete and month, from both sources, each session once.
+
+    Only the exports of entries that `unified_view` finds on the watch alone are parsed.
+    """
+    alone = unified_view(activities, listing).where("source = 'device' AND start IS NOT NULL")
+    exports = listing.selectExpr("activity_id AS device_id", "export_csv AS content")
+    files = alone.join(exports.dropDuplicates(["device_id"]), "device_id")
+    laps = parse_csv(files.select("athlete", "start", "content"), schemas.DEVICE_LAP)
+    stored = activities.withColumn("start", service_start()).where("start IS NOT NULL")
+    timed_laps = laps.withColumn("seconds", duration_seconds("duration"))
+    parts = (
+        stored.selectExpr(
+            "athlete", "start", "false AS watch", "1 AS sessions", "distance", "moving_time"
+        )
+        .union(alone.selectExpr("athlete", "start", "true", "1", "NULL", "NULL"))
+        .union(timed_laps.selectExpr("athlete", "start", "true", "0", "distance_km", "seconds"))
+    )
+    return parts.groupBy("athlete", F.expr("trunc(date(start), 'MONTH') AS month")).agg(
+        *map(total, ["sessions", "distance", "moving_time"]),
+        total("if(watch, sessions, 0)", "watch_sessions"),
+        total("if(watch, distance, 0)", "watch_distance"),
+    )

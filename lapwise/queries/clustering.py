@@ -6,7 +6,7 @@ from lapwise.clustering import dbscan, features, kmeans, neighbours
 from lapwise.clustering.features import METRICS
 from lapwise.clustering.points import distinct_points
 from lapwise.functions.numbers import kilometres
-from lapwise.plans import session_clusters
+from lapwise.plans import session_clusters, tuning
 from lapwise.plans.session_clusters import SessionKinds, session_vectors
 from lapwise.queries import sql
 from lapwise.queries.sync import backlog
@@ -129,6 +129,11 @@ def session_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
     return session_clusters.cluster_sessions(history(spark, data_dir), root)
 
 
+def tune_session_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each session's two clusters, with k and the radius read from the data's own curves."""
+    return tuning.tune_and_cluster(history(spark, data_dir), new_workspace(spark, "tuned"))
+
+
 def kth_neighbor_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each session lies from its tenth nearest session of the same athlete."""
     return neighbours.with_k_distance(_vectors(spark, data_dir), by="athlete")

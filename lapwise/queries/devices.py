@@ -58,3 +58,9 @@ SELECT * FROM matched
 UNION ALL
 SELECT id, NULL, athlete, 'service', start, NULL FROM {sql.STORED} ANTI JOIN matched USING (id)
 """
+
+
+def unified_training_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each athlete's monthly training, counting what only the watch recorded too."""
+    history = load(spark, data_dir, "stored_activities")
+    return devices.monthly_totals(history, load(spark, data_dir, "device_listing"))

@@ -132,3 +132,26 @@ _EMPTY_TEXT_AS_NULL = ", ".join(
     for field in csv_store.EXPORTED_ACTIVITIES
 )
 CSV_EXPORT_STORE_SQL = f"SELECT {_EMPTY_TEXT_AS_NULL} FROM {sql.STORED}"
+
+
+def export_athlete_stores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hand every athlete a CSV store of their own, and read the activities back in disk order."""
+    root = new_workspace(spark, "athlete-exports")
+    names = ("stored_activities", "stored_laps", "sync_ledger")
+    csv_store.export_by_athlete(*(load(spark, data_dir, name) for name in names), root)
+    return csv_store.read_athlete_exports(spark, root).select(
+        *("id", "athlete", "row_no", "name", "start_date_local", "distance", "prepa_id"),
+        *("week_no", "session_no", "total_weekly_volume", "laps", "in_ledger"),
+    )
+
+
+EXPORT_ATHLETE_STORES_SQL = f"""
+SELECT id, athlete,
+    row_number() OVER (PARTITION BY athlete ORDER BY prepa_id DESC NULLS LAST, week_no DESC,
+                       session_no, s.start_date_local NULLS LAST, id) - 1 AS row_no,
+    nullif(name, '') AS name, nullif(start_date_local, '') AS start_date_local,
+    distance, prepa_id, week_no, session_no, {sql.WEEK_TOTAL},
+    (SELECT count(*) FROM stored_laps l WHERE l.activity = s.id AND l.athlete = s.athlete) AS laps,
+    id IN (SELECT id FROM sync_ledger) AS in_ledger
+FROM {sql.STORED} s
+"""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lapwise.plans import sessions, zones
+from lapwise.plans import bests, sessions, zones
 from lapwise.queries import sql
 from lapwise.sources.dataset import history, load
 
@@ -155,3 +155,33 @@ SESSION_TYPE_ZONE_PROFILE_SQL = f"""
 SELECT athlete, type_seance, {_ZONE_DISTRIBUTION}
 WHERE type_seance IS NOT NULL GROUP BY athlete, type_seance
 """
+
+
+def personal_best_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs whose laps set a new best over 1, 5 or 10 km, and the time that each beat."""
+    return bests.personal_bests(history(spark, data_dir), load(spark, data_dir, "stored_laps"))
+
+
+PERSONAL_BEST_HISTORY_SQL = f"""
+WITH laps AS (
+    SELECT *, row_number() OVER (PARTITION BY activity ORDER BY lap_index NULLS LAST, id) AS n
+    FROM stored_laps
+), stretches AS (
+    SELECT a.activity, a.n AS first_lap, b.n AS last_lap,
+        sum(b.distance) OVER so_far AS metres, sum(b.moving_time) OVER so_far AS taken,
+        bool_and((b.distance > 0 AND b.moving_time > 0) IS TRUE) OVER so_far AS counts
+    FROM laps a JOIN laps b ON a.activity = b.activity AND a.n <= b.n
+    WINDOW so_far AS (PARTITION BY a.activity, a.n ORDER BY b.n)
+), reached AS (
+    SELECT activity, target_metres, arg_min(taken * target_metres / metres, last_lap) AS seconds
+    FROM stretches, unnest([1000, 5000, 10000]) AS targets(target_metres)
+    WHERE counts AND metres >= target_metres - 0.001 GROUP BY activity, target_metres, first_lap
+), efforts AS (
+    SELECT id, target_metres, athlete, start, min(seconds) AS seconds
+    FROM reached JOIN {sql.STORED} ON id = activity
+    WHERE type = 'Run' AND start IS NOT NULL GROUP BY ALL
+)
+SELECT *, min(seconds) OVER (PARTITION BY athlete, target_metres ORDER BY start, id
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS previous_best
+FROM efforts QUALIFY previous_best IS NULL OR previous_best - seconds > 0.000001
+"""

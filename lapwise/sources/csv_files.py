@@ -97,9 +97,12 @@ def parse_csv(
     return records.selectExpr(*keep, "row_no", *typed)
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Export ``rows`` as CSV with a header, in place of any earlier export at ``path``."""
-    writer = rows.write.format("csv").options(
+def write_csv(rows: DataFrame, path: str, *folder_by: str) -> None:
+    """Export ``rows`` as CSV with a header, in place of any earlier export at ``path``.
+
+    The columns ``folder_by`` name subfolders instead of being written into the files.
+    """
+    writer = rows.write.format("csv").partitionBy(*folder_by).options(
         **_FORMAT, **_KEEP_SPACES, maxRecordsPerFile=MAX_RECORDS_PER_FILE
     )
     VersionedFolder(rows.sparkSession, path).write(writer, REPLACE)

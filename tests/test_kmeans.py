@@ -7,6 +7,7 @@ from lapwise.clustering import kmeans, lloyd, lloyd_joins
 from lapwise.clustering.points import Limits, coordinates, distinct_points
 from lapwise.clustering.vectors import Vectors
 from lapwise.plans.session_clusters import SessionKinds, cluster_sessions, session_vectors
+from lapwise.plans.tuning import tune_and_cluster
 from lapwise.queries import clustering
 from lapwise.sources.dataset import history
 from lapwise.sources.tables import read_published
@@ -183,9 +184,28 @@ def test_whole_job_saves_labels_reports_and_a_usable_model(spark, filled_dir, tm
     assert tuples(relabelled, "id", "cluster") == tuples(result, "id", "cluster")
 
 
+def test_tuning_takes_both_parameters_at_the_knees(spark, data_dir, tmp_path):
+    rows = records(data_dir, "stored_activities")
+    result = tune_and_cluster(history(spark, data_dir), tmp_path)
+    costs, reaches = (
+        np.array(tuples(read_published(spark, tmp_path / name)))[:, 1]
+        for name in ("elbow", "k_distances")
+    )
+    elbow, bend = ((np.linspace(y[0], y[-1], len(y)) - y).argmax() for y in (costs, reaches))
+    assert set(tuples(result, "k", "radius")) == {(elbow + 1, reaches[bend] + 1e-6)}
+    assert len(costs) == 14 and {-1, 0} < set(column(result, rows, "cluster_dbscan"))
+    assert_converged(feature_matrix(rows)[0], column(result, rows, "cluster"), elbow + 1)
+
+
+def test_given_parameters_override_the_tuning(spark, odd_dir, tmp_path):
+    result = tune_and_cluster(history(spark, odd_dir), tmp_path, k=16, radius=999, min_points=1)
+    assert set(tuples(result, "k", "radius", "cluster_dbscan")) == {(16, 999, 0)}
+
+
 @pytest.mark.parametrize(
     "query",
     [
+        clustering.tune_session_clusters,
         clustering.session_clustering,
         clustering.kmeans_cluster_counts,
         clustering.kmeans_per_athlete,

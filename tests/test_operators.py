@@ -9,7 +9,12 @@ from pyspark.sql import functions as F
 
 from lapwise.operators.columns import distinct_keys, spread_map
 from lapwise.operators.keys import first_per_key, lookup, salted_lookup
-from lapwise.operators.ordering import Descending, with_position, with_running_sum
+from lapwise.operators.ordering import (
+    Descending,
+    with_earlier_minimum,
+    with_position,
+    with_running_sum,
+)
 from lapwise.operators.quartiles import exact_quartiles, value_counts
 from lapwise.schemas import LONG, struct
 from tests.support import assert_same_table, frame, plan_of, settings, tuples
@@ -37,6 +42,13 @@ def test_running_sums_equal_a_plain_window(spread_out, skewed):
     assert_same_table(actual.toArrow(), expected.toArrow())
 
 
+def test_earlier_minimum_equals_a_plain_window(spread_out, skewed):
+    earlier = "PARTITION BY key ORDER BY id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    expected = skewed.selectExpr("*", f"min(value) OVER ({earlier}) AS least")
+    actual = with_earlier_minimum(skewed, ["key"], ["id"], "value", "least")
+    assert_same_table(actual.toArrow(), expected.toArrow())
+
+
 @hypothesis_settings(
     max_examples=8, deadline=None, derandomize=True, suppress_health_check=HealthCheck
 )

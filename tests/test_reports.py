@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from lapwise import schemas
 from lapwise.functions.titles import lower_case, with_title_parts
-from lapwise.plans import audits, dashboard, training, volumes
+from lapwise.plans import audits, bests, dashboard, devices, landing, training, volumes
+from lapwise.plans.sessions import heartrate_outliers
 from lapwise.queries import catalog
 from lapwise.sources.dataset import history
 from lapwise.sources.tables import read_published
 from tests.brute_force import grouped, title_part
-from tests.support import frame, plan_of, records, tuples
+from tests.support import feed, frame, plan_of, records, tuples
 
 QUERIES = catalog()
 JANUARY = date(2024, 1, 1), date(2024, 1, 31)
@@ -72,6 +73,106 @@ def test_dashboard_saves_every_table(spark, tmp_path):
     assert saved("activities") == []
 
 
+def watch_entries(spark, *rows):
+    """Listed watch activities of the same athlete and day, from (time of day, export)."""
+    listed = [
+        {
+            "activity_id": n,
+            "athlete": 1,
+            "start_time_local": f"2024-01-15 {time}",
+            "export_csv": csv,
+        }
+        for n, (time, csv) in enumerate(rows, 10)
+    ]
+    return frame(spark, schemas.DEVICE_LISTING, listed * 2)
+
+
+def test_a_watch_entry_matches_within_sixty_seconds_and_ties_go_to_the_lowest_id(spark):
+    starts = ["2024-01-15T08:02:00Z", "2024-01-15T08:00:00Z", None]
+    stored = sessions(spark, *(("", 1, {"start_date_local": start}) for start in starts))
+    listing = watch_entries(spark, ("08:01:00", None), ("08:03:01", None), ("25:00:00", None))
+    assert tuples(
+        devices.unified_view(stored, listing), "id", "device_id", "source", "gap_seconds"
+    ) == [
+        (None, 11, "device", None),
+        (None, 12, "device", None),
+        (0, 10, "both", -60),
+        (1, None, "service", None),
+        (2, None, "service", None),
+    ]
+
+
+def test_monthly_totals_count_a_session_of_both_sources_once(spark):
+    stored = sessions(spark, ("", 10, {"moving_time": 3000}), ("", 99, {"start_date_local": ""}))
+    export = '\ufeffnote,duration,distance_km\r\n"a,\nb",100:05,1.5\r\nx,1:75,--\r\n,0:10,2\r\n'
+    listing = watch_entries(spark, ("08:01:00", export), ("08:01:01", export), ("09:00:00", None))
+    totals = devices.monthly_totals(stored, listing)
+    assert tuples(totals) == [(1, date(2024, 1, 1), 3, 13.5, 9015, 2, 3.5)]
+
+
+def test_a_best_needs_an_unbroken_stretch_and_a_faster_time(spark):
+    laps_by_run = [
+        [(600, 180), (600, 240), (400, 100)],
+        [(1000, 340)],
+        [(900, 90), (0, 5), (900, 90), (500, None), (999, 99)],
+        [(5e9, 1e9)],
+        [(1000, 1)],
+    ]
+    laps = [
+        {"id": 10 * run + n, "activity": run, "distance": metres, "moving_time": time and int(time)}
+        for run, own in enumerate(laps_by_run)
+        for n, (metres, time) in enumerate(own)
+    ]
+    runs = sessions(spark, *(("", 1, {"type": kind}) for kind in [*["Run"] * 4, "Ride"]))
+    found = bests.personal_bests(runs, frame(spark, schemas.LAP_FIELDS, laps), [1000])
+    assert tuples(found, "id", "seconds", "previous_best") == [(0, 340, None), (3, 200, 340)]
+
+
+def test_an_outlier_lies_beyond_the_fence_by_more_than_rounding(spark):
+    rates = [99.999, 100 - 5e-10, 130, 130, 140, 150, 150, 180, 180.001]
+    stored = sessions(spark, *((" -  -  - Footing", 1, {"average_heartrate": r}) for r in rates))
+    outliers = tuples(heartrate_outliers(stored), "average_heartrate", "q1", "q3", "side")
+    assert outliers == [(99.999, 130, 150, "low"), (180.001, 130, 150, "high")]
+
+
+def test_plan_reports_over_a_skipped_and_an_unnumbered_week(spark):
+    weeks = [("S1/9", None), ("S2/9", 4), ("S2/9", 6), ("S3/9", 15), ("S5/9", 5), ("race", 42)]
+    stored = sessions(spark, *((f"{week} - 1/3 - A", km) for week, km in weeks))
+    day = date(2024, 1, 15)
+    assert tuples(training.plan_overview(stored)) == [(1, "A", day, day, 6, 4, 72, 15)]
+    assert tuples(training.volume_change(stored).drop("athlete", "prepa_name")) == [
+        (1, 0, None, None, 0),
+        (2, 10, 0, None, 10),
+        (3, 15, 10, 1.5, 25),
+        (5, 5, None, None, 30),
+    ]
+
+
+def test_only_the_latest_copy_counts_as_an_edit(spark):
+    stored = sessions(spark, ("a", 5), ("b", 5), (None, None), ("d", 5))
+    fed = [(0, "x", 1), (0, "a", 5000.0005), (1, "B", 5000.002), (2, None, None), (3, "d", None)]
+    copies = feed(spark, schemas.ACTIVITY_FEED, [dict(id=n, name=t, distance=m) for n, t, m in fed])
+    edits = tuples(audits.source_edits(stored, copies), "id", "name_changed", "distance_changed")
+    assert edits == [(1, True, True), (3, False, True)]
+
+
+def test_an_activity_awaits_laps_until_a_good_reply_even_an_empty_one(spark):
+    body = '[{"id": 1}, {"id": 2}, {"id": 3}, {"id": 4}, {}]'
+    pages = [
+        dict(page_id=n, athlete=9, status=s, body=body) for n, s in [(5, 500), (6, 200), (7, 200)]
+    ]
+    asked = [(1, 200, "[]"), (1, 429, ""), (2, 200, "["), (2, 503, "[]")]
+    payloads = [
+        dict(payload_id=n, activity_id=a, status=s, body=b) for n, (a, s, b) in enumerate(asked)
+    ]
+    waiting = landing.awaiting_laps(
+        frame(spark, schemas.ACTIVITY_PAGES, pages),
+        frame(spark, schemas.LAP_PAYLOADS, payloads),
+        frame(spark, schemas.LEDGER, [{"id": 4}]),
+    )
+    assert tuples(waiting) == [(2, 9, 6, 2, 503), (3, 9, 6, 0, None)]
+
+
 def test_alerts_name_each_notable_week(spark):
     activities = sessions(
         spark,
