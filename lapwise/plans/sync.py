@@ -19,7 +19,7 @@ from lapwise.plans.activities import derive_activities, first_arrivals, rebuild_
 from lapwise.plans.inbox import Inbox, LandedFiles
 from lapwise.plans.plan_ids import PER_NAME, with_plan_ids
 from lapwise.plans.volumes import refresh_weekly_columns
-from lapwise.plans.zones import derive_laps, with_zone_profile
+from lapwise.plans.zones import derive_laps, with_zone_profile, zone_profiles
 from lapwise.runtime import concurrently, materialize, scratch_table
 from lapwise.schemas import PLAN_WEEK
 from lapwise.sources.replies import PAGES, PAYLOADS
@@ -104,8 +104,7 @@ def sync(
     result = SyncResult(added, batch_laps.drop("is_new"))
 
     if n_stored:
-        stored = batch.where("NOT is_new").selectExpr("id AS activity")
-        refresh_zones(store, lookup(batch_laps.where("is_new"), stored, ["activity"], "left_semi"))
+        refresh_zones(store, _uncounted_laps(store, batch.where("NOT is_new"), batch_laps))
     if n_added:
         _save_activities(store, bare, batch_laps)
     if stop_after == "activities":
@@ -182,6 +181,21 @@ def _laps_of(batch: DataFrame, laps_of: LapSource, store: Store) -> DataFrame:
     return scratch_table(_mark_new(own, store.laps.around(own)))
 
 
+def _uncounted_laps(store: Store, stored: DataFrame, batch_laps: DataFrame) -> DataFrame:
+    """The new laps of ``stored`` activities, unless a stopped run has counted them already."""
+    zones = f"array({', '.join(schemas.ZONE_COLUMNS + schemas.ZONE_SHARE_COLUMNS)})"
+    saved = store.activities.read(stored.select("id")).selectExpr(
+        "id AS activity", f"{zones} AS saved"
+    )
+    alike = f"zip_with(saved, {zones}, (a, b) -> a <=> b OR abs(a - b) < 1e-6)"
+    stale = (
+        zone_profiles(batch_laps)
+        .join(saved, "activity")
+        .where(f"exists({alike}, same -> same IS NOT TRUE)")
+    )
+    return lookup(batch_laps.where("is_new"), stale.select("activity"), ["activity"], "left_semi")
+
+
 def _save_activities(store: Store, bare: DataFrame, laps: DataFrame) -> None:
     """Write the added activities and the stored ones of their weeks, whose weekly columns change.
 

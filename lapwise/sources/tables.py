@@ -95,7 +95,8 @@ class Table:
     def upsert(self, rows: DataFrame, batch: int | None = None) -> None:
         """Update or insert one row per key. A stream ``batch`` that was saved before is skipped."""
         self._write(rows, UPSERT, batch)
-        if sum(version.mode == UPSERT for version in self._parts()) >= MAX_PENDING_UPSERTS:
+        recent = takewhile(lambda version: version.mode != MERGE, reversed(self.folder.live()))
+        if sum(version.mode == UPSERT for version in recent) >= MAX_PENDING_UPSERTS:
             self._fold_upserts()
 
     def compact(self) -> None:
