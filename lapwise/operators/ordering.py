@@ -15,7 +15,8 @@ from lapwise.functions.numbers import total
 from lapwise.operators.keys import lookup
 from lapwise.runtime import scratch_table, shuffle_partitions
 
-SLICE_ROWS = 4096
+SLICE_ROWS = 32_768
+_MERGE_SMALL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.enabled"
 _SLICES_PER_TASK = 4
 _SAMPLES_PER_SLICE = 32
 
@@ -27,13 +28,15 @@ class Descending(str):
 class Slices:
     """Bounds that cut ``rows``, taken in ``order``, into ranges of about equal size.
 
-    There are a few per shuffle partition, or fewer where they would fall below ``slice_rows``.
+    There are a few per shuffle partition. A session that merges small partitions gets fewer where
+    they would fall below ``slice_rows``.
     """
 
     def __init__(self, rows: DataFrame, order: Sequence[str], slice_rows: int = SLICE_ROWS):
-        keys = rows.select(*order)
+        spark, keys = rows.sparkSession, rows.select(*order)
         size = keys.count()
-        wanted = min(size // slice_rows, _SLICES_PER_TASK * shuffle_partitions(rows.sparkSession))
+        most = size // slice_rows if spark.conf.get(_MERGE_SMALL_PARTITIONS) == "true" else size
+        wanted = min(most, _SLICES_PER_TASK * shuffle_partitions(spark))
         picked = []
         if wanted > 1:
             expected = min(size, wanted * _SAMPLES_PER_SLICE)
@@ -87,6 +90,7 @@ def with_running_sum(
     value: str,
     running: str,
     overall: str | None = None,
+    slice_rows: int = SLICE_ROWS,
 ) -> DataFrame:
     """Add the sum of the SQL expression ``value`` up to each row and, if named, over its group.
 
@@ -94,7 +98,7 @@ def with_running_sum(
     An empty ``group`` means the whole table.
     """
     saved = scratch_table(rows.selectExpr("*", f"coalesce({value}, 0) AS _value"))
-    slices = Slices(saved, [*group, *order])
+    slices = Slices(saved, [*group, *order], slice_rows)
     sliced = saved.withColumn("_slice", slices.number())
     in_slice = [*group, "_slice"]
     sums = {running: F.expr(f"sum(_value) {_over(in_slice, order, 'CURRENT ROW')}")}
