@@ -16,6 +16,7 @@ from lapwise.operators.ordering import with_position, with_running_sum
 _SPACE = r"[\x20\x09-\x0D]"
 _NOT_SPACE = r"[^\x20\x09-\x0D]"
 _PLAN_COLUMNS = ("size", "source_size", "target", "taken")
+_SLICE_DOCS = 2048
 BROADCAST_BYTES = 8 << 20
 
 
@@ -91,7 +92,9 @@ def _planned(
         F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw"),
         word_count("text").alias("size"),
     )
-    summed = with_running_sum(sized, ["source"], ["draw"], "size", running="through")
+    summed = with_running_sum(
+        sized, ["source"], ["draw"], "size", "through", slice_rows=_SLICE_DOCS
+    )
     weighed = weights.groupBy("source").agg(F.max("weight").alias("weight"))
     totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     sources = stage(lookup(totals, weighed, ["source"]))
