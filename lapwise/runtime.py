@@ -1,10 +1,10 @@
 """The Spark session, its shared scratch storage, and running independent actions side by side."""
 
 import os
+import threading
 import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextvars import ContextVar, copy_context
 from functools import partial
 from typing import Any
 
@@ -18,7 +18,6 @@ SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 LOCAL_SCRATCH = "LAPWISE_LOCAL_SCRATCH"
 
 _RUN = uuid.uuid4().hex
-_SCOPE: ContextVar["ScratchScope | None"] = ContextVar("scratch_scope", default=None)
 
 _SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -34,6 +33,18 @@ _SETTINGS = {
 }
 
 
+class _ThreadState(threading.local):
+    """The innermost `ScratchScope` of a thread. Code that travels to a task finds none there."""
+
+    scope = None
+
+    def __reduce__(self):
+        return type(self), ()
+
+
+_THREAD = _ThreadState()
+
+
 def build_session(master: str | None = None, settings: dict | None = None) -> SparkSession:
     """A session with the recommended settings. The jobs also run on any other session."""
     builder = SparkSession.builder.appName("lapwise").config(map=_SETTINGS | (settings or {}))
@@ -86,7 +97,7 @@ def scratch_table(
     files = FileSystem(spark, root)
     files.delete_on_exit(root)
     table = (reader or spark).read.schema(rows.schema).parquet(path)
-    if scope := _SCOPE.get():
+    if scope := _THREAD.scope:
         scope.removals[table] = partial(files.delete, path)
     return table
 
@@ -96,14 +107,14 @@ class ScratchScope:
 
     def __init__(self):
         self.removals: dict[DataFrame, Callable[[], None]] = {}
-        self._outer = _SCOPE.get()
+        self._outer = _THREAD.scope
 
     def __enter__(self) -> "ScratchScope":
-        _SCOPE.set(self)
+        _THREAD.scope = self
         return self
 
     def __exit__(self, *_) -> None:
-        _SCOPE.set(self._outer)
+        _THREAD.scope = self._outer
         self.discard(*self.removals)
 
     def keep(self, table: DataFrame) -> DataFrame:
@@ -135,9 +146,7 @@ def _is_local(spark: SparkSession) -> bool:
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     """Run independent Spark actions at the same time and return their results in order."""
-    with ThreadPoolExecutor(len(actions)) as pool:
-        futures = [
-            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
-            for action in actions
-        ]
+    inherit_scope = partial(setattr, _THREAD, "scope", _THREAD.scope)
+    with ThreadPoolExecutor(len(actions), initializer=inherit_scope) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
