@@ -21,6 +21,8 @@ from lapwise.runtime import ScratchScope, shuffle_partitions
 _PADDING = r"' \t\r'"
 _SAMPLED_LINES_PER_TASK = 50
 _SAMPLED_WHEN_FREQUENT = 20
+# At 4 KiB each, these are 64 MiB and stand for half a billion lines.
+_BROADCAST_BITMAPS = 1 << 14
 
 
 @dataclass(frozen=True)
@@ -103,7 +105,7 @@ def _rebuilt(rows: DataFrame) -> DataFrame:
 def _near_copies(lines: DataFrame, rules: LineRules) -> DataFrame:
     """The ``node`` of each line that is within the allowed edits of an earlier one."""
     eligible = lines.where(f"length(line) >= {rules.min_chars}")
-    suspects = eligible.join(stage(_sharing_a_bucket(eligible, rules)), "node", "left_semi")
+    suspects = _with_node_among(eligible, _sharing_a_bucket(eligible, rules))
     suspects = stage(suspects.withColumn("parities", F.expr(pair_parities("line"))))
     members = _bucket_members(suspects, rules)
     repeats = f"""if(
@@ -118,6 +120,19 @@ def _near_copies(lines: DataFrame, rules: LineRules) -> DataFrame:
     return found
 
 
+def _with_node_among(lines: DataFrame, nodes: DataFrame) -> DataFrame:
+    """A semi join by one bit per line, which leaves the texts in place while the bits are few."""
+    page = F.expr("bitmap_bucket_number(node)")
+    marked = F.expr("bitmap_construct_agg(bitmap_bit_position(node)) AS bits")
+    bitmaps = stage(nodes.groupBy(page.alias("page")).agg(marked))
+    if bitmaps.count() <= _BROADCAST_BITMAPS:
+        bitmaps = F.broadcast(bitmaps)
+    own_byte = "int(conv(hex(substring(bits, int(bit div 8) + 1, 1)), 16, 10))"
+    placed = lines.withColumns({"page": page, "bit": F.expr("bitmap_bit_position(node)")})
+    chosen = placed.join(bitmaps, "page").where(f"getbit({own_byte}, int(bit % 8)) = 1")
+    return chosen.select(lines.columns)
+
+
 def _uncut(lines: DataFrame) -> DataFrame:
     no_cuts = "CAST(array() AS array<struct<start: int, width: int>>)"
     return lines.selectExpr("node", "line", "0L AS bucket", "true AS indexed", f"{no_cuts} AS cuts")
@@ -169,7 +184,7 @@ def _sharing_a_bucket(lines: DataFrame, rules: LineRules) -> DataFrame:
         "node", "frequent", "if(frequent, node, bucket) AS bucket"
     )
     met = spread.join(index, "bucket", "left").where("frequent OR node != lowest OR node != highest")
-    return met.selectExpr("explode(array(node, coalesce(lowest, node))) AS node").distinct()
+    return met.selectExpr("explode(array(node, coalesce(lowest, node))) AS node")
 
 
 def _is_frequent(lines: DataFrame, rules: LineRules) -> Column:
