@@ -8,6 +8,7 @@ with only those substrings that its length leaves possible (Li, Deng, Wang and F
 
 from dataclasses import dataclass
 from functools import reduce
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -135,34 +136,36 @@ def _with_node_among(lines: DataFrame, nodes: DataFrame) -> DataFrame:
 
 def _uncut(lines: DataFrame) -> DataFrame:
     no_cuts = "CAST(array() AS array<struct<start: int, width: int>>)"
-    return lines.selectExpr("node", "line", "0L AS bucket", "true AS indexed", f"{no_cuts} AS cuts")
+    return lines.selectExpr(
+        "node", "make_valid_utf8(line) AS rest", "0L AS bucket", "true AS indexed", f"{no_cuts} cuts"
+    )
 
 
-def _probes(members: DataFrame, max_edits: int) -> DataFrame:
-    """The buckets of what is left of each line after its ``cuts``.
+def _probes(members: DataFrame, max_edits: int, only_segments: bool = False) -> DataFrame:
+    """The buckets of each line's ``rest``, which is what its ``cuts`` have left of it.
 
     A line looks for lines that are as long or up to ``max_edits`` shorter. Segment ``n`` can be the
     first unchanged one only if it moved by at most ``n``, with edits to spare for the difference in
-    length after it. The probes that are a line's own segments are ``indexed``.
+    length after it. The probes that are a line's own segments are ``indexed``. They are cut from
+    UTF-32, where a code point is found without reading those before it.
     """
     parts, probes = max_edits + 1, []
-    for shorter in range(parts):
-        span = f"(chars - {shorter})"
-        for segment in range(parts):
-            start = f"int({span} * {segment}L div {parts})"
-            width = f"int({span} * {segment + 1}L div {parts}) - {start}"
-            spare = max_edits - segment
-            for shift in range(max(-segment, shorter - spare), min(segment, shorter + spare) + 1):
-                piece = f"substring(rest, {start} + {shift + 1}, {width})"
+    for shorter, segment in product(range(parts), repeat=2):
+        span, spare = f"(chars - {shorter})", max_edits - segment
+        offset = f"int({span} * {segment}L div {parts})"
+        width = f"(int({span} * {segment + 1}L div {parts}) - {offset})"
+        for shift in range(max(-segment, shorter - spare), min(segment, shorter + spare) + 1):
+            is_segment = shorter == shift == 0
+            piece = f"substring(rest, 4 * ({offset} + {shift}) + 1, 4 * {width})"
+            if is_segment or not only_segments:
                 probes.append(
                     f"""struct(xxhash64(bucket, {span}, {segment}, {piece}) AS bucket,
-                        indexed AND {shorter == shift == 0} AS indexed,
-                        {start} + {shift + 1} AS start, {width} AS width)"""
+                        indexed AND {is_segment} AS indexed,
+                        {offset} + {shift + 1} AS start, {width} AS width)"""
                 )
-    rest = "reduce(cuts, line, (rest, cut) -> overlay(rest, '', cut.start, cut.width))"
     return (
-        members.withColumn("rest", F.expr(f"if(size(cuts) = 0, line, {rest})"))
-        .withColumn("chars", F.length("rest"))
+        members.withColumn("rest", F.encode("rest", "UTF-32"))
+        .withColumn("chars", F.expr("octet_length(rest) div 4"))
         .selectExpr("node", "cuts", f"inline(array({', '.join(probes)}))")
         .selectExpr("node", "bucket", "indexed", "array_append(cuts, struct(start, width)) AS cuts")
     )
@@ -176,14 +179,16 @@ def _sharing_a_bucket(lines: DataFrame, rules: LineRules) -> DataFrame:
     """
     probes = _probes(_uncut(lines), rules.max_edits)
     index = (
-        probes.where("indexed")
+        _probes(_uncut(lines), rules.max_edits, only_segments=True)
         .groupBy("bucket")
         .agg(F.min("node").alias("lowest"), F.max("node").alias("highest"))
     )
     spread = probes.withColumn("frequent", _is_frequent(lines, rules)).selectExpr(
         "node", "frequent", "if(frequent, node, bucket) AS bucket"
     )
-    met = spread.join(index, "bucket", "left").where("frequent OR node != lowest OR node != highest")
+    met = spread.join(index, "bucket", "left").where(
+        "frequent OR node != lowest OR node != highest"
+    )
     return met.selectExpr("explode(array(node, coalesce(lowest, node))) AS node")
 
 
@@ -201,6 +206,7 @@ def _bucket_members(suspects: DataFrame, rules: LineRules) -> DataFrame:
     Two lines that are close around a shared segment are still close without it. So a crowded
     bucket, such as that of a template's fixed part, is replaced by the buckets of its lines' rests.
     """
+    rest = "reduce(cuts, line, (rest, cut) -> overlay(rest, '', cut.start, cut.width))"
     levels, crowded = [], _uncut(suspects)
     for recuts_left in range(rules.max_recuts, -1, -1):
         probes = _probes(crowded, rules.max_edits)
@@ -216,7 +222,7 @@ def _bucket_members(suspects: DataFrame, rules: LineRules) -> DataFrame:
         )
         members = stage(salted_lookup(probes, sizes, ["bucket"], "node").join(suspects, "node"))
         levels.append(members.where("NOT crowded"))
-        crowded = members.where("crowded")
+        crowded = members.where("crowded").withColumn("rest", F.expr(rest))
         if crowded.isEmpty():
             break
     return reduce(DataFrame.union, levels).drop("cuts", "shared", "crowded")
