@@ -4,23 +4,24 @@ Items are grouped into a few window sizes, each a little below their own length,
 of an item is fingerprinted. Documents are fingerprinted at the same sizes every few words, so a
 verbatim copy always has a window that equals one of its item's, and an edited copy one that is
 close. All fingerprints within the Hamming radius are found, and each candidate is verified by exact
-weighted-shingle similarity. The corpus is only scanned, never shuffled.
+weighted-shingle similarity. The index goes to the documents, which stay where they are.
 """
 
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from lapwise.llm.arrays import owners, ranges
 from lapwise.llm.simhash import HammingIndex, running_votes, window_fingerprints
 from lapwise.llm.tables import stage, unwrap
 from lapwise.llm.text import Words, map_texts, shingles, text_or_empty
-from lapwise.runtime import ScratchScope
+from lapwise.operators.keys import lookup
 
 _STRIDE = 4
 _NARROWEST_STRIDED = 8
@@ -61,25 +62,15 @@ def with_leaks(
     and columns named like the three are replaced. Null and empty items match nothing; an item with
     a null id is reported as null, and a repeated one once. Either table may be empty.
     """
-    rows = docs.selectExpr(
-        "struct(*) AS row", "CAST(array() AS array<bigint>) AS item_ids", "0d AS similarity"
+    blocks = _item_blocks(benchmark, search.block_chars)
+    finders = (map_texts(_ItemIndex(items, search).find, _FOUND, "row.text") for items in blocks)
+    found = next(finders)
+    rows = _with_saved_finds(docs.selectExpr("struct(*) AS row"), finders)
+    rows = rows.withColumn("found", found).selectExpr(
+        "row",
+        "array_sort(array_union(nvl(item_ids, array()), found.item_ids)) AS item_ids",
+        "greatest(similarity, found.similarity) AS similarity",
     )
-    with ScratchScope() as scratch:
-        saved = []
-        for n, items in enumerate(_item_blocks(benchmark, search.block_chars)):
-            if n:
-                # Saving between passes keeps one block's index in a task's memory at a time.
-                rows = stage(rows)
-                scratch.discard(*saved)
-                saved = [rows]
-            found = map_texts(_ItemIndex(items, search).find, _FOUND, "row.text")
-            rows = rows.withColumn("found", found).selectExpr(
-                "row",
-                "array_sort(array_union(item_ids, found.item_ids)) AS item_ids",
-                "greatest(similarity, found.similarity) AS similarity",
-            )
-        for table in saved:
-            scratch.keep(table)
     marked = rows.withColumn("contaminated", F.size("item_ids") > 0)
     return unwrap(marked, "contaminated", "item_ids", "similarity")
 
@@ -92,7 +83,26 @@ def drop_contaminated(
     return marked.where("NOT contaminated").select("doc.*")
 
 
+def _with_saved_finds(rows: DataFrame, finders: Iterator[Column]) -> DataFrame:
+    """Scan for each further block and save only its finds, so a task holds one index at a time."""
+    keyed = rows.withColumn("digest", F.md5("row.text"))
+    scans = (keyed.select("digest", found.alias("found")) for found in finders)
+    saved = [stage(scan.where("size(found.item_ids) > 0")) for scan in scans]
+    if not saved:
+        return rows.selectExpr("*", "NULL AS item_ids", "NULL AS similarity")
+    finds = (
+        reduce(DataFrame.union, saved)
+        .groupBy("digest")
+        .agg(
+            F.expr("flatten(collect_set(found.item_ids)) AS item_ids"),
+            F.expr("max(found.similarity) AS similarity"),
+        )
+    )
+    return lookup(keyed, finds, ["digest"])
+
+
 def _item_blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list[Row]]:
+    """The items in blocks of bounded size; an empty benchmark is one empty block."""
     items = benchmark.select(F.col("item_id").cast("bigint"), text_or_empty("text").alias("text"))
     block, size = [], 0
     for item in items.where("text != ''").toLocalIterator():
@@ -101,8 +111,7 @@ def _item_blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list[Row]]:
             block, size = [], 0
         block.append(item)
         size += len(item.text)
-    if block:
-        yield block
+    yield block
 
 
 def _window_for(n_words: int) -> tuple[int, int]:
@@ -125,7 +134,7 @@ class _ItemIndex:
     def __init__(self, items: list[Row], search: LeakSearch):
         self._search = search
         self._ids = [item.item_id for item in items]
-        texts = pa.array([item.text for item in items])
+        texts = pa.array([item.text for item in items], pa.string())
         self._hashes, self._weights, self._bounds = _weighed(texts)
         sized = defaultdict(list)
         for item, n_words in enumerate(np.diff(self._bounds).tolist()):

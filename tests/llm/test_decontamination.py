@@ -38,7 +38,7 @@ def test_items_of_any_length_are_found_at_any_offset(spark, block_chars):
     marked = with_leaks(documents(spark, rows), table(spark, ITEMS, items), search)
     expected = sorted((n, [n] if n else [], float(n > 0)) for n, _ in rows)
     assert tuples(marked, "doc_id", "item_ids", "similarity") == expected
-    assert "Exchange" not in plan_of(marked)
+    assert ("Exchange" in plan_of(marked)) == (block_chars == 8000)
 
 
 def test_most_lightly_edited_items_are_found(spark):
