@@ -37,6 +37,7 @@ _TOKEN = re.compile(
     |<[^>]*+>?""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
+_ENDLESS_NUMBER = re.compile(r"&#[0-9]{100,};?")
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*=\s*("[^"]*+"|'[^']*+'|\S*))?""")
 
 
@@ -45,14 +46,15 @@ class Block(NamedTuple):
 
     ``path`` names its innermost elements and ``container`` numbers the one that holds it.
     ``section`` is 2 within an article element, else 1 within the main element, else 0.
-    ``furniture`` says that the markup calls it a menu, footer, advert, comment or the like.
+    ``furniture`` numbers the innermost element around it that the markup calls a menu, footer,
+    advert, comment or the like, and is 0 if there is none.
     """
 
     text: str
     path: str
     container: int
     section: int
-    furniture: bool
+    furniture: int
     link_share: float
 
 
@@ -62,7 +64,7 @@ class _Element(NamedTuple):
     path: str = ""
     container: int = 0
     section: int = 0
-    furniture: bool = False
+    furniture: int = 0
     in_heading_group: bool = False
     in_link: bool = False
 
@@ -76,7 +78,20 @@ def text_blocks(html: str) -> list[Block]:
         elif name:
             reader.read_tag(name.lower(), attributes, bool(end))
     reader.end_block()
-    return reader.blocks
+    return _without_page_wrapper(reader.blocks, reader.wrappers)
+
+
+def _without_page_wrapper(blocks: list[Block], wrappers: set[int]) -> list[Block]:
+    """Where all would be furniture, a piece that holds other pieces and most of the text is not.
+
+    That is a form around the whole page, or a layout that is named after its sidebar.
+    """
+    sizes = Counter()
+    for block in blocks:
+        sizes[block.furniture] += len(block.text)
+    half = sizes.total() / 2
+    page = {own for own in wrappers if not sizes[0] and sizes[own] > half}
+    return [block._replace(furniture=0) if block.furniture in page else block for block in blocks]
 
 
 class _Reader:
@@ -84,13 +99,14 @@ class _Reader:
 
     def __init__(self):
         self.blocks: list[Block] = []
+        self.wrappers: set[int] = set()
         self._open, self._counts = [_Element()], Counter()
-        self._pieces, self._link_chars, self._containers = [], 0, 0
+        self._pieces, self._link_chars, self._started = [], 0, 0
 
     def read_text(self, text: str) -> None:
         element = self._open[-1]
         if element.furniture == self._open[element.block_depth].furniture:
-            self._pieces.append(unescape(text))
+            self._pieces.append(unescape(_ENDLESS_NUMBER.sub("\ufffd", text)))
             self._link_chars += len(text) if element.in_link else 0
 
     def read_tag(self, name: str, attributes: str, is_end: bool) -> None:
@@ -123,18 +139,23 @@ class _Reader:
         parent = self._open[-1]
         cues = {name} & _FURNITURE | (_cues(attributes) if attributes else set())
         # An article's own header holds its title, and a page is never furniture as a whole.
-        heads_article = cues == {"header"} and parent.section == _SECTION_RANKS["article"]
-        is_page = name in ("html", "body", "main")
-        self._containers += name in _CONTAINERS
+        heads_article = cues == {"header"} and parent.section > 0
+        self._started += 1
+        furniture = parent.furniture
+        if name in ("html", "body", "main"):
+            furniture = 0
+        elif cues and not heads_article:
+            self.wrappers.add(furniture)
+            furniture = self._started
         self._counts[name] += 1
         self._open.append(
             _Element(
                 name,
                 block_depth,
                 f"{self._open[parent.block_depth].name}/{name}",
-                self._containers if name in _CONTAINERS else parent.container,
+                self._started if name in _CONTAINERS else parent.container,
                 max(parent.section, _SECTION_RANKS.get(name, 0)),
-                not is_page and (parent.furniture or (bool(cues) and not heads_article)),
+                furniture,
                 parent.in_heading_group or heads_article,
                 parent.in_link or name == "a",
             )

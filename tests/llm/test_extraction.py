@@ -41,9 +41,12 @@ def test_suffix_array_equals_sorting_the_suffixes(tokens, depth):
         ("<nav><p>no</nav><div class='top-ad'><b>no</div><div class=add>yes", ["yes"]),
         ("<p>a <button>no</button><span hidden>no</span>b<form>no</form>", ["a b"]),
         ("<body class=nav><article><header><h1>yes</h1>no</header><div id=comments>no", ["yes"]),
+        ("<nav>no</nav><form><p>the whole page<aside>no</aside></form>", ["the whole page"]),
+        ("<nav>nothing but a menu</nav><article></article><footer>no</footer>", []),
+        (f"&#{'9' * 9000};&#xD800;", ["\ufffd\ufffd"]),
         ("<div>" * 50_000 + "deep" + "</span>" * 50_000, ["deep"]),
     ],
-    ids=range(7),
+    ids=range(10),
 )
 def test_blocks_of_sloppy_markup(html, expected):
     assert [block.text for block in text_blocks(html) if not block.furniture] == expected
