@@ -7,7 +7,7 @@ Pivots are rows like any others, so nothing is collected or broadcast.
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 
 import numpy as np
@@ -47,19 +47,23 @@ class Cells:
     members: DataFrame
     levels: list[DataFrame]
     limits: Limits
+    leaf_points: int
 
     @classmethod
-    def build(cls, points: DataFrame, limits: Limits) -> "Cells":
-        """Split every group at least once, and on until no cell exceeds the limit."""
+    def build(
+        cls, points: DataFrame, limits: Limits, leaf_points: int | None = None, min_leaves: int = 2
+    ) -> "Cells":
+        """Split every group at least once, and on until no cell exceeds ``leaf_points``."""
+        leaf_points = leaf_points or limits.task_points
         unsplit = points.selectExpr(*POINT_COLUMNS, "string(group) AS cell")
         sizes = _count_by_cell(unsplit).withColumn("stalled", F.lit(False))
         leaves, levels = [], []
         while True:
-            placed, level = _split(unsplit, sizes, limits, seed=len(levels))
+            placed, level = _split(unsplit, sizes, limits, leaf_points, min_leaves, len(levels))
             levels.append(level)
             sizes = level.where("NOT is_leaf").selectExpr("child AS cell", "size", "stalled")
             if sizes.isEmpty():
-                return cls(reduce(DataFrame.union, leaves, placed), levels, limits)
+                return cls(reduce(DataFrame.union, leaves, placed), levels, limits, leaf_points)
             leaves.append(lookup(placed, sizes, ["cell"], "left_anti"))
             unsplit = lookup(placed, sizes, ["cell"], "left_semi")
 
@@ -88,7 +92,8 @@ class Cells:
             moved = scratch_table(moved.where("cell != home") if "home" in moved.columns else moved)
             arrived.append(moved.where("is_leaf").drop("is_leaf", "home"))
             travelling = moved.where("NOT is_leaf").drop("is_leaf")
-        return _meet(reduce(DataFrame.union, arrived), residents, compare, schema, self.limits)
+        by_leaf = replace(self.limits, task_points=self.leaf_points)
+        return _meet(reduce(DataFrame.union, arrived), residents, compare, schema, by_leaf)
 
 
 def _count_by_cell(points: DataFrame) -> DataFrame:
@@ -96,10 +101,15 @@ def _count_by_cell(points: DataFrame) -> DataFrame:
 
 
 def _split(
-    points: DataFrame, sizes: DataFrame, limits: Limits, seed: int
+    points: DataFrame,
+    sizes: DataFrame,
+    limits: Limits,
+    leaf_points: int,
+    min_leaves: int,
+    seed: int,
 ) -> tuple[DataFrame, DataFrame]:
     """One level: the points in their new cells, and the pivot rows that lead to those."""
-    pivots = _choose_pivots(points, sizes, limits, seed)
+    pivots = _choose_pivots(points, sizes, leaf_points, min_leaves, seed)
     with_lots = points.withColumn("lot", F.expr("xxhash64(cell, point)"))
     schema = f"{POINT_SCHEMA}, cell string, offset double"
     placed = scratch_table(_meet(with_lots, pivots, _place, schema, limits, sizes))
@@ -107,7 +117,7 @@ def _split(
         F.expr("count(*) AS size"), F.expr("max(offset) AS radius")
     )
     verdicts = {
-        "is_leaf": F.expr(f"size <= {limits.task_points}"),
+        "is_leaf": F.expr(f"size <= {leaf_points}"),
         "stalled": F.expr(f"size > {STALLED_SHARE} * parent_size"),
     }
     level = pivots.withColumnRenamed("size", "parent_size").join(children, "child")
@@ -126,9 +136,11 @@ def _meet(
     return meet(visitors, hosts, "cell", sizes, function, schema, limits)
 
 
-def _choose_pivots(points: DataFrame, sizes: DataFrame, limits: Limits, seed: int) -> DataFrame:
+def _choose_pivots(
+    points: DataFrame, sizes: DataFrame, leaf_points: int, min_leaves: int, seed: int
+) -> DataFrame:
     """Spread the leaves that a cell needs evenly over as few levels as `MAX_PIVOTS` allows."""
-    leaves = f"greatest(size / {limits.task_points * LEAF_FILL}d, 2)"
+    leaves = f"greatest(size / {leaf_points * LEAF_FILL}d, {min_leaves})"
     wanted = f"int(ceil(pow({leaves}, 1 / ceil(log({MAX_PIVOTS}, {leaves}))))) AS wanted"
     sample = lookup(points, sizes.selectExpr("*", wanted), ["cell"], "inner").where(
         f"{uniform(seed)} * size <= wanted * {SAMPLE_PER_PIVOT}"

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from lapwise.clustering.cells import Cells
+from lapwise.clustering.cells import PIVOT_PASSES, SLACK, Cells
 from lapwise.clustering.points import (
     POINT_SCHEMA,
     Limits,
@@ -21,6 +21,11 @@ from lapwise.runtime import scratch_table
 
 DEFAULT_NEIGHBOURS = 10
 
+# Only crossing into another cell costs a shuffled copy, so cells are as large as a task allows.
+# Within a task they are divided into patches, which a point skips by the same bound for free.
+MIN_CELLS = 8
+PATCH_POINTS = 1024
+
 
 def with_k_distance(
     vectors: DataFrame,
@@ -53,7 +58,7 @@ def k_distance_curve(distances: DataFrame) -> DataFrame:
 
 def _across_cells(points: DataFrame, k: int, tolerance: float, limits: Limits) -> DataFrame:
     """A point's own cell gives an upper bound; only cells within that bound can improve on it."""
-    cells = Cells.build(points, limits)
+    cells = Cells.build(points, limits, limits.search_points, MIN_CELLS)
     schema = f"{POINT_SCHEMA}, cell string, nearest array<double>"
     at_home = scratch_table(apply_per(cells.members, ["cell"], partial(_within_cell, k=k), schema))
     visitors = at_home.where(f"copies < {k}").selectExpr(
@@ -81,17 +86,46 @@ def _smallest_distances(
 ) -> np.ndarray:
     """For each point, its ``k`` least distances to the others' copies; infinite where none is.
 
-    Points that have nothing within their bound are not worth sorting, and stay all infinite.
+    Distances beyond a point's bound may be left out. Its nearest patch is searched first, and then
+    only those whose near side lies within what it has found so far.
     """
-    repeats = np.minimum(others["copies"].to_numpy(), k)
-    targets = Vectors.of(others).take(np.repeat(np.arange(len(others)), repeats))
-    least, found = np.full((len(points), k), np.inf), min(k, len(targets))
-    for first, slab in zip(count(step=SLAB), Vectors.of(points).distance_slabs(targets)):
-        hits = np.flatnonzero(slab.min(axis=1) < bounds[first : first + SLAB] ** 2)
-        least[first + hits, :found] = np.sort(np.partition(slab[hits], found - 1)[:, :found])
+    sources, targets = Vectors.of(points), Vectors.of(others)
+    repeats, pivots = np.minimum(others["copies"].to_numpy(), k), _patch_pivots(targets)
+    patches, least = targets.nearest(pivots)[0], np.full((len(points), k), np.inf)
+
+    def visit(patch: int, asking: np.ndarray) -> None:
+        asking, residents = np.flatnonzero(asking), np.flatnonzero(patches == patch)
+        if not len(asking):
+            return
+        visitors, copies = sources.take(asking), np.repeat(residents, repeats[residents])
+        for start in range(0, len(copies), 4 * PATCH_POINTS):
+            some = targets.take(copies[start : start + 4 * PATCH_POINTS])
+            for first, slab in zip(count(step=SLAB), visitors.distance_slabs(some)):
+                rows = asking[first : first + SLAB]
+                gains = slab.min(axis=1) < np.minimum(bounds[rows] ** 2, least[rows, -1])
+                pooled = np.hstack([least[rows[gains]], slab[gains]])
+                least[rows[gains]] = np.sort(np.partition(pooled, k - 1)[:, :k])
+
+    squares = sources.squared_distances(pivots)
+    own, nearest = squares.argmin(axis=1), squares.min(axis=1)
+    for patch in range(len(pivots)):
+        visit(patch, own == patch)
+    for patch, apart in enumerate(np.sqrt(pivots.squared_distances(pivots)) + SLACK):
+        reach = np.minimum(bounds, np.sqrt(least[:, -1])) + SLACK
+        visit(
+            patch, (own != patch) & (squares[:, patch] - nearest <= 2 * reach * apart[own] + SLACK)
+        )
     return np.sqrt(least)
 
 
+def _patch_pivots(vectors: Vectors) -> Vectors:
+    pivots = vectors.take(np.arange(0, len(vectors), PATCH_POINTS))
+    for _ in range(PIVOT_PASSES if len(pivots) > 1 else 0):
+        labels = np.unique(vectors.nearest(pivots)[0], return_inverse=True)[1]
+        pivots = vectors.means(labels, np.ones(len(vectors)))
+    return pivots
+
+
 def _among_themselves(points: pa.Table, k: int) -> np.ndarray:
     nearest = _smallest_distances(points, points, k, np.full(len(points), np.inf))
     nearest[np.arange(k) < points["copies"].to_numpy()[:, None]] = 0

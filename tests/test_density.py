@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from lapwise.clustering import cells, dbscan
+from lapwise.clustering import cells, dbscan, neighbours
 from lapwise.clustering.components import connected_components
 from lapwise.clustering.dbscan import with_density_clusters
 from lapwise.clustering.neighbours import with_k_distance
@@ -64,7 +64,15 @@ def vectors(spark, data_dir):
 @pytest.mark.parametrize("by", ["athlete", None])
 def test_neighbours_stay_exact_when_groups_are_split(vectors, data_dir, monkeypatch, by):
     monkeypatch.setattr(cells, "MAX_PIVOTS", 12)
-    assert_k_distances(with_k_distance(vectors, by, limits=Limits(task_points=64)), data_dir, by)
+    limits = Limits(task_points=64, search_points=64)
+    assert_k_distances(with_k_distance(vectors, by, limits=limits), data_dir, by)
+
+
+def test_neighbours_stay_exact_when_cells_have_many_patches(vectors, data_dir, monkeypatch):
+    monkeypatch.setattr(neighbours, "PATCH_POINTS", 6)
+    assert_k_distances(
+        with_k_distance(vectors, None, limits=Limits(task_points=64)), data_dir, None
+    )
 
 
 @pytest.mark.parametrize("by, radius", [("athlete", 2.0), (None, 2.0), (None, 1.2)])
@@ -78,7 +86,9 @@ def test_clusters_stay_exact_when_groups_are_split(vectors, data_dir, monkeypatc
 
 def test_estimates_keep_their_tolerance(spark, data_dir, vectors):
     true = by_group(data_dir, None, lambda points: brute_force.k_distances(points, 10))
-    split = with_k_distance(vectors, None, tolerance=0.1, limits=Limits(task_points=128))
+    split = with_k_distance(
+        vectors, None, tolerance=0.1, limits=Limits(task_points=128, search_points=128)
+    )
     for estimates in (split, clustering.approx_k_distance_all_sessions(spark, data_dir)):
         found = dict(tuples(estimates, "id", "k_distance"))
         assert found.keys() == true.keys()
@@ -101,7 +111,8 @@ def test_chains_lattices_and_a_mass_of_copies(spark, spread_out):
     chain = np.column_stack([np.arange(600) * 0.3, np.full(600, -9.0)])
     lattice = rng.integers(0, 30, (300, 2)).astype(float)
     points = rng.permutation(np.vstack([chain, lattice, np.full((450, 2), 7.0), [[1e4, 1e4]]]))
-    rows, limits = vector_frame(spark, points), Limits(task_points=100, task_edges=150)
+    rows = vector_frame(spark, points)
+    limits = Limits(task_points=100, search_points=100, task_edges=150)
     clusters = tuples(with_density_clusters(rows, limits=limits), "id", "cluster_dbscan", "role")
     assert [row[1:] for row in clusters] == brute_force.density_clusters(points, 2.0, 5)
     distances = [row[1] for row in tuples(with_k_distance(rows, limits=limits), "id", "k_distance")]
