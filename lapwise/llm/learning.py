@@ -1,8 +1,9 @@
 """What the classifiers share: a bounded sample of labelled texts, and a small optimizer."""
 
-from collections import deque
-from collections.abc import Callable
-from dataclasses import dataclass
+import pickle
+from collections import Counter, deque
+from collections.abc import Callable, Iterator
+from dataclasses import astuple, dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,16 @@ from lapwise.llm.tables import stage
 from lapwise.llm.text import text_or_empty
 from lapwise.runtime import ScratchScope
 
+_DRAWN = pa.schema(
+    {
+        "doc_id": pa.int64(),
+        "draw": pa.float64(),
+        "label": pa.int64(),
+        "weight": pa.float64(),
+        "text": pa.string(),
+    }
+)
+
 
 @dataclass(frozen=True)
 class SampleBound:
@@ -31,7 +42,26 @@ class Sample:
     weights: np.ndarray
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, bound: SampleBound) -> Sample:
+def fit_on_sample[Model](
+    model: type[Model], docs: DataFrame, labels: DataFrame, label: str, bound: SampleBound
+) -> Model:
+    """Call the dataclass's ``fit`` on the `labelled_sample`, in a task; only its fields return."""
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        drawn = pa.Table.from_batches((b.cast(_DRAWN) for b in batches), _DRAWN).sort_by("draw")
+        texts, marks, weights = (drawn[name] for name in ("text", "label", "weight"))
+        fitted = model.fit(Sample(texts.combine_chunks(), marks.to_numpy(), weights.to_numpy()))
+        yield pa.record_batch({"fields": [pickle.dumps(astuple(fitted))]})
+
+    sample = labelled_sample(docs, labels, label, bound).coalesce(1)
+    if found := sample.mapInArrow(fit, "fields binary").collect():
+        return model(*pickle.loads(found[0].fields))
+    return model.fit(Sample(pa.array([], pa.string()), np.zeros(0, int), np.zeros(0)))
+
+
+def labelled_sample(
+    docs: DataFrame, labels: DataFrame, label: str, bound: SampleBound
+) -> DataFrame:
     """Draw documents by a hash of their id, as many of each ``label`` as fit the ``bound``.
 
     Null ids and null labels are skipped. Of conflicting labels the higher counts, and of several
@@ -45,19 +75,18 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, bound: Sampl
         known = stage(sizes.join(marks, "doc_id").withColumn("draw", draw))
         everywhere = dict(known.groupBy("label").count().collect())
         rows = [row for each in everywhere.items() for row in _lowest_draws(known, *each, bound)]
-    chosen, room = {}, [bound.text_bytes] * 2
+    chosen, room = [], [bound.text_bytes] * 2
     for row in sorted(rows, key=lambda row: row.draw):
         if row.size <= room[row.label]:
             room[row.label] -= row.size
-            chosen[row.doc_id] = row.label
-    if not chosen:
-        return Sample(pa.array([], pa.string()), np.zeros(0, int), np.zeros(0))
-
-    picked = texts.where(f"doc_id IN ({', '.join(map(str, chosen))})")
-    found = dict(picked.groupBy("doc_id").agg(F.min("text")).collect())
-    drawn = np.array(list(chosen.values()))
-    weights = np.array([everywhere[label] for label in drawn]) / np.bincount(drawn)[drawn]
-    return Sample(pa.array([found[doc_id] for doc_id in chosen]), drawn, weights / weights.mean())
+            chosen.append(row.asDict())
+    drawn = Counter(row["label"] for row in chosen)
+    for row in chosen:
+        share = everywhere[row["label"]] / sum(everywhere.values())
+        row["weight"] = share * len(chosen) / drawn[row["label"]]
+    picks = docs.sparkSession.createDataFrame(pa.Table.from_pylist(chosen, _DRAWN)).drop("text")
+    picked = texts.join(F.broadcast(picks), "doc_id").groupBy(picks.columns)
+    return picked.agg(F.min("text").alias("text"))
 
 
 def _lowest_draws(known: DataFrame, label: int, count: int, bound: SampleBound) -> list[Row]:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from lapwise.llm.arrays import bounds_of, mix, owners, ranges, run_starts, sums
 from lapwise.llm.chain import forward_backward
-from lapwise.llm.learning import Sample, SampleBound, labelled_sample, minimize
+from lapwise.llm.learning import Sample, SampleBound, fit_on_sample, minimize
 from lapwise.llm.tables import with_fields
 from lapwise.llm.text import Words, among, chunks, map_texts
 
@@ -148,7 +148,7 @@ def fit_quality(
     docs: DataFrame, labels: DataFrame, bound: SampleBound = SampleBound()
 ) -> QualityModel:
     """Fit on a bounded `labelled_sample` of ``labels.quality``; without labels lines score 0.5."""
-    return QualityModel.fit(labelled_sample(docs, labels, "quality", bound))
+    return fit_on_sample(QualityModel, docs, labels, "quality", bound)
 
 
 def with_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.3) -> DataFrame:

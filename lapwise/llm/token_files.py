@@ -68,7 +68,7 @@ def write_tokens(
     """
     spark = docs.sparkSession
     tokenizer = TokenizerFile.read(tokenizer_path)
-    id_type = "<u2" if max(Encoder(tokenizer).id_limit - 1, end_id) < 1 << 16 else "<u4"
+    id_type = "<u2" if max(tokenizer.id_limit - 1, end_id) < 1 << 16 else "<u4"
     order = [F.asc_nulls_last("doc_id"), F.xxhash64("text")]
     texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty("text").alias("text"))
     segments = texts.orderBy(*order).mapInArrow(

@@ -23,6 +23,7 @@ class TokenizerFile:
 
     definition: str
     splits_at_spaces: bool
+    id_limit: int
 
     @classmethod
     def read(cls, path: str) -> "TokenizerFile":
@@ -43,7 +44,10 @@ class TokenizerFile:
                 for token in parts["added_tokens"]
             )
         )
-        return cls(definition, splits_at_spaces)
+        vocabulary = parts["model"]["vocab"]
+        ids = vocabulary.values() if isinstance(vocabulary, dict) else range(len(vocabulary))
+        highest = max([*ids, *(token["id"] for token in parts["added_tokens"])])
+        return cls(definition, splits_at_spaces, highest + 1)
 
 
 class Encoder:
@@ -60,8 +64,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         vocabulary = self._tokenizer.get_vocab()
-        self.id_limit = max(vocabulary.values()) + 1
-        self._token_bytes = np.zeros(self.id_limit, np.int64)
+        self._token_bytes = np.zeros(file.id_limit, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         self._no_cut_before = _MAY_BEGIN_SPACE if file.splits_at_spaces else bytes(range(256))
         for token_id, token in self._tokenizer.get_added_tokens_decoder().items():

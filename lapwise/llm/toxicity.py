@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapwise.llm.arrays import bounds_of, mix, owners, ranges, sigmoid
-from lapwise.llm.learning import Sample, SampleBound, labelled_sample, minimize
+from lapwise.llm.learning import Sample, SampleBound, fit_on_sample, minimize
 from lapwise.llm.text import Words, chunks, map_texts
 
 WINDOW_WORDS = 8
@@ -81,7 +81,7 @@ def fit_toxicity(
     docs: DataFrame, labels: DataFrame, bound: SampleBound = SampleBound()
 ) -> ToxicityModel:
     """Fit on a bounded `labelled_sample` of ``labels.toxic``; without labels nothing is toxic."""
-    return ToxicityModel.fit(labelled_sample(docs, labels, "toxic", bound))
+    return fit_on_sample(ToxicityModel, docs, labels, "toxic", bound)
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:

@@ -132,7 +132,7 @@ def test_sample_keeps_its_bounds_and_skips_unusable_labels(spark):
     sample = labelled_sample(
         documents(spark, rows), table(spark, LABELS, labels), "toxic", SampleBound(30, 55)
     )
-    assert sample.texts.to_pylist() == ["x" * 10] * 10 and sample.labels.sum() == 5
+    assert tuples(sample, "label", "text") == [(0, "x" * 10)] * 5 + [(1, "x" * 10)] * 5
 
 
 def test_models_without_labels_reject_nothing_that_has_text(spark):
