@@ -40,6 +40,8 @@ from lapwise.runtime import ScratchScope
 CANDIDATES = list(product((0.3, 0.5, 0.7, 0.8, 0.9, 0.95), (0.3, 3.0, 30.0, 300.0, 3000.0)))
 _PARENT_DISCOUNT = 0.7
 _PARENT_STRENGTH = 1.0
+# Predicting is when most is on disk, so only half of the shards are shuffled for it at a time.
+_HALVES = ("shard % 2 = 0", "shard % 2 = 1")
 _BY_ADDRESS = [("shard", "ascending"), ("part", "ascending")]
 
 _SEATING = table_schema("shard", "part_sizes tables tallies", fit=pa.list_(pa.float64()))
@@ -100,9 +102,8 @@ def score_documents(docs: DataFrame, train: Column, sampling: Sampling = Samplin
         corpus = Bigrams.count(docs, train, sampling.task_tokens)
         with ScratchScope() as sweeps:
             states, seatings, totals = zip(*_sample(corpus, sampling, sweeps))
-            answers = sweeps.keep(
-                stage(_predictions(corpus, states, seatings, totals), LARGE_CELLS)
-            )
+            halves = (_predictions(corpus, states, seatings, totals, half) for half in _HALVES)
+            answers = DataFrame.union(*(sweeps.keep(stage(half, LARGE_CELLS)) for half in halves))
         scratch.discard(corpus.shards, corpus.slots)
         scores = scratch.keep(stage(corpus.scores(answers, states[-1].n_words)))
     return scores.withColumn("perplexity", F.expr("pow(10, -score / n_tokens)"))
@@ -150,12 +151,16 @@ def _totals(corpus: Bigrams, seating: DataFrame, state: _State) -> DataFrame:
     )
 
 
-def _predictions(corpus: Bigrams, states: tuple, seatings: tuple, totals: tuple) -> DataFrame:
-    shards = corpus.shards.drop("symbols", *Dishes.COLUMNS[1:])
+def _predictions(
+    corpus: Bigrams, states: tuple, seatings: tuple, totals: tuple, chosen: str
+) -> DataFrame:
+    shards = corpus.shards.where(chosen).drop("symbols", *Dishes.COLUMNS[1:])
     for n, seating in enumerate(seatings):
-        shards = shards.join(seating.selectExpr("shard", f"tables AS t{n}").hint("merge"), "shard")
+        tables = seating.where(chosen).selectExpr("shard", f"tables AS t{n}")
+        shards = shards.join(tables.hint("merge"), "shard")
     numbered = (own.drop("noise").withColumn("sample", F.lit(n)) for n, own in enumerate(totals))
-    by_shard = shards.groupBy("shard").cogroup(reduce(DataFrame.union, numbered).groupBy("shard"))
+    parts = reduce(DataFrame.union, numbered).where(chosen)
+    by_shard = shards.groupBy("shard").cogroup(parts.groupBy("shard"))
     return by_shard.applyInArrow(partial(_predict, states), from_arrow_schema(ANSWERS))
 
 
