@@ -87,7 +87,8 @@ def _distinct_lines(rows: DataFrame) -> DataFrame:
 
 
 def _rebuilt(rows: DataFrame) -> DataFrame:
-    blanks = f"array_compact(transform(raw, (line, n) -> if(ltrim({_PADDING}, line) = '', n, NULL)))"
+    is_blank = f"ltrim({_PADDING}, line) = ''"
+    blanks = f"array_compact(transform(raw, (line, n) -> if({is_blank}, n, NULL)))"
     text = r"array_join(transform(sort_array(concat(kept, blanks)), n -> raw[n]), '\n')"
     rebuilt = (
         rows.withColumn("raw", F.split("row.text", "\n"))
@@ -135,9 +136,12 @@ def _with_node_among(lines: DataFrame, nodes: DataFrame) -> DataFrame:
 
 
 def _uncut(lines: DataFrame) -> DataFrame:
-    no_cuts = "CAST(array() AS array<struct<start: int, width: int>>)"
     return lines.selectExpr(
-        "node", "make_valid_utf8(line) AS rest", "0L AS bucket", "true AS indexed", f"{no_cuts} cuts"
+        "node",
+        "make_valid_utf8(line) AS rest",
+        "0L AS bucket",
+        "true AS indexed",
+        "CAST(array() AS array<struct<start: int, width: int>>) AS cuts",
     )
 
 
@@ -149,25 +153,28 @@ def _probes(members: DataFrame, max_edits: int, only_segments: bool = False) ->
     length after it. The probes that are a line's own segments are ``indexed``. They are cut from
     UTF-32, where a code point is found without reading those before it.
     """
-    parts, probes = max_edits + 1, []
-    for shorter, segment in product(range(parts), repeat=2):
-        span, spare = f"(chars - {shorter})", max_edits - segment
-        offset = f"int({span} * {segment}L div {parts})"
-        width = f"(int({span} * {segment + 1}L div {parts}) - {offset})"
-        for shift in range(max(-segment, shorter - spare), min(segment, shorter + spare) + 1):
-            is_segment = shorter == shift == 0
-            piece = f"substring(rest, 4 * ({offset} + {shift}) + 1, 4 * {width})"
-            if is_segment or not only_segments:
-                probes.append(
-                    f"""struct(xxhash64(bucket, {span}, {segment}, {piece}) AS bucket,
-                        indexed AND {is_segment} AS indexed,
-                        {offset} + {shift + 1} AS start, {width} AS width)"""
-                )
+    parts = max_edits + 1
+    ways = ", ".join(
+        f"struct({shorter} AS shorter, {segment}L AS segment, {shift} AS shift)"
+        for shorter, segment, shift in product(range(parts), range(parts), range(-parts, parts))
+        if abs(shift) <= segment and abs(shorter - shift) <= max_edits - segment
+        if shorter == shift == 0 or not only_segments
+    )
     return (
         members.withColumn("rest", F.encode("rest", "UTF-32"))
-        .withColumn("chars", F.expr("octet_length(rest) div 4"))
-        .selectExpr("node", "cuts", f"inline(array({', '.join(probes)}))")
-        .selectExpr("node", "bucket", "indexed", "array_append(cuts, struct(start, width)) AS cuts")
+        .selectExpr("*", f"inline(array({ways}))")
+        .selectExpr(
+            "*",
+            "octet_length(rest) div 4 - shorter AS span",
+            f"int(span * segment div {parts}) + shift + 1 AS start",
+            f"int(span * (segment + 1) div {parts} - span * segment div {parts}) AS width",
+        )
+        .selectExpr(
+            "node",
+            "xxhash64(bucket, span, segment, substring(rest, 4 * start - 3, 4 * width)) AS bucket",
+            "indexed AND shorter = 0 AND shift = 0 AS indexed",
+            "array_append(cuts, struct(start, width)) AS cuts",
+        )
     )
 
 
