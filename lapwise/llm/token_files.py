@@ -10,12 +10,13 @@ their shard, and the manifest gives the size of each shard. No offset is stored
 import hashlib
 import json
 from collections.abc import Iterator
+from dataclasses import astuple
 from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -71,8 +72,9 @@ def write_tokens(
     id_type = "<u2" if max(tokenizer.id_limit - 1, end_id) < 1 << 16 else "<u4"
     order = [F.asc_nulls_last("doc_id"), F.xxhash64("text")]
     texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty("text").alias("text"))
+    shared = spark.sparkContext.broadcast({"file": astuple(tokenizer)})
     segments = texts.orderBy(*order).mapInArrow(
-        partial(_encode_shard, tokenizer, end_id, id_type, segment_tokens),
+        partial(_encode_shard, shared, end_id, id_type, segment_tokens),
         from_arrow_schema(_SEGMENT),
     )
     segments.write.parquet(f"{folder}/segments", compression="zstd")
@@ -112,17 +114,23 @@ def _segments(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(from_arrow_schema(_SEGMENT)).parquet(f"{folder}/segments")
 
 
+def _worker_encoder(shared: Broadcast) -> Encoder:
+    """A worker keeps a broadcast between tasks, and with it the pieces its encoder has learnt."""
+    if "encoder" not in shared.value:
+        shared.value["encoder"] = Encoder(TokenizerFile(*shared.value["file"]))
+    return shared.value["encoder"]
+
+
 def _encode_shard(
-    tokenizer: TokenizerFile,
+    shared: Broadcast,
     end_id: int,
     id_type: str,
     segment_tokens: int,
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    encoder, n_docs, n_tokens = None, 0, 0
+    n_docs, n_tokens = 0, 0
     for docs in (batch[part] for batch in batches for part in chunks(batch["text"], _BATCH_BYTES)):
-        encoder = encoder or Encoder(tokenizer)
-        ids, bounds = encoder.encode(docs["text"])
+        ids, bounds = _worker_encoder(shared).encode(docs["text"])
         ids = np.insert(ids.astype(id_type), bounds[1:], end_id)
         bounds = bounds + np.arange(len(bounds))
         for part in portions(np.diff(bounds), segment_tokens):

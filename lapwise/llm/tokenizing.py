@@ -2,17 +2,21 @@
 
 import json
 import os
+import string
 from dataclasses import dataclass
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from lapwise.llm.arrays import bounds_of, portions
 from lapwise.llm.text import among, utf8
 
 _CALL_BYTES = 1 << 14
+_REMEMBERED_BYTES = 64 << 20
+_ALPHANUMERIC = (string.ascii_letters + string.digits).encode()
 # Bytes that begin a white space character in UTF-8, among other characters.
 _MAY_BEGIN_SPACE = bytes(range(0x21)) + b"\xc2\xe1\xe2\xe3"
 
@@ -40,7 +44,7 @@ class TokenizerFile:
             and not parts["model"].get("continuing_subword_prefix")
             and not parts["model"].get("end_of_word_suffix")
             and not any(
-                token["lstrip"] or token["rstrip"] or " " in token["content"]
+                token["lstrip"] or token["rstrip"] or set(token["content"]) & set(" \n.,")
                 for token in parts["added_tokens"]
             )
         )
@@ -53,9 +57,10 @@ class TokenizerFile:
 class Encoder:
     """Gives the same ids as ``Tokenizer.encode(text, add_special_tokens=False)``.
 
-    Byte-level BPE never merges across a space that is followed by a visible character. Texts are
-    cut there, and each distinct piece of a batch is encoded only once, which is several times less
-    work. Other kinds of tokenizer get each text whole.
+    Byte-level BPE always starts a new token at a space or line feed before a visible character,
+    and at a comma or full stop after a letter or digit. Texts are cut there, and the ids of the
+    pieces are remembered up to a bounded size, which is many times less work. Other kinds of
+    tokenizer get each text whole.
     """
 
     def __init__(self, file: TokenizerFile):
@@ -67,30 +72,46 @@ class Encoder:
         self._token_bytes = np.zeros(file.id_limit, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         self._no_cut_before = _MAY_BEGIN_SPACE if file.splits_at_spaces else bytes(range(256))
+        self._marks = b".," if file.splits_at_spaces else b""
         for token_id, token in self._tokenizer.get_added_tokens_decoder().items():
             self._token_bytes[token_id] = len(token.content.encode())
             self._no_cut_before += token.content.encode()[:1]
+        self._known = pa.array([], pa.large_string())
+        self._known_ids = pa.array([], pa.large_list(pa.int32()))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and each text's bounds in them."""
         data, text_bounds = utf8(texts)
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[:-2] = (data[:-1] == 0x20) & ~among(data[1:], self._no_cut_before)
+        is_cut[:-2] = among(data[:-1], b" \n") & ~among(data[1:], self._no_cut_before)
         is_cut[text_bounds - 1] = False
-        opens_with_space = np.flatnonzero(is_cut)
-        is_cut[text_bounds] = True
+        opens_with_space = is_cut.copy()
+        marks = np.flatnonzero(among(data, self._marks))
+        is_cut[marks[among(data[marks - 1], _ALPHANUMERIC)]] = is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
         buffers = pa.py_buffer(cuts), pa.py_buffer(data)
         pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, *buffers).dictionary_encode()
         joinable = np.zeros(len(pieces.dictionary), bool)
-        joinable[pieces.indices.to_numpy()[np.searchsorted(cuts, opens_with_space)]] = True
+        joinable[pieces.indices.to_numpy()[opens_with_space[cuts[:-1]]]] = True
 
-        encoded = self._encode_distinct(pieces.dictionary, joinable).take(pieces.indices)
+        encoded = self._recall_or_encode(pieces.dictionary, joinable).take(pieces.indices)
         bounds = encoded.offsets.to_numpy()[np.searchsorted(cuts, text_bounds)]
         return encoded.values.to_numpy(), bounds
 
+    def _recall_or_encode(self, pieces: pa.Array, joinable: np.ndarray) -> pa.Array:
+        places = pc.index_in(self._known, pieces)
+        recalled, is_new = places.drop_null().to_numpy(), np.ones(len(pieces), bool)
+        is_new[recalled] = False
+        new = pieces.filter(is_new)
+        new_ids = self._encode_distinct(new, joinable[is_new])
+        ids = pa.concat_arrays([self._known_ids.filter(places.is_valid()), new_ids])
+        if self._known.nbytes + self._known_ids.nbytes < _REMEMBERED_BYTES:
+            self._known = pa.concat_arrays([self._known, new])
+            self._known_ids = pa.concat_arrays([self._known_ids, new_ids])
+        return ids.take(np.argsort(np.append(recalled, np.flatnonzero(is_new))))
+
     def _encode_distinct(self, pieces: pa.Array, joinable: np.ndarray) -> pa.Array:
-        """The ids of each piece. Those that begin at a cut can share one call to the tokenizer."""
+        """The ids of each piece. Those cut at white space can share one call to the tokenizer."""
         data, bounds = utf8(pieces.filter(joinable))
         calls = (
             data[bounds[p.start] : bounds[p.stop]] for p in portions(np.diff(bounds), _CALL_BYTES)

@@ -17,7 +17,7 @@ from tests.llm.support import documents, prose
 from tests.support import tuples
 
 FRAGMENTS = [" ", " ", " ", "\n", "\t", " ", " ", "　", "\x1c", "\x85", "“", "'s", "'"]
-FRAGMENTS += ["a", "the", "é", "語", "🙂", "12", "!", "<", "<|endoftext|>", "\0"]
+FRAGMENTS += ["a", "the", "é", "語", "🙂", "12", "!", ".", ",", "<", "<|endoftext|>", "\0"]
 
 
 def tokenizer_path(name="byte_bpe_50k.json") -> str:
@@ -46,7 +46,7 @@ def test_encoding_in_pieces_equals_encoding_whole_texts(name):
     rng, plain = random.Random(2), Tokenizer.from_file(tokenizer_path(name))
     encoder = Encoder(TokenizerFile.read(tokenizer_path(name)))
     many = ["".join(rng.choices(FRAGMENTS, k=rng.randint(0, 14))) for _ in range(6000)]
-    for texts in (many, [""], [" "], [" a"]):
+    for texts in (many[:2000], many, [""], [" "], [" a"]):
         ids, bounds = encoder.encode(pa.array(texts))
         expected = [own.ids for own in plain.encode_batch(texts, add_special_tokens=False)]
         assert [own.tolist() for own in np.split(ids, bounds[1:-1])] == expected
