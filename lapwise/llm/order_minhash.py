@@ -90,14 +90,15 @@ def occurrence_labelled(kmers: np.ndarray) -> np.ndarray:
 def aligns(first: np.ndarray, second: np.ndarray, limit: int) -> bool:
     """Whether the edit distance of two sequences is at most ``limit``.
 
-    Too few symbols in common rule it out at once. Otherwise a narrow band is tried first, which
-    suffices unless the sequences drift apart, and is widened until it holds every allowed path.
+    Too few symbols in common rule it out at once. Otherwise what lies between their common ends is
+    aligned: in a narrow band first, which suffices unless the sequences drift apart, and then in
+    wider ones until the band holds every allowed path.
     """
     both = np.concatenate([occurrence_labelled(first), occurrence_labelled(second)])
     common = len(both) - np.count_nonzero(run_starts(np.sort(both)))
     if max(len(first), len(second)) - common > limit:
         return False
-    shorter, longer = sorted([first.tolist(), second.tolist()], key=len)
+    shorter, longer = sorted(_between_common_ends(first, second), key=len)
     widest = (limit - len(longer) + len(shorter)) // 2
     margin = min(_FIRST_BAND, widest)
     while _banded_distance(longer, shorter, margin, limit) > limit:
@@ -107,16 +108,30 @@ def aligns(first: np.ndarray, second: np.ndarray, limit: int) -> bool:
     return True
 
 
+def _between_common_ends(first: np.ndarray, second: np.ndarray) -> list[list[int]]:
+    """Both sequences without the beginning and the ending that they share, which cost no edits."""
+    head = _common_prefix(first, second)
+    tail = _common_prefix(first[head:][::-1], second[head:][::-1])
+    return [own[head : len(own) - tail].tolist() for own in (first, second)]
+
+
+def _common_prefix(first: np.ndarray, second: np.ndarray) -> int:
+    size = min(len(first), len(second))
+    return int(np.append(first[:size] != second[:size], True).argmax())
+
+
 def _banded_distance(longer: list[int], shorter: list[int], margin: int, limit: int) -> int:
     """The cheapest alignment within ``margin`` of the diagonals between the two corners.
 
     The band is one integer of bits that slides down the longer sequence (Hyyrö, 2003). Each symbol
-    keeps the rows where it occurred as a mask, which is shifted only when it is used again. The
-    count is abandoned once it passes ``limit``.
+    in the band keeps the rows where it occurred as a mask, which is shifted only when it is used
+    again. All symbols that occur once there share one mask, so a wide band stays small in memory.
+    The count is abandoned once it passes ``limit``.
     """
     edits = surplus = len(longer) - len(shorter)
     reach = margin + surplus
-    newest, corner = 1 << (reach + margin), 1 << reach
+    width = reach + margin + 1
+    newest, corner = 1 << (width - 1), 1 << reach
     band = 2 * newest - 1
     minus = (1 << margin) - 1
     plus = band ^ minus
@@ -124,7 +139,10 @@ def _banded_distance(longer: list[int], shorter: list[int], margin: int, limit:
     for row in range(len(shorter) + reach):
         if row < len(longer):
             since, mask = seen.get(longer[row], never)
-            seen[longer[row]] = row, mask >> (row - since) | newest
+            earlier = mask >> (row - since)
+            seen[longer[row]] = row, (earlier | newest if earlier else newest)
+            if row >= width and seen[longer[row - width]][0] == row - width:
+                del seen[longer[row - width]]
         if row < reach:
             continue
         since, mask = seen.get(shorter[row - reach], never)

@@ -1,4 +1,5 @@
 import random
+import tracemalloc
 from itertools import combinations
 
 import numpy as np
@@ -23,6 +24,23 @@ def test_banded_alignment_equals_the_full_one():
         assert aligns(*pair, distance) and not aligns(*pair, distance - 1)
 
 
+def test_a_wide_band_takes_memory_in_proportion_to_the_text():
+    whole = np.arange(10, 40_010, dtype=np.uint64)
+    abridged = np.delete(whole, slice(15_000, 22_000))
+    abridged[[0, -1]] = 1, 2
+    tracemalloc.start()
+    verdicts = [aligns(whole, abridged, limit) for limit in (7001, 7002)]
+    _, peak_bytes = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert verdicts == [False, True] and peak_bytes < 300 * len(whole)
+
+
+def test_a_long_text_aligns_with_its_beginning_and_its_ending():
+    whole = np.arange(1_000_000, dtype=np.uint64)
+    for part in (whole[:800_000], whole[200_000:]):
+        assert aligns(whole, part, 200_000) and not aligns(part, whole, 199_999)
+
+
 def test_sketches_see_order_and_repetition():
     rng, method = random.Random(2), OrderMinHash(sketches=400)
     parts = [prose(rng, 200) for _ in range(8)]
@@ -34,9 +52,8 @@ def test_sketches_see_order_and_repetition():
 
 def test_groups_are_the_components_of_all_colliding_pairs_that_align(spark, spread_out):
     rng, method = random.Random(3), OrderMinHash()
-    vocabulary, base, passage, chain = words(rng, 6), words(rng, 100), prose(rng, 60), [
-        words(rng, 90)
-    ]
+    vocabulary, base, passage = words(rng, 6), words(rng, 100), prose(rng, 60)
+    chain = [words(rng, 90)]
     for _ in range(25):
         chain.append(edited(rng, chain[-1], 2, vocabulary))
     texts = [" ".join(edited(rng, base, rng.randint(2, 6), vocabulary)) for _ in range(120)]
@@ -47,9 +64,8 @@ def test_groups_are_the_components_of_all_colliding_pairs_that_align(spark, spre
     kmers, labels = method.kmers(pa.array(texts)), list(range(len(texts)))
     for a, b in combinations(range(len(texts)), 2):
         limit = max(len(kmers[a]), len(kmers[b])) // 5
-        if labels[a] != labels[b] and sketches[a] & sketches[b] and aligns(
-            kmers[a], kmers[b], limit
-        ):
+        is_candidate = labels[a] != labels[b] and sketches[a] & sketches[b]
+        if is_candidate and aligns(kmers[a], kmers[b], limit):
             low, high = sorted([labels[a], labels[b]])
             labels = [low if label == high else label for label in labels]
     assert len(set(labels[120:146])) == 1 and len(set(labels[146:])) == 40
