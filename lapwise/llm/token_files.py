@@ -158,9 +158,8 @@ def _decode(
 ) -> Iterator[pa.RecordBatch]:
     for segment in (row for batch in batches for row in batch.to_pylist()):
         position = int(docs_before[segment["shard"]]) + segment["first_doc"]
-        first, stop = max(wanted.start - position, 0), min(
-            wanted.stop - position, segment["n_docs"]
-        )
+        first = max(wanted.start - position, 0)
+        stop = min(wanted.stop - position, segment["n_docs"])
         if first >= stop:
             continue
         bounds = elias_fano.EliasFano(segment["boundaries"]).select(first, stop + 1)
