@@ -17,6 +17,11 @@ CHUNK_BYTES = 1 << 20
 WHITE_SPACE = string.whitespace.encode()
 NOT_ALPHANUMERIC = bytes(code for code in range(128) if not chr(code).isalnum())
 
+# Chinese and Japanese: their letters, their punctuation, and the first UTF-8 bytes of both.
+_UNSPACED_LETTER = "[\u3005-\u3007\u3041-\u30fa\u30fc-\u30ff\u3400-\u9fff]"
+_WIDE_PUNCTUATION = "[\u3000-\u3004\u3008-\u3020\u30fb\uff01-\uff0f\uff1a-\uff20]"
+_UNSPACED_LEADS = bytes([*range(0xE3, 0xEA), 0xEF])
+
 
 def text_or_empty(text: Column | str) -> Column:
     """Null as the empty text, and broken UTF-8 with replacement characters."""
@@ -71,8 +76,12 @@ class Words:
 
     @classmethod
     def folded(cls, texts: pa.Array) -> "Words":
-        """Runs of letters and digits, with case folded, so that layout and punctuation drop out."""
-        data, bounds = _separated(pc.replace_substring(pc.utf8_lower(texts), "ß", "ss"))
+        """Runs of letters and digits, with case folded, so that layout and punctuation drop out.
+
+        Chinese and Japanese have no spaces, so each of their characters counts as a word.
+        """
+        lowered = pc.replace_substring(pc.utf8_lower(texts), "ß", "ss")
+        data, bounds = _separated(_with_spaced_ideographs(lowered))
         gaps = among(data, NOT_ALPHANUMERIC)
         latin_signs = np.flatnonzero(data == 0xC2)
         gaps[latin_signs[:, None] + np.arange(2)] = True
@@ -103,6 +112,14 @@ class Words:
         return hashes + self.lengths.view(np.uint64) * GOLDEN
 
 
+def _with_spaced_ideographs(texts: pa.Array) -> pa.Array:
+    content = utf8(texts)[0].tobytes()
+    if not any(lead in content for lead in _UNSPACED_LEADS):
+        return texts
+    unpunctuated = pc.replace_substring_regex(texts, _WIDE_PUNCTUATION, " ")
+    return pc.replace_substring_regex(unpunctuated, _UNSPACED_LETTER, r" \0 ")
+
+
 def _separated(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     nothing, space = pa.scalar("", texts.type), pa.scalar(" ", texts.type)
     return utf8(pc.binary_join_element_wise(texts, nothing, space))

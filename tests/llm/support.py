@@ -35,8 +35,13 @@ def prose(rng: random.Random, count: int) -> str:
     return " ".join(words(rng, count))
 
 
+def ideographs(rng: random.Random, count: int) -> str:
+    return "".join(chr(rng.randrange(0x4E00, 0x5600)) for _ in range(count))
+
+
 def folded(text) -> list[str]:
-    return re.findall(r"[^\W_]+", (text or "").lower().replace("ß", "ss"))
+    spaced = re.sub("([\u3041-\u30ff\u3400-\u9fff])", r" \1 ", text or "")
+    return re.findall(r"[^\W_]+", spaced.lower().replace("ß", "ss"))
 
 
 def shingled(text, size=5) -> list[tuple]:

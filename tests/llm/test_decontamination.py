@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lapwise.llm import queries
 from lapwise.llm.decontamination import LeakSearch, drop_contaminated, with_leaks
 from lapwise.llm.simhash import HammingIndex
-from tests.llm.support import documents, folded, prose, table, words
+from tests.llm.support import documents, folded, ideographs, prose, table, words
 from tests.support import plan_of, records, tuples
 
 ITEMS = pa.schema({"item_id": pa.int64(), "text": pa.string()})
@@ -49,9 +49,8 @@ def test_most_lightly_edited_items_are_found(spark):
         for n, own in enumerate(items)
     ]
     benchmark = table(spark, ITEMS, [(n, " ".join(own)) for n, own in enumerate(items)])
-    found = with_leaks(
-        documents(spark, rows), benchmark
-    ).where("item_ids = array(doc_id)").collect()
+    marked = with_leaks(documents(spark, rows), benchmark)
+    found = marked.where("item_ids = array(doc_id)").collect()
     assert len(found) >= 95 and all(0.7 <= row.similarity < 1 for row in found)
 
 
@@ -65,9 +64,16 @@ def test_corpus_leaks_equal_a_plain_search(spark, data_dir):
         for doc, text in spelled("documents")
     ]
     assert any(found for _, found in expected)
-    assert tuples(
-        queries.benchmark_leaks(spark, data_dir), "doc_id", "item_ids"
-    ) == sorted(expected)
+    leaks = queries.benchmark_leaks(spark, data_dir)
+    assert tuples(leaks, "doc_id", "item_ids") == sorted(expected)
+
+
+def test_items_in_a_script_without_spaces_are_found(spark):
+    rng = random.Random(5)
+    before, item, after = (ideographs(rng, 30) for _ in range(3))
+    docs = documents(spark, [(1, f"{before}{item[:9]}，{item[9:]}{after}"), (2, before + after)])
+    marked = with_leaks(docs, table(spark, ITEMS, [(7, item)]))
+    assert tuples(marked, "doc_id", "item_ids") == [(1, [7]), (2, [])]
 
 
 def test_odd_rows(spark):
@@ -83,8 +89,7 @@ def test_odd_rows(spark):
     assert tuples(with_leaks(docs, benchmark), "doc_id", "item_ids") == [
         *[(None, [None]), (1, []), (2, []), (3, [1]), (3, [1]), (4, []), (5, [1])]
     ]
-    assert tuples(
-        drop_contaminated(docs, benchmark), "doc_id", "item_ids"
-    ) == [(1, 7), (2, 7), (4, 7)]
+    clean = drop_contaminated(docs, benchmark)
+    assert tuples(clean, "doc_id", "item_ids") == [(1, 7), (2, 7), (4, 7)]
     assert drop_contaminated(docs, table(spark, ITEMS, [])).count() == len(rows)
     assert drop_contaminated(documents(spark, []), benchmark).isEmpty()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lapwise.llm.near_dedup import drop_near_copies, group_ids, with_groups
 from lapwise.llm.order_minhash import OrderMinHash, aligns
-from tests.llm.support import documents, edit_distance, edited, prose, words
+from tests.llm.support import documents, edit_distance, edited, ideographs, prose, words
 from tests.support import tuples
 
 
@@ -73,6 +73,13 @@ def test_groups_are_the_components_of_all_colliding_pairs_that_align(spark, spre
     assert tuples(found) == [(n, label, labels.count(label)) for n, label in enumerate(labels)]
 
 
+def test_near_copies_in_a_script_without_spaces(spark):
+    rng = random.Random(5)
+    text = ideographs(rng, 300)
+    rows = [(1, text), (2, text[:150] + text[152:]), (3, text[:100] + ideographs(rng, 200))]
+    assert tuples(group_ids(documents(spark, rows))) == [(1, 1, 2), (2, 1, 2), (3, 3, 1)]
+
+
 def odd_documents(spark):
     rng = random.Random(4)
     text, long = prose(rng, 80), words(rng, 60_000)

@@ -11,11 +11,8 @@ from tests.support import records, tuples
 
 def test_every_stage_takes_effect(spark, data_dir, tmp_path):
     listed = corpus_pipeline.run(spark, data_dir, str(tmp_path)).orderBy("start").collect()
-    polite, distinct, clean, mixed = (
-        spark.read.parquet(
-            f"{tmp_path}/{name}"
-        ).collect() for name, _ in corpus_pipeline.STAGES[:-1]
-    )
+    folders = [f"{tmp_path}/{name}" for name, _ in corpus_pipeline.STAGES[:-1]]
+    polite, distinct, clean, mixed = (spark.read.parquet(folder).collect() for folder in folders)
     kept = {row.doc_id for row in polite}
     for toxic, least, most in [(0, 0.98, 1), (1, 0, 0.15)]:
         ids = {row["doc_id"] for row in records(data_dir, "labels") if row["toxic"] == toxic}

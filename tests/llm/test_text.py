@@ -42,6 +42,15 @@ def test_shingles_stay_within_their_text(texts):
     assert_one_to_one(hashes.tolist(), sum(expected, []))
 
 
+def test_each_chinese_or_japanese_character_is_a_word():
+    texts = pa.array(["skipped", "「GPU」で計算、", "天气，2024年\u3000好！", "한국 말 é"])[1:]
+    assert spelled(Words.folded(texts)) == [
+        ["gpu", "で", "計", "算"],
+        ["天", "气", "2024", "年", "好"],
+        ["한국", "말", "é"],
+    ]
+
+
 def test_long_words_are_hashed_whole():
     texts = ["x" * 100_000 + "a", "x" * 100_000 + "b", "a" * 8 + "b" * 8, "b" * 8 + "a" * 8]
     assert len(set(Words.spaced(pa.array(texts)).hashes())) == 4
