@@ -25,11 +25,12 @@ class Recording:
     deliver: Callable[[DataFrame], None]
 
     def split(self, parts: int) -> list[DataFrame]:
-        """All rows, in consecutive parts of about the same size."""
+        """All rows, in consecutive parts of about the same size; a null order comes first."""
         order = F.expr(self.order)
         shares = [n / parts for n in range(1, parts)]
         cuts = self.rows.select(F.percentile_approx(order, shares)).first()[0] if shares else None
-        reached = [F.lit(True), *(order > cut for cut in cuts or [0] * len(shares)), F.lit(False)]
+        beyond = (order.isNotNull() & (order > cut) for cut in cuts or [0] * len(shares))
+        reached = [F.lit(True), *beyond, F.lit(False)]
         return [self.rows.where(begun & ~ended) for begun, ended in pairwise(reached)]
 
 

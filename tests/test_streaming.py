@@ -167,3 +167,10 @@ def test_recording_is_split_whole_and_in_order(spark):
     parts = Recording(spark.range(100), "id", deliver=print).split(3)
     assert all(30 <= part.count() <= 37 for part in parts)
     assert [row for part in parts for row in tuples(part)] == [(n,) for n in range(100)]
+
+
+def test_deliveries_keep_rows_without_an_order(spark):
+    rows = spark.range(9).selectExpr("id", "nullif(id, 7) AS arrival")
+    parts = Recording(rows, "arrival", deliver=print).split(3)
+    delivered = [sorted(row.id for row in part.collect()) for part in parts]
+    assert 7 in delivered[0] and sorted(sum(delivered, [])) == list(range(9))
