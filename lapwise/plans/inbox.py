@@ -37,9 +37,9 @@ class Inbox:
         when that was fetched, ``answered_at``. Unusable replies go to ``rejected``.
         """
         listed, answered = concurrently(
-            self._spark, lambda: self._listed(pages, ledger), lambda: self._answered(
-                payloads, ledger
-            )
+            self._spark,
+            lambda: self._listed(pages, ledger),
+            lambda: self._answered(payloads, ledger),
         )
         named = listed.select("id").union(answered.select("activity"))
         listings = listed.unionByName(self.listings.read(named))
@@ -48,14 +48,12 @@ class Inbox:
             F.expr("min(payload_id) AS payload_id"),
             F.expr("min_by(fetched_at, payload_id) AS answered_at"),
         )
+        unanswered = unknown_to(listed, answers.selectExpr("activity AS id"))
+        unlisted = unknown_to(answered, listings.selectExpr("id AS activity"), key="activity")
         concurrently(
             self._spark,
-            lambda: _keep(self.listings, unknown_to(listed, answers.selectExpr("activity AS id"))),
-            lambda: _keep(
-                self.answers, unknown_to(
-                    answered, listings.selectExpr("id AS activity"), key="activity"
-                )
-            ),
+            lambda: _keep(self.listings, unanswered),
+            lambda: _keep(self.answers, unlisted),
         )
         firsts = first_per_key(listings, ["id"], ["page_id", "position"])
         laps = lookup(
@@ -70,14 +68,14 @@ class Inbox:
         decoded = decode_and_set_aside(pages, PAGES, self._rejects, "fetched_at")
         records = decoded.where("id IS NOT NULL").select(_LISTINGS.names)
         firsts = first_per_key(records, ["id"], ["page_id", "position"])
-        return scratch_table(unknown_to(firsts, ledger.around(records)))
+        return scratch_table(unknown_to(firsts, ledger.read(records.select("id").distinct())))
 
     def _answered(self, payloads: DataFrame, ledger: Table) -> DataFrame:
         decoded = decode_and_set_aside(
             payloads, PAYLOADS, self._rejects, "activity_id", "fetched_at"
         )
         good = decoded.where("is_good").withColumn("activity", F.col("activity_id"))
-        recorded = ledger.around(good.selectExpr("activity AS id")).toDF("activity")
+        recorded = ledger.read(good.selectExpr("activity AS id").distinct()).toDF("activity")
         return scratch_table(unknown_to(good.select(_ANSWERS.names), recorded, key="activity"))
 
 
@@ -106,9 +104,9 @@ class LandedFiles:
         """The replies in the files that no finished run has read; the others are not opened."""
         names = [file.name for file in self._unread_names if file.kind == endpoint.name]
         replies = self._landed[endpoint.name]
-        return replies.where(
-            F.col("_metadata.file_name").isin(names)
-        ) if names else replies.limit(0)
+        if not names:
+            return replies.limit(0)
+        return replies.where(F.col("_metadata.file_name").isin(names))
 
     def mark_read(self) -> None:
         """Record that all the files have been dealt with."""

@@ -24,7 +24,7 @@ def decode_and_set_aside(
     decoded = scratch_table(replies.decode(landed, endpoint, *keep))
     unusable, key = replies.rejected(decoded, endpoint), [endpoint.reply_id]
     table = Table(landed.sparkSession, f"{rejects}/{endpoint.name}", unusable.schema, bucket_by=key)
-    unreported = unknown_to(unusable, table.around(unusable), key=endpoint.reply_id)
+    unreported = unknown_to(unusable, table.read(unusable.select(key)), key=endpoint.reply_id)
     if not unreported.isEmpty():
         table.append(unreported)
     return decoded

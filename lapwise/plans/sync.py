@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lapwise import schemas
 from lapwise.functions.titles import with_title_parts
@@ -47,10 +48,11 @@ def sync_feeds(
 def fed_laps(lap_feed: DataFrame, activities: DataFrame) -> DataFrame:
     """The laps whose first arrival belongs to one of the ``activities``.
 
-    Only laps that name such an activity in some copy are compared, not the whole feed.
+    Only laps that name such an activity in some copy are compared, not the whole feed. Their ids
+    are saved first, so that Spark knows when they are few enough to leave the feed in place.
     """
     named = lookup(lap_feed, activities, ["activity"], "left_semi").select("id")
-    firsts = first_arrivals(lap_feed.join(named.distinct(), "id", "left_semi"))
+    firsts = first_arrivals(lap_feed.join(scratch_table(named.distinct()), "id", "left_semi"))
     return lookup(firsts, activities, ["activity"], "left_semi")
 
 
@@ -90,8 +92,7 @@ def sync(
     if stop_after not in (None, "activities", "laps"):
         raise ValueError(f"A sync cannot stop after {stop_after!r}")
     history = store.activities.read()
-    unseen = unknown_to(conform(fetched, schemas.ACTIVITY_FIELDS), store.ledger.around(fetched))
-    batch = scratch_table(_mark_new(unseen, history))
+    batch = _unrecorded(store, fetched)
     added = batch.where("is_new").drop("is_new")
     n_added, n_stored = batch.selectExpr("count_if(is_new)", "count_if(NOT is_new)").first()
     if not n_added + n_stored:
@@ -176,9 +177,21 @@ def _mark_new(rows: DataFrame, stored: DataFrame) -> DataFrame:
     return rows.join(known, "id", "left").fillna({"is_new": True})
 
 
+def _unrecorded(store: Store, fetched: DataFrame) -> DataFrame:
+    """The fetched activities that the ledger lacks, marked ``is_new`` unless they are stored."""
+    offered = scratch_table(conform(fetched, schemas.ACTIVITY_FIELDS))
+    ids = offered.select("id")
+    unseen = unknown_to(offered, store.ledger.read(ids))
+    return scratch_table(_mark_new(unseen, store.activities.read(ids)))
+
+
 def _laps_of(batch: DataFrame, laps_of: LapSource, store: Store) -> DataFrame:
-    own = conform(laps_of(batch.selectExpr("id AS activity")), schemas.LAP_FIELDS)
-    return scratch_table(_mark_new(own, store.laps.around(own)))
+    """The laps fetched for the batch, marked ``is_new`` unless they are stored."""
+    own = scratch_table(conform(laps_of(batch.selectExpr("id AS activity")), schemas.LAP_FIELDS))
+    stored = store.laps.read(own.select("id"))
+    if not stored.count():
+        return own.withColumn("is_new", F.lit(True))
+    return scratch_table(_mark_new(own, stored))
 
 
 def _uncounted_laps(store: Store, stored: DataFrame, batch_laps: DataFrame) -> DataFrame:

@@ -73,17 +73,15 @@ class Table:
         """The current rows. A missing table is empty; an unreadable one raises.
 
         With ``matching``, only the rows that agree with one of its rows in all its columns. They
-        are picked before upserts are resolved, which spares the rest of the table that join.
+        are picked before upserts are resolved, which spares the rest of the table that join. Use
+        this before an outer or anti join from a batch: Spark can broadcast the batch here, if it
+        knows it to be small, whereas those joins would shuffle every key of the table.
         """
         if matching is None:
             return self._resolve(self._parts())
         picked = partial(lookup, table=matching, keys=matching.columns, how="left_semi")
         return self._resolve(self._parts_around(matching), picked)
 
-    def around(self, rows: DataFrame) -> DataFrame:
-        """The current rows of the buckets into which ``rows`` would fall, to join them with."""
-        return self._resolve(self._parts_around(rows))
-
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. The old content stays readable until they are saved."""
         self._write(rows, REPLACE)
@@ -135,9 +133,8 @@ class Table:
         parts = self._parts()
         if not self._can_bucket(rows) or not (count := _bucket_count(parts)):
             return parts
-        return _only(
-            parts, {bucket for (bucket,) in rows.select(self._bucket(count)).distinct().collect()}
-        )
+        touched = rows.select(self._bucket(count)).distinct().collect()
+        return _only(parts, {bucket for (bucket,) in touched})
 
     def _can_bucket(self, rows: DataFrame) -> bool:
         return bool(self.bucket_by) and set(self.bucket_by) <= set(rows.columns)
@@ -151,9 +148,8 @@ class Table:
             return
         writer, count = rows.write, None
         if self._can_bucket(rows):
-            count = (
-                mode != REPLACE and _bucket_count(self.versions())
-            ) or shuffle_partitions(self.spark)
+            existing = None if mode == REPLACE else _bucket_count(self.versions())
+            count = existing or shuffle_partitions(self.spark)
             filed = rows.select("*", self._bucket(count)).hint("rebalance", _BUCKET)
             writer = filed.write.partitionBy(_BUCKET)
         self.folder.write(writer.format("parquet"), mode, batch, count)

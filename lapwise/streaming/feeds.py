@@ -48,7 +48,7 @@ def start_new_activities(
     """Append each activity that ``ledger`` does not hold exactly once, as it first arrived."""
 
     def append(firsts: DataFrame, batch_id: int) -> None:
-        table.append(unknown_to(firsts, ledger.around(firsts)), batch_id)
+        table.append(unknown_to(firsts, ledger.read(firsts.select("id"))), batch_id)
 
     needed = conform(feed, table.schema)
     return start(table.spark, on_first_arrivals(needed, append), table.folder.path, every)

@@ -59,7 +59,7 @@ def start_pairing(
             }
         )
         ready = scratch_table(described.select(READY_ACTIVITIES.names))
-        table.append(unknown_to(ready, table.around(ready)))
+        table.append(unknown_to(ready, table.read(ready.select("id"))))
 
     both = pages.withColumn("is_page", F.lit(True)).unionByName(
         payloads.withColumn("is_page", F.lit(False)), allowMissingColumns=True

@@ -66,6 +66,20 @@ def plan_of(rows) -> str:
     return rows._sc._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
 
 
+def shuffled_folders(rows) -> list[str]:
+    """The Parquet folders that the plan shuffles before a broadcast join has narrowed them."""
+
+    def below(node, is_shuffled: bool) -> list[str]:
+        name, children = node.nodeName(), node.children()
+        if name.startswith("Scan parquet") and is_shuffled:
+            return node.relation().location().rootPaths().mkString("\n").splitlines()
+        is_shuffled = name == "Exchange" or (is_shuffled and name != "BroadcastHashJoin")
+        return [f for n in range(children.size()) for f in below(children.apply(n), is_shuffled)]
+
+    plan = rows._jdf.queryExecution().executedPlan()
+    return below(plan.initialPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan, False)
+
+
 def records(data_dir, name) -> list[dict]:
     return pq.read_table(table_path(data_dir, name)).to_pylist()
 

@@ -7,17 +7,28 @@ from datetime import UTC, datetime
 import pytest
 
 from lapwise import schemas
+from lapwise.operators.columns import conform
 from lapwise.plans import sync
 from lapwise.plans.activities import rebuild_activities, transform_activities
 from lapwise.plans.plan_ids import PER_NAME, SHARED
 from lapwise.queries import sync as queries
+from lapwise.runtime import scratch_table
 from lapwise.schemas import DOUBLE, LONG, STRING, struct
 from lapwise.sources.dataset import working_store
 from lapwise.sources.replies import PAGES, PAYLOADS, land
 from lapwise.sources.store import Store
 from lapwise.sources.tables import read_published
 from tests import brute_force
-from tests.support import assert_same_table, feed, files_under, frame, records, tuples
+from tests.support import (
+    assert_same_table,
+    feed,
+    files_under,
+    frame,
+    records,
+    settings,
+    shuffled_folders,
+    tuples,
+)
 
 
 def run(number: int, title: str, km: float | None = 5, day: int = 1) -> dict:
@@ -127,6 +138,28 @@ def test_a_small_sync_takes_full_rows_from_one_bucket_only(spark, tmp_path, monk
     assert len([file for file in sources if first in file]) == 1
 
 
+def test_a_small_sync_shuffles_neither_the_lap_feed_nor_the_saved_ids(spark, tmp_path, monkeypatch):
+    store, shuffled = Store(spark, tmp_path), []
+    old = spark.range(1, 200_000).selectExpr("xxhash64(id) AS id", "id AS activity", "id arrival")
+    store.ledger.replace(old.select("id"))
+    store.laps.replace(conform(old, schemas.LAPS))
+    conform(old, schemas.LAP_FEED).write.parquet(f"{tmp_path}/lap_feed")
+    late = feed(spark, schemas.LAP_FEED, [{"id": 5, "activity": 7}])
+    late.write.parquet(f"{tmp_path}/lap_feed", mode="append")
+
+    def watched(rows):
+        shuffled.extend(shuffled_folders(rows))
+        return scratch_table(rows)
+
+    monkeypatch.setattr(sync, "scratch_table", watched)
+    listed = feed(spark, schemas.ACTIVITY_FEED, [run(7, "S1/8 - 1/3 - A")])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "50kb"}):
+        result = sync.sync_feeds(store, listed, spark.read.parquet(f"{tmp_path}/lap_feed"))
+    assert (result.laps.count(), store.laps.read().count()) == (2, 200_000)
+    large = ("ledger", "laps", "lap_feed")
+    assert not {name for name in large for folder in shuffled if f"{tmp_path}/{name}" in folder}
+
+
 def test_merging_laps_again_writes_nothing(spark, odd_dir):
     store, feeds = working_store(spark, odd_dir), queries.feeds(spark, odd_dir)
     assert not sync.merge_laps(store, *feeds).isEmpty()
