@@ -96,7 +96,8 @@ def _planned(
         sized, ["source"], ["draw"], "size", "through", slice_rows=_SLICE_DOCS
     )
     weighed = weights.groupBy("source").agg(F.max("weight").alias("weight"))
-    totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
+    # The summed rows rest on saved sizes, so no text is read and counted again.
+    totals = summed.groupBy("source").agg(F.sum("size").alias("source_size"))
     sources = stage(lookup(totals, weighed, ["source"]))
     words, table_bytes = sources.selectExpr(
         "coalesce(sum(source_size), 0)", "coalesce(sum(64 + nvl(octet_length(source), 0)), 0)"
