@@ -256,9 +256,8 @@ def _predict(states: tuple[_State, ...], shard: pa.Table, parts: pa.Table) -> pa
     for n, state in enumerate(states):
         totals = _Totals(parts.filter(pc.equal(parts["sample"], n)), state)
         tables[counts > 1] = unpack(shard[f"t{n}"])
-        from_parent = (
-            state.strength + state.discount * totals.tables
-        )[contexts] * totals.parent[words]
+        new_table = state.strength + state.discount * totals.tables
+        from_parent = new_table[contexts] * totals.parent[words]
         weight = counts - state.discount * tables + from_parent
         summed += weight / (state.strength + totals.customers)[contexts]
     return answer(shard, summed / len(states), totals.customers[words])
