@@ -80,7 +80,9 @@ class _Dbscan:
         if not members.where("scout").offset(MIN_SCOUTS).isEmpty():
             members = self._merged(members, self._scout_links(members))
         sizes = members.groupBy("group", "anchor", "sure").agg(F.expr("count(*) AS size"))
-        parts = scratch_table(with_position(sizes, [], ["sure", "size", "anchor"], "rank"))
+        # Ranks are only compared, so they may have gaps.
+        rank = F.monotonically_increasing_id() + 1
+        parts = scratch_table(sizes.orderBy("sure", "size", "anchor").withColumn("rank", rank))
         members = lookup(members, parts.select("anchor", "rank"), ["anchor"])
         labels = scratch_table(self._label_parts(parts, self._contacts(cells, members, parts)))
         return lookup(members, labels, ["anchor"]).selectExpr(
