@@ -1,6 +1,8 @@
 """A bounded edit distance between two strings, written wholly as Spark SQL expressions."""
 
 MAX_EDITS = 30
+_LONG_CHARS = 4096
+_PART_CHARS = 6
 
 
 def _let(name: str, value: str, body: str) -> str:
@@ -27,6 +29,36 @@ def within_edits(first: str, second: str, limit: int) -> str:
     return f"if(abs(length({first}) - length({second})) > {limit}, false, {within})"
 
 
+def within_many_edits(first: str, second: str, limit: str) -> str:
+    """`within_edits` for a ``limit`` of any size, given by an expression.
+
+    Spark's own banded distance decides. Its time grows with the square of the length, so a lower
+    bound comes first, and long strings try the band that fits a word and lose their common ends.
+    """
+    shorter = f"least(length({first}), length({second}))"
+    head = _common_length("left", first, second, shorter)
+    tail = _common_length("right", first, second, f"{shorter} - head")
+    middles = ", ".join(
+        f"substring({text}, head + 1, length({text}) - head - tail)" for text in (first, second)
+    )
+    trimmed = _let("head", head, _let("tail", tail, f"levenshtein({middles}, {limit})"))
+    return f"""CASE
+        WHEN {_lost_parts(first, second, limit)} > {limit} THEN false
+        WHEN {shorter} < {_LONG_CHARS} THEN levenshtein({first}, {second}, {limit}) >= 0
+        WHEN {limit} >= {MAX_EDITS} AND {within_edits(first, second, MAX_EDITS)} THEN true
+        ELSE {trimmed} >= 0 END"""
+
+
+def _lost_parts(first: str, second: str, limit: str) -> str:
+    """How many disjoint parts of ``first`` are not near their place in ``second``: an edit each."""
+    size = 4 * _PART_CHARS
+    around = f"substring(theirs, greatest({size} * n - room, 0) + 1, 2 * room + {size})"
+    lost = f"NOT contains({around}, substring(ours, {size} * n + 1, {size}))"
+    count = f"size(filter(sequence(0, int(length({first}) div {_PART_CHARS})), n -> {lost}))"
+    count = _let("theirs", f"encode({second}, 'UTF-32')", _let("room", f"4 * {limit}", count))
+    return _let("ours", f"encode({first}, 'UTF-32')", count)
+
+
 def _common_length(side: str, first: str, second: str, most: str) -> str:
     """How many code points, up to ``most``, the strings share on one side, by binary search."""
     longer = "(shared + shiftleft(1, power))"

@@ -1,9 +1,12 @@
-"""Removing lines that repeat an earlier line exactly or within a few edits, in DataFrame code only.
+"""Removing lines that repeat an earlier line exactly or nearly, in DataFrame code only.
 
 A line is cut into one segment more than the edits allowed, so any line that close contains one of
 them unchanged. Segments are indexed under the line's length and their number, and each line probes
 with only those substrings that its length leaves possible (Li, Deng, Wang and Feng, "Pass-Join",
 2011). Lines that meet in such a *bucket* are verified by banded bit-parallel edit distance.
+
+Longer lines are allowed more edits. They get their buckets from `segments`, and are verified in a
+band as wide as each pair needs.
 """
 
 from dataclasses import dataclass
@@ -14,7 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapwise.llm.buckets import meet, waves
-from lapwise.llm.edit_distance import pair_parities, within_edits
+from lapwise.llm.edit_distance import pair_parities, within_edits, within_many_edits
+from lapwise.llm.segments import UNCHANGED, shared_segments
 from lapwise.llm.tables import stage, unwrap
 from lapwise.operators.keys import salted_lookup
 from lapwise.runtime import ScratchScope, shuffle_partitions
@@ -28,20 +32,28 @@ _BROADCAST_BITMAPS = 1 << 14
 
 @dataclass(frozen=True)
 class LineRules:
-    """Lines of at least ``min_chars`` repeat each other within ``max_edits``, others if equal.
+    """When two lines repeat each other.
+
+    They may differ by ``max_edits``, or by ``edit_percent`` of the longer one's length if that is
+    more. Lines below ``min_chars`` must be equal.
 
-    The other two only steer the work: a bucket above ``bucket_lines`` is cut up again by the rest
-    of its lines, at most ``max_recuts`` times.
+    The other three only steer the work: a bucket of short lines above ``bucket_lines`` is cut up
+    again by the rest of its lines, at most ``max_recuts`` times, and a task holds at most
+    ``task_segments`` segments of longer lines in memory.
     """
 
     max_edits: int = 2
     min_chars: int = 12
     bucket_lines: int = 2048
     max_recuts: int = 4
+    edit_percent: int = 5
+    task_segments: int = 3_000_000
 
     def __post_init__(self):
         if not 0 <= self.max_edits < self.min_chars:
             raise ValueError("max_edits must be at least 0 and below min_chars")
+        if not 0 <= self.edit_percent <= 50:
+            raise ValueError("edit_percent must be from 0 to 50")
 
 
 def dedup_lines(docs: DataFrame, rules: LineRules = LineRules()) -> DataFrame:
@@ -107,7 +119,65 @@ def _rebuilt(rows: DataFrame) -> DataFrame:
 def _near_copies(lines: DataFrame, rules: LineRules) -> DataFrame:
     """The ``node`` of each line that is within the allowed edits of an earlier one."""
     eligible = lines.where(f"length(line) >= {rules.min_chars}")
-    suspects = _with_node_among(eligible, _sharing_a_bucket(eligible, rules))
+    short = eligible.where(f"{_share_of('length(line)', rules)} <= {rules.max_edits}")
+    return _within_share(eligible, rules).union(_within_max_edits(short, rules)).distinct()
+
+
+def _share_of(chars: str, rules: LineRules) -> str:
+    return f"int({chars} * {rules.edit_percent}L div 100)"
+
+
+def _within_share(lines: DataFrame, rules: LineRules) -> DataFrame:
+    """The near copies among pairs whose longer line is allowed more than ``max_edits``."""
+    shared = shared_segments(lines, rules.edit_percent, rules.max_edits + 1, rules.task_segments)
+    sizes = shared.groupBy("bucket").agg(F.expr("count(*) AS size"))
+    described = lines.selectExpr("node", "place", "length(line) AS chars")
+    members = stage(salted_lookup(shared, sizes, ["bucket"], "node").join(described, "node"))
+    limit = _share_of("greatest(seeker.chars, partner.chars)", rules)
+    unchanged = "if(seeker.chars > partner.chars, seeker.segments, partner.segments)"
+    possible = f"""partner.place < seeker.place AND {unchanged} > 0
+        AND abs(seeker.chars - partner.chars) <= {limit}"""
+    found = lines.select("node").limit(0)
+    undecided = found.selectExpr("node", "node AS other", "0L AS shared")
+    for wave in waves(members.agg(F.max("size")).first()[0] or 0):
+        met = meet(members.join(found, "node", "left_anti"), members, wave, possible)
+        pairs = stage(
+            met.selectExpr("seeker.node", "partner.node AS other", f"{unchanged} AS shared")
+            .union(undecided)
+            .groupBy("node", "other")
+            .agg(F.sum("shared").alias("shared"))
+        )
+        undecided = pairs.where(f"shared < {UNCHANGED}")
+        candidates = pairs.where(f"shared >= {UNCHANGED}")
+        if not candidates.isEmpty():
+            found = found.union(_confirmed(candidates, lines, limit))
+    return found
+
+
+def _confirmed(pairs: DataFrame, lines: DataFrame, limit: str) -> DataFrame:
+    """Each ``node`` within ``limit`` of an ``other``. One is enough: the likeliest goes first."""
+    named = _with_node_among(lines, pairs.selectExpr("explode(array(node, other)) AS node"))
+    texts = stage(
+        named.selectExpr("node", "make_valid_utf8(line) AS line", "length(line) AS chars")
+    )
+
+    def close(some: DataFrame) -> DataFrame:
+        return stage(
+            some.toDF("later", "earlier")
+            .repartition(shuffle_partitions(lines.sparkSession))
+            .join(texts.alias("partner"), F.expr("earlier = partner.node"))
+            .join(texts.alias("seeker"), F.expr("later = seeker.node"))
+            .where(within_many_edits("seeker.line", "partner.line", limit))
+            .selectExpr("later AS node")
+            .distinct()
+        )
+
+    found = close(pairs.groupBy("node").agg(F.max_by("other", F.struct("shared", "other"))))
+    return found.union(close(pairs.join(found, "node", "left_anti").drop("shared")))
+
+
+def _within_max_edits(lines: DataFrame, rules: LineRules) -> DataFrame:
+    suspects = _with_node_among(lines, _sharing_a_bucket(lines, rules))
     suspects = stage(suspects.withColumn("parities", F.expr(pair_parities("line"))))
     members = _bucket_members(suspects, rules)
     repeats = f"""if(

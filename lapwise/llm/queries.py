@@ -41,7 +41,7 @@ def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the lines that are within two edits of an earlier line."""
+    """Each document without the lines that are within 5% or two edits of an earlier line."""
     cleaned = line_dedup.dedup_lines(load(spark, data_dir, "documents").select("doc_id", "text"))
     return cleaned.select("doc_id", "text", "n_lines", "n_exact", "n_near")
 

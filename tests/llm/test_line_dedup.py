@@ -13,6 +13,10 @@ from tests.llm.support import documents, edit_distance, edited, prose, table
 from tests.support import plan_of, tuples
 
 
+def allowed(line, other, rules) -> int:
+    return max(rules.max_edits, max(len(line), len(other)) * rules.edit_percent // 100)
+
+
 def brute_force(rows, rules) -> list[tuple]:
     seen, results = set(), []
     for doc_id, text in sorted(rows):
@@ -20,8 +24,8 @@ def brute_force(rows, rules) -> list[tuple]:
         for line in text.split("\n"):
             close = (
                 min(len(line), len(other)) >= rules.min_chars
-                and abs(len(line) - len(other)) <= rules.max_edits
-                and edit_distance(line, other) <= rules.max_edits
+                and abs(len(line) - len(other)) <= allowed(line, other, rules)
+                and edit_distance(line, other) <= allowed(line, other, rules)
                 for other in seen
             )
             if line in seen:
@@ -66,6 +70,38 @@ def test_equals_brute_force(spark, spread_out, rules):
     assert tuples(cleaned, "doc_id", "text", "n_exact", "n_near") == brute_force(rows, rules)
 
 
+def test_allowed_edits_grow_with_the_line(spark):
+    rng = random.Random(5)
+    rows, expected = [], []
+    for size in (59, 60, 79, 80, 162, 319, 320, 919, 5000):
+        for edits in (size // 20, size // 20 + 1):
+            for mark, order in (("#", 1), ("", 1), ("", -1)):
+                line = "".join(rng.choices(ascii_lowercase + "é🙂", k=size))
+                spoiled = range(3, 18 * edits, 18)
+                copy = "".join(mark if n in spoiled else own for n, own in enumerate(line))
+                expected.append((len(rows), int(edits == size // 20)))
+                rows.append((len(rows), "\n".join([line, copy][::order])))
+    assert tuples(dedup_lines(documents(spark, rows)), "doc_id", "n_near") == expected
+
+
+@pytest.mark.parametrize(
+    "options", [{}, {"edit_percent": 12, "task_segments": 0}], ids=["pieces", "shuffled probes"]
+)
+def test_long_lines_equal_a_comparison_of_all_pairs(spark, spread_out, options):
+    rng, rules = random.Random(6), LineRules(**options)
+    lines = {
+        "".join(edited(rng, base, rng.randint(0, len(base) * rules.edit_percent // 60), "abcé")): 0
+        for base in (rng.choices("abcé", k=size) for size in (25, 58, 61, 80, 159, 200, 322))
+        for _ in range(40)
+    }
+    docs = documents(spark, list(enumerate(lines)))
+    limit = f"greatest(length(a.text), length(b.text)) * {rules.edit_percent} div 100"
+    close = f"b.doc_id < a.doc_id AND levenshtein(a.text, b.text) <= greatest(2, {limit})"
+    expected = tuples(docs.alias("a").join(docs.alias("b"), F.expr(close), "semi"), "doc_id")
+    assert 0 < len(expected) < len(lines) - 20
+    assert tuples(dedup_lines(docs, rules).where("n_near = 1"), "doc_id") == expected
+
+
 def test_odd_rows_without_python(spark, monkeypatch):
     plans, stage = [], line_dedup.stage
     monkeypatch.setattr(
