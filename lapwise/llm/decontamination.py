@@ -3,12 +3,14 @@
 Items are grouped into a few window sizes, each a little below their own length, and every window
 of an item is fingerprinted. Documents are fingerprinted at the same sizes every few words, so a
 verbatim copy always has a window that equals one of its item's, and an edited copy one that is
-close. All fingerprints within the Hamming radius are found, and each candidate is verified by exact
-weighted-shingle similarity. The index goes to the documents, which stay where they are.
+close. A document shorter than a window is fingerprinted whole. All fingerprints within the Hamming
+radius are found, and each candidate is verified by exact weighted-shingle similarity.
+
+The index goes to the documents, which stay where they are.
 """
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -17,8 +19,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from lapwise.llm.arrays import owners, ranges
-from lapwise.llm.simhash import HammingIndex, running_votes, window_fingerprints
+from lapwise.llm.arrays import bounds_of, owners, ranges
+from lapwise.llm.simhash import HammingIndex, running_votes, text_fingerprints, window_fingerprints
 from lapwise.llm.tables import stage, unwrap
 from lapwise.llm.text import Words, map_texts, shingles, text_or_empty
 from lapwise.operators.keys import lookup
@@ -128,6 +130,35 @@ def _weighed(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return words.hashes(), np.minimum(words.lengths, _HEAVIEST_WORD), words.bounds
 
 
+def _text_windows(
+    hashes: np.ndarray, weights: np.ndarray, bounds: np.ndarray, shapes: Collection[tuple[int, int]]
+) -> Iterator[tuple]:
+    """Batches of (shape, texts, first words, fingerprints) for these strides and widths."""
+    counts = np.diff(bounds)
+    for stride in {stride for stride, _ in shapes}:
+        widths = [width for own, width in shapes if own == stride]
+        # Weightless filler starts every text on a stride, whatever else is in the batch.
+        filler = np.repeat(bounds[1:], -counts % stride)
+        padded = np.insert(hashes, filler, 0), np.insert(weights, filler, 0)
+        steps = -(-counts // stride)
+        texts, places = owners(steps), stride * ranges(0, steps)
+        room = counts[texts] - places
+        for first in range(0, len(padded[0]), _WORDS_AT_ONCE):
+            some = slice(first, first + _WORDS_AT_ONCE + max(widths))
+            running = running_votes(padded[0][some], padded[1][some], stride)
+            for width in widths:
+                windows = window_fingerprints(running, width // stride)[: _WORDS_AT_ONCE // stride]
+                own = slice(first // stride, first // stride + len(windows))
+                inside = room[own] >= width
+                yield (stride, width), texts[own][inside], places[own][inside], windows[inside]
+    short = np.flatnonzero((counts > 0) & (counts < max((width for _, width in shapes), default=0)))
+    words = ranges(bounds[short], counts[short])
+    whole = text_fingerprints(hashes[words], weights[words], bounds_of(counts[short]))
+    for stride, width in shapes:
+        below = counts[short] < width
+        yield (stride, width), short[below], np.zeros_like(short[below]), whole[below]
+
+
 class _ItemIndex:
     """One block of benchmark items, ready to be searched for."""
 
@@ -140,9 +171,9 @@ class _ItemIndex:
         for item, n_words in enumerate(np.diff(self._bounds).tolist()):
             if n_words >= search.min_words:
                 sized[_window_for(n_words)].append(item)
-        self._windows = defaultdict(dict)
-        for (stride, width), members in sized.items():
-            self._windows[stride][width] = self._index_windows(np.array(members), width)
+        self._windows = {
+            shape: self._index_windows(np.array(own), shape[1]) for shape, own in sized.items()
+        }
 
     def _index_windows(self, items: np.ndarray, width: int) -> tuple:
         """The index of all windows of these items, and each window's item and offset in it."""
@@ -177,23 +208,11 @@ class _ItemIndex:
         self, hashes: np.ndarray, weights: np.ndarray, bounds: np.ndarray
     ) -> Iterator[tuple[int, int, int]]:
         """(text, item, word of the text at which the item would start) for all close windows."""
-        counts = np.diff(bounds)
-        for stride, by_width in self._windows.items():
-            # Weightless filler starts every text on a stride, whatever else is in the batch.
-            filler = np.repeat(bounds[1:], -counts % stride)
-            padded = np.insert(hashes, filler, 0), np.insert(weights, filler, 0)
-            steps = -(-counts // stride)
-            texts, places = owners(steps), stride * ranges(0, steps)
-            for first in range(0, len(padded[0]), _WORDS_AT_ONCE):
-                some = slice(first, first + _WORDS_AT_ONCE + max(by_width))
-                running = running_votes(padded[0][some], padded[1][some], stride)
-                for width, (index, items, offsets) in by_width.items():
-                    windows = window_fingerprints(running, width // stride)
-                    for window, stored in index.search(windows[: _WORDS_AT_ONCE // stride]):
-                        step = first // stride + window
-                        inside = places[step] + width <= counts[texts[step]]
-                        found = texts[step], items[stored], places[step] - offsets[stored]
-                        yield from set(zip(*(column[inside].tolist() for column in found)))
+        for shape, texts, places, windows in _text_windows(hashes, weights, bounds, self._windows):
+            index, items, offsets = self._windows[shape]
+            for window, stored in index.search(windows):
+                found = texts[window], items[stored], places[window] - offsets[stored]
+                yield from set(zip(*(column.tolist() for column in found)))
 
     def _similarity(self, item: int, text: np.ndarray, start: int) -> float:
         """The share of the item's shingle weight that occurs around ``start`` in the text."""

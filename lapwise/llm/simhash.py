@@ -28,6 +28,17 @@ def window_fingerprints(running: np.ndarray, steps: int) -> np.ndarray:
     return np.packbits(running[steps:] > running[:-steps]).view(np.uint64)
 
 
+def text_fingerprints(hashes: np.ndarray, weights: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The SimHash of each whole text."""
+    fingerprints = np.zeros((len(bounds) - 1, 8), np.uint8)
+    for byte, values in enumerate(hashes.view(np.uint8).reshape(-1, 8).T):
+        signs = 2 * np.unpackbits(values).view(np.int8).reshape(-1, 8) - 1
+        running = np.zeros((len(hashes) + 1, 8), np.int32)
+        np.cumsum(signs * weights[:, None].astype(np.int8), 0, np.int32, running[1:])
+        fingerprints[:, byte] = np.packbits(running[bounds[1:]] > running[bounds[:-1]])
+    return fingerprints.view(np.uint64).ravel()
+
+
 class HammingIndex:
     """Finds every stored 64-bit fingerprint within ``radius`` bits of a query.
 

@@ -54,6 +54,17 @@ def test_most_lightly_edited_items_are_found(spark):
     assert len(found) >= 95 and all(0.7 <= row.similarity < 1 for row in found)
 
 
+@pytest.mark.parametrize("block_chars", [1 << 19, 100], ids=["one block", "several blocks"])
+def test_a_text_shorter_than_the_window_is_compared_whole(spark, block_chars):
+    rng = random.Random(6)
+    item = words(rng, 51)
+    texts = [item[:47], item[4:], item[2:46], item[:25], words(rng, 47), []]
+    docs = documents(spark, [(n, " ".join(own)) for n, own in enumerate(texts)])
+    benchmark = table(spark, ITEMS, [(7, " ".join(item))])
+    marked = with_leaks(docs, benchmark, LeakSearch(block_chars=block_chars))
+    assert tuples(marked, "doc_id", "item_ids") == [(n, [7] if n < 3 else []) for n in range(6)]
+
+
 def test_corpus_leaks_equal_a_plain_search(spark, data_dir):
     def spelled(name):
         return [(row, f" {' '.join(folded(row['text']))} ") for row in records(data_dir, name)]
