@@ -6,30 +6,39 @@ verbatim copy always has a window that equals one of its item's, and an edited c
 close. A document shorter than a window is fingerprinted whole. All fingerprints within the Hamming
 radius are found, and each candidate is verified by exact weighted-shingle similarity.
 
-The index goes to the documents, which stay where they are.
+A small benchmark's index goes to the documents, which stay where they are. A larger benchmark is
+fingerprinted in tasks, and its windows are joined to those of the documents.
 """
 
 from collections import defaultdict
-from collections.abc import Collection, Iterator
+from collections.abc import Callable, Collection, Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from lapwise.llm.arrays import bounds_of, owners, ranges
-from lapwise.llm.simhash import HammingIndex, running_votes, text_fingerprints, window_fingerprints
+from lapwise.llm.simhash import (
+    HammingIndex,
+    hamming_join,
+    running_votes,
+    text_fingerprints,
+    window_fingerprints,
+)
 from lapwise.llm.tables import stage, unwrap
-from lapwise.llm.text import Words, map_texts, shingles, text_or_empty
+from lapwise.llm.text import Words, chunks, map_texts, shingles, text_or_empty
 from lapwise.operators.keys import lookup
+from lapwise.runtime import ScratchScope, shuffle_partitions
 
 _STRIDE = 4
 _NARROWEST_STRIDED = 8
 _HEAVIEST_WORD = 8
 _WORDS_AT_ONCE = 1 << 15
 _FOUND = "struct<item_ids: array<bigint>, similarity: double>"
+_WINDOWS = "node bigint, stride bigint, width bigint, place bigint, fingerprint bigint"
 
 
 @dataclass(frozen=True)
@@ -39,8 +48,8 @@ class LeakSearch:
     A window is a candidate if its SimHash is within ``radius`` of 64 bits of an item's. It is a
     leak if the passage around it holds ``threshold`` of the weight of the item's distinct shingles.
     Words weigh by their length, since long words are the rare ones, and shingles by their words.
-    Items below ``min_words`` would match by chance and are not looked for. The benchmark is indexed
-    ``block_chars`` at a time, with one pass over the corpus for each such block.
+    Items below ``min_words`` would match by chance and are not looked for. A benchmark of up to
+    ``block_chars`` is sent to every task and a larger one is joined, with the same result.
     """
 
     radius: int = 11
@@ -64,14 +73,18 @@ def with_leaks(
     and columns named like the three are replaced. Null and empty items match nothing; an item with
     a null id is reported as null, and a repeated one once. Either table may be empty.
     """
-    blocks = _item_blocks(benchmark, search.block_chars)
-    finders = (map_texts(_ItemIndex(items, search).find, _FOUND, "row.text") for items in blocks)
-    found = next(finders)
-    rows = _with_saved_finds(docs.selectExpr("struct(*) AS row"), finders)
-    rows = rows.withColumn("found", found).selectExpr(
+    items = benchmark.select(F.col("item_id").cast("bigint"), text_or_empty("text").alias("text"))
+    items = items.where("text != ''")
+    rows = docs.selectExpr("struct(*) AS row")
+    if (items.agg(F.sum(F.length("text"))).first()[0] or 0) <= search.block_chars:
+        index = _ItemIndex(items.collect(), search)
+        rows = rows.withColumn("found", map_texts(index.find, _FOUND, "row.text"))
+    else:
+        rows = _with_joined_finds(rows, items, search)
+    rows = rows.selectExpr(
         "row",
-        "array_sort(array_union(nvl(item_ids, array()), found.item_ids)) AS item_ids",
-        "greatest(similarity, found.similarity) AS similarity",
+        "array_sort(array_distinct(nvl(found.item_ids, array()))) AS item_ids",
+        "coalesce(found.similarity, 0D) AS similarity",
     )
     marked = rows.withColumn("contaminated", F.size("item_ids") > 0)
     return unwrap(marked, "contaminated", "item_ids", "similarity")
@@ -85,35 +98,80 @@ def drop_contaminated(
     return marked.where("NOT contaminated").select("doc.*")
 
 
-def _with_saved_finds(rows: DataFrame, finders: Iterator[Column]) -> DataFrame:
-    """Scan for each further block and save only its finds, so a task holds one index at a time."""
-    keyed = rows.withColumn("digest", F.md5("row.text"))
-    scans = (keyed.select("digest", found.alias("found")) for found in finders)
-    saved = [stage(scan.where("size(found.item_ids) > 0")) for scan in scans]
-    if not saved:
-        return rows.selectExpr("*", "NULL AS item_ids", "NULL AS similarity")
-    finds = (
-        reduce(DataFrame.union, saved)
-        .groupBy("digest")
-        .agg(
-            F.expr("flatten(collect_set(found.item_ids)) AS item_ids"),
-            F.expr("max(found.similarity) AS similarity"),
+def _with_joined_finds(rows: DataFrame, items: DataFrame, search: LeakSearch) -> DataFrame:
+    """Add what is ``found`` in each row. Each distinct text is fingerprinted once."""
+    tasks, node = shuffle_partitions(rows.sparkSession), F.monotonically_increasing_id()
+    text = text_or_empty("row.text")
+    with ScratchScope() as scratch:
+        items = stage(items.repartition(tasks).withColumn("node", node))
+        stored = stage(items.mapInArrow(partial(_item_rows, min_words=search.min_words), _WINDOWS))
+        # Widths grow geometrically, so there are a few dozen at most.
+        shapes = [tuple(row) for row in stored.select("stride", "width").distinct().collect()]
+        texts = stage(rows.select(text.alias("text")).distinct().withColumn("node", node))
+        windows = texts.mapInArrow(partial(_text_rows, shapes=shapes), _WINDOWS)
+        stored = stored.withColumnsRenamed({"node": "item", "place": "offset"})
+        candidates = stage(
+            hamming_join(windows, stored, ["stride", "width"], search.radius)
+            .groupBy("node", "item")
+            .agg(F.expr("collect_set(place - offset) AS starts"))
         )
-    )
-    return lookup(keyed, finds, ["digest"])
+        finds = (
+            candidates.join(items.selectExpr("node AS item", "item_id", "text AS wanted"), "item")
+            .groupBy("node")
+            .agg(F.expr("collect_list(struct(item_id, wanted, starts)) AS items"))
+            .join(texts.withColumn("digest", F.sha2("text", 256)), "node")
+            .mapInArrow(
+                partial(_verified, search=search),
+                "digest string, item_id bigint, similarity double",
+            )
+            .groupBy("digest")
+            .agg(
+                F.struct(
+                    F.expr("flatten(collect_set(array(item_id))) AS item_ids"),
+                    F.expr("max(similarity) AS similarity"),
+                ).alias("found")
+            )
+        )
+        finds = scratch.keep(stage(finds))
+    return lookup(rows.withColumn("digest", F.sha2(text, 256)), finds, ["digest"])
 
 
-def _item_blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list[Row]]:
-    """The items in blocks of bounded size; an empty benchmark is one empty block."""
-    items = benchmark.select(F.col("item_id").cast("bigint"), text_or_empty("text").alias("text"))
-    block, size = [], 0
-    for item in items.where("text != ''").toLocalIterator():
-        if block and size + len(item.text) > block_chars:
-            yield block
-            block, size = [], 0
-        block.append(item)
-        size += len(item.text)
-    yield block
+def _item_rows(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
+    return _window_rows(batches, partial(_item_windows, min_words=min_words))
+
+
+def _text_rows(batches: Iterator[pa.RecordBatch], shapes: list[tuple]) -> Iterator[pa.RecordBatch]:
+    return _window_rows(batches, partial(_text_windows, shapes=shapes))
+
+
+def _window_rows(batches: Iterator[pa.RecordBatch], windows: Callable) -> Iterator[pa.RecordBatch]:
+    """One row for each of the ``windows`` of each ``text``."""
+    for batch in batches:
+        for chunk in chunks(batch["text"]):
+            nodes = batch["node"][chunk].to_numpy()
+            for shape, texts, places, fingerprints in windows(*_weighed(batch["text"][chunk])):
+                strides, widths = (np.full(len(texts), value) for value in shape)
+                columns = [nodes[texts], strides, widths, places, fingerprints.view(np.int64)]
+                yield pa.record_batch(columns, ["node", "stride", "width", "place", "fingerprint"])
+
+
+def _verified(batches: Iterator[pa.RecordBatch], search: LeakSearch) -> Iterator[pa.RecordBatch]:
+    """The leaks among each text's candidate ``items``."""
+    schema = pa.schema({"digest": pa.string(), "item_id": pa.int64(), "similarity": pa.float64()})
+    for some in (batch[chunk] for batch in batches for chunk in chunks(batch["text"])):
+        hashes, _, bounds = _weighed(some["text"])
+        leaks = []
+        for digest, items, text in zip(some["digest"], some["items"], _cut(hashes, bounds)):
+            wanted, weights, ends = _weighed(items.values.field("wanted"))
+            for item, *words in zip(items.as_py(), _cut(wanted, ends), _cut(weights, ends)):
+                best = max(_similarity(*words, text, start, search) for start in item["starts"])
+                if best >= search.threshold:
+                    leaks.append(item | {"digest": digest.as_py(), "similarity": best})
+        yield pa.RecordBatch.from_pylist(leaks, schema)
+
+
+def _cut(values: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
+    return np.split(values, bounds[1:-1])
 
 
 def _window_for(n_words: int) -> tuple[int, int]:
@@ -159,31 +217,35 @@ def _text_windows(
         yield (stride, width), short[below], np.zeros_like(short[below]), whole[below]
 
 
+def _item_windows(
+    hashes: np.ndarray, weights: np.ndarray, bounds: np.ndarray, min_words: int
+) -> Iterator[tuple]:
+    """(shape, items, first words, fingerprints) of all windows of the items of each shape."""
+    sized = defaultdict(dict)
+    for item, words in enumerate(zip(_cut(hashes, bounds), _cut(weights, bounds))):
+        if len(words[0]) >= min_words:
+            stride, width = _window_for(len(words[0]))
+            sized[stride, width][item] = window_fingerprints(running_votes(*words, 1), width)
+    for shape, windows in sized.items():
+        counts = np.array([len(own) for own in windows.values()])
+        items = np.repeat(list(windows), counts)
+        yield shape, items, ranges(0, counts), np.concatenate(list(windows.values()))
+
+
 class _ItemIndex:
-    """One block of benchmark items, ready to be searched for."""
+    """The items of a small benchmark, ready to be searched for."""
 
     def __init__(self, items: list[Row], search: LeakSearch):
         self._search = search
         self._ids = [item.item_id for item in items]
         texts = pa.array([item.text for item in items], pa.string())
         self._hashes, self._weights, self._bounds = _weighed(texts)
-        sized = defaultdict(list)
-        for item, n_words in enumerate(np.diff(self._bounds).tolist()):
-            if n_words >= search.min_words:
-                sized[_window_for(n_words)].append(item)
+        windows = _item_windows(self._hashes, self._weights, self._bounds, search.min_words)
         self._windows = {
-            shape: self._index_windows(np.array(own), shape[1]) for shape, own in sized.items()
+            shape: (HammingIndex(fingerprints, search.radius), owner, offsets)
+            for shape, owner, offsets, fingerprints in windows
         }
 
-    def _index_windows(self, items: np.ndarray, width: int) -> tuple:
-        """The index of all windows of these items, and each window's item and offset in it."""
-        fingerprints = [
-            window_fingerprints(running_votes(*self._words_of(item), 1), width) for item in items
-        ]
-        counts = np.array([len(own) for own in fingerprints])
-        index = HammingIndex(np.concatenate(fingerprints), self._search.radius)
-        return index, items[owners(counts)], ranges(0, counts)
-
     def _words_of(self, item: int) -> tuple[np.ndarray, np.ndarray]:
         own = slice(self._bounds[item], self._bounds[item + 1])
         return self._hashes[own], self._weights[own]
@@ -195,7 +257,8 @@ class _ItemIndex:
         for text, item, start in self._candidates(hashes, weights, bounds):
             if best[text, item] < 1:
                 own = hashes[bounds[text] : bounds[text + 1]]
-                best[text, item] = max(best[text, item], self._similarity(item, own, start))
+                similarity = _similarity(*self._words_of(item), own, start, self._search)
+                best[text, item] = max(best[text, item], similarity)
         item_ids, similarities = [[] for _ in range(len(texts))], np.zeros(len(texts))
         for (text, item), similarity in best.items():
             if similarity >= self._search.threshold:
@@ -214,15 +277,17 @@ class _ItemIndex:
                 found = texts[window], items[stored], places[window] - offsets[stored]
                 yield from set(zip(*(column.tolist() for column in found)))
 
-    def _similarity(self, item: int, text: np.ndarray, start: int) -> float:
-        """The share of the item's shingle weight that occurs around ``start`` in the text."""
-        size = self._search.shingle_words
-        hashes, weights = self._words_of(item)
-        slack = len(hashes) // 4
-        passage = text[max(start - slack, 0) : start + len(hashes) + slack]
-        both = np.concatenate([hashes, passage])
-        found, bounds = shingles(both, np.array([0, len(hashes), len(both)]), size)
-        shingle_weights = np.convolve(weights, np.ones(size, int), "valid")
-        wanted = dict(zip(found[: bounds[1]].tolist(), shingle_weights.tolist()))
-        present = wanted.keys() & found[bounds[1] :].tolist()
-        return sum(wanted[shingle] for shingle in present) / sum(wanted.values())
+
+def _similarity(
+    hashes: np.ndarray, weights: np.ndarray, text: np.ndarray, start: int, search: LeakSearch
+) -> float:
+    """The share of an item's shingle weight that occurs around ``start`` in the text."""
+    size = search.shingle_words
+    slack = len(hashes) // 4
+    passage = text[max(start - slack, 0) : start + len(hashes) + slack]
+    both = np.concatenate([hashes, passage])
+    found, bounds = shingles(both, np.array([0, len(hashes), len(both)]), size)
+    shingle_weights = np.convolve(weights, np.ones(size, int), "valid")
+    wanted = dict(zip(found[: bounds[1]].tolist(), shingle_weights.tolist()))
+    present = wanted.keys() & found[bounds[1] :].tolist()
+    return sum(wanted[shingle] for shingle in present) / sum(wanted.values())

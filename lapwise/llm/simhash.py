@@ -3,6 +3,8 @@
 from collections.abc import Iterator
 
 import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lapwise.llm.arrays import bounds_of, owners, portions, ranges
 
@@ -49,8 +51,7 @@ class HammingIndex:
 
     def __init__(self, fingerprints: np.ndarray, radius: int):
         self._fingerprints, self._radius = fingerprints, radius
-        values = np.arange(_BLOCK_VALUES, dtype=np.uint16)
-        flips = values[np.bitwise_count(values) <= radius // _BLOCKS]
+        flips = _flips(radius)
         self._tables = []
         for block in _blocks(fingerprints):
             near = (block[:, None] ^ flips).ravel()
@@ -71,5 +72,31 @@ class HammingIndex:
                 yield query[near], stored[near]
 
 
+def hamming_join(queries: DataFrame, stored: DataFrame, keys: list[str], radius: int) -> DataFrame:
+    """`HammingIndex` as a join: the pairs with equal ``keys`` and a close ``fingerprint``."""
+
+    def by_block(rows: DataFrame, name: str) -> DataFrame:
+        values = ", ".join(
+            f"int(shiftright({name}, {64 // _BLOCKS * block}) & {_BLOCK_VALUES - 1})"
+            for block in range(_BLOCKS)
+        )
+        named = rows.withColumnRenamed("fingerprint", name)
+        return named.selectExpr("*", f"posexplode(array({values})) AS (block, value)")
+
+    listed = (
+        by_block(stored, "stored")
+        .withColumn("flip", F.explode(F.lit(_flips(radius).tolist())))
+        .withColumn("value", F.expr("value ^ flip"))
+    )
+    met = by_block(queries, "asked").join(listed.hint("merge"), [*keys, "block", "value"])
+    close = met.where(f"bit_count(asked ^ stored) <= {radius}")
+    return close.drop("block", "value", "flip", "asked", "stored")
+
+
+def _flips(radius: int) -> np.ndarray:
+    values = np.arange(_BLOCK_VALUES, dtype=np.uint16)
+    return values[np.bitwise_count(values) <= radius // _BLOCKS]
+
+
 def _blocks(fingerprints: np.ndarray) -> np.ndarray:
     return fingerprints.view(np.uint16).reshape(-1, _BLOCKS).T

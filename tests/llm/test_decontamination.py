@@ -65,6 +65,30 @@ def test_a_text_shorter_than_the_window_is_compared_whole(spark, block_chars):
     assert tuples(marked, "doc_id", "item_ids") == [(n, [7] if n < 3 else []) for n in range(6)]
 
 
+def test_a_large_benchmark_stays_in_tasks_and_gives_the_same_leaks(spark, spread_out, monkeypatch):
+    rng = random.Random(7)
+    items = [(n or None, prose(rng, rng.randint(3, 70))) for n in range(40)]
+    rows = [(n, f"{prose(rng, rng.randint(0, 5))} {text[9:]}") for n, text in items]
+    docs = documents(spark, [*rows, *rows[:3], items[0], (50, None), (51, "")])
+    benchmark = table(spark, ITEMS, [*items, items[1], (60, None)])
+    columns = "doc_id", "text", "item_ids", "similarity"
+    expected = sorted(map(repr, with_leaks(docs, benchmark).select(*columns).collect()))
+
+    def without_texts(fetch):
+        def checked(rows):
+            assert not {"text", "fingerprint"} & set(rows.columns)
+            return fetch(rows)
+
+        return checked
+
+    with monkeypatch.context() as patch:
+        for name in ("collect", "toLocalIterator"):
+            patch.setattr(type(docs), name, without_texts(getattr(type(docs), name)))
+        marked = with_leaks(docs, benchmark, LeakSearch(block_chars=500))
+    assert sorted(map(repr, marked.select(*columns).collect())) == expected
+    assert marked.where("contaminated").count() > 30
+
+
 def test_corpus_leaks_equal_a_plain_search(spark, data_dir):
     def spelled(name):
         return [(row, f" {' '.join(folded(row['text']))} ") for row in records(data_dir, name)]
