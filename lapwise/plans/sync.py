@@ -3,6 +3,9 @@
 A sync writes activities, then laps, then the ledger. Each write takes only the rows that its table
 lacks, and the ledger, which decides what is new, changes last. A run that stops anywhere is
 therefore finished by running it again, and a stored row always wins over a fetched one.
+
+What each table lacks is worked out on a few columns. Whole rows are moved only by the write that
+saves them, so a restart does not pay again for the writes that are done.
 """
 
 from collections.abc import Callable
@@ -42,7 +45,8 @@ def sync_feeds(
     store: Store, activity_feed: DataFrame, lap_feed: DataFrame, **options
 ) -> SyncResult:
     """`sync` from two feeds, in which an id may arrive more than once."""
-    return sync(store, first_arrivals(activity_feed), partial(fed_laps, lap_feed), **options)
+    laps_of, in_full = partial(_fed_outlines, lap_feed), partial(_first_copies, lap_feed)
+    return sync(store, first_arrivals(activity_feed), laps_of, in_full=in_full, **options)
 
 
 def fed_laps(lap_feed: DataFrame, activities: DataFrame) -> DataFrame:
@@ -52,10 +56,26 @@ def fed_laps(lap_feed: DataFrame, activities: DataFrame) -> DataFrame:
     are saved first, so that Spark knows when they are few enough to leave the feed in place.
     """
     named = lookup(lap_feed, activities, ["activity"], "left_semi").select("id")
-    firsts = first_arrivals(lap_feed.join(scratch_table(named.distinct()), "id", "left_semi"))
+    firsts = _first_copies(lap_feed, scratch_table(named.distinct()))
     return lookup(firsts, activities, ["activity"], "left_semi")
 
 
+def _fed_outlines(lap_feed: DataFrame, activities: DataFrame) -> DataFrame:
+    return fed_laps(lap_feed.select("id", *_outline(lap_feed)), activities)
+
+
+def _first_copies(lap_feed: DataFrame, laps: DataFrame) -> DataFrame:
+    """The first arrival of each of the ``laps``; a tie falls alike for outlines and whole rows."""
+    copies = lap_feed.join(laps.select("id"), "id", "left_semi")
+    return first_per_key(copies, ["id"], _outline(lap_feed))
+
+
+def _outline(lap_feed: DataFrame) -> list[str]:
+    """The columns that decide which copy of a lap counts and what it adds to a zone profile."""
+    measures = [name for name in ("distance", "pace_zone") if name in lap_feed.columns]
+    return ["arrival", "activity", *measures]
+
+
 def sync_landing(spark: SparkSession, landing: str, store_root: str, **options) -> SyncResult:
     """`sync` from a folder of landed replies; unusable ones go to ``rejected`` under the root.
 
@@ -78,6 +98,7 @@ def sync(
     fetched: DataFrame,
     laps_of: LapSource,
     *,
+    in_full: Callable[[DataFrame], DataFrame] = lambda laps: laps,
     rule: str = PER_NAME,
     shared_lap_ids: bool = False,
     stop_after: str | None = None,
@@ -88,13 +109,16 @@ def sync(
     same lap id; the lap then counts for both and is saved once. ``stop_after`` ends the run after
     the ``"activities"`` or the ``"laps"``. Nothing is written when nothing is new, and all three
     tables are read before the first write, so an unreadable one leaves the store untouched.
+
+    ``laps_of`` need only give ``id``, ``activity``, ``distance`` and ``pace_zone`` if ``in_full``
+    turns such laps into their whole rows.
     """
     if stop_after not in (None, "activities", "laps"):
         raise ValueError(f"A sync cannot stop after {stop_after!r}")
     history = store.activities.read()
-    batch = _unrecorded(store, fetched)
-    added = batch.where("is_new").drop("is_new")
+    batch, unknown = _unrecorded(store, fetched)
     n_added, n_stored = batch.selectExpr("count_if(is_new)", "count_if(NOT is_new)").first()
+    added = scratch_table(unknown) if n_added else unknown.limit(0)
     if not n_added + n_stored:
         return SyncResult(added, empty_table(store.spark, schemas.LAP_FIELDS))
     batch_laps, bare = concurrently(
@@ -102,7 +126,7 @@ def sync(
         lambda: _laps_of(batch, laps_of, store),
         lambda: to_bare(added, history, rule) if n_added else None,
     )
-    result = SyncResult(added, batch_laps.drop("is_new"))
+    result = SyncResult(added, conform(in_full(batch_laps), schemas.LAP_FIELDS))
 
     if n_stored:
         refresh_zones(store, _uncounted_laps(store, batch.where("NOT is_new"), batch_laps))
@@ -110,7 +134,7 @@ def sync(
         _save_activities(store, bare, batch_laps)
     if stop_after == "activities":
         return result
-    _save_laps(store, batch_laps, shared_lap_ids)
+    _save_laps(store, batch_laps, in_full, shared_lap_ids)
     if stop_after == "laps":
         return result
     store.record_fetched(batch)
@@ -120,7 +144,8 @@ def sync(
 def merge_laps(store: Store, activity_feed: DataFrame, lap_feed: DataFrame) -> DataFrame:
     """Only the lap step of `sync_feeds`. Returns the laps that it added."""
     unseen = unknown_to(activity_feed.select("id").distinct(), store.ledger.read())
-    return _save_laps(store, _laps_of(unseen, partial(fed_laps, lap_feed), store))
+    outlines = _laps_of(unseen, partial(_fed_outlines, lap_feed), store)
+    return _save_laps(store, outlines, partial(_first_copies, lap_feed))
 
 
 def refresh_zones(store: Store, gained: DataFrame) -> None:
@@ -177,19 +202,21 @@ def _mark_new(rows: DataFrame, stored: DataFrame) -> DataFrame:
     return rows.join(known, "id", "left").fillna({"is_new": True})
 
 
-def _unrecorded(store: Store, fetched: DataFrame) -> DataFrame:
-    """The fetched activities that the ledger lacks, marked ``is_new`` unless they are stored."""
-    offered = scratch_table(conform(fetched, schemas.ACTIVITY_FIELDS))
-    ids = offered.select("id")
-    unseen = unknown_to(offered, store.ledger.read(ids))
-    return scratch_table(_mark_new(unseen, store.activities.read(ids)))
+def _unrecorded(store: Store, fetched: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The fetched ids that the ledger lacks, marked ``is_new`` unless stored, and the new rows."""
+    offered = conform(fetched, schemas.ACTIVITY_FIELDS)
+    ids = scratch_table(offered.select("id"))
+    unseen = unknown_to(ids, store.ledger.read(ids))
+    batch = scratch_table(_mark_new(unseen, store.activities.read(ids)))
+    # An anti join keeps a row without id, and needs no shuffle of rows that are grouped by id.
+    return batch, unknown_to(offered, unknown_to(ids, batch.where("is_new")))
 
 
 def _laps_of(batch: DataFrame, laps_of: LapSource, store: Store) -> DataFrame:
     """The laps fetched for the batch, marked ``is_new`` unless they are stored."""
     own = scratch_table(conform(laps_of(batch.selectExpr("id AS activity")), schemas.LAP_FIELDS))
-    stored = store.laps.read(own.select("id"))
-    if not stored.count():
+    stored = scratch_table(store.laps.read(own.select("id")).select("id"))
+    if stored.isEmpty():
         return own.withColumn("is_new", F.lit(True))
     return scratch_table(_mark_new(own, stored))
 
@@ -227,8 +254,14 @@ def _save_activities(store: Store, bare: DataFrame, laps: DataFrame) -> None:
         store.activities.replace(refresh_weekly_columns(added))
 
 
-def _save_laps(store: Store, batch_laps: DataFrame, shared_lap_ids: bool = False) -> DataFrame:
-    new = derive_laps(batch_laps.where("is_new"))
-    if not new.isEmpty():
+def _save_laps(
+    store: Store,
+    batch_laps: DataFrame,
+    in_full: Callable[[DataFrame], DataFrame] = lambda laps: laps,
+    shared_lap_ids: bool = False,
+) -> DataFrame:
+    unsaved = batch_laps.where("is_new")
+    new = derive_laps(in_full(unsaved))
+    if not unsaved.isEmpty():
         store.laps.append(first_per_key(new, ["id"], ["activity"]) if shared_lap_ids else new)
     return new

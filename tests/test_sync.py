@@ -5,6 +5,7 @@ from collections import defaultdict
 from datetime import UTC, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from lapwise import schemas
 from lapwise.operators.columns import conform
@@ -99,6 +100,29 @@ def test_stopped_and_repeated_runs_equal_one_run(spark, odd_dir):
     assert saved and files_under(stopped.root) == saved
 
 
+def test_whole_rows_are_read_only_by_the_run_that_saves_them(spark, tmp_path):
+    store = Store(spark, tmp_path)
+    lap = {"id": 5, "activity": 1, "distance": 400.0, "pace_zone": 1, "max_speed": 4.0}
+    activities = scratch_table(feed(spark, schemas.ACTIVITY_FEED, [run(1, "S1/8 - 1/3 - A")]))
+    laps = scratch_table(feed(spark, schemas.LAP_FEED, [lap, lap | {"max_speed": 9.0}]))
+
+    def guarded(rows):
+        return rows.withColumn("max_speed", F.expr("double(raise_error('read in full'))"))
+
+    sync.sync_feeds(store, activities, guarded(laps), stop_after="activities")
+    sync.sync_feeds(store, guarded(activities), laps, stop_after="laps")
+    sync.sync_feeds(store, guarded(activities), guarded(laps))
+    assert tuples(store.activities.read(), "id", "z1") == [(1, 400)]
+    assert tuples(store.laps.read(), "id", "max_speed") == [(5, 4)]
+    assert tuples(store.ledger.read()) == [(1,)]
+
+
+def test_of_copies_that_arrive_together_the_counted_one_is_saved(spark, tmp_path):
+    store, lap = Store(spark, tmp_path), {"id": 5, "activity": 1, "arrival": 0, "pace_zone": 1}
+    sync_rows(store, [run(1, "x")], [lap | {"distance": metres} for metres in (2.0, 1.0, 3.0)])
+    assert tuples(store.activities.read(), "z1") == tuples(store.laps.read(), "distance")
+
+
 def test_syncs_in_turn_save_what_a_full_rebuild_computes(spark, data_dir, tmp_path):
     activities, laps = queries.feeds(spark, data_dir)
     store = Store(spark, tmp_path)
