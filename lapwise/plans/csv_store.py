@@ -17,7 +17,13 @@ from lapwise.plans.volumes import PLAN_ORDER
 from lapwise.plans.zones import derive_laps
 from lapwise.runtime import concurrently, materialize, scratch_table
 from lapwise.schemas import LONG, PACE_ZONES, STRING, struct
-from lapwise.sources.csv_files import parse_csv, read_csv, write_csv
+from lapwise.sources.csv_files import (
+    many_small_files,
+    parse_csv,
+    read_csv,
+    write_csv,
+    write_csv_folders,
+)
 from lapwise.sources.folders import read_files
 from lapwise.sources.store import Store
 from lapwise.sources.tables import publish, read_published
@@ -159,7 +165,9 @@ def export_by_athlete(
 
     def export(rows: DataFrame, order: Sequence[str], schema: StructType, name: str) -> None:
         owned = rows.selectExpr("athlete AS owner", *schema.names)
-        _export(owned.orderBy("owner", *map(sort_key, order)), f"{root}/{name}", "owner")
+        if not owned.isEmpty():
+            ordered = owned.orderBy("owner", *map(sort_key, order))
+            write_csv_folders(_as_exported(ordered), f"{root}/{name}", "owner")
 
     concurrently(
         activities.sparkSession,
@@ -169,10 +177,14 @@ def export_by_athlete(
     )
 
 
-def _export(rows: DataFrame, path: str, *folder_by: str) -> None:
-    flags = {c: F.expr(f"initcap({c})") for c, kind in rows.dtypes if kind == "boolean"}
+def _export(rows: DataFrame, path: str) -> None:
     if not rows.isEmpty():
-        write_csv(rows.withColumns(flags).withColumnsRenamed(CSV_HEADERS), path, *folder_by)
+        write_csv(_as_exported(rows), path)
+
+
+def _as_exported(rows: DataFrame) -> DataFrame:
+    flags = {c: F.expr(f"initcap({c})") for c, kind in rows.dtypes if kind == "boolean"}
+    return rows.withColumns(flags).withColumnsRenamed(CSV_HEADERS)
 
 
 def read_export(spark: SparkSession, root: str, name: str, schema: StructType) -> DataFrame:
@@ -186,15 +198,26 @@ def read_athlete_exports(spark: SparkSession, root: str, names: Sequence[str] =
 
     Each has its ``row_no`` on disk, its number of ``laps`` and whether it is ``in_ledger``.
     """
-    activities, laps, ledger = (
-        read_export(spark, root, name, struct(schema, owner=LONG))
-        for name, schema in zip(names, (schemas.ACTIVITIES, schemas.LAPS, schemas.LEDGER))
-    )
     on_disk = {"file": F.input_file_name(), "line": F.monotonically_increasing_id()}
-    numbered = with_position(
-        activities.withColumns(on_disk), ["owner"], [*on_disk], "row_no", start=0
-    )
-    lap_counts = laps.groupBy("owner", F.expr("activity AS id")).agg(F.expr("count(*) AS laps"))
+
+    def table(name: str, schema: StructType) -> DataFrame:
+        return read_export(spark, root, name, struct(schema, owner=LONG))
+
+    def number_activities() -> DataFrame:
+        placed = table(names[0], schemas.ACTIVITIES).withColumns(on_disk)
+        return with_position(placed, ["owner"], [*on_disk], "row_no", start=0)
+
+    def count_laps() -> DataFrame:
+        grouped = table(names[1], schemas.LAPS).groupBy("owner", F.expr("activity AS id"))
+        return scratch_table(grouped.agg(F.expr("count(*) AS laps")))
+
+    with many_small_files(spark):
+        numbered, lap_counts, ledger = concurrently(
+            spark,
+            number_activities,
+            count_laps,
+            lambda: scratch_table(table(names[2], schemas.LEDGER)),
+        )
     return (
         numbered.join(lap_counts, ["owner", "id"], "left")
         .join(ledger.withColumn("in_ledger", F.lit(True)), ["owner", "id"], "left")

@@ -1,13 +1,20 @@
 """CSV in two forms: foreign files whose headers differ, and lossless exports of whole tables."""
 
-from collections.abc import Mapping, Sequence
-
+import os
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from functools import partial
+from itertools import chain, groupby, islice
+from operator import itemgetter
+
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import IntegralType, StructField, StructType
 
 from lapwise.functions.cells import typed_cell
 from lapwise.operators.columns import empty_table
+from lapwise.runtime import shuffle_partitions
 from lapwise.schemas import STRING
 from lapwise.sources.versions import REPLACE, VersionedFolder
 
@@ -18,6 +25,9 @@ MAX_RECORDS_PER_FILE = 500_000
 
 _FORMAT = {"header": True, "escape": '"', "lineSep": "\n", "encoding": "UTF-8"}
 _KEEP_SPACES = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+# The parser allocates its buffer anew for each file, by default for a million characters.
+_READ_BUFFER_CHARS = 16_384
 
 _QUOTED = '"((?:[^"]++|"")*+)"?'
 _CELL = rf"(?:{_QUOTED})?+[^,\r\n]*+"
@@ -108,10 +118,80 @@ def write_csv(rows: DataFrame, path: str, *folder_by: str) -> None:
     VersionedFolder(rows.sparkSession, path).write(writer, REPLACE)
 
 
+def write_csv_folders(rows: DataFrame, path: str, folder_by: str) -> None:
+    """`write_csv` into very many folders, for ``rows`` that are sorted by ``folder_by`` first.
+
+    On a mounted file system Hadoop adds a checksum file to each file, may start a ``chmod`` process
+    for both and for their folder, and has the driver move every folder into place. That costs far
+    more than the rows do, so there the tasks put the same bytes in place themselves.
+    """
+    versions = VersionedFolder(rows.sparkSession, path)
+    is_mounted = versions.files.qualified(versions.path).startswith("file:")
+    if not is_mounted or not isinstance(rows.schema[folder_by].dataType, IntegralType):
+        write_csv(rows, path, folder_by)
+        return
+    names = [name for name in rows.columns if name != folder_by]
+    (header,) = rows.sparkSession.range(0, 1, 1, 1).select(_record(map(F.lit, names))).first()
+    value = F.coalesce(F.col(folder_by).cast("string"), F.lit(_NULL_FOLDER))
+    records = rows.select(
+        F.concat(F.lit(f"{folder_by}="), value).alias("folder"),
+        _record(F.col(f"`{name}`") for name in names).alias("record"),
+    )
+    with versions.next_version(REPLACE) as version:
+        root = versions.files.create_folder(version).removeprefix("file:")
+        save = partial(_save_records, root, bytes(header), MAX_RECORDS_PER_FILE)
+        records.mapInArrow(save, "unused int").collect()
+
+
+def _record(cells: Iterable[Column]) -> Column:
+    text = F.to_csv(F.struct(*cells), _FORMAT | _KEEP_SPACES)
+    return F.concat(text, F.lit(_FORMAT["lineSep"])).cast("binary")
+
+
+def _save_records(root: str, header: bytes, per_file: int, batches):
+    """Files stay hidden until they are whole, and a repeated task gives them the same names."""
+    task = TaskContext.get()
+    records = chain.from_iterable(
+        zip(*(column.to_numpy(zero_copy_only=False) for column in batch.columns))
+        for batch in batches
+    )
+    for name, group in groupby(records, itemgetter(0)):
+        folder, lines = f"{root}/{name}", map(itemgetter(1), group)
+        draft = f"{folder}/.attempt-{task.taskAttemptId()}"
+        os.makedirs(folder, exist_ok=True)
+        for number, first in enumerate(lines):
+            with open(draft, "xb") as file:
+                file.writelines(chain([header, first], islice(lines, per_file - 1)))
+            os.replace(draft, f"{folder}/part-{task.partitionId():06d}-{number:05d}.csv")
+    yield from ()
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The latest export at ``path``, or no rows if there is none. Empty text reads as null."""
     versions = VersionedFolder(spark, path).live()
     if not versions:
         return empty_table(spark, schema)
-    reader = spark.read.schema(schema).options(**_FORMAT, **_KEEP_SPACES)
+    reader = spark.read.schema(schema).options(
+        **_FORMAT, **_KEEP_SPACES, inputBufferSize=_READ_BUFFER_CHARS
+    )
     return reader.csv(versions[-1].path, multiLine=True, enforceSchema=False, mode="FAILFAST")
+
+
+@contextmanager
+def many_small_files(spark: SparkSession) -> Iterator[None]:
+    """A block in which tasks list and read many files each, unless the session says how many.
+
+    Left alone, Spark lists each folder in a task of its own and reckons 4 MiB for the least file.
+    """
+    wanted = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": shuffle_partitions(spark),
+        "spark.sql.files.openCostInBytes": "64k",
+    }
+    unset = [key for key in wanted if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, wanted[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)

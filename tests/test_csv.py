@@ -10,8 +10,9 @@ import pytest
 from lapwise import schemas
 from lapwise.plans import csv_store, repair
 from lapwise.queries import maintenance
-from lapwise.schemas import LONG, STRING, struct
-from lapwise.sources.csv_files import parse_csv, read_csv, write_csv
+from lapwise.schemas import DOUBLE, LONG, STRING, struct
+from lapwise.sources import csv_files
+from lapwise.sources.csv_files import parse_csv, read_csv, write_csv, write_csv_folders
 from lapwise.sources.dataset import load, working_store
 from lapwise.sources.tables import read_published
 from tests.brute_force import csv_records, typed
@@ -93,6 +94,57 @@ def test_any_text_survives_an_export(spark, tmp_path):
     assert_rows(read_csv(spark, tmp_path, schema), rows)
 
 
+def test_folders_written_by_tasks_hold_what_spark_writes(spark, spread_out, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "MAX_RECORDS_PER_FILE", 40)
+    rng, schema = random.Random(5), struct(a=STRING, id=LONG, x=DOUBLE, é=STRING, owner=LONG)
+    rows = [
+        {name: rng.choice([None, awkward_text(rng, 3), awkward_text(rng, 7)]) for name in "aé"}
+        | {"id": n, "x": rng.random() * 10.0 ** (n % 30 - 9), "owner": rng.choice([None, -1, 7])}
+        for n in range(1000)
+    ]
+    ordered = frame(spark, schema, rows).orderBy("owner", "id")
+    write_csv(ordered, tmp_path / "plain", "owner")
+    write_csv_folders(ordered, f"file://{tmp_path}/by tasks", "owner")
+
+    def contents(name):
+        found = {}
+        for file in sorted((tmp_path / name).rglob("*.csv")):
+            header, _, body = file.read_bytes().partition(b"\n")
+            found[file.parent.name, header] = found.get((file.parent.name, header), b"") + body
+        return found
+
+    assert len(contents("plain")) == 3 and contents("by tasks") == contents("plain")
+    assert len(list((tmp_path / "by tasks").rglob("*.csv"))) >= 25
+
+
+def test_a_failed_export_of_folders_leaves_the_earlier_one(spark, tmp_path):
+    rows = spark.range(3).selectExpr("id", "id AS owner")
+    write_csv_folders(rows, tmp_path, "owner")
+    broken = rows.selectExpr("if(id = 2, raise_error('stopped'), 9) AS id", "owner")
+    with pytest.raises(Exception, match="stopped"):
+        write_csv_folders(broken, tmp_path, "owner")
+    assert tuples(read_csv(spark, tmp_path, rows.schema)) == tuples(rows)
+
+
+def test_an_athlete_costs_three_files_and_no_task_of_their_own(spark, tmp_path):
+    rows = [{"id": n, "activity": n, "athlete": n} for n in range(60)]
+    activities = frame(spark, schemas.BARE_ACTIVITIES, rows)
+    laps = frame(spark, schemas.LAP_FIELDS, rows)
+    csv_store.export_by_athlete(activities, laps, activities, tmp_path)
+    assert len(list(tmp_path.glob("*/*/owner=*/*"))) == 180
+
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    context.setLocalProperty("spark.jobGroup.id", "listing")
+    try:
+        read_back = csv_store.read_athlete_exports(spark, tmp_path)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup("listing"))
+    stages = filter(None, (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds))
+    assert max(stage.numTasks for stage in stages) <= max(context.defaultParallelism + 1, 9)
+    assert tuples(read_back, "id", "laps", "in_ledger") == [(n, 1, True) for n in range(60)]
+
+
 def test_export_replaces_the_earlier_one_unless_a_table_is_empty(spark, tmp_path):
     def export(activity_ids, lap_ids):
         activities = frame(spark, schemas.BARE_ACTIVITIES, [{"id": n} for n in activity_ids])
