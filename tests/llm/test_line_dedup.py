@@ -5,12 +5,12 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from lapwise.llm import line_dedup
+from lapwise.llm import line_dedup, segments
 from lapwise.llm.buckets import meet, waves
 from lapwise.llm.edit_distance import pair_parities, within_edits
 from lapwise.llm.line_dedup import LineRules, dedup_lines
 from tests.llm.support import documents, edit_distance, edited, prose, table
-from tests.support import plan_of, tuples
+from tests.support import plan_of, settings, tuples
 
 
 def allowed(line, other, rules) -> int:
@@ -102,6 +102,41 @@ def test_long_lines_equal_a_comparison_of_all_pairs(spark, spread_out, options):
     assert tuples(dedup_lines(docs, rules).where("n_near = 1"), "doc_id") == expected
 
 
+def test_one_common_phrase_saves_no_pairs_and_two_segments_suffice(spark, monkeypatch):
+    sizes, stage, rng = [], line_dedup.stage, random.Random(7)
+
+    def counted(rows):
+        saved = stage(rows)
+        sizes.append(saved.count())
+        return saved
+
+    def letters(count):
+        return "".join(rng.choices(ascii_lowercase, k=count))
+
+    texts = ["as we all know" + letters(56) for _ in range(300)]
+    for changes in ([0, 0, -1, -1, -1, -1], [-1, -1, -1, -1, 0, 0], [1, 1, 0, 0, -1, -1]):
+        for repeated in (letters(13), None):
+            parts = [letters(13) if change else repeated or letters(13) for change in changes]
+            changed = (
+                {-1: part[:6] + part[7:], 0: part, 1: f"{part[:6]}#{part[6:]}"}[change]
+                for part, change in zip(parts, changes)
+            )
+            texts += ["".join(parts) + "..", "".join(changed) + ".."]
+    monkeypatch.setattr(line_dedup, "stage", counted)
+    cleaned = dedup_lines(documents(spark, list(enumerate(texts))))
+    assert tuples(cleaned.where("n_near = 1"), "doc_id") == [(n,) for n in range(301, 312, 2)]
+    assert max(sizes) <= len(texts)
+
+
+def test_segments_and_probes_share_one_shuffle_of_the_text(spark, monkeypatch):
+    plans, rows = [], [(0, prose(random.Random(8), 50))]
+    lines = segments.stage(table(spark, pa.schema({"node": pa.int64(), "line": pa.string()}), rows))
+    monkeypatch.setattr(segments, "stage", lambda rows: plans.append(plan_of(rows)) or rows)
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        segments.shared_segments(lines, 5, 3, 1000)
+    assert plans and all("ReusedExchange" in plan for plan in plans)
+
+
 def test_odd_rows_without_python(spark, monkeypatch):
     plans, stage = [], line_dedup.stage
     monkeypatch.setattr(
