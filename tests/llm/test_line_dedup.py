@@ -1,4 +1,5 @@
 import random
+import time
 from string import ascii_lowercase
 
 import pyarrow as pa
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lapwise.llm import line_dedup, segments
 from lapwise.llm.buckets import meet, waves
-from lapwise.llm.edit_distance import pair_parities, within_edits
+from lapwise.llm.edit_distance import pair_parities, within_edits, within_many_edits
 from lapwise.llm.line_dedup import LineRules, dedup_lines
 from tests.llm.support import documents, edit_distance, edited, prose, table
 from tests.support import plan_of, settings, tuples
@@ -53,6 +54,52 @@ def test_bit_parallel_distance_equals_the_plain_one(spark):
     ) == [(0,) * 4]
 
 
+def test_bounds_on_many_edits_are_exact_at_the_limit(spark):
+    rng, rows = random.Random(9), []
+    # Made-up text, with byte order marks and zero bytes that must count like any code point.
+    for letters in ("ab", "a\ufeff\0🙂", ascii_lowercase + "é中\ufeff"):
+        for _ in range(400):
+            text = "".join(rng.choices(letters, k=rng.choice([0, 5, 31, 42, 64, 150, 400])))
+            copy, gap = edited(rng, text, rng.randint(0, 12), letters), rng.randint(0, len(text))
+            copy = "".join(copy[:gap] + copy[gap + rng.choice([0, 0, 9, 40]) :])
+            rows.append((text, copy)[:: rng.choice([1, -1])])
+    pairs = table(spark, pa.schema({"a": pa.string(), "b": pa.string()}), rows)
+    limits = pairs.selectExpr("*", "levenshtein(a, b) AS d", "explode(array(-1, 0, 3)) AS spare")
+    wrong = f"{within_many_edits('a', 'b', 'greatest(d + spare, 0)')} != (spare >= 0 OR d = 0)"
+    assert limits.where(wrong).count() == 0
+
+
+def test_a_very_long_near_copy_is_verified_in_seconds(spark):
+    line = "".join(random.Random(10).choices(ascii_lowercase, k=300_000))
+    copy = "#".join(line[start : start + 498] for start in range(1, len(line), 500))
+    pair = table(spark, pa.schema({"a": pa.string(), "b": pa.string()}), [(line, copy)])
+    began = time.monotonic()
+    assert pair.where(within_many_edits("a", "b", "15000")).count() == 1
+    assert time.monotonic() - began < 60
+
+
+def test_a_near_copy_takes_few_buckets_at_any_length(spark):
+    line = "".join(random.Random(11).choices(ascii_lowercase, k=5000))
+    rows = [(0, line), (1, line[1:])]
+    lines = table(spark, pa.schema({"node": pa.int64(), "line": pa.string()}), rows)
+    assert 2 <= segments.shared_segments(lines, 5, 3, 1000).count() <= 12
+
+
+def test_any_two_unchanged_segments_are_found_however_far_they_move(spark):
+    rng, rows = random.Random(12), []
+    for size, width in ((60, 12), (100, 14), (179, 16), (420, 18), (659, 18)):
+        for kinds in ("dd", "id", "di", "ss", "sd", "is") * 12:
+            line = "".join(rng.choices(ascii_lowercase, k=size))
+            spoiled = sorted(rng.sample(range(size // 20 + 2), size // 20))
+            copy = list(line)
+            for n, segment in enumerate(spoiled):
+                at, kind = segment * width + 5, kinds[2 * n + 1 >= len(spoiled)]
+                copy[at] = {"d": "", "i": f"#{line[at]}", "s": "#"}[kind]
+            rows.append((len(rows), "\n".join([line, "".join(copy)][:: rng.choice([1, -1])])))
+    cleaned = dedup_lines(documents(spark, rows))
+    assert tuples(cleaned, "doc_id", "n_near") == [(n, 1) for n in range(len(rows))]
+
+
 @pytest.mark.parametrize(
     "rules",
     [LineRules(), LineRules(max_edits=3, min_chars=4, bucket_lines=8, max_recuts=2)],
